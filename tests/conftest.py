@@ -3,8 +3,13 @@ import time
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tests.odd_tables import odd_tables
 from tonemill.session import build_session
 from tonemill.sources.tables import SCHEMAS
 
@@ -28,6 +33,24 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+def _data_folder(folder, tables):
+    for name, ddl in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(ddl))
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return _data_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return _data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(scope="session")
 def run_sql():
     """Run a DuckDB statement over a data folder, giving its column names and rows."""

@@ -1,25 +1,71 @@
 """Every query that has a DuckDB statement of the same name returns what that statement returns."""
 
-import inspect
 from importlib import import_module
 
 import pytest
 
 from tests.helpers import assert_rows
+from tonemill.cli import named_queries
+from tonemill.plans.limits import BLOCK_ROWS, BROADCAST_BYTES, LITERAL_WORDS
 
+QUERIES = named_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+#: The queries that have rows even when there is no input.
+FIXED_ROWS = {
+    "class_distribution": 2,
+    "confusion_matrix": 9,
+    "evaluate_corpus_job": 1,
+    "evaluate_sentiment": 1,
+    "model_agreement": 9,
+    "nb_corpus_evaluation": 1,
+    "negation_stop_list_effect": 2,
+    "polarity_threshold_sweep": 60,
+    "spam_term_idf": 16,
+    "spam_tfidf_wide": 1,
+}
 
-def stated_queries():
-    for area in ("feed", "text", "sentiment", "evaluation", "mail", "clusters", "streams"):
-        queries, statements = import_module(f"tonemill.queries.{area}"), import_module(f"tonemill.queries.{area}_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
+@pytest.fixture
+def compare(spark, run_sql):
+    def check(name, folder):
+        columns, expected = run_sql(STATEMENTS[name], folder)
+        result = QUERIES[name](spark, folder)
+        assert expected
+        assert result.columns == columns
+        assert_rows(result, expected)
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_on_sample_tables(spark, run_sql, data_dir, query, statement):
-    columns, expected = run_sql(statement, data_dir)
-    result = query(spark, data_dir)
-    assert expected
-    assert result.columns == columns
-    assert_rows(result, expected)
+    return check
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_sample_tables(compare, data_dir, name):
+    compare(name, data_dir)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows(compare, odd_dir, name):
+    compare(name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["lexicon_polarity", "watchlist_matches", "live_sentiment_job", "clean_mail_documents", "full_tfidf"]
+)
+def test_with_nothing_small_enough_to_broadcast(compare, odd_dir, set_limit, name):
+    set_limit(BROADCAST_BYTES, 0)
+    set_limit(LITERAL_WORDS, 0)
+    compare(name, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["spam_similarity_job", "similar_mail_pairs", "mail_campaigns", "nearest_spam_profiles"])
+def test_with_groups_split_into_many_blocks(compare, odd_dir, set_limit, name):
+    set_limit(BLOCK_ROWS, 3)
+    compare(name, odd_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)

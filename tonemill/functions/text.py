@@ -16,7 +16,8 @@ _TAIL = rf"[^{_SPACES}]+"
 # Possessive repeats keep the matcher iterative, so a long encoded blob cannot overflow the stack.
 _WORD = rf"[{_WORD_CHARACTERS}]++(?:[-'./][{_WORD_CHARACTERS}]++)*+"
 _TOKEN = rf"{_WORD}|\.\.\.|--|[^{_SPACES}]"
-_ASCII_TOKEN = r"\w++(?:[-'./]\w++)*+|=(?:p|3|-3)(?!\w)|\.\.\.|--|[^\x09-\x0D\x1C-\x20]"
+# The same for ASCII alone, with three emoticons kept whole and single punctuation characters skipped.
+_ASCII_TOKEN = r"\w++(?:[-'./]\w++)*+|=(?:p|3|-3)(?!\w)|\.\.\.|--|[\x00-\x08\x0E-\x1B\x7F]"
 
 URL_MARKER = "URL"
 USER_MARKER = "AT_USER"
@@ -135,8 +136,8 @@ def eval_tokens(text: Column | str) -> Column:
 
 
 def stream_tokens(text: Column | str) -> Column:
-    """All tokens of a masked post, reduced to ASCII without colons. Emoticons stay whole."""
-    return _matches(blank_non_ascii(strip_colons(mask_text(text))), _ASCII_TOKEN)
+    """The tokens of a masked post without its colons. Non-ASCII characters and punctuation only separate them."""
+    return _matches(strip_colons(mask_text(text)), _ASCII_TOKEN)
 
 
 def clean_eval_text(text: Column | str, stop_words: Iterable[str]) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tonemill.operators import spam
-from tonemill.operators.cleaning import StopList
+from tonemill.operators.cleaning import StopList, clean_documents
 from tonemill.plans.scratch import materialize
 from tonemill.sources.tables import write_table
 
@@ -15,7 +15,7 @@ def compare_folders(mails: DataFrame, phrases: DataFrame, stop_list: StopList, o
 
     ``mails`` has ``folder_id``, ``mail_id`` and ``text``; ``phrases`` has the dictionary's lines as ``phrase``.
     """
-    counted = materialize(spam.term_counts(mails.select("folder_id", "mail_id", "text"), stop_list))
+    counted = materialize(spam.term_counts(clean_documents(mails.select("folder_id", "mail_id", "text"), stop_list)))
     vectors = materialize(spam.folder_tfidf(counted, spam.dictionary_counts(phrases, stop_list)))
     write_table(spam.tfidf_wide(vectors, ["folder_id", "mail_id"]), f"{output}/weights")
     return write_table(spam.cosine_matrix(vectors), f"{output}/cosines")

@@ -47,13 +47,13 @@ def clean_for_eval(df: DataFrame, stop_list: StopList, column: str = "text", nam
 
 
 def clean_documents(documents: DataFrame, stop_list: StopList, column: str = "text") -> DataFrame:
-    """Add ``clean_text``: the document without stop words, lower-cased and stemmed.
+    """Replace ``column`` by ``clean_text``: the document without stop words, lower-cased and stemmed.
 
     Stop words go before lower-casing, so ``The`` survives. Stemming in place spares the two shuffles
     of every token that a join to ``stem_corpus`` would take.
     """
     kept = stop_list.remove(documents, text.tokenize(column), "_kept")
-    return kept.withColumn("clean_text", stem_words(text.lowercase(text.join_tokens("_kept")))).drop("_kept")
+    return kept.withColumn("clean_text", stem_words(text.lowercase(text.join_tokens("_kept")))).drop(column, "_kept")
 
 
 def stem_corpus(documents: DataFrame, column: str = "text") -> DataFrame:

@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from tonemill.functions.vectors import from_matrix, to_matrix
 from tonemill.operators.clustering.matrix import agglomerate, distances
 from tonemill.operators.clustering.points import Locations, Points
-from tonemill.operators.clustering.regions import Region, one_region_limit, regional_pass, with_columns
+from tonemill.operators.clustering.regions import Region, one_region_limit, regional_pass
 from tonemill.operators.clustering.trees import number_leaves, number_links
 from tonemill.operators.graph import component_roots
+from tonemill.plans.grouped import with_columns
 from tonemill.plans.joins import lookup_join
+from tonemill.plans.limits import TASK_ROWS
+from tonemill.plans.scratch import materialize, materialize_counted
+from tonemill.plans.tiling import tiles, with_blocks
 
-_MAX_IDLE_PASSES = 25
-_GRID_LEVELS = 40
+# A pass that merges less than this share of its clusters is held up by the borders between regions.
+_HELD_UP = 0.05
+_FINEST_GRID = 2**48
 
 
 def _require_plane(points: Points) -> None:
@@ -27,16 +32,37 @@ def _require_plane(points: Points) -> None:
         raise ValueError("Approximate linkage takes points with two coordinates.")
 
 
+def _mean_squares(centers: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """The mean squared distance over the cross pairs of every two clusters."""
+    return distances(centers, centers) ** 2 + (variances[:, None] + variances)
+
+
+def _moments(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    covariances = to_matrix(rows["covariance"]).reshape(-1, 2, 2)
+    return to_matrix(rows["center"]), covariances, np.trace(covariances, axis1=1, axis2=2)
+
+
+def _with_measured_clearance(clusters: DataFrame) -> DataFrame:
+    """Set each cluster's ``clearance`` to the mean square to its nearest, which holds across all borders."""
+
+    def nearest(tile: pa.Table) -> pa.Table:
+        centers, _, variances = _moments(tile)
+        squares = _mean_squares(centers, variances)
+        np.fill_diagonal(squares, np.inf)
+        return pa.table({"id": tile["id"], "clearance": squares.min(axis=1)})
+
+    per_tile = tiles(with_blocks(clusters, ["group"], "id"), ["group"]).applyInArrow(nearest, "id bigint, clearance double")
+    return materialize(clusters.drop("clearance").join(per_tile.groupBy("id").agg(F.expr("min(clearance) AS clearance")), "id"))
+
+
 def _merge_summaries(rows: pa.Table, region: Region) -> tuple[pa.Table, pa.Table]:
     """Average linkage on squared distances, for clusters given by weight, centre and covariance."""
     # Any order of ties will do here, and a scrambled one keeps evenly spaced chains from merging one pair at a time.
     rows = rows.sort_by("ticket")
     weights = rows["weight"].to_numpy().astype(float)
-    centers, covariances = to_matrix(rows["center"]), to_matrix(rows["covariance"]).reshape(-1, 2, 2)
-    variances = np.trace(covariances, axis1=1, axis2=2)
-    squares = distances(centers, centers) ** 2 + (variances[:, None] + variances)
-    reach = np.maximum(region.margin(centers), 0) ** 2 + variances
-    links, unfinished = agglomerate(squares, weights, "average", rounded=False, reach=reach)
+    centers, covariances, variances = _moments(rows)
+    reach = np.maximum(np.maximum(region.margin(centers), 0) ** 2 + variances, np.nextafter(rows["clearance"].to_numpy(), np.inf))
+    links, unfinished = agglomerate(_mean_squares(centers, variances), weights, "average", rounded=False, reach=reach)
 
     heights = np.empty(len(links.a))
     for step, (a, b, mean_square) in enumerate(zip(*links)):
@@ -67,31 +93,57 @@ def approximate_average_tree(points: Points) -> DataFrame:
     locations = Locations.of(points)
     parts = [locations.links.withColumn("level", F.lit(0.0))]
     clusters = locations.rows.selectExpr(
-        "group", "id", "xxhash64(id) AS ticket", "weight", "features AS center", "array_repeat(0D, 4) AS covariance"
+        "group", "id", "xxhash64(id) AS ticket", "weight", "features AS center", "array_repeat(0D, 4) AS covariance", "0D AS clearance"
     )
-    n_clusters, idle_passes = locations.count, 0
+    n_clusters = locations.count
     while n_clusters:
         done = regional_pass(clusters, n_clusters, "center", _merge_summaries, turn=len(parts))
         parts.append(done.links)
-        clusters, n_clusters = done.rows, done.n_rows
-        idle_passes = 0 if done.n_links else idle_passes + 1
-        if idle_passes > _MAX_IDLE_PASSES:
-            raise RuntimeError("No region holds a certain merge; raise spark.tonemill.regionPoints.")
+        clusters = done.rows if done.n_links >= _HELD_UP * done.n_rows else _with_measured_clearance(done.rows)
+        n_clusters = done.n_rows
     return number_links(number_leaves(points), reduce(DataFrame.unionByName, parts), order=("level", "a", "b"))
 
 
-def _finest_grid(rows: DataFrame, max_cells: int) -> str:
-    """SQL for a point's cell in the finest grid, halving from the whole extent, with about ``max_cells`` in use."""
+def _pooled(rows: DataFrame, enough_cells: int) -> tuple[DataFrame, DataFrame]:
+    """Place ``rows`` in the cells (``i``, ``j``) of a grid, and return them with a summary of each cell in use.
+
+    The grid is refined until enough cells are in use, but never further than one task can take.
+    """
     bounds = rows.selectExpr("min(x)", "min(y)", "greatest(max(x) - min(x), max(y) - min(y))").first()
     left, bottom, extent = (value or 0.0 for value in bounds)
-    scale = 2**_GRID_LEVELS / (extent or 1)
-
-    def cell(level: int) -> str:
-        column, row = (f"shiftright(floor(({axis} - {low!r}D) * {scale!r}D), {level})" for axis, low in (("x", left), ("y", bottom)))
-        return f"xxhash64({column}, {row})"
-
-    in_use = rows.selectExpr(*(f"hll_sketch_estimate(hll_sketch_agg({cell(level)}))" for level in range(_GRID_LEVELS))).first()
-    return cell(next((level for level, cells in enumerate(in_use) if cells <= max_cells), _GRID_LEVELS))
+    extremes = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy"]
+    side, n_cells = 1, 1
+    while True:
+        side *= max(2, math.isqrt(TASK_ROWS.of(rows) // n_cells))
+        scale = side / (extent or 1)
+        placed = rows.selectExpr("*", f"floor((x - {left!r}D) * {scale!r}D) AS i", f"floor((y - {bottom!r}D) * {scale!r}D) AS j")
+        cells = placed.groupBy("i", "j").agg(F.expr("min(id) AS id"), F.expr("count(*) AS size"), *extremes)
+        cells, n_cells, n_divisible = materialize_counted(cells, "true", "min_x < max_x OR min_y < max_y")
+        if n_cells >= enough_cells or not n_divisible or side >= _FINEST_GRID:
+            return placed, cells
+
+
+def _cluster_cells(cells: pa.Table, k: int, max_pools: int) -> pa.Table:
+    """Coarsen the grid to at most ``max_pools`` cells, and merge those by their farthest corners until ``k`` remain."""
+    cells = cells.sort_by("id")
+    ids, grid = cells["id"].to_numpy(), np.column_stack([cells["i"].to_numpy(), cells["j"].to_numpy()])
+    while len(np.unique(grid, axis=0)) > max_pools:
+        grid //= 2
+    _, first_cells, pool_of = np.unique(grid, axis=0, return_index=True, return_inverse=True)
+    names, pool_of = np.unique(ids[first_cells[pool_of]], return_inverse=True)
+
+    spans = []
+    for axis in "xy":
+        low, high = np.full(len(names), np.inf), np.full(len(names), -np.inf)
+        np.minimum.at(low, pool_of, cells[f"min_{axis}"].to_numpy())
+        np.maximum.at(high, pool_of, cells[f"max_{axis}"].to_numpy())
+        spans.append(np.maximum(high[:, None] - low, high - low[:, None]))
+    farthest = np.sqrt(spans[0] ** 2 + spans[1] ** 2)
+    links, _ = agglomerate(farthest, np.ones(len(names)), "complete", rounded=False)
+    a, b, _ = (values[: max(0, len(names) - k)] for values in links.in_merge_order(len(names)))
+    cluster_of = component_roots(a, b, len(names))[pool_of]
+    sizes = np.bincount(cluster_of, cells["size"].to_numpy()).astype(np.int64)
+    return with_columns(cells.select(["i", "j"]), cluster_id=names[cluster_of], cluster_size=sizes[cluster_of])
 
 
 def approximate_complete_clusters(points: Points, k: int = 3) -> DataFrame:
@@ -102,20 +154,8 @@ def approximate_complete_clusters(points: Points, k: int = 3) -> DataFrame:
     one place stay together, so there are fewer than ``k`` clusters if there are fewer places.
     """
     _require_plane(points)
-    rows = points.rows.selectExpr("id", "features[0] AS x", "features[1] AS y")
-    placed = rows.selectExpr("*", f"{_finest_grid(rows, max(one_region_limit(rows), 4 * k))} AS cell")
-    extremes = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy"]
-    cells = placed.groupBy("cell").agg(F.expr("min(id) AS id"), F.expr("count(*) AS size"), *extremes)
-
-    def cluster(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("id")
-        ids, sizes = cells["id"].to_numpy(), cells["size"].to_numpy()
-        spans = [cells[f"max_{axis}"].to_numpy()[:, None] - cells[f"min_{axis}"].to_numpy() for axis in "xy"]
-        links, _ = agglomerate(np.hypot(*(np.maximum(span, span.T) for span in spans)), sizes, "complete", rounded=False)
-        a, b, _ = (values[: max(0, len(ids) - k)] for values in links.in_merge_order())
-        roots = component_roots(a, b, len(ids))
-        totals = np.bincount(roots, sizes).astype(np.int64)
-        return pa.table({"cell": cells["cell"], "cluster_id": ids[roots], "cluster_size": totals[roots]})
-
-    clusters = cells.groupBy().applyInArrow(cluster, "cell bigint, cluster_id bigint, cluster_size bigint")
-    return lookup_join(placed, clusters, "cell").select("id", "cluster_id", "cluster_size")
+    max_pools = max(one_region_limit(points.rows), 4 * k)
+    placed, cells = _pooled(points.rows.selectExpr("id", "features[0] AS x", "features[1] AS y"), max_pools)
+    schema = "i bigint, j bigint, cluster_id bigint, cluster_size bigint"
+    clusters = cells.groupBy().applyInArrow(lambda table: _cluster_cells(table, k, max_pools), schema)
+    return lookup_join(placed, clusters, ["i", "j"]).select("id", "cluster_id", "cluster_size")

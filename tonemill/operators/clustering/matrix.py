@@ -1,4 +1,7 @@
-"""The numeric work that one task does on one bounded distance matrix.
+"""The numeric work that one task does on bounded distance matrices.
+
+A *stack* is one square matrix, or several of one width below each other, so that many small groups
+are clustered by the same array operations. Cells without a point behind them are infinite.
 
 Rows are in the order of cluster names, so the first minimum of a row is also the one that the tie
 rule picks: the smallest lower name, then the smallest higher name.
@@ -17,7 +20,7 @@ _CACHE_CELLS = 1 << 16
 
 
 class Links(NamedTuple):
-    """Merges of the clusters that hold the matrix rows ``a < b``."""
+    """Merges of the clusters that hold the rows ``a < b``."""
 
     a: np.ndarray
     b: np.ndarray
@@ -28,20 +31,24 @@ class Links(NamedTuple):
         none = cls(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         return cls(*map(np.concatenate, zip(none, *parts)))
 
-    def in_merge_order(self) -> Links:
-        order = np.lexsort((self.b, self.a, self.height))
+    def in_merge_order(self, width: int) -> Links:
+        """Sorted first to last within each matrix of a stack."""
+        order = np.lexsort((self.b, self.a, self.height, self.a // width))
         return Links(self.a[order], self.b[order], self.height[order])
 
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Euclidean distances between two sets of row vectors, from differences so that equal points give exactly 0."""
-    result = np.zeros((len(left), len(right)))
-    axes = np.ascontiguousarray(right.T)
-    step = max(1, _CACHE_CELLS // len(right))
-    for start in range(0, len(left), step):
-        rows = result[start : start + step]
-        for mine, theirs in zip(left[start : start + step].T, axes):
-            gaps = mine[:, None] - theirs
+    """Euclidean distances between two sets of row vectors, or between each two of equally many sets.
+
+    They are taken from differences rather than dot products, so that equal distances tie exactly.
+    """
+    result = np.zeros((*left.shape[:-1], right.shape[-2]))
+    left, right = (np.ascontiguousarray(np.moveaxis(side, -1, 0)) for side in (left, right))
+    step = max(1, _CACHE_CELLS // right[0].size)
+    for start in range(0, left.shape[-1], step):
+        rows = result[..., start : start + step, :]
+        for mine, theirs in zip(left, right):
+            gaps = mine[..., start : start + step, None] - theirs[..., None, :]
             rows += np.square(gaps, out=gaps)
     return np.sqrt(result, out=result)
 
@@ -51,112 +58,126 @@ def compared(heights: np.ndarray, rounded: bool) -> np.ndarray:
     return heights.round(DECIMALS) if rounded else heights
 
 
-def spanning_links(matrix: np.ndarray) -> Links:
-    """The minimum spanning tree by Borůvka's method. The matrix is overwritten."""
-    rows = trees = np.arange(len(matrix))
+def _layout(stack: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stack as an array of squares, its row numbers, and the first row of each row's square."""
+    rows, width = np.arange(len(stack)), stack.shape[1]
+    return stack.reshape(-1, width, width), rows, rows - rows % width
+
+
+def spanning_links(stack: np.ndarray) -> Links:
+    """The minimum spanning tree of each matrix, by Borůvka's method. The stack is overwritten."""
+    squares, rows, top = _layout(stack)
+    trees = rows
     parts = []
-    while trees.any():
-        np.putmask(matrix, trees[:, None] == trees, np.inf)
-        nearest = matrix.argmin(axis=1)
-        a, b, height = np.minimum(rows, nearest), np.maximum(rows, nearest), matrix[rows, nearest]
+    while True:
+        by_square = trees.reshape(len(squares), -1)
+        np.putmask(squares, by_square[:, :, None] == by_square[:, None, :], np.inf)
+        columns = stack.argmin(axis=1)
+        a, b, height = np.minimum(rows, top + columns), np.maximum(rows, top + columns), stack[rows, columns]
         order = np.lexsort((b, a, height, trees))
-        lightest = order[np.diff(trees[order], prepend=-1) > 0]
+        lightest = order[(np.diff(trees[order], prepend=-1) > 0) & np.isfinite(height[order])]
+        if not len(lightest):
+            return Links.joined(parts)
         picked = lightest[np.unique(a[lightest] * len(rows) + b[lightest], return_index=True)[1]]
         parts.append(Links(a[picked], b[picked], height[picked]))
         trees = component_roots(trees[a[picked]], trees[b[picked]], len(rows))[trees]
-    return Links.joined(parts)
 
 
 def agglomerate(
-    matrix: np.ndarray,
+    stack: np.ndarray,
     sizes: np.ndarray,
     linkage: str,
     rounded: bool,
     reach: np.ndarray | None = None,
     max_height: float = np.inf,
 ) -> tuple[Links, np.ndarray]:
-    """Merge clusters by complete or average linkage. The matrix is overwritten.
+    """Merge clusters by complete or average linkage. The stack is overwritten.
 
     A merge never brings a cluster closer to a third than both its parts were, so all clusters that
     are each other's nearest can merge at once (Müllner, 2011). ``reach`` gives each cluster a
-    distance within which nothing outside this matrix lies; no merge at or beyond it is made.
+    distance within which nothing outside its matrix lies; no merge at or beyond it is made.
 
     Returns the links, children before parents, and a mask of the clusters that may still merge.
     """
-    rows = np.arange(len(matrix))
+    squares, rows, top = _layout(stack)
+    stack[rows, rows - top] = np.inf
     sizes = sizes.astype(float)
     reach = np.full(len(rows), np.inf) if reach is None else reach.copy()
-    np.fill_diagonal(matrix, np.inf)
-    alive = np.ones(len(rows), bool)
+    alive = sizes > 0
     nearest, gap = rows.copy(), np.zeros(len(rows))
 
     def combined(first: np.ndarray, second: np.ndarray, share: np.ndarray) -> np.ndarray:
         return np.maximum(first, second) if linkage == "complete" else share * first + (1 - share) * second
 
     parts = []
-    stale = rows
+    stale = rows[alive]
     while True:
-        candidates = compared(matrix[stale], rounded)
-        nearest[stale] = candidates.argmin(axis=1)
-        gap[stale] = candidates[np.arange(len(stale)), nearest[stale]]
+        candidates = compared(stack[stale], rounded)
+        columns = candidates.argmin(axis=1)
+        nearest[stale], gap[stale] = top[stale] + columns, candidates[np.arange(len(stale)), columns]
         ready = alive & (gap < reach) & (gap <= max_height)
-        low = np.flatnonzero(ready & ready[nearest] & (nearest[nearest] == rows) & (rows < nearest))
+        low = rows[ready & ready[nearest] & (nearest[nearest] == rows) & (rows < nearest)]
         if not len(low):
             if len(stale) == alive.sum():
                 next_merge = np.minimum(gap, reach)
                 return Links.joined(parts), alive & np.isfinite(next_merge) & (next_merge <= max_height)
             # Rounding can leave a remembered neighbour just behind a new cluster, so look once more.
-            stale = np.flatnonzero(alive)
+            stale = rows[alive]
             continue
 
         high = nearest[low]
         parts.append(Links(low, high, gap[low]))
         share = sizes[low] / (sizes[low] + sizes[high])
-        merged = combined(matrix[low], matrix[high], share[:, None])
-        among = combined(merged[:, low], merged[:, high], share)
-        merged[:, low] = np.minimum(among, among.T)
-        matrix[low], matrix[:, low], matrix[:, high] = merged, merged.T, np.inf
+        low_column, high_column = (np.s_[side // stack.shape[1], :, side - top[side]] for side in (low, high))
+        stack[low] = combined(stack[low], stack[high], share[:, None])
+        squares[low_column] = merged = combined(squares[low_column], squares[high_column], share[:, None])
+        # Two new clusters get their distance twice, summed in different orders; both must agree.
+        stack[low] = squares[low_column] = np.maximum(stack[low], merged)
+        squares[high_column] = np.inf
         reach[low] = combined(reach[low], reach[high], share)
         sizes[low] += sizes[high]
         alive[high] = False
         changed = ~alive
         changed[low] = True
-        stale = np.flatnonzero(alive & changed[nearest])
+        stale = rows[alive & changed[nearest]]
 
 
-def merge_order(matrix: np.ndarray, linkage: str, rounded: bool) -> Links:
-    """All merges of the points behind a distance matrix, first to last."""
+def merge_order(stack: np.ndarray, linkage: str, rounded: bool) -> Links:
+    """All merges of the points behind each matrix, first to last."""
     rounded = rounded or linkage == "average"
+    distinct = compared(stack, rounded and linkage == "single").copy()
+    squares, rows, top = _layout(distinct)
     # Coinciding points would merge one per pass, so they are joined up front.
-    twin = (matrix < 0.5 * 10.0**-DECIMALS if rounded else matrix == 0).argmax(axis=1)
-    rows = np.arange(len(matrix))
-    twin = np.where(twin[twin] == twin, twin, rows)
-    firsts, copies = rows[twin == rows], rows[twin != rows]
-    distinct = matrix[np.ix_(firsts, firsts)]
+    twin = top + (stack < 0.5 * 10.0**-DECIMALS if rounded else stack == 0).argmax(axis=1)
+    copies = rows[(twin != rows) & (twin[twin] == twin) & np.isfinite(stack[:, 0])]
+    distinct[copies] = squares[copies // stack.shape[1], :, copies - top[copies]] = np.inf
     if linkage == "single":
-        links = spanning_links(compared(distinct, rounded))
+        links = spanning_links(distinct)
     else:
-        links, _ = agglomerate(distinct, np.bincount(twin)[firsts], linkage, rounded)
-    coinciding = Links(twin[copies], copies, np.zeros(len(copies)))
-    return Links.joined([coinciding, Links(firsts[links.a], firsts[links.b], links.height)]).in_merge_order()
+        sizes = np.isfinite(stack[:, 0]) + np.bincount(twin[copies], minlength=len(rows))
+        sizes[copies] = 0
+        links, _ = agglomerate(distinct, sizes, linkage, rounded)
+    return Links.joined([Links(twin[copies], copies, np.zeros(len(copies))), links]).in_merge_order(stack.shape[1])
 
 
-def number_merges(a: np.ndarray, b: np.ndarray, clusters: np.ndarray, first_node: int) -> np.ndarray:
-    """Replay links between the rows ``(node, size, name)`` of ``clusters``, numbering new nodes from ``first_node``.
+def number_merges(a: np.ndarray, b: np.ndarray, new_nodes: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+    """Replay links between the rows ``(node, size, name)`` of ``clusters``; each makes one of ``new_nodes``.
 
     Returns one row ``(left_node, right_node, size, name)`` per link.
     """
     state = clusters.tolist()
     leader = list(range(len(state)))
+
+    def root_of(row: int) -> int:
+        while leader[row] != row:
+            leader[row] = leader[leader[row]]
+            row = leader[row]
+        return row
+
     merges = []
-    for node, ends in enumerate(zip(a.tolist(), b.tolist()), first_node):
-        roots = []
-        for end in ends:
-            while leader[end] != end:
-                leader[end] = end = leader[leader[end]]
-            roots.append(end)
-        left, right = sorted(state[root] for root in roots)
+    for kept, absorbed, node in zip(map(root_of, a.tolist()), map(root_of, b.tolist()), new_nodes.tolist()):
+        left, right = sorted((state[kept], state[absorbed]))
         size, name = left[1] + right[1], min(left[2], right[2])
         merges.append((left[0], right[0], size, name))
-        leader[roots[1]], state[roots[0]] = roots[0], [node, size, name]
+        leader[absorbed], state[kept] = kept, [node, size, name]
     return np.array(merges, np.int64).reshape(-1, 4)

@@ -14,6 +14,9 @@ from tonemill.plans.joins import lookup_join
 from tonemill.plans.scratch import materialize_counted
 from tonemill.plans.tiling import tiled_self_join, with_blocks
 
+#: What a link holds besides its ``group``.
+LINK_SCHEMA = "a bigint, b bigint, height double"
+
 
 @dataclass(frozen=True)
 class Points:

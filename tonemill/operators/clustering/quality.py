@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -15,9 +15,12 @@ from tonemill.functions.vectors import to_matrix
 from tonemill.operators.clustering.linkage import LINKAGES
 from tonemill.operators.clustering.matrix import distances
 from tonemill.operators.clustering.points import Points
+from tonemill.plans.grouped import Groups, map_groups, schema_with, with_columns
 from tonemill.plans.joins import lookup_join
 from tonemill.plans.scratch import materialize
-from tonemill.plans.tiling import tiles, with_blocks
+from tonemill.plans.tiling import TILE, tile_rows, with_blocks
+
+_ASSIGNMENT = ["group", "linkage", "id", "cluster_id"]
 
 
 def with_cluster_sizes(assignments: DataFrame) -> DataFrame:
@@ -53,31 +56,37 @@ def linkage_agreement(assignments: DataFrame, linkages: Sequence[str] = LINKAGES
     return totals.where("n_pairs > 0").selectExpr("*", "n_agree / n_pairs AS rand_index")
 
 
-def _distance_sums(tile: pa.Table) -> pa.Table:
-    """For each point of a tile, the ``total`` distance to the ``n`` points of each cluster in the facing block."""
-    blocks, places = tile["block"].to_numpy(), to_matrix(tile["features"])
-    names, positions = np.unique(tile["cluster_id"].to_numpy(), return_inverse=True)
-    membership = np.eye(len(names))[positions]
-    low, high = (blocks == tile[side][0].as_py() for side in ("low_block", "high_block"))
-    totals, counts = np.zeros_like(membership), np.zeros_like(membership)
-    if low.any() and high.any():
-        matrix = distances(places[low], places[high])
-        totals[low], counts[low] = matrix @ membership[high], membership[high].sum(axis=0)
-        totals[high], counts[high] = matrix.T @ membership[low], membership[low].sum(axis=0)
-    points, others = np.nonzero(counts)
-    identity = {name: tile[name].take(points) for name in ("group", "linkage", "id", "cluster_id")}
-    return pa.table({**identity, "other": names[others], "total": totals[points, others], "n": counts[points, others]})
+def _distance_sums(tiles: Groups) -> Iterator[pa.Table]:
+    """For each point of each tile, the ``total`` distance to the ``n`` points of each cluster in the facing block."""
+    places, clusters = to_matrix(tiles.rows["features"]), tiles.rows["cluster_id"].to_numpy()
+    in_low, in_high = (tiles.rows["block"].to_numpy() == tiles.rows[side].to_numpy() for side in TILE)
+    parts = []
+
+    def add_sums(points: np.ndarray, facing: np.ndarray, matrix: np.ndarray) -> None:
+        names, starts, sizes = np.unique(clusters[facing], return_index=True, return_counts=True)
+        totals = np.add.reduceat(matrix, starts, axis=1)
+        parts.append((points.repeat(len(names)), np.tile(names, len(points)), totals.ravel(), np.tile(sizes, len(points))))
+
+    for tile in np.split(np.arange(len(places)), tiles.starts[1:]):
+        low, high = tile[in_low[tile]], tile[in_high[tile]]
+        if len(low) and len(high):
+            matrix = distances(places[low], places[high])
+            add_sums(low, high, matrix)
+            if low[0] != high[0]:
+                add_sums(high, low, matrix.T)
+    if parts:
+        points, others, totals, sizes = map(np.concatenate, zip(*parts))
+        yield with_columns(tiles.rows.select(_ASSIGNMENT).take(points), other=others, total=totals, n=sizes)
 
 
 def silhouettes(assignments: DataFrame, points: Points, min_points: int = 4) -> DataFrame:
     """The mean ``silhouette`` of each group and linkage, and whether it ``is_best`` in its group."""
     members = assignments.drop("group").join(with_blocks(points.rows, ["group"], "id"), "id")
-    point = ["group", "linkage", "id", "cluster_id"]
-    schema = members.selectExpr(*point, "id AS other", "features[0] AS total", "features[0] AS n").schema
-    sums = tiles(members, ["group", "linkage"]).applyInArrow(_distance_sums, schema)
+    schema = schema_with(members, _ASSIGNMENT, "other bigint, total double, n bigint")
+    sums = map_groups(tile_rows(members), ["group", "linkage", *TILE], "cluster_id", _distance_sums, schema)
 
-    means = sums.groupBy(*point, "other").agg(F.expr("try_divide(sum(total), sum(n) - int(other = cluster_id)) AS mean"))
-    gaps = means.groupBy(*point).agg(
+    means = sums.groupBy(*_ASSIGNMENT, "other").agg(F.expr("try_divide(sum(total), sum(n) - int(other = cluster_id)) AS mean"))
+    gaps = means.groupBy(*_ASSIGNMENT).agg(
         F.expr("min(mean) FILTER (WHERE other = cluster_id) AS within"),
         F.expr("min(mean) FILTER (WHERE other != cluster_id) AS nearest"),
     )

@@ -16,22 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tonemill.functions.vectors import to_matrix
+from tonemill.operators.clustering.points import LINK_SCHEMA
+from tonemill.plans.grouped import schema_with
 from tonemill.plans.joins import lookup_join
 from tonemill.plans.limits import REGION_POINTS, TASK_ROWS
 from tonemill.plans.scratch import materialize_counted
 
 _GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
-# Up to this many tasks, each takes one strip of the plane. Beyond it strips would be too thin, and are cut across.
-_MAX_PLAIN_STRIPS = 16
-_LINK_FIELDS = [
-    StructField("a", LongType()),
-    StructField("b", LongType()),
-    StructField("height", DoubleType()),
-    StructField("level", DoubleType()),
-]
 
 
 @dataclass(frozen=True)
@@ -50,7 +43,8 @@ class Region:
         return np.minimum(along - self.low, self.high - along).min(axis=-1) - rounding_error
 
 
-#: Takes a region's rows and its box. Returns links (``a``, ``b``, ``height``) and the rows that go on.
+#: Takes a region's rows and its box, and returns its links and the rows that go on. Links that are not
+#: ordered by their height carry the ``level`` by which they are.
 RegionWork = Callable[[pa.Table, Region], tuple[pa.Table, pa.Table]]
 
 
@@ -66,7 +60,7 @@ class Pass:
 
 def one_region_limit(df: DataFrame) -> int:
     """A group of at most this many rows is not divided, so its task can finish it."""
-    return 2 * REGION_POINTS.of(df)
+    return 4 * REGION_POINTS.of(df)
 
 
 def _halved(along: np.ndarray, members: np.ndarray, region: Region, limit: int) -> Iterator[tuple[np.ndarray, Region]]:
@@ -117,7 +111,8 @@ def _dealt_to_tasks(rows: DataFrame, n_rows: int, place: str, axes: np.ndarray)
     )
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // one_region_limit(rows))
     tasks = max(1, busy_cores, math.ceil(n_rows / TASK_ROWS.of(rows)))
-    strips = tasks if tasks <= _MAX_PLAIN_STRIPS else math.isqrt(tasks)
+    # Each task takes one strip of the plane, unless a strip would be much thinner than a region.
+    strips = tasks if tasks**2 <= 4 * n_rows / REGION_POINTS.of(rows) else math.isqrt(tasks)
     dealt = located.repartitionByRange(strips, "_first_id", "_u").withColumn("_strip", F.spark_partition_id())
     return dealt if strips == tasks else dealt.repartitionByRange(tasks, "_strip", "_first_id", "_v")
 
@@ -127,7 +122,7 @@ def regional_pass(rows: DataFrame, n_rows: int, place: str, work: RegionWork, tu
     angle = (turn + 1) * _GOLDEN_ANGLE
     axes = np.array([[math.cos(angle), math.sin(angle)], [-math.sin(angle), math.cos(angle)]])
     limit, columns = REGION_POINTS.of(rows), rows.columns
-    schema = StructType([*rows.schema.toNullable(), *_LINK_FIELDS])
+    schema = schema_with(rows, columns, f"{LINK_SCHEMA}, level double")
     blank = to_arrow_schema(schema).empty_table()
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,10 +136,5 @@ def regional_pass(rows: DataFrame, n_rows: int, place: str, work: RegionWork, tu
 
     outcome = _dealt_to_tasks(rows, n_rows, place, axes).mapInArrow(settle, schema)
     outcome, n_links, n_left = materialize_counted(outcome, "a IS NOT NULL", "a IS NULL")
-    links = outcome.where("a IS NOT NULL").select("group", *(field.name for field in _LINK_FIELDS))
+    links = outcome.where("a IS NOT NULL").select("group", "a", "b", "height", "level")
     return Pass(links, n_links, outcome.where("a IS NULL").select(*columns), n_left)
-
-
-def with_columns(table: pa.Table, **columns) -> pa.Table:
-    """``table`` with some of its columns replaced."""
-    return pa.table({name: columns.get(name, table[name]) for name in table.column_names})

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.clock import period_number
+from tonemill.plans.grouped import grouped_for_work
 from tonemill.plans.ranking import top_k
 from tonemill.plans.scratch import materialize
-from tonemill.plans.tiling import grouped_for_work
 
 TOP_K = 10
 BATCH_SECONDS = 3

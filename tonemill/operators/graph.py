@@ -106,7 +106,7 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
     others = [column for column in edges.columns if column not in ("height", "a", "b")]
     lightest = F.min(F.struct("height", "a", "b", "tree_a", "tree_b", *others)).alias("edge")
     parts = []
-    pending, n_pending = materialize_counted(edges.selectExpr("*", "a AS tree_a", "b AS tree_b"))
+    pending, n_pending = materialize_counted(edges.where("a != b").selectExpr("*", "a AS tree_a", "b AS tree_b"))
     while n_pending > TASK_ROWS.of(edges):
         by_tree = pending.selectExpr("*", "explode(array(tree_a, tree_b)) AS tree").groupBy("tree")
         parts.append(materialize(by_tree.agg(lightest).select("edge.*").distinct()))

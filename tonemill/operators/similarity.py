@@ -8,6 +8,10 @@ ones. This is the prefix filter of Bayardo, Ma and Srikant (2007) with Euclidean
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +35,16 @@ class SimilarityIndex:
     """The distinct TF-IDF vectors of a corpus. Documents without a term have none and match nothing."""
 
     def __init__(self, corpus: Corpus):
-        signed = corpus.documents.where("size(terms) > 0").selectExpr("*", "unhex(sha2(array_join(sort_array(terms), ' '), 256)) AS digest")
-        firsts = signed.groupBy("digest").agg(F.expr("min(id) AS original"))
+        digest = ["digest_high", "digest_low"]
+        signed = corpus.documents.where("size(terms) > 0").selectExpr("id", *(f"xxhash64('{half}', terms) AS {half}" for half in digest))
+        firsts = signed.groupBy(*digest).agg(F.expr("min(id) AS original"))
         #: Each document's ``id`` and its ``original``: the first document with the same terms.
-        self.copies = materialize(lookup_join(signed.select("id", "digest"), firsts, "digest").drop("digest"))
+        self.copies = materialize(lookup_join(signed, firsts, digest).drop(*digest))
         originals = corpus.documents.join(self.copies.where("id = original"), "id", "left_semi")
         # Terms that occur in one document count towards its length but cannot be shared.
         shared = corpus.weights(originals).where("df > 1")
-        self._vectors = materialize(shared.groupBy("id").agg(F.expr("sort_array(collect_list(struct(term_id, weight, rest))) AS entries")))
+        entries = shared.groupBy("id").agg(F.expr("collect_list(struct(term_id, weight, rest)) AS entries"))
+        self._vectors = materialize(entries.select("id", "entries.term_id", "entries.weight", "entries.rest"))
 
     def similar_pairs(self, min_cosine: float) -> DataFrame:
         """Every pair of documents ``a < b`` whose ``cosine`` is at least ``min_cosine``."""
@@ -87,7 +93,7 @@ class SimilarityIndex:
         return with_components(self.copies, "original", links).select("id", "component")
 
     def _postings(self, cutoff: float) -> DataFrame:
-        return self._vectors.selectExpr("id", "inline(entries)").where(f"rest >= {cutoff}D")
+        return self._vectors.selectExpr("id", "inline(arrays_zip(term_id, weight, rest))").where(f"rest >= {cutoff}D")
 
     @staticmethod
     def _candidates(blocked_postings: DataFrame, cutoff: float, evidence: float) -> DataFrame:
@@ -98,11 +104,22 @@ class SimilarityIndex:
     def _verified(self, pairs: DataFrame, min_cosine: float) -> DataFrame:
         pairs = pairs.repartition(task_width(pairs.sparkSession), "a", "b")
         for side in ("a", "b"):
-            vectors = self._vectors.selectExpr(f"id AS {side}", f"entries.term_id AS terms_{side}", f"entries.weight AS weights_{side}")
-            pairs = lookup_join(pairs, vectors, side)
-        products = "map_zip_with(map_from_arrays(terms_a, weights_a), map_from_arrays(terms_b, weights_b), (term, x, y) -> x * y)"
-        cosine = f"least(1D, aggregate(map_values({products}), 0D, (total, product) -> total + coalesce(product, 0D)))"
-        return pairs.selectExpr("a", "b", f"explode(array({cosine})) AS cosine").where(settled("cosine") >= min_cosine)
+            pairs = pairs.join(self._vectors.selectExpr(f"id AS {side}", f"term_id AS terms_{side}", f"weight AS weights_{side}"), side)
+        cosines = pairs.mapInArrow(_cosines, "a bigint, b bigint, cosine double")
+        return cosines.where(settled("cosine") >= min_cosine)
+
+
+def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The dot product of each pair's two sparse vectors, by a join of their entries within the batch."""
+
+    def entries(pairs: pa.RecordBatch, side: str) -> pa.Table:
+        terms = pairs[f"terms_{side}"]
+        return pa.table({"pair": terms.value_parent_indices(), "term": terms.flatten(), side: pairs[f"weights_{side}"].flatten()})
+
+    for pairs in batches:
+        shared = entries(pairs, "a").join(entries(pairs, "b"), ["pair", "term"], join_type="inner", use_threads=False)
+        sums = np.bincount(shared["pair"].to_numpy(), shared["a"].to_numpy() * shared["b"].to_numpy(), len(pairs))
+        yield pa.record_batch({"a": pairs["a"], "b": pairs["b"], "cosine": np.minimum(sums, 1.0)})
 
 
 def _blocks_apart_from_majority(postings: DataFrame) -> DataFrame:

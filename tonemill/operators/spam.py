@@ -33,8 +33,11 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.terms)
 
+    def as_array(self) -> Column:
+        return F.split(F.lit(" ".join(self.terms)), " ")
+
     def term_at(self, index: Column | str) -> Column:
-        return F.get(F.split(F.lit(" ".join(self.terms)), " "), index)
+        return F.get(self.as_array(), index)
 
     def restrict(self, terms: Column) -> Column:
         """Keep the elements of ``terms`` that count."""
@@ -52,19 +55,16 @@ SPAM_VOCABULARY = Vocabulary(tuple(_SPAM_TERMS.split()), stopped=("call", "out")
 SPAM_TERM_WEIGHTS = {**dict.fromkeys(SPAM_VOCABULARY.terms, 1), "pension": 2}
 
 
-def term_counts(documents: DataFrame, stop_list: StopList, vocabulary: Vocabulary = SPAM_VOCABULARY, column: str = "text") -> DataFrame:
-    """Replace the text ``column`` by ``counts``: how often each vocabulary term occurs after stemming."""
-    cleaned = clean_documents(documents, stop_list, column)
-    found = evaluate_once(cleaned, "_found", vocabulary.restrict(index_terms("clean_text")))
-    counts = F.transform(F.lit(list(vocabulary.terms)), lambda term: F.size("_found") - F.size(F.array_remove("_found", term)))
-    zeros = F.expr(f"array_repeat(0, {len(vocabulary)})")
-    counted = found.withColumn("counts", F.when(F.isnull("_found"), zeros).otherwise(counts).cast("array<bigint>"))
-    return counted.drop(column, "clean_text", "_found")
+def term_counts(cleaned: DataFrame, vocabulary: Vocabulary = SPAM_VOCABULARY) -> DataFrame:
+    """Replace the ``clean_text`` of ``clean_documents`` by ``counts``: how often each vocabulary term occurs."""
+    terms = F.coalesce(vocabulary.restrict(index_terms("clean_text")), F.array())
+    counts = F.transform(vocabulary.as_array(), lambda term: F.size("_found") - F.size(F.array_remove("_found", term)))
+    return evaluate_once(cleaned, "_found", terms).withColumn("counts", counts.cast("array<bigint>")).drop("clean_text", "_found")
 
 
 def dictionary_counts(phrases: DataFrame, stop_list: StopList, vocabulary: Vocabulary = SPAM_VOCABULARY) -> list[int]:
     """The term counts of the one document whose lines are the rows' ``phrase``."""
-    counted = term_counts(phrases, stop_list, vocabulary, "phrase")
+    counted = term_counts(clean_documents(phrases, stop_list, "phrase"), vocabulary)
     return list(counted.selectExpr(*(f"coalesce(sum(counts[{i}]), 0)" for i in range(len(vocabulary)))).first())
 
 
@@ -144,7 +144,7 @@ class SpamModel:
 
     def score_texts(self, df: DataFrame, stop_list: StopList, column: str) -> DataFrame:
         """Score raw texts from outside the corpus; they do not change the model."""
-        return self.score(term_counts(df, stop_list, self.vocabulary, column))
+        return self.score(term_counts(clean_documents(df, stop_list, column), self.vocabulary))
 
 
 def sparse_rows(documents: DataFrame, column: str, name: str, vocabulary: Vocabulary = SPAM_VOCABULARY) -> DataFrame:

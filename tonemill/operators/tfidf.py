@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.text import word_runs
-from tonemill.operators.cleaning import StopList, clean_documents
+from tonemill.operators.cleaning import StopList
 from tonemill.plans.joins import lookup_join, numbered_once
 from tonemill.plans.scratch import materialize_counted
 from tonemill.plans.sizing import task_width
@@ -27,10 +27,10 @@ def smoothed_idf(df: Column, n_docs: Column) -> Column:
     return F.log((n_docs + 1) / (df + 1)) + 1
 
 
-def document_terms(documents: DataFrame, stop_list: StopList, id_column: str = "mail_id") -> DataFrame:
-    """Each document's ``id`` and ``terms``. Stems that are stop words are dropped as well."""
-    cleaned = clean_documents(documents.select(F.col(id_column).alias("id"), "text"), stop_list)
-    return stop_list.remove(cleaned, index_terms("clean_text"), "terms").selectExpr("id", "coalesce(terms, array()) AS terms")
+def document_terms(cleaned: DataFrame, stop_list: StopList, id_column: str = "mail_id") -> DataFrame:
+    """The ``id`` and ``terms`` of each result of ``clean_documents``. Stems that are stop words are dropped as well."""
+    kept = stop_list.remove(cleaned, index_terms("clean_text"), "terms")
+    return kept.select(F.col(id_column).alias("id"), F.expr("coalesce(terms, array()) AS terms"))
 
 
 def document_frequencies(documents: DataFrame) -> DataFrame:
@@ -56,9 +56,9 @@ class Corpus:
     vocabulary: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, stop_list: StopList, id_column: str = "mail_id") -> Corpus:
-        """Clean the documents once and count their terms."""
-        terms, n_docs = materialize_counted(document_terms(documents, stop_list, id_column))
+    def build(cls, cleaned: DataFrame, stop_list: StopList, id_column: str = "mail_id") -> Corpus:
+        """Index a result of ``clean_documents``, which is computed only once."""
+        terms, n_docs = materialize_counted(document_terms(cleaned, stop_list, id_column))
         return cls(terms, n_docs, numbered_once(document_frequencies(terms), "term_id"))
 
     def weights(self, documents: DataFrame | None = None) -> DataFrame:

@@ -30,6 +30,6 @@ BLOCK_ROWS = Limit("spark.tonemill.blockRows", 1_000)
 #: Points whose full distance matrix one task may hold (5,000 points take 200 MB).
 MATRIX_POINTS = Limit("spark.tonemill.matrixPoints", 5_000)
 #: Points per region when the plane is divided among tasks.
-REGION_POINTS = Limit("spark.tonemill.regionPoints", 1_000)
+REGION_POINTS = Limit("spark.tonemill.regionPoints", 500)
 #: Graph edges, tree nodes or points that one task may hold for a linear pass.
 TASK_ROWS = Limit("spark.tonemill.taskRows", 250_000)

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.sources.folders import Folder
 
+_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -24,12 +29,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder under the checkpoint root. It lasts as long as the application."""
+    """Make a new, empty folder under the checkpoint root. It lasts until the application or its ``scratch_scope`` ends."""
     folder = Folder(spark, checkpoint_root(spark)) / f"tonemill-{uuid.uuid4().hex}"
-    folder.make_temporary()
+    folder.make()
+    if (scoped := _scope.get()) is None:
+        folder.discard_on_exit()
+    else:
+        scoped.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block on leaving it, so that a long-lived job does not pile them up."""
+    folders: list[Folder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 

@@ -32,9 +32,12 @@ def task_width(spark: SparkSession) -> int:
     return max(int(configured or 1), spark.sparkContext.defaultParallelism)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share a small scan among the cores. Inputs large enough to split by themselves are not shuffled."""
+def spread(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Share a small scan among the cores. Inputs large enough to split by themselves are not shuffled.
+
+    A stream has no size of its own, and is taken to be as large as the table ``like``.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
+    size = estimated_bytes(df if like is None else like)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return df.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else df

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tonemill.plans.grouped import grouped_for_work
 from tonemill.plans.joins import lookup_join
 from tonemill.plans.limits import BLOCK_ROWS
 from tonemill.plans.sizing import task_width
 
+TILE = ("low_block", "high_block")
+
 
 def with_blocks(df: DataFrame, by: Sequence[str], member: str) -> DataFrame:
     """Deal each group's rows into ``blocks`` blocks of bounded size by the hash of ``member``."""
@@ -20,17 +23,16 @@ def with_blocks(df: DataFrame, by: Sequence[str], member: str) -> DataFrame:
     return sized.withColumn("block", F.pmod(F.xxhash64(member), "blocks"))
 
 
-def grouped_for_work(df: DataFrame, *keys: str) -> GroupedData:
-    """Group for a compute-heavy function, keeping Spark from folding the small shuffle into few tasks."""
-    return df.repartition(task_width(df.sparkSession), *keys).groupBy(*keys)
+def tile_rows(blocked: DataFrame) -> DataFrame:
+    """Copy each row to every tile of its block. A tile is a pair of blocks, ``low_block <= high_block``."""
+    return blocked.selectExpr("*", "explode(sequence(0, blocks - 1)) AS _partner").selectExpr(
+        "* EXCEPT (_partner)", "least(block, _partner) AS low_block", "greatest(block, _partner) AS high_block"
+    )
 
 
 def tiles(blocked: DataFrame, by: Sequence[str]) -> GroupedData:
-    """One group per pair of blocks ``low_block <= high_block``, holding the rows of both."""
-    copies = blocked.selectExpr("*", "explode(sequence(0, blocks - 1)) AS _partner").selectExpr(
-        "* EXCEPT (_partner)", "least(block, _partner) AS low_block", "greatest(block, _partner) AS high_block"
-    )
-    return grouped_for_work(copies, *by, "low_block", "high_block")
+    """One group per tile, holding the rows of both its blocks."""
+    return grouped_for_work(tile_rows(blocked), *by, *TILE)
 
 
 def tiled_self_join(blocked: DataFrame, by: Sequence[str], condition: str = "true") -> DataFrame:

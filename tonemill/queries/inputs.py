@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.operators import posts, spam
-from tonemill.operators.cleaning import StopList
+from tonemill.operators.cleaning import StopList, clean_documents
 from tonemill.operators.lexicon import Lexicon
 from tonemill.operators.naive_bayes import NaiveBayesModel, PostClassifier
 from tonemill.plans.scratch import materialize
@@ -43,9 +43,20 @@ def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier(spark, data_dir).classify(posts.tracked_posts(parsed_feed(spark, data_dir)))
 
 
+def cleaned_mails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_documents(read_texts(spark, data_dir, "mail_files"), stop_list(spark, data_dir))
+
+
+def spam_dictionary(spark: SparkSession, data_dir: str) -> list[int]:
+    return spam.dictionary_counts(read_table(spark, data_dir, "spam_dictionary"), stop_list(spark, data_dir))
+
+
 def spam_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, spam.SpamModel]:
     """The mails' spam term counts, and the model fitted on them and the dictionary."""
-    stop_words = stop_list(spark, data_dir)
-    counted = materialize(spam.term_counts(read_texts(spark, data_dir, "mail_files"), stop_words))
-    dictionary = spam.dictionary_counts(read_table(spark, data_dir, "spam_dictionary"), stop_words)
-    return counted, spam.SpamModel.fit(counted, dictionary)
+    counted = materialize(spam.term_counts(cleaned_mails(spark, data_dir)))
+    return counted, spam.SpamModel.fit(counted, spam_dictionary(spark, data_dir))
+
+
+def spam_model(spark: SparkSession, data_dir: str) -> spam.SpamModel:
+    """The model of ``spam_corpus`` alone, for which the counts need not be stored."""
+    return spam.SpamModel.fit(spam.term_counts(cleaned_mails(spark, data_dir)), spam_dictionary(spark, data_dir))

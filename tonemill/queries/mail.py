@@ -28,7 +28,7 @@ def _spam_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> Corpus:
-    return Corpus.build(read_texts(spark, data_dir, "mail_files"), inputs.stop_list(spark, data_dir))
+    return Corpus.build(inputs.cleaned_mails(spark, data_dir), inputs.stop_list(spark, data_dir))
 
 
 def spam_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +39,14 @@ def spam_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spam_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each spam term occurs in each mail and in the dictionary."""
-    stop_list = inputs.stop_list(spark, data_dir)
-    counted = spam.term_counts(read_texts(spark, data_dir, "mail_files"), stop_list)
-    documents = spam.append_dictionary(counted, spam.dictionary_counts(read_table(spark, data_dir, "spam_dictionary"), stop_list))
+    counted = spam.term_counts(inputs.cleaned_mails(spark, data_dir))
+    documents = spam.append_dictionary(counted, inputs.spam_dictionary(spark, data_dir))
     return spam.sparse_rows(documents, "counts", "tf").select("mail_id", "term", "term_idx", "tf")
 
 
 def spam_term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed inverse document frequency of each spam term over the whole corpus."""
-    _, model = inputs.spam_corpus(spark, data_dir)
-    return model.table(spark).select("term", "term_idx", "df", "n_docs", "idf")
+    return inputs.spam_model(spark, data_dir).table(spark).select("term", "term_idx", "df", "n_docs", "idf")
 
 
 def spam_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +66,7 @@ def spam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_spam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mail's cosine similarity to the hand-weighted term list, in place of the dictionary."""
-    counted = materialize(spam.term_counts(read_texts(spark, data_dir, "mail_files"), inputs.stop_list(spark, data_dir)))
+    counted = materialize(spam.term_counts(inputs.cleaned_mails(spark, data_dir)))
     model = spam.SpamModel.fit(counted, spam.SPAM_VOCABULARY.counts_of(spam.SPAM_TERM_WEIGHTS))
     return model.score(counted).select("mail_id", "score")
 
@@ -108,4 +106,8 @@ def approx_nearest_mails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mail_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mails grouped into campaigns by chains of near-copies, with each campaign's size, spread and spam score."""
-    return campaigns(_scored_mails(spark, data_dir), SimilarityIndex(_corpus(spark, data_dir)).linked_groups(NEAR_COPY_COSINE))
+    cleaned = materialize(inputs.cleaned_mails(spark, data_dir))
+    counted = materialize(spam.term_counts(cleaned))
+    scored = spam.SpamModel.fit(counted, inputs.spam_dictionary(spark, data_dir)).score(counted)
+    index = SimilarityIndex(Corpus.build(cleaned, inputs.stop_list(spark, data_dir)))
+    return campaigns(scored, index.linked_groups(NEAR_COPY_COSINE))

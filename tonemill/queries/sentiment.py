@@ -101,7 +101,7 @@ def approx_sentiment_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_without_spam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's sentiment counts with the spam-like posts set apart."""
-    _, spam_model = inputs.spam_corpus(spark, data_dir)
+    spam_model = inputs.spam_model(spark, data_dir)
     return reports.spam_split(spam_model.score_texts(inputs.scored_posts(spark, data_dir), inputs.stop_list(spark, data_dir), "full_text"))
 
 

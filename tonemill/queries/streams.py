@@ -9,6 +9,7 @@ from tonemill.operators import counts, tfidf
 from tonemill.operators.naive_bayes import NaiveBayesModel, model_updates
 from tonemill.operators.spam import SpamModel
 from tonemill.plans.scratch import scratch_folder
+from tonemill.plans.sizing import spread
 from tonemill.queries import inputs
 from tonemill.sources.tables import read_table, stream_table
 from tonemill.streaming import dashboard, hashtags, models, sentiment
@@ -47,7 +48,8 @@ def distinct_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published top ten hashtags of the feed."""
     output = scratch_folder(spark)
-    hashtags.start_trending_hashtags(stream_table(spark, data_dir, "feed_lines"), output, UNTIL_CAUGHT_UP).awaitTermination()
+    lines = spread(stream_table(spark, data_dir, "feed_lines"), like=read_table(spark, data_dir, "feed_lines"))
+    hashtags.start_trending_hashtags(lines, output, UNTIL_CAUGHT_UP).awaitTermination()
     return counts.snapshot_rows(dashboard.snapshot_table(spark, output).read()).withColumnRenamed("label", "hashtag")
 
 
@@ -61,8 +63,7 @@ def approx_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_spam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spam score of every arriving post, under a model fitted on the mails and stored beforehand."""
     output, lines = scratch_folder(spark), stream_table(spark, data_dir, "feed_lines")
-    _, fitted = inputs.spam_corpus(spark, data_dir)
-    fitted.save(spark, f"{output}/model")
+    inputs.spam_model(spark, data_dir).save(spark, f"{output}/model")
     model = SpamModel.load(spark, f"{output}/model")
     models.start_spam_scoring(lines, model, inputs.stop_list(spark, data_dir), output, UNTIL_CAUGHT_UP).awaitTermination()
     return models.read_spam_scores(spark, output)

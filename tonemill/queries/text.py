@@ -68,5 +68,4 @@ def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_mail_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mail without stop words and with the rest stemmed."""
-    cleaned = cleaning.clean_documents(read_texts(spark, data_dir, "mail_files"), inputs.stop_list(spark, data_dir))
-    return cleaned.select("mail_id", "clean_text")
+    return inputs.cleaned_mails(spark, data_dir).select("mail_id", "clean_text")

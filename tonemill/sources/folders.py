@@ -53,9 +53,8 @@ class Folder:
         if file_system.exists(destination) or not file_system.rename(path, destination):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def make_temporary(self) -> None:
-        """Make a new folder that is removed when the application ends."""
-        self.make()
+    def discard_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only the object that made it may do so."""
         file_system, path = self._own()
         file_system.deleteOnExit(path)
 

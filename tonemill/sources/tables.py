@@ -41,14 +41,16 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Follow the Parquet files that land under ``path``."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path, recursiveFileLookup=True)
+    """Stream the Parquet file at ``path``, or follow the files that land under it."""
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
+    return reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder as a stream, in place."""
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", SCHEMAS[name])
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

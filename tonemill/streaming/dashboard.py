@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonemill.operators.counts import TOP_K, label_counts, snapshot_arrays, snapshot_rows, top_labels
+from tonemill.plans.scratch import materialize
 from tonemill.sources.versioned import VersionedTable
 from tonemill.streaming.runner import DEFAULT_INTERVAL, start
 
@@ -55,14 +56,12 @@ def start_keyword_snapshots(labels: DataFrame, output: str, interval: str | None
     counts = labels.groupBy("keyword", "label").agg(F.expr("count(*) AS n"), F.expr("max(received_at) AS last_received_at"))
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            previous = snapshots.read(before=batch_id).join(changed.select("keyword").distinct(), "keyword", "left_semi")
-            arrivals = changed.unionByName(previous, allowMissingColumns=True).groupBy("keyword")
-            latest = arrivals.agg(F.expr("max(last_received_at) AS last_received_at"))
-            snapshots.upsert(_next_snapshots(previous, changed, k, by=["keyword"]).join(latest, "keyword"), batch_id)
-        finally:
-            changed.unpersist()
+        # Stored, because every further use of a stateful batch would run its state update again.
+        changed = materialize(changed)
+        previous = snapshots.read(before=batch_id).join(changed.select("keyword").distinct(), "keyword", "left_semi")
+        arrivals = changed.unionByName(previous, allowMissingColumns=True).groupBy("keyword")
+        latest = arrivals.agg(F.expr("max(last_received_at) AS last_received_at"))
+        snapshots.upsert(_next_snapshots(previous, changed, k, by=["keyword"]).join(latest, "keyword"), batch_id)
 
     return start(counts, output, on_batch, interval)
 

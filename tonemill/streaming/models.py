@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tonemill.operators.cleaning import StopList
+from tonemill.operators.cleaning import StopList, clean_documents
 from tonemill.operators.naive_bayes import count_terms, model_updates
 from tonemill.operators.posts import parse_lines, resolve_full_text
 from tonemill.operators.spam import SpamModel
@@ -32,7 +32,8 @@ def start_frequency_updates(mails: DataFrame, stop_list: StopList, output: str,
     frequencies = frequency_table(mails.sparkSession, output)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        frequencies.upsert(document_frequencies(document_terms(spread(batch), stop_list)), batch_id)
+        terms = document_terms(clean_documents(spread(batch), stop_list), stop_list)
+        frequencies.upsert(document_frequencies(terms), batch_id)
 
     return start(mails, output, on_batch, interval)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonemill.plans.scratch import scratch_folder
+from tonemill.plans.scratch import scratch_folder, scratch_scope
 from tonemill.plans.sizing import task_width
 from tonemill.sources.folders import Folder
 from tonemill.sources.tables import stream_parquet
@@ -44,7 +44,12 @@ def start(stream: DataFrame, output: str, on_batch: Callable[[DataFrame, int], N
     After a failure Spark repeats the last batch under the same id, so ``on_batch`` must be idempotent.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint").foreachBatch(on_batch)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            on_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint").foreachBatch(run_batch)
     writer = writer.trigger(availableNow=True) if interval is UNTIL_CAUGHT_UP else writer.trigger(processingTime=interval)
     with _defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_width(spark))}):
         return writer.start()
