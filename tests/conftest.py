@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.helpers import table
 from tests.odd_tables import odd_tables
+from tonemill.operators.cleaning import StopList
+from tonemill.operators.naive_bayes import NaiveBayesModel, PostClassifier
 from tonemill.session import build_session
 from tonemill.sources.tables import SCHEMAS
 
@@ -77,3 +80,14 @@ def set_limit(spark):
     yield set_one
     for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def stop_list(spark):
+    return StopList(table(spark, "stop_words", "i the and of not no what".split()))
+
+
+@pytest.fixture(scope="session")
+def classifier(spark, stop_list):
+    reviews = [(1, "good fun", "positive"), (2, "good plot", "positive"), (3, "bad plot", "negative"), (4, "bad dull", "negative")]
+    return PostClassifier(NaiveBayesModel.train(table(spark, "training_reviews", reviews)), stop_list)

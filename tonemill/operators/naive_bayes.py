@@ -39,7 +39,7 @@ def review_terms(text: Column | str) -> Column:
 def post_terms(tokens: str) -> Column:
     """``review_terms`` of a text that is already split into cleaned ASCII tokens."""
     words = f"filter({tokens}, token -> octet_length(token) >= {MIN_TERM_LENGTH} AND token != '...')"
-    return F.expr(f"array_distinct(transform({words}, word -> lower(word)))")
+    return F.expr(f"coalesce(array_distinct(transform({words}, word -> lower(word))), array())")
 
 
 def _labeled(reviews: DataFrame) -> DataFrame:

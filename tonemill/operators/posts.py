@@ -15,7 +15,7 @@ _TEXT_FIELDS = "truncated: boolean, text: variant, extended_tweet: struct<full_t
 POST_SCHEMA = f"""struct<
     id: bigint, timestamp_ms: bigint, user: struct<id: bigint>, lang: variant, lon: double, lat: double,
     {_TEXT_FIELDS}, retweeted_status: struct<id: bigint, {_TEXT_FIELDS}>>"""
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 POST_COLUMNS = ("post_id", "created_at", "user_id", "lang", "truncated", "text", "lon", "lat", "is_repost", "original_id")
 #: West, south, east and north bounds of the standard location filter, in degrees.
@@ -31,20 +31,29 @@ def _json_string(variant: str) -> str:
     return f"string(try_cast({variant} AS binary))"
 
 
+def _with_json_object(lines: DataFrame) -> DataFrame:
+    """Add ``post``: the line read by ``POST_SCHEMA``, or null unless it is exactly one valid JSON object.
+
+    ``from_json`` ignores whatever follows a complete value, so the line is put in an array before a
+    closing object. It also reads on after an error, which is wanted for a field of the wrong type
+    but not for broken syntax, so the few lines that it found flawed go to a strict parser as well.
+    """
+    framed = F.expr("""concat('{"values":[', raw_line, ',{"id":', xxhash64(raw_line), '}]}')""")
+    parsed = F.from_json(framed, f"values array<{POST_SCHEMA}>, flawed string", _JSON_OPTIONS)
+    return evaluate_once(lines, "_frame", parsed).selectExpr(
+        "* EXCEPT (_frame)",
+        """CASE WHEN array_size(_frame.values) = 2 AND get(_frame.values, 1).id = xxhash64(raw_line)
+                 AND (_frame.flawed IS NULL OR try_parse_json(_frame.flawed) IS NOT NULL)
+                THEN _frame.values[0] END AS post""",
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse every ``raw_line``, adding the post's fields, its ``full_text`` and a ``reason`` if it has none.
 
     The truncation and repost flags alone choose the text's ``source_field``; there is no fallback.
     """
-    # The parser stops after the first complete value. Putting a closing object after the line, in an
-    # array, exposes lines that go on after it.
-    framed = F.expr("""concat('[', raw_line, ',{"id":', xxhash64(raw_line), '}]')""")
-    values = evaluate_once(lines, "_values", F.from_json(framed, f"array<{POST_SCHEMA}>", _STRICT_JSON))
-    objects = values.selectExpr(
-        "* EXCEPT (_values)",
-        "if(array_size(_values) = 2 AND get(_values, 1).id = xxhash64(raw_line), _values[0], NULL) AS post",
-    )
-    chosen = objects.selectExpr(
+    chosen = _with_json_object(lines).selectExpr(
         "*",
         """CASE WHEN post.retweeted_status IS NULL THEN if(post.truncated, 'extended_tweet.full_text', 'text')
                 WHEN post.truncated OR post.retweeted_status.truncated THEN 'retweeted_status.extended_tweet.full_text'

@@ -72,7 +72,7 @@ def negation_stop_list_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_corpus_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro scores of the live job's own classifier on the labelled posts."""
-    scored = inputs.classifier(spark, data_dir).classify(_judged_posts(spark, data_dir).fillna({"text": ""}), "text")
+    scored = inputs.classifier(spark, data_dir).classify(_judged_posts(spark, data_dir), "text")
     return metrics.summary_metrics(metrics.pair_counts(scored.selectExpr("label", "lower(sentiment) AS predicted")))
 
 

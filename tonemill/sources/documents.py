@@ -6,6 +6,7 @@ size of a corpus. Here the tasks list the folders and read the files, through Ar
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ from tonemill.plans.sizing import task_width
 from tonemill.sources.folders import Folder
 
 _FILES_PER_BATCH = 256
+_HIDDEN = re.compile("(^|/)[._]")
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:
@@ -41,6 +43,31 @@ def write_documents(documents: DataFrame, path: str) -> None:
     files.mapInArrow(write, "files bigint").write.save(format="noop", mode="append")
 
 
+def _listing(uri: str, folder: str, recursive: bool) -> pa.RecordBatch:
+    """The visible entries of ``folder``, with paths relative to the tree's root."""
+    file_system, root = fs.FileSystem.from_uri(uri)
+    entries = file_system.get_file_info(fs.FileSelector(posixpath.join(root, folder), recursive=recursive))
+    rows = [{"path": posixpath.relpath(entry.path, root), "is_file": entry.is_file} for entry in entries]
+    visible = [row for row in rows if not _HIDDEN.search(row["path"])]
+    return pa.RecordBatch.from_pylist(visible, pa.schema({"path": pa.string(), "is_file": pa.bool_()}))
+
+
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _listing(uri, "", recursive=False)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            for entry in batch.to_pylist():
+                if not entry["is_file"]:
+                    yield _listing(uri, entry["path"], recursive=True)
+
+    schema = "path string, is_file boolean"
+    top_level = spark.range(1, numPartitions=1).mapInArrow(list_root, schema)
+    return top_level.repartition(task_width(spark), "path").mapInArrow(list_folders, schema).where("is_file")
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: its ``folder`` relative to ``path``, its ``name`` and its ``text``.
 
@@ -49,39 +76,19 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     uri = _arrow_uri(spark, path)
 
-    def paths_batch(entries: list[fs.FileInfo]) -> pa.RecordBatch:
-        shown = [entry for entry in entries if not entry.base_name.startswith((".", "_"))]
-        paths = pa.array([entry.path for entry in shown], pa.string())
-        return pa.record_batch({"path": paths, "is_file": pa.array([entry.is_file for entry in shown], pa.bool_())})
-
-    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(uri)
-        yield paths_batch(file_system.get_file_info(fs.FileSelector(root)))
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, _ = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            yield batch.filter(batch["is_file"])
-            folders = (entry["path"] for entry in batch.to_pylist() if not entry["is_file"])
-            for folder in folders:
-                entries = file_system.get_file_info(fs.FileSelector(folder, recursive=True))
-                yield paths_batch([entry for entry in entries if entry.is_file])
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
 
         def document(file_path: str) -> dict:
-            folder, _, name = file_path[len(root) + 1 :].rpartition("/")
-            with file_system.open_input_file(file_path) as file:
+            folder, name = posixpath.split(file_path)
+            with file_system.open_input_file(posixpath.join(root, file_path)) as file:
                 return {"folder": folder, "name": name, "content": file.read()}
 
         for batch in batches:
             paths = batch["path"].to_pylist()
             for start in range(0, len(paths), _FILES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist([document(p) for p in paths[start : start + _FILES_PER_BATCH]])
+                yield pa.RecordBatch.from_pylist(list(map(document, paths[start : start + _FILES_PER_BATCH])))
 
-    entry, width = "path string, is_file boolean", task_width(spark)
-    top_level = spark.range(1, numPartitions=1).mapInArrow(list_root, entry)
-    files = top_level.repartition(width, "path").mapInArrow(list_folders, entry)
-    contents = files.repartition(width, "path").mapInArrow(read, "folder string, name string, content binary")
+    files = _list_files(spark, uri).repartition(task_width(spark), "path")
+    contents = files.mapInArrow(read, "folder string, name string, content binary")
     return contents.selectExpr("folder", "name", "try_validate_utf8(string(content)) AS text")
