@@ -61,11 +61,12 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, set_limit, h
     assert max(per_task) < 0.4 * sum(per_task)
 
 
-@pytest.mark.parametrize("limit", [0, 1 << 20], ids=["joined", "probed"])
+@pytest.mark.parametrize("limit", [0, 1_000, 1 << 20], ids=["joined", "common keys probed", "probed"])
 def test_lookups_keep_order_repeats_and_empty_rows(spark, set_limit, limit):
     set_limit(BROADCAST_BYTES, limit)
-    lookup = Lookup(spark.createDataFrame([("a", 1), ("b", 2)], ["word", "n"]), "word", F.col("n"))
-    cases = [(["b", "x", "a", "b"], [2, None, 1, 2]), (["a"], [1]), (["a"], [1]), ([None], [None]), ([], []), (None, None)]
+    lookup = Lookup(spark.range(100).selectExpr("'w' || id AS word", "id"), "word", F.col("id"))
+    cases = [(["w2", "x", "w1", "w3", "y", "w2"], [2, None, 1, 3, None, 2]), ([None], [None]), ([], []), (None, None)]
+    cases += [(["w1", "x"], [1, None])] * 5
     rows = spark.createDataFrame([case[:1] for case in cases], "words array<string>")
     assert_rows(lookup.attach(rows, F.col("words"), "values"), cases)
 

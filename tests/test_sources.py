@@ -6,7 +6,6 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tests.helpers import NOON, assert_rows, table
 from tonemill.jobs.feed import rescore
@@ -30,7 +29,7 @@ def test_csv_records_agree_with_the_standard_library(spark):
         if len(record) >= 4 and record[2]
     ]
     records = csv_files.csv_records(table(spark, "corpus_files", enumerate(texts)))
-    assert_rows(records.where("reason IS NULL").select("file_id", *csv_files.LABELED_FIELDS), expected)
+    assert_rows(records.where("reason IS NULL").select("file_id", *csv_files.LABELED_SCHEMA.names), expected)
 
 
 def test_bad_csv_records_are_quarantined_with_their_file(spark, tmp_path):

@@ -19,8 +19,7 @@ def track_phrases(track: Column | str) -> Column:
     return F.filter(phrases, lambda phrase: F.size(phrase) > 0)
 
 
-def holds_phrase(words: Column | str, phrase: Column | str) -> Column:
-    """Whether every word of ``phrase`` is among ``words``."""
+def _holds_phrase(words: Column | str, phrase: Column | str) -> Column:
     return F.forall(phrase, lambda word: F.array_contains(words, word))
 
 
@@ -29,5 +28,5 @@ def matches_track(text: Column | str, track: Column | str) -> Column:
     # The outer one-element array binds the text's words, so that they are extracted only once.
     return F.exists(
         F.array(track_words(text)),
-        lambda words: F.exists(track_phrases(track), lambda phrase: holds_phrase(words, phrase)),
+        lambda words: F.exists(track_phrases(track), lambda phrase: _holds_phrase(words, phrase)),
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.vectors import from_matrix, to_matrix
 from tonemill.operators.clustering.matrix import agglomerate, distances
-from tonemill.operators.clustering.points import Locations, Points
-from tonemill.operators.clustering.regions import Region, one_region_limit, regional_pass
+from tonemill.operators.clustering.points import LINK_SCHEMA, Locations, Points
+from tonemill.operators.clustering.regions import Region, Sweep, one_region_limit
 from tonemill.operators.clustering.trees import number_leaves, number_links
 from tonemill.operators.graph import component_roots
 from tonemill.plans.grouped import with_columns
@@ -75,7 +75,7 @@ def _merge_summaries(rows: pa.Table, region: Region) -> tuple[pa.Table, pa.Table
         weights[a] += weights[b]
 
     ids = rows["id"].to_numpy()
-    made = pa.table({"a": ids[links.a], "b": ids[links.b], "height": heights, "level": links.height})
+    made = pa.table({"a": ids[links.a], "b": ids[links.b], "height": heights, "mean_square": links.height})
     merged = with_columns(
         rows, weight=weights.astype(np.int64), center=from_matrix(centers), covariance=from_matrix(covariances.reshape(-1, 4))
     )
@@ -91,17 +91,15 @@ def approximate_average_tree(points: Points) -> DataFrame:
     """
     _require_plane(points)
     locations = Locations.of(points)
-    parts = [locations.links.withColumn("level", F.lit(0.0))]
-    clusters = locations.rows.selectExpr(
-        "group", "id", "xxhash64(id) AS ticket", "weight", "features AS center", "array_repeat(0D, 4) AS covariance", "0D AS clearance"
+    clusters = locations.rows.withColumnRenamed("features", "center").selectExpr(
+        "*", "xxhash64(id) AS ticket", "array_repeat(0D, 4) AS covariance", "0D AS clearance"
     )
-    n_clusters = locations.count
-    while n_clusters:
-        done = regional_pass(clusters, n_clusters, "center", _merge_summaries, turn=len(parts))
-        parts.append(done.links)
-        clusters = done.rows if done.n_links >= _HELD_UP * done.n_rows else _with_measured_clearance(done.rows)
-        n_clusters = done.n_rows
-    return number_links(number_leaves(points), reduce(DataFrame.unionByName, parts), order=("level", "a", "b"))
+    sweep = Sweep(clusters, locations.count, "center", 2, _merge_summaries, links=f"{LINK_SCHEMA}, mean_square double")
+    while sweep.n_rows:
+        if sweep.advance() < _HELD_UP * sweep.n_rows and not sweep.widen():
+            sweep.rows = _with_measured_clearance(sweep.rows)
+    links = reduce(DataFrame.unionByName, sweep.links, locations.links.withColumn("mean_square", F.lit(0.0)))
+    return number_links(number_leaves(points), links, order=("mean_square", "a", "b"))
 
 
 def _pooled(rows: DataFrame, enough_cells: int) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Divide the plane into boxes of bounded population, and let each task settle what is certain in its own.
+"""Divide space into boxes of bounded population, and let each task settle what is certain in its own.
 
 A task knows that nothing unseen lies inside its box, so it can tell which of its findings hold for
 the whole set. What it cannot settle goes on to the next pass, where fewer rows make larger boxes.
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tonemill.functions.vectors import to_matrix
+from tonemill.functions.vectors import dot, literal_vector, to_matrix
 from tonemill.operators.clustering.points import LINK_SCHEMA
 from tonemill.plans.grouped import schema_with
 from tonemill.plans.joins import lookup_join
-from tonemill.plans.limits import REGION_POINTS, TASK_ROWS
+from tonemill.plans.limits import MATRIX_POINTS, REGION_POINTS, TASK_ROWS
 from tonemill.plans.scratch import materialize_counted
 
-_GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
-
 
 @dataclass(frozen=True)
 class Region:
-    """A box along two turned ``axes``. A side with nothing beyond it lies at infinity."""
+    """A box along two perpendicular ``axes``. A side with nothing beyond it lies at infinity."""
 
     axes: np.ndarray
     low: np.ndarray
@@ -37,27 +35,15 @@ class Region:
 
     def margin(self, places: np.ndarray) -> np.ndarray:
         """A distance from each place within which everything is inside the box; negative outside it."""
-        plane = places[..., :2]
-        along = plane @ self.axes[:, : plane.shape[-1]].T
-        rounding_error = 2e-9 + 1e-12 * np.abs(plane).max(axis=-1)
+        along = places @ self.axes.T
+        rounding_error = 2e-9 + 1e-12 * np.abs(places).max(axis=-1)
         return np.minimum(along - self.low, self.high - along).min(axis=-1) - rounding_error
 
 
-#: Takes a region's rows and its box, and returns its links and the rows that go on. Links that are not
-#: ordered by their height carry the ``level`` by which they are.
+#: Takes a region's rows and its box, and returns its links and the rows that go on.
 RegionWork = Callable[[pa.Table, Region], tuple[pa.Table, pa.Table]]
 
 
-@dataclass(frozen=True)
-class Pass:
-    """What one pass over the regions settled, and what is left."""
-
-    links: DataFrame
-    n_links: int
-    rows: DataFrame
-    n_rows: int
-
-
 def one_region_limit(df: DataFrame) -> int:
     """A group of at most this many rows is not divided, so its task can finish it."""
     return 4 * REGION_POINTS.of(df)
@@ -74,8 +60,8 @@ def _halved(along: np.ndarray, members: np.ndarray, region: Region, limit: int)
     cut = np.median(values)
     lower = values < cut if cut > values.min() else values <= cut
     at_cut = np.arange(2) == axis
-    yield from _halved(along, members[lower], Region(region.axes, region.low, np.where(at_cut, cut, region.high)), limit)
-    yield from _halved(along, members[~lower], Region(region.axes, np.where(at_cut, cut, region.low), region.high), limit)
+    yield from _halved(along, members[lower], replace(region, high=np.where(at_cut, cut, region.high)), limit)
+    yield from _halved(along, members[~lower], replace(region, low=np.where(at_cut, cut, region.low)), limit)
 
 
 def _regions(rows: pa.Table, axes: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, Region]]:
@@ -91,50 +77,72 @@ def _regions(rows: pa.Table, axes: np.ndarray, limit: int) -> Iterator[tuple[np.
         yield from _halved(along, members, box, limit)
 
 
-def _dealt_to_tasks(rows: DataFrame, n_rows: int, place: str, axes: np.ndarray) -> DataFrame:
-    """Add the turned coordinates ``_u`` and ``_v`` and each group's ``_extent``, and partition by them."""
-    turned = rows.selectExpr(
-        "*", *(f"{x!r}D * {place}[0] + {y!r}D * coalesce(get({place}, 1), 0D) AS {name}" for name, (x, y) in zip(("_u", "_v"), axes.tolist()))
-    )
-    groups = turned.groupBy("group").agg(
-        F.expr("min(id) AS _first_id"),
-        F.expr(f"count(*) > {one_region_limit(rows)} AS _divided"),
-        F.expr("array(min(_u), min(_v), max(_u), max(_v)) AS _extent"),
-    )
-    # An undivided group is put at a single spot, which keeps it together in a box without sides.
-    located = lookup_join(turned, groups, "group").selectExpr(
-        *rows.columns,
-        "_first_id",
-        "if(_divided, _u, 0D) AS _u",
-        "if(_divided, _v, 0D) AS _v",
-        "if(_divided, _extent, array_repeat(0D, 4)) AS _extent",
-    )
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // one_region_limit(rows))
-    tasks = max(1, busy_cores, math.ceil(n_rows / TASK_ROWS.of(rows)))
-    # Each task takes one strip of the plane, unless a strip would be much thinner than a region.
-    strips = tasks if tasks**2 <= 4 * n_rows / REGION_POINTS.of(rows) else math.isqrt(tasks)
-    dealt = located.repartitionByRange(strips, "_first_id", "_u").withColumn("_strip", F.spark_partition_id())
-    return dealt if strips == tasks else dealt.repartitionByRange(tasks, "_strip", "_first_id", "_v")
-
-
-def regional_pass(rows: DataFrame, n_rows: int, place: str, work: RegionWork, turn: int) -> Pass:
-    """Run ``work`` on every region of ``rows``, which have ``group``, ``id`` and a vector named by ``place``."""
-    angle = (turn + 1) * _GOLDEN_ANGLE
-    axes = np.array([[math.cos(angle), math.sin(angle)], [-math.sin(angle), math.cos(angle)]])
-    limit, columns = REGION_POINTS.of(rows), rows.columns
-    schema = schema_with(rows, columns, f"{LINK_SCHEMA}, level double")
-    blank = to_arrow_schema(schema).empty_table()
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            table = pa.Table.from_batches(received).combine_chunks()
-            for members, region in _regions(table, axes, limit):
-                inside = table.select(columns).take(members)
-                links, remaining = work(inside, region)
-                links = links.append_column("group", inside["group"].take(np.zeros(len(links), int)))
-                yield from pa.concat_tables([blank, links, remaining], promote_options="default").cast(blank.schema).to_batches()
-
-    outcome = _dealt_to_tasks(rows, n_rows, place, axes).mapInArrow(settle, schema)
-    outcome, n_links, n_left = materialize_counted(outcome, "a IS NOT NULL", "a IS NULL")
-    links = outcome.where("a IS NOT NULL").select("group", "a", "b", "height", "level")
-    return Pass(links, n_links, outcome.where("a IS NULL").select(*columns), n_left)
+class Sweep:
+    """Repeated passes of ``work`` over rows that have a ``group``, an ``id`` and a vector named by ``place``."""
+
+    def __init__(
+        self, rows: DataFrame, n_rows: int, place: str, dimensions: int, work: RegionWork, links: str = LINK_SCHEMA
+    ):
+        #: The rows that are still unsettled.
+        self.rows = rows
+        self.n_rows = n_rows
+        #: The links that each pass so far has found.
+        self.links: list[DataFrame] = []
+        self.region_points = REGION_POINTS.of(rows)
+        self._place, self._dimensions, self._work = place, dimensions, work
+        self._columns = rows.columns
+        self._schema = schema_with(rows, rows.columns, links)
+
+    def advance(self) -> int:
+        """Make one pass, and return the number of links that it found."""
+        directions = np.random.default_rng(len(self.links)).normal(size=(max(self._dimensions, 2), 2))
+        axes = np.linalg.qr(directions)[0][: self._dimensions].T
+        work, columns, limit = self._work, self._columns, self.region_points
+        blank = to_arrow_schema(self._schema).empty_table()
+
+        def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if received := list(batches):
+                table = pa.Table.from_batches(received).combine_chunks()
+                for members, region in _regions(table, axes, limit):
+                    inside = table.select(columns).take(members)
+                    links, remaining = work(inside, region)
+                    links = links.append_column("group", inside["group"][: len(links)])
+                    both = pa.concat_tables([blank, links, remaining], promote_options="default")
+                    yield from both.cast(blank.schema).to_batches()
+
+        outcome = self._dealt_to_tasks(axes).mapInArrow(settle, self._schema)
+        outcome, n_links, self.n_rows = materialize_counted(outcome, "a IS NOT NULL", "a IS NULL")
+        self.links.append(outcome.where("a IS NOT NULL").select("group", *outcome.columns[len(columns) :]))
+        self.rows = outcome.where("a IS NULL").select(*columns)
+        return n_links
+
+    def widen(self) -> bool:
+        """Use larger regions from now on, unless they are already as large as a task can take."""
+        before = self.region_points
+        self.region_points = max(before, min(4 * before, MATRIX_POINTS.of(self.rows)))
+        return self.region_points > before
+
+    def _dealt_to_tasks(self, axes: np.ndarray) -> DataFrame:
+        """Add the coordinates ``_u`` and ``_v`` along the axes and each group's ``_extent``, and partition by them."""
+        undivided = max(one_region_limit(self.rows), self.region_points)
+        u, v = (dot(self._place, literal_vector(axis), self._dimensions) for axis in axes)
+        turned = self.rows.withColumns({"_u": u, "_v": v})
+        groups = turned.groupBy("group").agg(
+            F.expr("min(id) AS _first_id"),
+            F.expr(f"count(*) > {undivided} AS _divided"),
+            F.expr("array(min(_u), min(_v), max(_u), max(_v)) AS _extent"),
+        )
+        # An undivided group is put at a single spot, which keeps it together in a box without sides.
+        located = lookup_join(turned, groups, "group").selectExpr(
+            *self._columns,
+            "_first_id",
+            "if(_divided, _u, 0D) AS _u",
+            "if(_divided, _v, 0D) AS _v",
+            "if(_divided, _extent, array_repeat(0D, 4)) AS _extent",
+        )
+        busy_cores = min(self.rows.sparkSession.sparkContext.defaultParallelism, self.n_rows // undivided)
+        tasks = max(1, busy_cores, math.ceil(self.n_rows / TASK_ROWS.of(self.rows)))
+        # Each task takes one strip of the plane, unless a strip would be much thinner than a region.
+        strips = tasks if tasks**2 <= 4 * self.n_rows / self.region_points else math.isqrt(tasks)
+        dealt = located.repartitionByRange(strips, "_first_id", "_u").withColumn("_strip", F.spark_partition_id())
+        return dealt if strips == tasks else dealt.repartitionByRange(tasks, "_strip", "_first_id", "_v")

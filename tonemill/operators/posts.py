@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.clock import utc_date
-from tonemill.functions.tracking import holds_phrase, matches_track, track_phrases, track_words
-from tonemill.plans.lookup import Lookup
+from tonemill.functions.tracking import matches_track, track_phrases, track_words
+from tonemill.plans.joins import lookup_join
 from tonemill.plans.projection import evaluate_once
 
 # Text fields are read as variants, because a string field would also accept numbers and objects.
@@ -91,8 +93,8 @@ def parse_posts(lines: DataFrame) -> DataFrame:
 
 
 def resolve_full_text(parsed: DataFrame) -> DataFrame:
-    """Keep the parsed lines that yield a text."""
-    return parsed.where("reason IS NULL")
+    """Keep the parsed lines that yield a text, and of their texts only that ``full_text``."""
+    return parsed.where("reason IS NULL").drop("reason", "raw_line", "text")
 
 
 def rejected_posts(parsed: DataFrame) -> DataFrame:
@@ -121,21 +123,18 @@ def tracked_posts(parsed: DataFrame) -> DataFrame:
     return filter_track(filter_language(resolve_full_text(parsed)))
 
 
-def match_watchlist(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each post with the rules (``rule_id``, ``track``) it matches, counting the matching phrases.
+def match_watchlist(posts: DataFrame, rules: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Pair each post with the rules (``rule_id``, ``track``) that it matches, counting the matching phrases.
 
-    A phrase is filed under its longest word, which tends to be its rarest, so a post is checked only
-    against the phrases that share that word with it.
+    Posts meet phrases only through shared words, and a phrase matches once all its words are met.
+    The result has ``rule_id``, ``line_id``, the post's columns ``keep``, and ``n_phrases``.
     """
-    phrases = rules.select("rule_id", F.explode(track_phrases("track")).alias("phrase"))
-    anchor = F.expr("array_max(transform(phrase, w -> named_struct('size', length(w), 'word', w))).word AS anchor")
-    filed = phrases.groupBy(anchor).agg(F.expr("collect_list(struct(rule_id, phrase)) AS entries"))
-
-    worded = evaluate_once(posts, "words", F.array_distinct(track_words("full_text"))).select("line_id", "words")
-    candidates = Lookup(filed, "anchor", F.col("entries")).attach(worded, F.col("words"), "candidates")
-    matching = F.filter(F.flatten(F.array_compact("candidates")), lambda entry: holds_phrase("words", entry["phrase"]))
-    matches = candidates.select("line_id", F.explode(matching["rule_id"]).alias("rule_id"))
-    return matches.groupBy("rule_id", "line_id").agg(F.expr("int(count(*)) AS n_phrases"))
+    phrases = rules.select("rule_id", F.posexplode(track_phrases("track")).alias("phrase", "words"))
+    wanted = phrases.selectExpr("rule_id", "phrase", "size(words) AS n_words", "explode(words) AS word")
+    words = posts.select("line_id", *keep, F.explode(F.array_distinct(track_words("full_text"))).alias("word"))
+    met = lookup_join(words, wanted, "word").repartition("line_id")
+    matches = met.groupBy("rule_id", "line_id", *keep, "phrase", "n_words").count().where("count = n_words")
+    return matches.groupBy("rule_id", "line_id", *keep).agg(F.expr("int(count(*)) AS n_phrases"))
 
 
 def intake_report(parsed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tonemill.functions.text import hashtags
 from tonemill.operators.counts import TOP_K, label_counts, top_labels
 from tonemill.operators.graph import with_components
 from tonemill.operators.naive_bayes import post_terms
+from tonemill.operators.posts import match_watchlist
 from tonemill.plans.scratch import materialize
 
 
@@ -47,6 +48,11 @@ def hashtag_sentiment(scored: DataFrame) -> DataFrame:
     return tagged.groupBy("hashtag").agg(*_count_per_sentiment())
 
 
+def rule_sentiment(scored: DataFrame, rules: DataFrame) -> DataFrame:
+    """Posts per tracking rule and sentiment. A post counts once for each rule that it matches."""
+    return match_watchlist(scored, rules, keep=["sentiment"]).groupBy("rule_id").agg(*_count_per_sentiment())
+
+
 def top_terms(scored: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` terms of the cleaned ``tokens`` that most posts hold, per keyword and sentiment."""
     counts = label_counts(scored.withColumn("term", F.explode(post_terms("tokens"))), "keyword", "sentiment", "term")

@@ -48,19 +48,21 @@ class SimilarityIndex:
 
     def similar_pairs(self, min_cosine: float) -> DataFrame:
         """Every pair of documents ``a < b`` whose ``cosine`` is at least ``min_cosine``."""
-        cutoff = min_cosine - _EVIDENCE
-        blocked = with_blocks(self._postings(cutoff), ["term_id"], "id")
-        distinct = self._verified(self._candidates(blocked, cutoff, _EVIDENCE), min_cosine)
-        width = task_width(distinct.sparkSession)
-        for side in ("a", "b"):
-            # Dealing the rows out anew after each side keeps a much-copied text from filling one task.
-            copies = self.copies.selectExpr(f"original AS {side}", "id")
-            distinct = distinct.join(copies, side).drop(side).withColumnRenamed("id", side).repartition(width, "a", "b")
-
-        repeated = self.copies.where("id != original")
-        later = tiled_self_join(with_blocks(repeated, ["original"], "id"), ["original"], "a.id < b.id")
-        equal = repeated.select("original", "id").union(later.select("a.id", "b.id")).withColumn("cosine", F.lit(1.0))
-        return distinct.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "cosine").union(equal)
+        repeated = self.copies.where("id != original").selectExpr("original AS a", "original AS b", "1D").distinct()
+        pairs = self._pairs_of_originals(min_cosine, _exact_cutoff(min_cosine)).union(repeated)
+
+        # Copies are attached in blocks, so the pairs of a much-copied text are written out by many tasks.
+        blocks = with_blocks(self.copies, ["original"], "id").groupBy("original", "block")
+        copies = blocks.agg(F.expr("collect_list(id) AS ids"))
+        for side in "ab":
+            pairs = pairs.join(copies.toDF(side, f"block_{side}", f"ids_{side}"), side)
+        tiles = pairs.repartition(task_width(pairs.sparkSession), "a", "b", "block_a", "block_b")
+        expanded = tiles.selectExpr("a", "b", "cosine", "ids_b", "explode(ids_a) AS first").withColumn(
+            "second", F.explode("ids_b")
+        )
+        return expanded.where("a != b OR first < second").selectExpr(
+            "least(first, second) AS a", "greatest(first, second) AS b", "cosine"
+        )
 
     def nearest(self, k: int, min_cosine: float, cutoff: float | None = None) -> DataFrame:
         """Each document's ``k`` most similar others, with their true cosines, down to ``min_cosine``.
@@ -68,38 +70,32 @@ class SimilarityIndex:
         The result is exact by default. A ``cutoff`` above ``min_cosine`` looks at fewer terms, and
         misses the pairs that have little in common among their rarest.
         """
-        cutoff = min_cosine - _EVIDENCE if cutoff is None else cutoff
-        blocked = with_blocks(self._postings(cutoff), ["term_id"], "id")
-        pairs = self._verified(self._candidates(blocked, cutoff, _EVIDENCE), min_cosine)
+        pairs = self._pairs_of_originals(min_cosine, cutoff or _exact_cutoff(min_cosine))
         both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (original, other)", "cosine")
         own_copies = self.copies.where("id = original").selectExpr("original", "original AS other", "1D AS cosine")
         return rank_neighbors(both_ways.union(own_copies), self.copies, k)
 
     def linked_groups(self, min_cosine: float) -> DataFrame:
         """Each document's ``id`` and ``component`` under chains of pairs with at least ``min_cosine``."""
-        cutoff = min_cosine - _EVIDENCE
+        cutoff = _exact_cutoff(min_cosine)
         postings = self._postings(cutoff)
-        lists = postings.groupBy("term_id").agg(F.expr("count(*) AS n"), F.expr("min_by(id, xxhash64(id, term_id)) AS leader"))
+        lists = postings.groupBy("term_id").agg(F.expr("count(*) AS n"), F.expr("min_by(id, xxhash64(id)) AS leader"))
         crowded, n_crowded = materialize_counted(lists.where(f"n > {BLOCK_ROWS.of(postings)}"))
         if not n_crowded:
-            blocked = postings.selectExpr("*", "1 AS blocks", "0 AS block")
-            links = self._verified(self._candidates(blocked, cutoff, _EVIDENCE), min_cosine)
+            links = self._verified(_candidates(postings.selectExpr("*", "1 AS blocks", "0 AS block"), cutoff), min_cosine)
         else:
-            # A flood of near-copies is first tied to one leader per term; pairs within it add nothing.
+            # A flood of near-copies is first tied to one leader per term; pairs within it then add nothing.
             stars = lookup_join(postings, crowded, "term_id").selectExpr("leader AS a", "id AS b").distinct()
             known = materialize(self._verified(stars, min_cosine))
             blocked = _blocks_apart_from_majority(materialize(with_components(postings, "id", known)))
-            links = known.union(self._verified(self._candidates(blocked, cutoff, _EVIDENCE), min_cosine))
+            links = known.union(self._verified(_candidates(blocked, cutoff), min_cosine))
         return with_components(self.copies, "original", links).select("id", "component")
 
     def _postings(self, cutoff: float) -> DataFrame:
         return self._vectors.selectExpr("id", "inline(arrays_zip(term_id, weight, rest))").where(f"rest >= {cutoff}D")
 
-    @staticmethod
-    def _candidates(blocked_postings: DataFrame, cutoff: float, evidence: float) -> DataFrame:
-        meetings = tiled_self_join(blocked_postings, ["term_id"], f"a.id < b.id AND a.rest * b.rest >= {cutoff}D")
-        pairs = meetings.groupBy(F.expr("a.id AS a"), F.expr("b.id AS b")).agg(F.expr("sum(a.weight * b.weight) AS seen"))
-        return pairs.where(f"seen >= {evidence - _TOLERANCE}D").drop("seen")
+    def _pairs_of_originals(self, min_cosine: float, cutoff: float) -> DataFrame:
+        return self._verified(_candidates(with_blocks(self._postings(cutoff), ["term_id"], "id"), cutoff), min_cosine)
 
     def _verified(self, pairs: DataFrame, min_cosine: float) -> DataFrame:
         pairs = pairs.repartition(task_width(pairs.sparkSession), "a", "b")
@@ -109,6 +105,19 @@ class SimilarityIndex:
         return cosines.where(settled("cosine") >= min_cosine)
 
 
+def _exact_cutoff(min_cosine: float) -> float:
+    if not _EVIDENCE <= min_cosine <= 1:
+        raise ValueError(f"min_cosine must lie from {_EVIDENCE} to 1; below that nearly all pairs would qualify.")
+    return min_cosine - _EVIDENCE
+
+
+def _candidates(blocked_postings: DataFrame, cutoff: float) -> DataFrame:
+    """The pairs whose cosine could exceed ``cutoff`` by ``_EVIDENCE``: the terms not joined on add less than ``cutoff``."""
+    meetings = tiled_self_join(blocked_postings, ["term_id"], f"a.id < b.id AND a.rest * b.rest >= {cutoff}D")
+    pairs = meetings.groupBy(F.expr("a.id AS a"), F.expr("b.id AS b")).agg(F.expr("sum(a.weight * b.weight) AS seen"))
+    return pairs.where(f"seen >= {_EVIDENCE - _TOLERANCE}D").drop("seen")
+
+
 def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The dot product of each pair's two sparse vectors, by a join of their entries within the batch."""
 

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from tonemill.plans.joins import numbered_once, salted_join
 from tonemill.plans.limits import BROADCAST_BYTES
 from tonemill.plans.projection import evaluate_once
-from tonemill.plans.sizing import measured_size
+from tonemill.plans.scratch import materialize_counted
+from tonemill.plans.sizing import ROW_BYTES, measured_size
+
+# The common entries of a large table are limited in size and in number, which bounds their total.
+_COMMON_ENTRY_BYTES = 200
 
 
 class Lookup:
     """A table of unique keys, such as a model's terms, that maps arrays of keys to arrays of values.
 
     A table within the broadcast limit is sent to the tasks and probed in place, so texts are scored
-    without a shuffle and without leaving the JVM. A larger one is joined on salted keys.
+    without a shuffle and without leaving the JVM. Of a larger one only the most used keys are sent,
+    and the rare ones are joined.
     """
 
     def __init__(self, table: DataFrame, key: str, value: Column):
@@ -25,31 +30,46 @@ class Lookup:
     def attach(self, df: DataFrame, keys: Column, name: str) -> DataFrame:
         """Add the array ``name``, parallel to ``keys``, holding each key's value or null."""
         keyed = evaluate_once(df, "_keys", keys)
-        fits = self._size.bytes <= BROADCAST_BYTES.of(df)
-        return (self._probe(keyed, name) if fits else self._join(keyed, name)).drop("_keys")
-
-    def _probe(self, df: DataFrame, name: str) -> DataFrame:
-        # Spark searches a map linearly, so the table travels as an array of tiny maps indexed by hash.
-        n_buckets = self._size.rows // 2 + 1
-        packed = (
-            self._entries.selectExpr(f"pmod(xxhash64(_key), {n_buckets}) AS id", "struct(_key, _value) AS entry")
-            .unionByName(df.sparkSession.range(n_buckets, numPartitions=1), allowMissingColumns=True)
-            .coalesce(1)
-            .groupBy("id")
-            .agg(F.expr("collect_list(entry) AS entries"))
-            .selectExpr("transform(sort_array(collect_list(struct(id, entries))), b -> map_from_entries(b.entries))")
-        )
-        values = F.expr(f"transform(_keys, k -> try_element_at(_buckets[int(pmod(xxhash64(k), {n_buckets}))], k))")
-        probed = df.withColumn("_buckets", packed.scalar()).withColumn(name, values).drop("_buckets")
-        return evaluate_once(probed, name, F.col(name))
+        if self._size.bytes <= BROADCAST_BYTES.of(df):
+            return _probe(keyed, self._entries, self._size.rows, name).drop("_keys")
+        return self._probe_and_join(keyed, name).drop("_keys")
 
-    def _join(self, df: DataFrame, name: str) -> DataFrame:
+    def _probe_and_join(self, df: DataFrame, name: str) -> DataFrame:
         rows = numbered_once(df, "_row")
-        elements = rows.select("_row", F.posexplode("_keys").alias("_position", "_key"))
-        values = (
-            salted_join(elements, self._entries, ["_key"], "_row", "left")
+        probed = _probe(rows, *self._common_entries(rows), "_common")
+        missed = "filter(transform(_keys, (key, i) -> (i AS _position, key AS _key)), e -> _common[e._position] IS NULL)"
+        rare = (
+            salted_join(probed.selectExpr("_row", f"inline({missed})"), self._entries, ["_key"], "_row", "inner")
             .groupBy("_row")
-            .agg(F.expr("sort_array(collect_list(struct(_position, _value)))._value AS _values"))
+            .agg(F.expr("map_from_entries(collect_list(struct(_position, _value))) AS _rare"))
         )
-        aligned = F.expr("if(size(_keys) = 0, array(), _values)")
-        return rows.join(values, "_row", "left").withColumn(name, aligned).drop("_row", "_values")
+        values = F.expr("transform(_common, (entry, i) -> coalesce(entry._value, try_element_at(_rare, i)))")
+        return probed.join(rare.hint("merge"), "_row", "left").withColumn(name, values).drop("_row", "_common", "_rare")
+
+    def _common_entries(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The keys that ``rows`` use most, and their number. Values are wrapped, so that "not in the table" is one."""
+        max_entries = BROADCAST_BYTES.of(rows) // _COMMON_ENTRY_BYTES
+        total_uses = rows.selectExpr("double(sum(array_size(_keys)))").scalar()
+        uses = rows.selectExpr("explode(_keys) AS _key").groupBy("_key").count()
+        common = uses.where(F.col("count") / total_uses * max_entries >= 1).select("_key").dropna()
+        entries = common.join(self._entries, "_key", "left").selectExpr("_key", "struct(_value) AS _value")
+        sized = entries.selectExpr("*", f"{ROW_BYTES} AS bytes")
+        return materialize_counted(sized.where(f"bytes <= {_COMMON_ENTRY_BYTES}").drop("bytes"))
+
+
+def _probe(df: DataFrame, entries: DataFrame, n_entries: int, name: str) -> DataFrame:
+    """Look up ``_keys`` in bounded ``entries``, which reach the tasks as the value of a scalar subquery."""
+    # Spark searches a map linearly, so the entries travel as an array of tiny maps indexed by hash.
+    n_buckets = n_entries // 2 + 1
+    packed = (
+        entries.selectExpr(f"pmod(xxhash64(_key), {n_buckets}) AS id", "struct(_key, _value) AS entry")
+        .unionByName(df.sparkSession.range(n_buckets, numPartitions=1), allowMissingColumns=True)
+        .coalesce(1)
+        .groupBy("id")
+        .agg(F.expr("collect_list(entry) AS entries"))
+        .selectExpr("transform(sort_array(collect_list(struct(id, entries))), b -> map_from_entries(b.entries))")
+    )
+    # A lambda may not hold a subquery itself; the optimizer puts it in place of this column.
+    values = F.expr(f"transform(_keys, k -> try_element_at(_buckets[int(pmod(xxhash64(k), {n_buckets}))], k))")
+    probed = df.withColumn("_buckets", packed.scalar()).withColumn(name, values).drop("_buckets")
+    return evaluate_once(probed, name, F.col(name))

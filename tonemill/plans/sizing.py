@@ -6,6 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: SQL for the uncompressed size of a row of any schema.
+ROW_BYTES = "octet_length(to_json(struct(*)))"
+
 # Spark does not split files finer than this, so smaller inputs leave cores idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 96 << 10
@@ -23,7 +26,7 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def measured_size(df: DataFrame) -> Size:
     """Scan ``df`` for its row count and uncompressed size."""
-    return Size(*df.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first())
+    return Size(*df.selectExpr("count(*)", f"coalesce(sum({ROW_BYTES}), 0)").first())
 
 
 def task_width(spark: SparkSession) -> int:

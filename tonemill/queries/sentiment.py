@@ -14,7 +14,7 @@ from tonemill.plans.scratch import scratch_folder
 from tonemill.queries import inputs
 from tonemill.sources.archive import Archive, archive_records
 from tonemill.sources.csv_files import read_scored_csv
-from tonemill.sources.tables import read_texts
+from tonemill.sources.tables import read_table, read_texts
 
 
 def sentiment_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,12 @@ def keyword_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_balance(inputs.scored_posts(spark, data_dir))
 
 
+def watchlist_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of the English posts that match each watchlist rule, whichever subscription received them."""
+    scored = inputs.classifier(spark, data_dir).classify(posts.filter_language(inputs.feed_texts(spark, data_dir)))
+    return reports.rule_sentiment(scored, read_table(spark, data_dir, "watchlist"))
+
+
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of the tracked posts, broken down by the hashtags that they carry."""
     return reports.hashtag_sentiment(inputs.scored_posts(spark, data_dir))

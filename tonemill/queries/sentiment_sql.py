@@ -1,6 +1,6 @@
 """The sentiment queries in DuckDB's SQL."""
 
-from tonemill.queries.feed_sql import FEED_STEPS, WORD_CHARACTER, lowered
+from tonemill.queries.feed_sql import FEED_STEPS, WATCHLIST_MATCHES, WORD_CHARACTER, lowered
 from tonemill.queries.mail_sql import POST_SPAM_STEPS
 from tonemill.queries.text_sql import STOP_WORDS, WORD, stream_tokens
 
@@ -105,6 +105,9 @@ daily AS (
 SELECT today.*, round(today.balance - yesterday.balance, 9) AS balance_change
 FROM daily today LEFT JOIN daily yesterday ON today.keyword = yesterday.keyword AND today.received_date = yesterday.received_date + 1"""
 
+WATCHLIST_SENTIMENT = f"""WITH {_ALL_POSTS_STEPS}
+SELECT rule_id, {_PER_SENTIMENT} FROM ({WATCHLIST_MATCHES}) JOIN classified USING (line_id) GROUP BY rule_id"""
+
 HASHTAG_SENTIMENT = f"""WITH {SCORED_STEPS}
 SELECT hashtag, {_PER_SENTIMENT} FROM (SELECT sentiment, unnest(list_distinct({HASHTAGS})) AS hashtag FROM classified) GROUP BY ALL"""
 

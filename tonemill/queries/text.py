@@ -19,6 +19,11 @@ def read_labeled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_labeled_csv(read_texts(spark, data_dir, "corpus_files"), f"{scratch_folder(spark)}/records")
 
 
+def rejected_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV records that are too short or have no label, each with its file, for whoever must repair them."""
+    return csv_files.rejected_records(csv_files.csv_records(read_texts(spark, data_dir, "corpus_files")))
+
+
 def read_mail_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the mails as a tree of one file each, and load that tree with the ids taken from the paths."""
     tree = scratch_folder(spark)

@@ -107,7 +107,7 @@ csv_records AS (
         chr(10) || regexp_replace(csv_text, '\r\n?', chr(10), 'g'), '\n((?:{_FIELD})(?:,(?:{_FIELD}))*)', 1)) AS record
     FROM corpus_files),
 csv_fields AS (
-    SELECT file_id, [
+    SELECT file_id, record, [
         if(f LIKE '"%', replace(regexp_extract(f, '{_QUOTED_PARTS}', 1), '""', '"') || regexp_extract(f, '{_QUOTED_PARTS}', 2), f)
         FOR f IN regexp_extract_all(',' || record, ',({_FIELD})', 1)] AS fields
     FROM csv_records),
@@ -117,6 +117,10 @@ csv_posts AS (
 
 READ_LABELED_CSV = f"WITH {CSV_STEPS} SELECT * FROM csv_posts"
 
+REJECTED_CSV_RECORDS = f"""WITH {CSV_STEPS}
+SELECT file_id, if(len(fields) < 4, 'short', 'unlabeled') AS reason, record
+FROM csv_fields WHERE record != '' AND (len(fields) < 4 OR fields[3] = '')"""
+
 READ_MAIL_DOCUMENTS = "SELECT mail_id, folder_id, text, len(text) AS n_chars FROM mail_files WHERE text IS NOT NULL"
 
 TOKENIZE_DOCUMENTS = f"""

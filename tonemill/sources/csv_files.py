@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-#: The fields of a labelled record, by position. All are strings.
-LABELED_FIELDS = ("post_id", "text", "label", "topic")
+from tonemill.plans.projection import evaluate_once
+
+#: The fields of a labelled record, by position.
+LABELED_SCHEMA = StructType([StructField(name, StringType()) for name in ("post_id", "text", "label", "topic")])
 SCORED_SCHEMA = "sentiment string, clean_text string"
 
 # Quoting opens only at the start of a field, and runs to the end of the file if it is never closed.
@@ -35,9 +38,9 @@ def csv_records(files: DataFrame) -> DataFrame:
     unix_text = F.regexp_replace("csv_text", r"\r\n?", "\n")
     records = files.select("file_id", F.explode(F.regexp_extract_all(unix_text, F.lit(_RECORD), 0)).alias("record"))
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
-    fields = F.transform(F.slice(raw_fields, 1, len(LABELED_FIELDS)), _unquoted)
-    named = records.withColumn("fields", F.explode(F.array(fields))).selectExpr(
-        "file_id", "record", *(f"get(fields, {i}) AS {name}" for i, name in enumerate(LABELED_FIELDS))
+    fields = F.transform(F.slice(raw_fields, 1, len(LABELED_SCHEMA)), _unquoted)
+    named = evaluate_once(records, "fields", fields).selectExpr(
+        "file_id", "record", *(f"get(fields, {i}) AS {name}" for i, name in enumerate(LABELED_SCHEMA.names))
     )
     return named.withColumn("reason", F.expr("CASE WHEN topic IS NULL THEN 'short' WHEN label = '' THEN 'unlabeled' END"))
 
@@ -59,7 +62,7 @@ def read_labeled_csv(files: DataFrame, output: str) -> DataFrame:
     )
     records.write.parquet(output, partitionBy="status")
     loaded = files.sparkSession.read.schema(records.schema).parquet(output)
-    return loaded.where("status = 'labeled'").select("file_id", *LABELED_FIELDS)
+    return loaded.where("status = 'labeled'").select("file_id", *LABELED_SCHEMA.names)
 
 
 def write_scored_csv(scored: DataFrame, path: str) -> None:
