@@ -73,7 +73,9 @@ def dendrogram(points, tree):
             rows.append((ids[node], len(rows), depth, joined_at))
             continue
         _, left, right, height, _ = tree[node - n]
-        for child in sorted((left, right), key=lambda child: (round(tree[child - n][3], 9) if child >= n else 0, child)):
+        for child in sorted(
+            (left, right), key=lambda child: (round(tree[child - n][3], 9) if child >= n else 0, child)
+        ):
             stack.append((child, depth + 1, height))
     return rows
 

@@ -22,7 +22,11 @@ def spark(tmp_path_factory):
     # Timestamps are collected in the process's zone. The session gets another, on which no result may depend.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:
@@ -89,5 +93,10 @@ def stop_list(spark):
 
 @pytest.fixture(scope="session")
 def classifier(spark, stop_list):
-    reviews = [(1, "good fun", "positive"), (2, "good plot", "positive"), (3, "bad plot", "negative"), (4, "bad dull", "negative")]
+    reviews = [
+        (1, "good fun", "positive"),
+        (2, "good plot", "positive"),
+        (3, "bad plot", "negative"),
+        (4, "bad dull", "negative"),
+    ]
     return PostClassifier(NaiveBayesModel.train(table(spark, "training_reviews", reviews)), stop_list)

@@ -48,7 +48,9 @@ def _feed_lines():
         *(None, "", " ", "null", "420", "{}"),
     ]
     keywords = ["spark", "#Spark, big data,,", "!!"]
-    rows = [(keyword, NOON + timedelta(hours=5 * (i % 17)), line) for keyword in keywords for i, line in enumerate(lines)]
+    rows = [
+        (keyword, NOON + timedelta(hours=5 * (i % 17)), line) for keyword in keywords for i, line in enumerate(lines)
+    ]
     return [(line_id, *row) for line_id, row in enumerate(rows, -5)]
 
 
@@ -69,25 +71,42 @@ def _mail_files():
 def odd_tables():
     """The rows of each table."""
     labels = ["positive", "negative", "neutral", "irrelevant", None, "", "Positive", " neutral"]
-    labeled = [(i // 2 - 9, text, labels[i % 8], [None, "a", "A"][i % 3]) for i, text in enumerate([*TEXTS, None, "bad"] * 4)]
+    labeled = [
+        (i // 2 - 9, text, labels[i % 8], [None, "a", "A"][i % 3]) for i, text in enumerate([*TEXTS, None, "bad"] * 4)
+    ]
     reviews = [("good fun", "positive"), ("good plot", "positive"), (None, "positive"), ("Love, love...", "positive")]
     reviews += [("bad plot", "negative"), ("bad dull", "negative"), ("", "negative"), ("awful seeurl", "negative")]
     label_lines = ["Positive", "Negative\nNegative\n", None, "", "Positive\r", "é\n😀\n￮", *"abcdefghijkl", "l\nl\nl"]
     return {
         "feed_lines": _feed_lines(),
-        "label_lines": [(NOON + timedelta(seconds=i * i * 7 % 40_000), "ab"[i % 2], line) for i, line in enumerate(label_lines * 5)],
+        "label_lines": [
+            (NOON + timedelta(seconds=i * i * 7 % 40_000), "ab"[i % 2], line) for i, line in enumerate(label_lines * 5)
+        ],
         "labeled_posts": labeled + labeled[:3],
         "corpus_files": [
             (1, '1,great,positive,t\r\n\r\n"2","a, ""b""\r\nc\\",neutral,,extra\r3,short,neutral\n4,x,,t\n'),
-            (2, 'id,text,label,topic\n5,say "bad",negative,t\n"6"x,"a"b"c,irrelevant,""\n,,neutral,\n7,good,positive,"open\nend'),
+            (2, 'id,text,label,topic\n5,say "bad",negative,t\n"6"x,"a"b"c,irrelevant,""\n'),
+            (4, ',,neutral,\n7,good,positive,"open\nend'),
             (3, ""),
         ],
-        "training_reviews": [(i, *review) for i, review in enumerate([*reviews, ("good", "Negative"), ("bad", None)], -3)],
+        "training_reviews": [
+            (i, *review) for i, review in enumerate([*reviews, ("good", "Negative"), ("bad", None)], -3)
+        ],
         "mail_files": _mail_files(),
-        "map_points": [(1, 1, 0, 0), (2, 1, 6, 8), (3, 1, 6, 8), (4, 2, 16, 9), (5, 2, None, 1), (-6, 2, -(2**31), 2**31 - 1)],
+        "map_points": [
+            (1, 1, 0, 0),
+            (2, 1, 6, 8),
+            (3, 1, 6, 8),
+            (4, 2, 16, 9),
+            (5, 2, None, 1),
+            (-6, 2, -(2**31), 2**31 - 1),
+        ],
         "embeddings": [],
         "polarity_lexicon": [
-            *((term, polarity, 1.0, False) for term, polarity in [("great", 1.0), ("good", 0.75), ("bad", -0.75), ("awful", -1.0)]),
+            *(
+                (term, polarity, 1.0, False)
+                for term, polarity in [("great", 1.0), ("good", 0.75), ("bad", -0.75), ("awful", -1.0)]
+            ),
             ("very", 0.25, 1.5, True),
         ],
         "stop_words": [(word,) for word in "the and of i is not no don't the".split()],

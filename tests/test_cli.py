@@ -24,7 +24,9 @@ def test_from_reviews_and_json_lines_to_a_dashboard(spark, odd_dir, tmp_path, ca
     assert "|Negative|2|0.5|1|" in capsys.readouterr().out.replace(" ", "")
 
     main(f"live {scoring} --keyword spark --output {tmp_path}/live --once".split())
-    assert_rows(ranking_table(spark, f"{tmp_path}/live").read().select("sentiment", "n"), [("Positive", 2), ("Negative", 1)])
+    assert_rows(
+        ranking_table(spark, f"{tmp_path}/live").read().select("sentiment", "n"), [("Positive", 2), ("Negative", 1)]
+    )
     assert archive_of(spark, f"{tmp_path}/live").read().select("line_id").distinct().count() == 3
     assert_rows(spark.read.parquet(f"{tmp_path}/live/rejected").select("raw_line", "reason"), [("", "malformed")])
 
@@ -34,13 +36,23 @@ def test_from_reviews_and_json_lines_to_a_dashboard(spark, odd_dir, tmp_path, ca
 
 
 def test_evaluating_a_folder_of_csv_files(spark, odd_dir, tmp_path):
-    write_files(tmp_path, {"csv/a.csv": '1,"great,\nreally",positive,t\n2,bad,irrelevant,t', "csv/b.csv": "3,good,neutral,t\n4\n"})
-    main(f"evaluate --input {tmp_path}/csv --lexicon {odd_dir}/polarity_lexicon.parquet --output {tmp_path}/out".split())
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/report").select("n", "accuracy", "pos_as_pos", "neu_as_pos"), [(2, 0.5, 1, 1)])
+    write_files(
+        tmp_path,
+        {"csv/a.csv": '1,"great,\nreally",positive,t\n2,bad,irrelevant,t', "csv/b.csv": "3,good,neutral,t\n4\n"},
+    )
+    main(
+        f"evaluate --input {tmp_path}/csv --lexicon {odd_dir}/polarity_lexicon.parquet --output {tmp_path}/out".split()
+    )
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/out/report").select("n", "accuracy", "pos_as_pos", "neu_as_pos"),
+        [(2, 0.5, 1, 1)],
+    )
 
 
 def test_comparing_folders_of_text_files(spark, tmp_path):
-    write_files(tmp_path, {"mail/inbox/offer.txt": "Free offers", "mail/inbox/empty.txt": "", "dictionary.txt": "free\noffer\n"})
+    write_files(
+        tmp_path, {"mail/inbox/offer.txt": "Free offers", "mail/inbox/empty.txt": "", "dictionary.txt": "free\noffer\n"}
+    )
     main(f"spam --input {tmp_path}/mail --dictionary {tmp_path}/dictionary.txt --output {tmp_path}/out".split())
     with_dictionary = spark.read.parquet(f"{tmp_path}/out/cosines").where("mail_b IS NULL").drop("mail_b")
     assert_rows(with_dictionary, [("inbox", "offer.txt", 1.0), ("inbox", "empty.txt", 0.0), ("inbox", None, 1.0)])

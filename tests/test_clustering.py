@@ -80,8 +80,11 @@ def either_plan(request):
 def test_matrix_merges_follow_the_tie_rules(places, name):
     n, coordinates = len(places), np.array(places, float)
     links = matrix.merge_order(matrix.distances(coordinates, coordinates), name, rounded=False)
-    numbered = matrix.number_merges(links.a, links.b, np.arange(n, 2 * n - 1), np.array([(i, 1, i) for i in range(n)])).tolist()
-    rows = [(step, left, right, links.height[step].item(), size) for step, (left, right, size, _) in enumerate(numbered)]
+    leaves = np.array([(i, 1, i) for i in range(n)])
+    numbered = matrix.number_merges(links.a, links.b, np.arange(n, 2 * n - 1), leaves).tolist()
+    rows = [
+        (step, left, right, links.height[step].item(), size) for step, (left, right, size, _) in enumerate(numbered)
+    ]
     assert_rows(rows, brute_force.merges(dict(enumerate(places)), name))
 
 
@@ -99,7 +102,9 @@ def test_worked_example_on_a_line(spark):
 def test_trees_cuts_and_leaf_order(spark, tmp_path, either_plan):
     linkage.merge_trees(grouped(spark)).save(f"{tmp_path}/trees")
     trees = MergeTrees.load(spark, f"{tmp_path}/trees")
-    expected = {(set_id, name): brute_force.merges(points, name) for set_id, points in SETS.items() for name in LINKAGES}
+    expected = {
+        (set_id, name): brute_force.merges(points, name) for set_id, points in SETS.items() for name in LINKAGES
+    }
     assert_rows(
         trees.merges().select("group.*", "linkage", *MERGE_COLUMNS),
         [(*key, *row) for key, tree in expected.items() for row in tree],
@@ -121,9 +126,18 @@ def test_trees_cuts_and_leaf_order(spark, tmp_path, either_plan):
 
 def test_vectors_with_a_null_group_and_unusable_rows(spark, tmp_path, either_plan):
     rng = np.random.default_rng(0)
-    groups = {None: dict(enumerate(rng.normal(size=(40, 8)).tolist())), 1: dict(enumerate(rng.normal(size=(7, 8)).tolist(), 100))}
+    groups = {
+        None: dict(enumerate(rng.normal(size=(40, 8)).tolist())),
+        1: dict(enumerate(rng.normal(size=(7, 8)).tolist(), 100)),
+    }
     groups[None][50] = groups[None][3]
-    unusable = [(200, None, 1), (201, [1.0], 1), (202, [math.nan] * 8, 1), (203, [-math.inf] * 8, 1), (204, [None] * 8, 1)]
+    unusable = [
+        (200, None, 1),
+        (201, [1.0], 1),
+        (202, [math.nan] * 8, 1),
+        (203, [-math.inf] * 8, 1),
+        (204, [None] * 8, 1),
+    ]
     rows = [(i, vector, label) for label, vectors in groups.items() for i, vector in vectors.items()]
     vectors = spark.createDataFrame(rows + unusable, "vec_id bigint, embedding array<double>, label int")
     assert_rows(
@@ -142,7 +156,11 @@ def test_vectors_with_a_null_group_and_unusable_rows(spark, tmp_path, either_pla
 def test_pair_distances_cover_each_pair_once(spark, tiny_tasks):
     assert_rows(
         pair_distances(grouped(spark)).select("a", "b", "distance"),
-        [(a, b, math.dist(points[a], points[b])) for points in SETS.values() for a, b in combinations(sorted(points), 2)],
+        [
+            (a, b, math.dist(points[a], points[b]))
+            for points in SETS.values()
+            for a, b in combinations(sorted(points), 2)
+        ],
     )
 
 
@@ -158,7 +176,9 @@ def test_summary_agreement_and_silhouette(spark, set_limit):
             xs, ys = zip(*(SETS[set_id][point] for point in clusters if clusters[point] == cluster))
             center = sum(xs) / len(xs), sum(ys) / len(ys)
             summaries.append((name, cluster, len(xs), *center, min(xs), max(xs), min(ys), max(ys)))
-    assert_rows(quality.cluster_summary(assignments, points_table(spark, SETS), "point_id", "xy").drop("group"), summaries)
+    assert_rows(
+        quality.cluster_summary(assignments, points_table(spark, SETS), "point_id", "xy").drop("group"), summaries
+    )
 
     agreements = []
     for set_id, members in SETS.items():
@@ -169,7 +189,9 @@ def test_summary_agreement_and_silhouette(spark, set_limit):
             agreements.append((set_id, first, second, len(pairs), agreed, agreed / len(pairs)))
     assert_rows(quality.linkage_agreement(assignments).selectExpr("group.*", "* EXCEPT (group)"), agreements)
 
-    scores = {key: brute_force.silhouette(SETS[key[0]], clusters) for key, clusters in cuts.items() if len(clusters) >= 4}
+    scores = {
+        key: brute_force.silhouette(SETS[key[0]], clusters) for key, clusters in cuts.items() if len(clusters) >= 4
+    }
     best = {set_id: min(LINKAGES, key=lambda name: (-scores[set_id, name], name)) for set_id, _ in scores}
     assert_rows(
         quality.silhouettes(assignments, points).select("group.*", "linkage", "silhouette", "is_best"),
@@ -185,7 +207,10 @@ SHAPES = {
 
 @pytest.mark.parametrize("shape", SHAPES)
 def test_spanning_tree_across_regions(spark, tiny_tasks, shape):
-    assert_rows(spanning_tree(together(spark, SHAPES[shape])).select("a", "b", "height"), brute_force.spanning_tree(SHAPES[shape]))
+    assert_rows(
+        spanning_tree(together(spark, SHAPES[shape])).select("a", "b", "height"),
+        brute_force.spanning_tree(SHAPES[shape]),
+    )
 
 
 def test_single_linkage_clusters_without_a_numbered_tree(spark):
@@ -206,7 +231,9 @@ def test_height_cuts_across_regions(spark, tiny_tasks, shape):
     for a, b in combinations(points, 2):
         if compact[a] == compact[b]:
             diameters[compact[a]] = max(diameters[compact[a]], math.dist(points[a], points[b]))
-    assert_rows(linkage.complete_linkage_cut(together(spark, points), 25), [(*row, diameters[row[1]]) for row in sized(compact)])
+    assert_rows(
+        linkage.complete_linkage_cut(together(spark, points), 25), [(*row, diameters[row[1]]) for row in sized(compact)]
+    )
 
 
 def test_strips_are_cut_across_when_there_are_many_tasks(spark, set_limit):
@@ -237,12 +264,16 @@ def test_approximate_complete_clusters_find_separate_blobs(spark, tiny_tasks):
     rng = random.Random(10)
     blobs = [(x + rng.randrange(60), y + rng.randrange(60)) for x, y in [(0, 0), (900, 50), (-300, 700)] * 50]
     points = with_ids(blobs, 10)
-    assert_rows(approximate.approximate_complete_clusters(together(spark, points)), sized(brute_force.cut(points, "complete")))
+    assert_rows(
+        approximate.approximate_complete_clusters(together(spark, points)), sized(brute_force.cut(points, "complete"))
+    )
 
 
 def test_approximate_complete_clusters_are_exact_while_every_place_has_its_own_cell(spark):
     points = SHAPES["landscape"]
-    assert_rows(approximate.approximate_complete_clusters(together(spark, points)), sized(brute_force.cut(points, "complete")))
+    assert_rows(
+        approximate.approximate_complete_clusters(together(spark, points)), sized(brute_force.cut(points, "complete"))
+    )
 
 
 def test_bad_arguments_are_refused(spark):

@@ -34,7 +34,8 @@ def graph(request, set_limit):
 def test_components(spark, graph):
     nodes, edges = graph
     found = {}
-    for node, component in with_components(spark.range(len(nodes)), "id", spark.createDataFrame(edges, ["a", "b", "height"])).collect():
+    labeled = with_components(spark.range(len(nodes)), "id", spark.createDataFrame(edges, ["a", "b", "height"]))
+    for node, component in labeled.collect():
         found.setdefault(component, set()).add(node)
     assert set(map(frozenset, found.values())) == kruskal(nodes, edges)[1]
     assert all(component in members for component, members in found.items())

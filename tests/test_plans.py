@@ -36,7 +36,14 @@ def test_scoring_parses_once_and_needs_neither_shuffle_nor_python(spark, classif
 
 
 @pytest.mark.parametrize(
-    "name", ["watchlist_matches", "model_agreement", "spam_scores", "similar_mail_pairs", "pair_distances", "snapshot_history"]
+    "name", [
+        "watchlist_matches",
+        "model_agreement",
+        "spam_scores",
+        "similar_mail_pairs",
+        "pair_distances",
+        "snapshot_history",
+    ]
 )
 def test_every_join_has_a_key(spark, odd_dir, plan_of, name):
     plan = plan_of(named_queries()[name](spark, odd_dir))
@@ -44,7 +51,11 @@ def test_every_join_has_a_key(spark, odd_dir, plan_of, name):
 
 
 def test_filters_and_projections_reach_the_scan(spark, data_dir, plan_of):
-    scan = next(line for line in plan_of(named_queries()["per_class_metrics"](spark, data_dir)).splitlines() if "labeled_posts" in line)
+    scan = next(
+        line
+        for line in plan_of(named_queries()["per_class_metrics"](spark, data_dir)).splitlines()
+        if "labeled_posts" in line
+    )
     assert "PushedFilters: [Not(In(label" in scan and "struct<text:string,label:string>" in scan
 
 
@@ -53,7 +64,9 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, set_limit, h
     set_limit(BROADCAST_BYTES, 0)
     set_limit(Limit("spark.sql.adaptive.coalescePartitions.enabled", 1), "false")
     hot_key = 5_000 if how == "left_anti" else 1
-    facts = spark.range(6_000).selectExpr("id", f"CASE WHEN id % 2 = 0 THEN {hot_key} WHEN id % 7 > 0 THEN id % 500 END AS key")
+    facts = spark.range(6_000).selectExpr(
+        "id", f"CASE WHEN id % 2 = 0 THEN {hot_key} WHEN id % 7 > 0 THEN id % 500 END AS key"
+    )
     names = spark.range(300).selectExpr("id AS key", "string(id) AS name")
     joined = lookup_join(facts, names, "key", how)
     assert_rows(joined, facts.join(names, "key", how).collect())

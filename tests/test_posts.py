@@ -11,12 +11,20 @@ def test_flags_alone_choose_the_text(spark):
         (post("T", extended_tweet=decoy), "text"),
         (post("decoy", truncated=True, extended_tweet=wanted), "extended_tweet.full_text"),
         (post("decoy", retweeted_status={"text": "T", "extended_tweet": decoy}), "retweeted_status.text"),
-        (post("decoy", retweeted_status={"truncated": True, "extended_tweet": wanted}), "retweeted_status.extended_tweet.full_text"),
-        (post("decoy", truncated=True, retweeted_status={"extended_tweet": wanted}), "retweeted_status.extended_tweet.full_text"),
+        (
+            post("decoy", retweeted_status={"truncated": True, "extended_tweet": wanted}),
+            "retweeted_status.extended_tweet.full_text",
+        ),
+        (
+            post("decoy", truncated=True, retweeted_status={"extended_tweet": wanted}),
+            "retweeted_status.extended_tweet.full_text",
+        ),
         (post("T", retweeted_status=None, quoted_status={"text": "decoy"}), "text"),
     ]
     resolved = posts.resolve_full_text(posts.parse_lines(feed(spark, [line for line, _ in cases])))
-    assert_rows(resolved.select("line_id", "source_field", "full_text"), [(i, field, "T") for i, (_, field) in enumerate(cases)])
+    assert_rows(
+        resolved.select("line_id", "source_field", "full_text"), [(i, field, "T") for i, (_, field) in enumerate(cases)]
+    )
 
 
 def expected_parse(line):
@@ -38,7 +46,8 @@ def expected_parse(line):
     has_text = field(value if original is None else original, path, str) is not None
     reason = "control" if truncated is None else None if has_text else "missing_text"
     lon = field(value, "lon", int, float)
-    return reason, field(value, "id", int), field(value, "user.id", int), None if lon is None else float(lon), original is not None
+    ids = field(value, "id", int), field(value, "user.id", int)
+    return reason, *ids, None if lon is None else float(lon), original is not None
 
 
 def test_damaged_lines_parse_as_in_a_strict_parser(spark):
@@ -61,7 +70,9 @@ def test_damaged_lines_parse_as_in_a_strict_parser(spark):
         at = rng.choice([0, len(line), *rng.sample(range(len(line)), 4)])
         damage = rng.choice([*"{}[],:\"'\\ x", "", "5,", ",{}", "] "])
         lines.append(line if rng.random() < 0.4 else line[:at] + damage + line[at + rng.randrange(2) :])
-    parsed = posts.parse_lines(feed(spark, lines)).select("raw_line", "reason", "post_id", "user_id", "lon", "is_repost")
+    parsed = posts.parse_lines(feed(spark, lines)).select(
+        "raw_line", "reason", "post_id", "user_id", "lon", "is_repost"
+    )
     assert_rows(parsed, [(line, *expected_parse(line)) for line in lines])
 
 
@@ -71,7 +82,9 @@ def test_numbers_out_of_range_give_null(spark):
 
 
 def test_filters_take_their_own_settings(spark):
-    parsed = posts.parse_lines(feed(spark, [post("hola spark", lang="es", lon=1, lat=2), post("flink", lon=1.5, lat=2)]))
+    parsed = posts.parse_lines(
+        feed(spark, [post("hola spark", lang="es", lon=1, lat=2), post("flink", lon=1.5, lat=2)])
+    )
     assert_rows(posts.filter_language(parsed, "es").select("line_id"), [(0,)])
     assert_rows(posts.filter_track(parsed, "FLINK").select("line_id"), [(1,)])
     assert_rows(posts.filter_bbox(parsed, (0, 2, 1, 2)).select("line_id"), [(0,)])

@@ -60,7 +60,9 @@ def test_with_nothing_small_enough_to_broadcast(compare, odd_dir, set_limit, nam
     compare(name, odd_dir)
 
 
-@pytest.mark.parametrize("name", ["spam_similarity_job", "similar_mail_pairs", "mail_campaigns", "nearest_spam_profiles"])
+@pytest.mark.parametrize(
+    "name", ["spam_similarity_job", "similar_mail_pairs", "mail_campaigns", "nearest_spam_profiles"]
+)
 def test_with_groups_split_into_many_blocks(compare, odd_dir, set_limit, name):
     set_limit(BLOCK_ROWS, 3)
     compare(name, odd_dir)

@@ -29,7 +29,9 @@ def test_naive_bayes_by_hand(spark, classifier):
 
 def test_lexicon_polarity_by_hand(spark, stop_list):
     words = [("great", 1.0, 1.0, False), ("good", 0.75, 1.0, False), ("bad", -0.75, 1.0, False)]
-    lexicon = Lexicon(table(spark, "polarity_lexicon", [*words, ("very", 0.25, 1.25, True), ("hardly", 0.1, 0.0, True)]))
+    lexicon = Lexicon(
+        table(spark, "polarity_lexicon", [*words, ("very", 0.25, 1.25, True), ("hardly", 0.1, 0.0, True)])
+    )
     cases = [
         ("very good", 0.9375),
         ("very great", 1.0),
@@ -74,7 +76,10 @@ def test_learned_classifier_never_sees_its_own_fold(spark, stop_list, tmp_path):
     examples = [("lovely day", "positive"), ("awful day", "negative"), ("a table", "neutral"), (None, "neutral")]
 
     def training(relabel):
-        rows = [(i, text, "negative" if relabel and i % 5 == 0 else label, None) for i, (text, label) in enumerate(examples * 15, -30)]
+        rows = [
+            (i, text, "negative" if relabel and i % 5 == 0 else label, None)
+            for i, (text, label) in enumerate(examples * 15, -30)
+        ]
         return FoldedTraining(clean_for_eval(table(spark, "labeled_posts", rows), stop_list))
 
     honest = training(relabel=False)
@@ -97,5 +102,8 @@ def test_author_estimates_are_close(spark, data_dir, run_sql):
     _, exact = run_sql(sentiment_sql.EXACT_SENTIMENT_AUTHORS, data_dir)
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
 
-    crowd = spark.range(300_000).selectExpr("id % 2 AS keyword", "'Neutral' AS sentiment", "if(id % 2 = 0, id, NULL) AS user_id")
-    assert dict(reports.distinct_authors(crowd).select("keyword", "authors").collect()) == pytest.approx({0: 150_000, 1: 0}, rel=0.03)
+    crowd = spark.range(300_000).selectExpr(
+        "id % 2 AS keyword", "'Neutral' AS sentiment", "if(id % 2 = 0, id, NULL) AS user_id"
+    )
+    estimates = dict(reports.distinct_authors(crowd).select("keyword", "authors").collect())
+    assert estimates == pytest.approx({0: 150_000, 1: 0}, rel=0.03)

@@ -16,7 +16,9 @@ from tonemill.queries import clusters, inputs, mail, mail_sql
 
 def test_spam_scores_by_hand(spark, stop_list, tmp_path):
     texts = ["free free money", "clicked offers", "lunch today", "call number money", None]
-    counted = spam.term_counts(clean_documents(table(spark, "mail_files", [(i, 0, text) for i, text in enumerate(texts[:4])]), stop_list))
+    counted = spam.term_counts(
+        clean_documents(table(spark, "mail_files", [(i, 0, text) for i, text in enumerate(texts[:4])]), stop_list)
+    )
     dictionary = spam.dictionary_counts(table(spark, "spam_dictionary", ["Free money", "click offer"]), stop_list)
     model = spam.SpamModel.fit(counted, dictionary)
     model.save(spark, f"{tmp_path}/model")
@@ -57,7 +59,9 @@ def test_nearest_vectors_across_many_cells(spark, set_limit):
     for i, row in enumerate(cosines):
         best = [j for j in np.argsort(-row, kind="stable").tolist() if j != i and row[j] >= 0.8][:5]
         expected += [(i, rank, j, float(row[j])) for rank, j in enumerate(best, 1)]
-    assert_rows(nearest_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), ["id", "vector"]), 5, 0.8), expected)
+    assert_rows(
+        nearest_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), ["id", "vector"]), 5, 0.8), expected
+    )
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])

@@ -96,7 +96,9 @@ def scored_posts(spark, sentiments):
 
 
 def test_a_replayed_batch_completes_the_archive_without_doubling(spark, tmp_path):
-    archive, records = Archive(spark, str(tmp_path)), archive_records(scored_posts(spark, {0: "Positive", 1: "Negative"}))
+    archive, records = Archive(spark, str(tmp_path)), archive_records(
+        scored_posts(spark, {0: "Positive", 1: "Negative"})
+    )
     archive.append(records, 0)
     shutil.rmtree(tmp_path / "ingest_date=2024-03-06")
     assert_rows(archive.append(records, 0), records.collect())
@@ -107,7 +109,11 @@ def test_rescoring_twice_changes_nothing_more(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.append(archive_records(scored_posts(spark, {0: "Neutral", 1: "Neutral"})), 0)
     update = scored_posts(spark, {1: "Positive", 2: "Negative"})
-    report = [(0, "Neutral", "Neutral", "kept"), (1, "Positive", "Neutral", "updated"), (2, "Negative", None, "inserted")]
+    report = [
+        (0, "Neutral", "Neutral", "kept"),
+        (1, "Positive", "Neutral", "updated"),
+        (2, "Negative", None, "inserted"),
+    ]
     assert_rows(rescore(archive, update), report)
     rescore(archive, update)
     assert_rows(archive.read().select("line_id", "sentiment"), [row[:2] for row in report])

@@ -52,11 +52,24 @@ def test_live_job(spark, deliver, output, classifier):
     deliver(feed(spark, ['{"text": "cut o', post("off topic")]), sentiment.start_live_sentiment, classifier)
     assert ranking.versions() == []
 
-    deliver(feed(spark, [post("spark good"), post("spark bad"), "{}"], first_id=2), sentiment.start_live_sentiment, classifier, crash=True)
-    deliver(feed(spark, [post("spark dull")], first_id=5, received_at=NOON - timedelta(days=1)), sentiment.start_live_sentiment, classifier)
+    deliver(
+        feed(spark, [post("spark good"), post("spark bad"), "{}"], first_id=2),
+        sentiment.start_live_sentiment,
+        classifier,
+        crash=True,
+    )
+    deliver(
+        feed(spark, [post("spark dull")], first_id=5, received_at=NOON - timedelta(days=1)),
+        sentiment.start_live_sentiment,
+        classifier,
+    )
     assert_rows(ranking.read(), [("spark", "Negative", 2, 1, 2), ("spark", "Positive", 1, 2, 2)])
-    assert_rows(sentiment.archive_of(spark, output).read().selectExpr("line_id", "day(ingest_date)"), [(2, 5), (3, 5), (5, 4)])
-    assert_rows(spark.read.parquet(f"{output}/rejected").select("line_id", "reason"), [(0, "malformed"), (4, "control")])
+    assert_rows(
+        sentiment.archive_of(spark, output).read().selectExpr("line_id", "day(ingest_date)"), [(2, 5), (3, 5), (5, 4)]
+    )
+    assert_rows(
+        spark.read.parquet(f"{output}/rejected").select("line_id", "reason"), [(0, "malformed"), (4, "control")]
+    )
 
 
 def test_producer_feeds_both_consumers(spark, deliver, output, classifier, tmp_path):
@@ -79,8 +92,15 @@ def test_producer_feeds_both_consumers(spark, deliver, output, classifier, tmp_p
 def test_late_posts_correct_their_window(spark, deliver, output, classifier):
     line = post("spark good", timestamp_ms=int(NOON.timestamp() * 1000))
     for first_id, delay in enumerate([timedelta(minutes=10), timedelta(days=30)]):
-        deliver(feed(spark, [line], first_id=first_id, received_at=NOON + delay), sentiment.start_windowed_sentiment, classifier, crash=True)
-    assert_rows(sentiment.window_table(spark, output).read(), [("spark", NOON.replace(tzinfo=None), "Positive", 2, 1, 1)])
+        deliver(
+            feed(spark, [line], first_id=first_id, received_at=NOON + delay),
+            sentiment.start_windowed_sentiment,
+            classifier,
+            crash=True,
+        )
+    assert_rows(
+        sentiment.window_table(spark, output).read(), [("spark", NOON.replace(tzinfo=None), "Positive", 2, 1, 1)]
+    )
 
 
 def test_a_label_returns_to_the_top_with_its_whole_count(spark, deliver, output):
@@ -95,7 +115,9 @@ def test_a_label_returns_to_the_top_with_its_whole_count(spark, deliver, output)
 
 def test_a_timed_stream_publishes_while_it_runs(spark, tmp_path, output):
     (tmp_path / "lines").mkdir()
-    query = dashboard.start_top_labels(split_lines(read_label_stream(spark, path=f"{tmp_path}/lines")), output, "100 milliseconds")
+    query = dashboard.start_top_labels(
+        split_lines(read_label_stream(spark, path=f"{tmp_path}/lines")), output, "100 milliseconds"
+    )
     try:
         for version in range(2):
             (tmp_path / "next").write_text("Positive\n")
@@ -124,12 +146,16 @@ def test_only_changed_keywords_get_a_new_snapshot(spark, deliver, output):
 
 
 def test_latest_snapshots_equal_the_batch_result(spark, data_dir, run_sql):
-    assert_rows(streams.latest_snapshot(spark, data_dir).drop("version"), run_sql(streams_sql.KEYWORD_TOP_LABELS, data_dir)[1])
+    assert_rows(
+        streams.latest_snapshot(spark, data_dir).drop("version"), run_sql(streams_sql.KEYWORD_TOP_LABELS, data_dir)[1]
+    )
 
 
 def test_streamed_reviews_extend_a_saved_model(spark, deliver, output, classifier):
     classifier.model.save(output)
-    deliver(table(spark, "training_reviews", [(5, "good good news", "positive")]), models.start_model_updates, crash=True)
+    deliver(
+        table(spark, "training_reviews", [(5, "good good news", "positive")]), models.start_model_updates, crash=True
+    )
     deliver(table(spark, "training_reviews", [(6, None, "positive"), (7, "news", "other")]), models.start_model_updates)
     model = NaiveBayesModel.load(spark, output)
     assert (model.n_pos, model.n_neg) == (4, 2)
@@ -148,7 +174,12 @@ def test_the_hashtag_summary_stays_small_and_within_its_error(spark, deliver, ou
     for batch in range(3):
         tags = [f"t{int(rng.paretovariate(0.5)) + batch}" for _ in range(600)]
         truth.update(tags)
-        deliver(feed(spark, [post(f"#{tag}") for tag in tags]), hashtags.start_frequent_hashtags, counters=20, crash=batch == 1)
+        deliver(
+            feed(spark, [post(f"#{tag}") for tag in tags]),
+            hashtags.start_frequent_hashtags,
+            counters=20,
+            crash=batch == 1,
+        )
     reported = hashtags.frequent_hashtags(hashtags.summary_table(spark, output).read(), min_share=0).collect()
     estimates = Counter({row.hashtag: row.estimate for row in reported})
     assert len(estimates) <= 20 < len(truth) and {row.total for row in reported} == {truth.total()}
@@ -158,4 +189,7 @@ def test_the_hashtag_summary_stays_small_and_within_its_error(spark, deliver, ou
 def test_frequent_hashtags_of_the_sample_feed(spark, data_dir, run_sql):
     truth = dict(run_sql(streams_sql.HASHTAG_COUNTS, data_dir)[1])
     total = sum(truth.values())
-    assert_rows(streams.approx_trending_hashtags(spark, data_dir), [(tag, n, total) for tag, n in truth.items() if n >= total / 1000])
+    assert_rows(
+        streams.approx_trending_hashtags(spark, data_dir),
+        [(tag, n, total) for tag, n in truth.items() if n >= total / 1000],
+    )

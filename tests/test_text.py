@@ -55,7 +55,8 @@ def test_column_functions(spark, function, cases):
 def test_stop_words_may_hold_any_characters(spark):
     awkward = ["it's", "a\\", "${x}", "é"]
     line = " ".join([*awkward, "kept", "kept"])
-    assert results(spark, lambda column: text.drop_stopwords(F.split(column, " "), awkward), [line]) == {line: ["kept", "kept"]}
+    remaining = results(spark, lambda column: text.drop_stopwords(F.split(column, " "), awkward), [line])
+    assert remaining == {line: ["kept", "kept"]}
     assert results(spark, lambda column: text.drop_stopwords(F.split(column, " "), []), ["a b"]) == {"a b": ["a", "b"]}
 
 
@@ -64,7 +65,8 @@ def test_track_expressions(spark):
     assert results(spark, lambda column: matches_track(column, F.lit("#Spark, big data,, !,café")), cases) == cases
 
 
-STEMS = """caresses:caress ponies:poni cats:cat feed:feed agreed:agre bled:bled motoring:motor sing:sing conflated:conflat
+STEMS = """
+    caresses:caress ponies:poni cats:cat feed:feed agreed:agre bled:bled motoring:motor sing:sing conflated:conflat
     sized:size hopping:hop falling:fall filing:file happy:happi sky:ski money:money relational:relat rational:ration
     generalizations:gener oscillators:oscil adoption:adopt pension:pension controll:control cease:ceas rate:rate is:is
     investment:invest available:avail opportunity:opportun chance:chanc free:free ies:i"""

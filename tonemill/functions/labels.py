@@ -13,7 +13,8 @@ CLASSES = ("positive", "negative", "neutral")
 
 def nb_label(for_positive: Column, for_negative: Column) -> Column:
     """The sentiment with the greater evidence; ``Neutral`` only on a tie."""
-    return F.when(for_positive > for_negative, "Positive").when(for_positive < for_negative, "Negative").otherwise("Neutral")
+    leaning = F.when(for_positive > for_negative, "Positive").when(for_positive < for_negative, "Negative")
+    return leaning.otherwise("Neutral")
 
 
 def polarity_label(polarity: Column, upper: Column | float = 0.4, lower: Column | float = 0.0) -> Column:

@@ -42,6 +42,8 @@ def rescore(archive: Archive, scored: DataFrame) -> DataFrame:
             "line_id",
             "sentiment",
             "previous_sentiment",
-            "CASE WHEN touched IS NULL THEN 'kept' WHEN previous_sentiment IS NULL THEN 'inserted' ELSE 'updated' END AS outcome",
+            """CASE WHEN touched IS NULL THEN 'kept'
+                    WHEN previous_sentiment IS NULL THEN 'inserted'
+                    ELSE 'updated' END AS outcome""",
         )
     )

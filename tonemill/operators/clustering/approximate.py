@@ -51,8 +51,11 @@ def _with_measured_clearance(clusters: DataFrame) -> DataFrame:
         np.fill_diagonal(squares, np.inf)
         return pa.table({"id": tile["id"], "clearance": squares.min(axis=1)})
 
-    per_tile = tiles(with_blocks(clusters, ["group"], "id"), ["group"]).applyInArrow(nearest, "id bigint, clearance double")
-    return materialize(clusters.drop("clearance").join(per_tile.groupBy("id").agg(F.expr("min(clearance) AS clearance")), "id"))
+    blocked = with_blocks(clusters, ["group"], "id")
+    per_tile = tiles(blocked, ["group"]).applyInArrow(nearest, "id bigint, clearance double")
+    return materialize(
+        clusters.drop("clearance").join(per_tile.groupBy("id").agg(F.expr("min(clearance) AS clearance")), "id")
+    )
 
 
 def _merge_summaries(rows: pa.Table, region: Region) -> tuple[pa.Table, pa.Table]:
@@ -61,7 +64,9 @@ def _merge_summaries(rows: pa.Table, region: Region) -> tuple[pa.Table, pa.Table
     rows = rows.sort_by("ticket")
     weights = rows["weight"].to_numpy().astype(float)
     centers, covariances, variances = _moments(rows)
-    reach = np.maximum(np.maximum(region.margin(centers), 0) ** 2 + variances, np.nextafter(rows["clearance"].to_numpy(), np.inf))
+    reach = np.maximum(
+        np.maximum(region.margin(centers), 0) ** 2 + variances, np.nextafter(rows["clearance"].to_numpy(), np.inf)
+    )
     links, unfinished = agglomerate(_mean_squares(centers, variances), weights, "average", rounded=False, reach=reach)
 
     heights = np.empty(len(links.a))
@@ -74,10 +79,12 @@ def _merge_summaries(rows: pa.Table, region: Region) -> tuple[pa.Table, pa.Table
         centers[a] += share * offset
         weights[a] += weights[b]
 
-    ids = rows["id"].to_numpy()
-    made = pa.table({"a": ids[links.a], "b": ids[links.b], "height": heights, "mean_square": links.height})
+    made = with_columns(links.named(rows["id"].to_numpy()), height=heights, mean_square=links.height)
     merged = with_columns(
-        rows, weight=weights.astype(np.int64), center=from_matrix(centers), covariance=from_matrix(covariances.reshape(-1, 4))
+        rows,
+        weight=weights.astype(np.int64),
+        center=from_matrix(centers),
+        covariance=from_matrix(covariances.reshape(-1, 4)),
     )
     return made, merged.filter(unfinished)
 
@@ -114,7 +121,9 @@ def _pooled(rows: DataFrame, enough_cells: int) -> tuple[DataFrame, DataFrame]:
     while True:
         side *= max(2, math.isqrt(TASK_ROWS.of(rows) // n_cells))
         scale = side / (extent or 1)
-        placed = rows.selectExpr("*", f"floor((x - {left!r}D) * {scale!r}D) AS i", f"floor((y - {bottom!r}D) * {scale!r}D) AS j")
+        placed = rows.selectExpr(
+            "*", f"floor((x - {left!r}D) * {scale!r}D) AS i", f"floor((y - {bottom!r}D) * {scale!r}D) AS j"
+        )
         cells = placed.groupBy("i", "j").agg(F.expr("min(id) AS id"), F.expr("count(*) AS size"), *extremes)
         cells, n_cells, n_divisible = materialize_counted(cells, "true", "min_x < max_x OR min_y < max_y")
         if n_cells >= enough_cells or not n_divisible or side >= _FINEST_GRID:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from tonemill.functions.numbers import DECIMALS
 from tonemill.operators.graph import component_roots
@@ -31,6 +32,10 @@ class Links(NamedTuple):
         none = cls(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         return cls(*map(np.concatenate, zip(none, *parts)))
 
+    def named(self, names: np.ndarray) -> pa.Table:
+        """The links as a table, with the rows' ``names`` in place of their numbers."""
+        return pa.table({"a": names[self.a], "b": names[self.b], "height": self.height})
+
     def in_merge_order(self, width: int) -> Links:
         """Sorted first to last within each matrix of a stack."""
         order = np.lexsort((self.b, self.a, self.height, self.a // width))

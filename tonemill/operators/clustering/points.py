@@ -88,7 +88,9 @@ class Locations:
         placed = points.rows.selectExpr("*", f"{place} AS place")
         features = "min_by(features, id)" if points.rounded else "place"
         rows, count = materialize_counted(
-            placed.groupBy("group", "place").agg(F.expr(f"{features} AS features"), F.expr("min(id) AS id"), F.expr("count(*) AS weight"))
+            placed.groupBy("group", "place").agg(
+                F.expr(f"{features} AS features"), F.expr("min(id) AS id"), F.expr("count(*) AS weight")
+            )
         )
         shared = rows.where("weight > 1").selectExpr("group", "place", "id AS a")
         later = lookup_join(placed, shared, ["group", "place"]).where("id != a")

@@ -48,7 +48,9 @@ def linkage_agreement(assignments: DataFrame, linkages: Sequence[str] = LINKAGES
     memberships = assignments.groupBy("group", "id").agg(*clusters).selectExpr("group", stacked)
 
     keys = ["group", "linkage_a", "linkage_b"]
-    overlaps = memberships.groupingSets([keys, [*keys, "in_a"], [*keys, "in_b"], [*keys, "in_a", "in_b"]], *keys, "in_a", "in_b")
+    overlaps = memberships.groupingSets(
+        [keys, [*keys, "in_a"], [*keys, "in_b"], [*keys, "in_a", "in_b"]], *keys, "in_a", "in_b"
+    )
     pairs = overlaps.agg(F.expr("count(*) * (count(*) - 1) div 2 AS pairs"))
     # All pairs, less those that either linkage joins, plus twice those that both do.
     sign = "CASE WHEN in_a IS NULL AND in_b IS NULL THEN 1 WHEN in_a IS NULL OR in_b IS NULL THEN -1 ELSE 2 END"
@@ -65,7 +67,9 @@ def _distance_sums(tiles: Groups) -> Iterator[pa.Table]:
     def add_sums(points: np.ndarray, facing: np.ndarray, matrix: np.ndarray) -> None:
         names, starts, sizes = np.unique(clusters[facing], return_index=True, return_counts=True)
         totals = np.add.reduceat(matrix, starts, axis=1)
-        parts.append((points.repeat(len(names)), np.tile(names, len(points)), totals.ravel(), np.tile(sizes, len(points))))
+        parts.append(
+            (points.repeat(len(names)), np.tile(names, len(points)), totals.ravel(), np.tile(sizes, len(points)))
+        )
 
     for tile in np.split(np.arange(len(places)), tiles.starts[1:]):
         low, high = tile[in_low[tile]], tile[in_high[tile]]
@@ -85,7 +89,9 @@ def silhouettes(assignments: DataFrame, points: Points, min_points: int = 4) ->
     schema = schema_with(members, _ASSIGNMENT, "other bigint, total double, n bigint")
     sums = map_groups(tile_rows(members), ["group", "linkage", *TILE], "cluster_id", _distance_sums, schema)
 
-    means = sums.groupBy(*_ASSIGNMENT, "other").agg(F.expr("try_divide(sum(total), sum(n) - int(other = cluster_id)) AS mean"))
+    means = sums.groupBy(*_ASSIGNMENT, "other").agg(
+        F.expr("try_divide(sum(total), sum(n) - int(other = cluster_id)) AS mean")
+    )
     gaps = means.groupBy(*_ASSIGNMENT).agg(
         F.expr("min(mean) FILTER (WHERE other = cluster_id) AS within"),
         F.expr("min(mean) FILTER (WHERE other != cluster_id) AS nearest"),

@@ -76,7 +76,9 @@ def snapshot_history(labels: DataFrame, k: int = TOP_K, batch_seconds: int = BAT
     starts from, and the eras are then replayed side by side from ``k`` rows per batch.
     """
     schema = "step bigint, labels array<string>, counts array<bigint>"
-    batches = label_counts(labels.withColumn("batch_id", period_number("received_at", batch_seconds)), "batch_id", "label")
+    batches = label_counts(
+        labels.withColumn("batch_id", period_number("received_at", batch_seconds)), "batch_id", "label"
+    )
     batches = materialize(batches.selectExpr("*", f"floor(batch_id / {_BATCHES_PER_ERA}) AS era"))
 
     eras = batches.groupBy("label", "era").agg(F.expr("sum(n) AS added"))
@@ -84,7 +86,9 @@ def snapshot_history(labels: DataFrame, k: int = TOP_K, batch_seconds: int = BAT
     era_ends = top_labels(eras, k, by=["era"]).selectExpr("era AS step", "label", "n")
     standings = era_ends.groupBy().applyInArrow(lambda changes: _standings(changes, k), schema)
     handed_on = standings.withColumn("era", F.lead("step").over(Window.orderBy("step"))).dropna(subset=["era"])
-    openings = snapshot_rows(handed_on, by=["era"]).selectExpr("era", f"era * {_BATCHES_PER_ERA} - 1 AS step", "label", "n")
+    openings = snapshot_rows(handed_on, by=["era"]).selectExpr(
+        "era", f"era * {_BATCHES_PER_ERA} - 1 AS step", "label", "n"
+    )
 
     so_far = Window.partitionBy("era", "label").orderBy("batch_id")
     earlier = eras.selectExpr("era", "label", "n - added AS earlier")

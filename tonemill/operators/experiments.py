@@ -19,7 +19,9 @@ def _never_empty(counts: DataFrame) -> DataFrame:
     return counts.unionByName(counts.sparkSession.sql("SELECT 0L AS n"), allowMissingColumns=True)
 
 
-def threshold_sweep(scored: DataFrame, upper_tenths: range = range(10), lower_tenths: range = range(-5, 1)) -> DataFrame:
+def threshold_sweep(
+    scored: DataFrame, upper_tenths: range = range(10), lower_tenths: range = range(-5, 1)
+) -> DataFrame:
     """Accuracy and macro F1 of ``polarity`` against ``label`` for a grid of cut-offs, ranked by macro F1.
 
     The grid is applied to the histogram of polarities, not to the posts.

@@ -50,7 +50,9 @@ class Lexicon:
         """Add the polarity, from -1 to 1, of the array column ``tokens``."""
         looked_up = self._entries.attach(df, F.col(tokens), "_entries")
         scored = evaluate_once(looked_up, "_scores", F.expr(f"array_compact({_word_scores(tokens, '_entries')})"))
-        mean = F.expr("if(size(_scores) > 0, aggregate(_scores, 0D, (total, score) -> total + score) / size(_scores), 0D)")
+        mean = F.expr(
+            "if(size(_scores) > 0, aggregate(_scores, 0D, (total, score) -> total + score) / size(_scores), 0D)"
+        )
         return evaluate_once(scored, name, settled(mean)).drop("_entries", "_scores")
 
     def predict(self, labeled: DataFrame, stop_list: StopList) -> DataFrame:

@@ -40,7 +40,8 @@ def confusion_row(pairs: DataFrame) -> DataFrame:
     """The confusion matrix of the three classes as one row, with columns such as ``pos_as_neg``."""
     return pairs.selectExpr(
         *(
-            f"coalesce(sum(n) FILTER (WHERE gold = '{gold}' AND predicted = '{predicted}'), 0) AS {gold[:3]}_as_{predicted[:3]}"
+            f"coalesce(sum(n) FILTER (WHERE gold = '{gold}' AND predicted = '{predicted}'), 0)"
+            f" AS {gold[:3]}_as_{predicted[:3]}"
             for gold in CLASSES
             for predicted in CLASSES
         )
@@ -54,7 +55,9 @@ def per_class_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """stack(2, gold, n, 0L, if(gold = predicted, n, 0L),
                     predicted, 0L, n, 0L) AS (label, n_gold, n_predicted, hits)""",
     )
-    totals = sides.groupBy(*by, "label").agg(*(F.sum(count).alias(count) for count in ("n_gold", "n_predicted", "hits")))
+    totals = sides.groupBy(*by, "label").agg(
+        *(F.sum(count).alias(count) for count in ("n_gold", "n_predicted", "hits"))
+    )
     return totals.withColumns(
         {
             "precision_score": ratio("hits", "n_predicted"),
@@ -88,6 +91,8 @@ def summary_metrics(pairs: DataFrame, by: Sequence[str] = (), labels: Sequence[s
 
 def class_distribution(pairs: DataFrame) -> DataFrame:
     """Rows per label on the ``gold`` and the ``predicted`` side, with each side's total under a null label."""
-    sides = pairs.selectExpr("stack(4, 'gold', gold, 'gold', NULL, 'predicted', predicted, 'predicted', NULL) AS (side, label)", "n")
+    sides = pairs.selectExpr(
+        "stack(4, 'gold', gold, 'gold', NULL, 'predicted', predicted, 'predicted', NULL) AS (side, label)", "n"
+    )
     zero_totals = pairs.sparkSession.sql("VALUES ('gold', NULL, 0), ('predicted', NULL, 0)")
     return sides.union(zero_totals).groupBy("side", "label").agg(F.expr("sum(n) AS n"))

@@ -100,7 +100,9 @@ class NaiveBayesModel:
         """Write the tables ``terms`` and ``priors`` under a new ``path``."""
         self.terms().write.parquet(f"{path}/terms")
         one_row = self.counts.sparkSession.range(1, numPartitions=1)
-        priors = one_row.selectExpr(f"{self.n_pos}L AS n_pos", f"{self.n_neg}L AS n_neg", f"{self.prior_pos}D AS prior_pos")
+        priors = one_row.selectExpr(
+            f"{self.n_pos}L AS n_pos", f"{self.n_neg}L AS n_neg", f"{self.prior_pos}D AS prior_pos"
+        )
         priors.write.parquet(f"{path}/priors")
 
     @property
@@ -110,7 +112,9 @@ class NaiveBayesModel:
     def terms(self) -> DataFrame:
         """Each term's counts and its smoothed log probability in either class."""
         return self.counts.selectExpr(
-            "*", f"ln((df_pos + 0.5D) / {self.n_pos + 1}) AS log_p_pos", f"ln((df_neg + 0.5D) / {self.n_neg + 1}) AS log_p_neg"
+            "*",
+            f"ln((df_pos + 0.5D) / {self.n_pos + 1}) AS log_p_pos",
+            f"ln((df_neg + 0.5D) / {self.n_neg + 1}) AS log_p_neg",
         )
 
     def informative_terms(self, k: int = 50) -> DataFrame:
@@ -129,7 +133,9 @@ class NaiveBayesModel:
         prior_odds = log((self.n_pos + 0.5) / (self.n_neg + 0.5))
         weighed = self._log_odds.attach(df, terms, "_odds")
         margin = settled(F.expr(f"aggregate(_odds, {prior_odds}D, (total, odds) -> total + coalesce(odds, 0D))"))
-        scored = evaluate_once(weighed, "_margin", margin).withColumn("sentiment", nb_label(F.col("_margin"), F.lit(0.0)))
+        scored = evaluate_once(weighed, "_margin", margin).withColumn(
+            "sentiment", nb_label(F.col("_margin"), F.lit(0.0))
+        )
         return scored.selectExpr(
             "* EXCEPT (_odds, _margin)",
             "size(array_compact(_odds)) AS n_known",
@@ -162,7 +168,9 @@ def cross_validate(reviews: DataFrame, folds: int = 5) -> DataFrame:
         return F.expr(f"array({', '.join(f'count_if(label = {label!r} AND fold != {f})' for f in range(folds))})")
 
     counts = materialize(
-        _term_rows(labeled).groupBy("term").agg(outside_each_fold("positive").alias("pos"), outside_each_fold("negative").alias("neg"))
+        _term_rows(labeled).groupBy("term").agg(
+            outside_each_fold("positive").alias("pos"), outside_each_fold("negative").alias("neg")
+        )
     )
     totals = counts.where(F.col("term") == EVERY_REVIEW).collect()
     sizes = list(zip(totals[0].pos, totals[0].neg)) if totals else [(0, 0)] * folds

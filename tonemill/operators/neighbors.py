@@ -36,7 +36,9 @@ def rank_neighbors(matches: DataFrame, copies: DataFrame, k: int) -> DataFrame:
     ``k + 1`` copies of a vector can be anyone's neighbour, however many it has.
     """
     leading = top_k(copies, k + 1, ["id"], by=["original"]).selectExpr("original AS other", "id AS neighbor_id")
-    best = top_k(lookup_join(matches, leading, "other"), k + 1, [settled("cosine").desc(), "neighbor_id"], by=["original"])
+    best = top_k(
+        lookup_join(matches, leading, "other"), k + 1, [settled("cosine").desc(), "neighbor_id"], by=["original"]
+    )
     lists = best.groupBy("original").agg(F.expr("sort_array(collect_list(struct(rank, neighbor_id, cosine))) AS best"))
     others = f"slice(filter(best, entry -> entry.neighbor_id != id), 1, {k})"
     listed = lookup_join(copies, lists, "original").selectExpr("id", f"posexplode({others}) AS (position, entry)")
@@ -75,7 +77,11 @@ def _best_residents(meetings: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch
         cosines = visitors.reshape(len(visitor_ids), -1) @ residents.reshape(len(resident_ids), -1).T
         rows, matches = np.nonzero(cosines >= np.maximum(floors, _kth_best(cosines, k) - _TIE)[:, None])
         yield pa.record_batch(
-            {"original": visitor_ids[rows], "other": resident_ids[matches], "cosine": np.minimum(cosines[rows, matches], 1)}
+            {
+                "original": visitor_ids[rows],
+                "other": resident_ids[matches],
+                "cosine": np.minimum(cosines[rows, matches], 1),
+            }
         )
 
 

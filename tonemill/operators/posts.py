@@ -19,7 +19,18 @@ POST_SCHEMA = f"""struct<
     {_TEXT_FIELDS}, retweeted_status: struct<id: bigint, {_TEXT_FIELDS}>>"""
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
-POST_COLUMNS = ("post_id", "created_at", "user_id", "lang", "truncated", "text", "lon", "lat", "is_repost", "original_id")
+POST_COLUMNS = (
+    "post_id",
+    "created_at",
+    "user_id",
+    "lang",
+    "truncated",
+    "text",
+    "lon",
+    "lat",
+    "is_repost",
+    "original_id",
+)
 #: West, south, east and north bounds of the standard location filter, in degrees.
 DEFAULT_BOX = (-130.0, -20.0, 100.0, 50.0)
 #: What can become of a feed line, in the order in which it is decided.

@@ -56,7 +56,8 @@ def rule_sentiment(scored: DataFrame, rules: DataFrame) -> DataFrame:
 def top_terms(scored: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` terms of the cleaned ``tokens`` that most posts hold, per keyword and sentiment."""
     counts = label_counts(scored.withColumn("term", F.explode(post_terms("tokens"))), "keyword", "sentiment", "term")
-    return top_labels(counts, k, "term", by=["keyword", "sentiment"]).select("keyword", "sentiment", "rank", "term", "n")
+    ranked = top_labels(counts, k, "term", by=["keyword", "sentiment"])
+    return ranked.select("keyword", "sentiment", "rank", "term", "n")
 
 
 def repost_amplification(scored: DataFrame) -> DataFrame:
@@ -70,7 +71,9 @@ def repost_amplification(scored: DataFrame) -> DataFrame:
         F.expr("count(original_id) AS n_originals"),
         F.expr("min(struct(-posts AS negated, original_id)) FILTER (WHERE original_id IS NOT NULL) AS top"),
     )
-    return totals.selectExpr("* EXCEPT (top)", "top.original_id AS top_original_id", "coalesce(-top.negated, 0) AS top_reposts")
+    return totals.selectExpr(
+        "* EXCEPT (top)", "top.original_id AS top_original_id", "coalesce(-top.negated, 0) AS top_reposts"
+    )
 
 
 def distinct_authors(scored: DataFrame) -> DataFrame:
@@ -95,7 +98,9 @@ def geo_areas(scored: DataFrame, cells_per_degree: int = 4) -> DataFrame:
     located = scored.where("lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90")
     cells = materialize(located.groupBy(cell).agg(F.expr("min(line_id) AS first_line"), *_count_per_sentiment()))
 
-    onward = cells.selectExpr("cell AS a", f"explode(array(cell + 1, cell + {column - 1}, cell + {column}, cell + {column + 1})) AS b")
+    onward = cells.selectExpr(
+        "cell AS a", f"explode(array(cell + 1, cell + {column - 1}, cell + {column}, cell + {column + 1})) AS b"
+    )
     touching = onward.join(cells.selectExpr("cell AS b"), "b", "left_semi")
     totals = [F.expr(f"sum(n_{sentiment.lower()}) AS n_{sentiment.lower()}") for sentiment in SENTIMENTS]
     areas = with_components(cells, "cell", touching).groupBy("component")

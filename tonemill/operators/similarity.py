@@ -36,7 +36,9 @@ class SimilarityIndex:
 
     def __init__(self, corpus: Corpus):
         digest = ["digest_high", "digest_low"]
-        signed = corpus.documents.where("size(terms) > 0").selectExpr("id", *(f"xxhash64('{half}', terms) AS {half}" for half in digest))
+        signed = corpus.documents.where("size(terms) > 0").selectExpr(
+            "id", *(f"xxhash64('{half}', terms) AS {half}" for half in digest)
+        )
         firsts = signed.groupBy(*digest).agg(F.expr("min(id) AS original"))
         #: Each document's ``id`` and its ``original``: the first document with the same terms.
         self.copies = materialize(lookup_join(signed, firsts, digest).drop(*digest))
@@ -82,7 +84,9 @@ class SimilarityIndex:
         lists = postings.groupBy("term_id").agg(F.expr("count(*) AS n"), F.expr("min_by(id, xxhash64(id)) AS leader"))
         crowded, n_crowded = materialize_counted(lists.where(f"n > {BLOCK_ROWS.of(postings)}"))
         if not n_crowded:
-            links = self._verified(_candidates(postings.selectExpr("*", "1 AS blocks", "0 AS block"), cutoff), min_cosine)
+            links = self._verified(
+                _candidates(postings.selectExpr("*", "1 AS blocks", "0 AS block"), cutoff), min_cosine
+            )
         else:
             # A flood of near-copies is first tied to one leader per term; pairs within it then add nothing.
             stars = lookup_join(postings, crowded, "term_id").selectExpr("leader AS a", "id AS b").distinct()
@@ -100,7 +104,9 @@ class SimilarityIndex:
     def _verified(self, pairs: DataFrame, min_cosine: float) -> DataFrame:
         pairs = pairs.repartition(task_width(pairs.sparkSession), "a", "b")
         for side in ("a", "b"):
-            pairs = pairs.join(self._vectors.selectExpr(f"id AS {side}", f"term_id AS terms_{side}", f"weight AS weights_{side}"), side)
+            pairs = pairs.join(
+                self._vectors.selectExpr(f"id AS {side}", f"term_id AS terms_{side}", f"weight AS weights_{side}"), side
+            )
         cosines = pairs.mapInArrow(_cosines, "a bigint, b bigint, cosine double")
         return cosines.where(settled("cosine") >= min_cosine)
 
@@ -112,7 +118,7 @@ def _exact_cutoff(min_cosine: float) -> float:
 
 
 def _candidates(blocked_postings: DataFrame, cutoff: float) -> DataFrame:
-    """The pairs whose cosine could exceed ``cutoff`` by ``_EVIDENCE``: the terms not joined on add less than ``cutoff``."""
+    """The pairs whose cosine could reach ``cutoff + _EVIDENCE``. The terms left out add less than ``cutoff``."""
     meetings = tiled_self_join(blocked_postings, ["term_id"], f"a.id < b.id AND a.rest * b.rest >= {cutoff}D")
     pairs = meetings.groupBy(F.expr("a.id AS a"), F.expr("b.id AS b")).agg(F.expr("sum(a.weight * b.weight) AS seen"))
     return pairs.where(f"seen >= {_EVIDENCE - _TOLERANCE}D").drop("seen")
@@ -123,7 +129,9 @@ def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def entries(pairs: pa.RecordBatch, side: str) -> pa.Table:
         terms = pairs[f"terms_{side}"]
-        return pa.table({"pair": terms.value_parent_indices(), "term": terms.flatten(), side: pairs[f"weights_{side}"].flatten()})
+        return pa.table(
+            {"pair": terms.value_parent_indices(), "term": terms.flatten(), side: pairs[f"weights_{side}"].flatten()}
+        )
 
     for pairs in batches:
         shared = entries(pairs, "a").join(entries(pairs, "b"), ["pair", "term"], join_type="inner", use_threads=False)
@@ -144,14 +152,17 @@ def _blocks_apart_from_majority(postings: DataFrame) -> DataFrame:
     return lookup_join(postings, layout.where("outer_blocks > 0"), "term_id").selectExpr(
         *postings.columns,
         "if(component = majority, outer_blocks, outer_blocks + inner_blocks) AS blocks",
-        "if(component = majority, outer_blocks + pmod(xxhash64(id), inner_blocks), pmod(xxhash64(id), outer_blocks)) AS block",
+        """CASE WHEN component = majority THEN outer_blocks + pmod(xxhash64(id), inner_blocks)
+                ELSE pmod(xxhash64(id), outer_blocks) END AS block""",
     )
 
 
 def campaigns(scored: DataFrame, groups: DataFrame) -> DataFrame:
     """Give each scored mail the id, size, spread and mean spam score of its group in ``linked_groups``."""
     grouped = scored.join(groups.withColumnRenamed("id", "mail_id"), "mail_id", "left")
-    members = materialize(grouped.selectExpr("mail_id", "folder_id", "score", "coalesce(component, mail_id) AS component"))
+    members = materialize(
+        grouped.selectExpr("mail_id", "folder_id", "score", "coalesce(component, mail_id) AS component")
+    )
     summary = members.groupBy("component").agg(
         F.expr("min(mail_id) AS campaign_id"),
         F.expr("count(*) AS n_mails"),

@@ -59,7 +59,8 @@ def term_counts(cleaned: DataFrame, vocabulary: Vocabulary = SPAM_VOCABULARY) ->
     """Replace the ``clean_text`` of ``clean_documents`` by ``counts``: how often each vocabulary term occurs."""
     terms = F.coalesce(vocabulary.restrict(index_terms("clean_text")), F.array())
     counts = F.transform(vocabulary.as_array(), lambda term: F.size("_found") - F.size(F.array_remove("_found", term)))
-    return evaluate_once(cleaned, "_found", terms).withColumn("counts", counts.cast("array<bigint>")).drop("clean_text", "_found")
+    counted = evaluate_once(cleaned, "_found", terms).withColumn("counts", counts.cast("array<bigint>"))
+    return counted.drop("clean_text", "_found")
 
 
 def dictionary_counts(phrases: DataFrame, stop_list: StopList, vocabulary: Vocabulary = SPAM_VOCABULARY) -> list[int]:
@@ -133,7 +134,9 @@ class SpamModel:
         """Add ``vector``, ``n_terms``, the cosine ``score`` with the dictionary and the ``top_term`` behind it."""
         dictionary = literal_vector(self.dictionary_vector)
         shares = F.expr(f"zip_with(vector, {dictionary}, (x, y) -> round(x * y, {DECIMALS}))")
-        ranked = F.transform(shares, lambda share, i: F.struct((-share).alias("order"), self.vocabulary.term_at(i).alias("term")))
+        ranked = F.transform(
+            shares, lambda share, i: F.struct((-share).alias("order"), self.vocabulary.term_at(i).alias("term"))
+        )
         return self.tfidf(counted).withColumns(
             {
                 "n_terms": F.expr("size(array_remove(counts, 0L))"),
@@ -162,7 +165,9 @@ def folder_tfidf(counted: DataFrame, dictionary: Sequence[int]) -> DataFrame:
     """Vectors for a corpus per ``folder_id``, each made of the folder's mails and its own copy of the dictionary."""
     folders = counted.groupBy("folder_id").agg(*_corpus_statistics(dictionary))
     idf = folders.select("folder_id", F.transform("df", lambda df: smoothed_idf(df, F.col("n_docs"))).alias("idf"))
-    mails = lookup_join(counted, idf, "folder_id").select("folder_id", "mail_id", unit_product("counts", "idf").alias("vector"))
+    mails = lookup_join(counted, idf, "folder_id").select(
+        "folder_id", "mail_id", unit_product("counts", "idf").alias("vector")
+    )
     dictionaries = idf.select("folder_id", unit_product(literal_vector(dictionary), "idf").alias("vector"))
     return mails.unionByName(dictionaries, allowMissingColumns=True)
 

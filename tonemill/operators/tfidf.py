@@ -68,7 +68,8 @@ class Corpus:
         """
         documents = self.documents if documents is None else documents
         # Shuffling whole documents first lets the count and both windows reuse one partitioning.
-        occurrences = documents.repartition(task_width(documents.sparkSession), "id").selectExpr("id", "explode(terms) AS term")
+        by_document = documents.repartition(task_width(documents.sparkSession), "id")
+        occurrences = by_document.selectExpr("id", "explode(terms) AS term")
         counts = lookup_join(occurrences.groupBy("id", "term").agg(F.expr("count(*) AS tf")), self.vocabulary, "term")
         raw = counts.withColumn("raw", F.col("tf") * smoothed_idf(F.col("df"), F.lit(self.n_docs)))
 
@@ -77,7 +78,11 @@ class Corpus:
         summed = raw.withColumns(
             {
                 "so_far": squares.over(commonest_first.rowsBetween(Window.unboundedPreceding, 0)),
-                "total": squares.over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "total": squares.over(
+                    commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+                ),
             }
         )
-        return summed.selectExpr("id", "term", "term_id", "tf", "df", "raw / sqrt(total) AS weight", "sqrt(so_far / total) AS rest")
+        return summed.selectExpr(
+            "id", "term", "term_id", "tf", "df", "raw / sqrt(total) AS weight", "sqrt(so_far / total) AS rest"
+        )

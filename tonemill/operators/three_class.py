@@ -62,12 +62,21 @@ class FoldedTraining:
         self._folds = range(folds)
         self._posts = materialize(
             cleaned.where(F.col("label").isin(*CLASSES)).selectExpr(
-                "post_id", f"int(pmod(post_id, {folds})) AS fold", "label", "coalesce(array_distinct(tokens), array()) AS terms"
+                "post_id",
+                f"int(pmod(post_id, {folds})) AS fold",
+                "label",
+                "coalesce(array_distinct(tokens), array()) AS terms",
             )
         )
-        cells = [F.expr(f"count_if(fold = {fold} AND label = '{label}') AS {label}{fold}") for fold in self._folds for label in CLASSES]
+        cells = [
+            F.expr(f"count_if(fold = {fold} AND label = '{label}') AS {label}{fold}")
+            for fold in self._folds
+            for label in CLASSES
+        ]
         self._counts = materialize(self._posts.withColumn("term", F.explode("terms")).groupBy("term").agg(*cells))
-        sizes = self._posts.groupBy("fold", "label").agg(F.expr("count(*) AS posts"), F.expr("sum(size(terms)) AS words"))
+        sizes = self._posts.groupBy("fold", "label").agg(
+            F.expr("count(*) AS posts"), F.expr("sum(size(terms)) AS words")
+        )
         self._sizes = sizes.collect()
 
     def model(self) -> ThreeClassModel:
@@ -79,13 +88,18 @@ class FoldedTraining:
         """Each post with the class ``predicted`` by the model of the other folds."""
         others = [[other for other in self._folds if other != fold] for fold in self._folds]
         by_fold = self._counts.selectExpr("term", f"array({', '.join(map(self._weights, others))}) AS weights")
-        useful = materialize(evaluate_once(by_fold, "weights", F.col("weights")).where("exists(weights, w -> w IS NOT NULL)"))
+        useful = materialize(
+            evaluate_once(by_fold, "weights", F.col("weights")).where("exists(weights, w -> w IS NOT NULL)")
+        )
         weighed = Lookup(useful, "term", F.col("weights")).attach(self._posts, F.col("terms"), "_weights")
         priors = f"array({', '.join(literal_vector(self._priors(folds)) for folds in others)})[fold]"
         return _with_best_class(weighed, priors, "transform(_weights, by_fold -> by_fold[fold])").drop("terms")
 
     def _shares(self, measure: str, folds: Sequence[int]) -> list[float]:
-        totals = [1 + sum(row[measure] for row in self._sizes if row.label == label and row.fold in folds) for label in CLASSES]
+        totals = [
+            1 + sum(row[measure] for row in self._sizes if row.label == label and row.fold in folds)
+            for label in CLASSES
+        ]
         return [total / sum(totals) for total in totals]
 
     def _priors(self, folds: Sequence[int]) -> list[float]:

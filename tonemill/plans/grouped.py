@@ -58,7 +58,8 @@ def map_groups(
         yield from run(pending)
 
     is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1
-    return df.repartition(task_width(df.sparkSession), *keys).withColumn("_opens_group", is_first).mapInArrow(regroup, schema)
+    marked = df.repartition(task_width(df.sparkSession), *keys).withColumn("_opens_group", is_first)
+    return marked.mapInArrow(regroup, schema)
 
 
 def with_columns(table: pa.Table, **columns) -> pa.Table:

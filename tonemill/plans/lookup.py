@@ -37,7 +37,8 @@ class Lookup:
     def _probe_and_join(self, df: DataFrame, name: str) -> DataFrame:
         rows = numbered_once(df, "_row")
         probed = _probe(rows, *self._common_entries(rows), "_common")
-        missed = "filter(transform(_keys, (key, i) -> (i AS _position, key AS _key)), e -> _common[e._position] IS NULL)"
+        numbered_keys = "transform(_keys, (key, i) -> struct(i AS _position, key AS _key))"
+        missed = f"filter({numbered_keys}, (key, i) -> _common[i] IS NULL)"
         rare = (
             salted_join(probed.selectExpr("_row", f"inline({missed})"), self._entries, ["_key"], "_row", "inner")
             .groupBy("_row")

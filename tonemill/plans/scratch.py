@@ -29,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder under the checkpoint root. It lasts until the application or its ``scratch_scope`` ends."""
+    """Make a new folder under the checkpoint root. It lasts until the application or its ``scratch_scope`` ends."""
     folder = Folder(spark, checkpoint_root(spark)) / f"tonemill-{uuid.uuid4().hex}"
     folder.make()
     if (scoped := _scope.get()) is None:
@@ -41,7 +41,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block on leaving it, so that a long-lived job does not pile them up."""
+    """Remove the scratch folders made inside the block on leaving it, so that a long job does not pile them up."""
     folders: list[Folder] = []
     token = _scope.set(folders)
     try:

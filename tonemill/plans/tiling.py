@@ -40,7 +40,9 @@ def tiled_self_join(blocked: DataFrame, by: Sequence[str], condition: str = "tru
     tile = [*by, "_block_a", "_block_b"]
 
     def side(name: str, other: str) -> DataFrame:
-        copies = blocked.selectExpr("*", f"block AS _block_{name}", f"explode(sequence(0, blocks - 1)) AS _block_{other}")
+        copies = blocked.selectExpr(
+            "*", f"block AS _block_{name}", f"explode(sequence(0, blocks - 1)) AS _block_{other}"
+        )
         return copies.drop("block", "blocks").repartition(task_width(blocked.sparkSession), *tile).alias(name)
 
     return side("a", "b").join(side("b", "a").hint("merge"), tile).where(condition)

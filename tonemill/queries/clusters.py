@@ -34,12 +34,16 @@ def _stored_trees(spark: SparkSession, data_dir: str, *names: str) -> MergeTrees
 
 def hierarchical_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point set cut into three clusters by single, complete and average linkage, with the trees kept."""
-    return cluster_table(read_table(spark, data_dir, "map_points"), "point_id", ["x", "y"], scratch_folder(spark), group="set_id")
+    return cluster_table(
+        read_table(spark, data_dir, "map_points"), "point_id", ["x", "y"], scratch_folder(spark), group="set_id"
+    )
 
 
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Euclidean distance between every two points of each set."""
-    return points.pair_distances(_point_sets(spark, data_dir)).selectExpr("a AS point_a", "b AS point_b", "group.*", "distance")
+    return points.pair_distances(_point_sets(spark, data_dir)).selectExpr(
+        "a AS point_a", "b AS point_b", "group.*", "distance"
+    )
 
 
 def linkage_single(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +69,8 @@ def dendrogram_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recut_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored average-linkage trees cut into 2, 3, 5 and 10 clusters without clustering again."""
-    return _stored_trees(spark, data_dir, "average").cut(2, 3, 5, 10).selectExpr("k", "id AS point_id", "group.*", "cluster_id")
+    cuts = _stored_trees(spark, data_dir, "average").cut(2, 3, 5, 10)
+    return cuts.selectExpr("k", "id AS point_id", "group.*", "cluster_id")
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,8 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linkage_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every two linkages agree on each set's three clusters."""
-    return quality.linkage_agreement(linkage.flat_clusters(_point_sets(spark, data_dir))).selectExpr("group.*", "* EXCEPT (group)")
+    agreement = quality.linkage_agreement(linkage.flat_clusters(_point_sets(spark, data_dir)))
+    return agreement.selectExpr("group.*", "* EXCEPT (group)")
 
 
 def linkage_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +95,17 @@ def linkage_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's 64-dimensional vectors cut into three clusters by each linkage."""
     table = read_table(spark, data_dir, "embeddings")
-    return cluster_table(table, "vec_id", "embedding", scratch_folder(spark), group="label", dimensions=64, rounded=True)
+    return cluster_table(
+        table, "vec_id", "embedding", scratch_folder(spark), group="label", dimensions=64, rounded=True
+    )
 
 
 def folder_mail_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's mails cut into three groups by average linkage on their spam vectors."""
     counted, model = inputs.spam_corpus(spark, data_dir)
-    mails, _ = points.to_points(model.tfidf(counted), "mail_id", "vector", "folder_id", len(model.vocabulary), rounded=True)
+    mails, _ = points.to_points(
+        model.tfidf(counted), "mail_id", "vector", "folder_id", len(model.vocabulary), rounded=True
+    )
     clusters = quality.with_cluster_sizes(linkage.flat_clusters(mails, linkages=["average"]))
     return clusters.selectExpr("id AS mail_id", "group.*", "cluster_id", "cluster_size")
 

@@ -1,6 +1,7 @@
 """The clustering queries that DuckDB's SQL can state directly. The others are tested against brute force."""
 
-_POINTS = "points AS (SELECT point_id, set_id, x::DOUBLE AS x, y::DOUBLE AS y FROM map_points WHERE x IS NOT NULL AND y IS NOT NULL)"
+_POINTS = """points AS (
+    SELECT point_id, set_id, x::DOUBLE AS x, y::DOUBLE AS y FROM map_points WHERE x IS NOT NULL AND y IS NOT NULL)"""
 _DISTANCE = "sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2)"
 
 PAIR_DISTANCES = f"""WITH {_POINTS}

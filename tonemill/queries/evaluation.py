@@ -25,7 +25,9 @@ def _lexicon_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, macro scores and confusion matrix of the lexicon classifier on the labelled CSV files."""
     files = read_texts(spark, data_dir, "corpus_files")
-    return evaluation.evaluate_corpus(files, inputs.lexicon(spark, data_dir), inputs.stop_list(spark, data_dir), scratch_folder(spark))
+    return evaluation.evaluate_corpus(
+        files, inputs.lexicon(spark, data_dir), inputs.stop_list(spark, data_dir), scratch_folder(spark)
+    )
 
 
 def evaluate_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,9 @@ def evaluate_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled post's lexicon polarity and the class that it predicts."""
-    scored = inputs.lexicon(spark, data_dir).predict(read_texts(spark, data_dir, "labeled_posts"), inputs.stop_list(spark, data_dir))
+    scored = inputs.lexicon(spark, data_dir).predict(
+        read_texts(spark, data_dir, "labeled_posts"), inputs.stop_list(spark, data_dir)
+    )
     return scored.select("post_id", "label", "polarity", "predicted")
 
 
@@ -52,7 +56,9 @@ def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon classifier's accuracy and macro scores for each topic."""
-    return metrics.summary_metrics(metrics.pair_counts(_lexicon_predictions(spark, data_dir), by=["topic"]), by=["topic"])
+    return metrics.summary_metrics(
+        metrics.pair_counts(_lexicon_predictions(spark, data_dir), by=["topic"]), by=["topic"]
+    )
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,9 @@ def polarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negation_stop_list_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the lexicon classifier loses because the stop list removes negators before scoring."""
-    return experiments.negation_effect(_judged_posts(spark, data_dir), inputs.lexicon(spark, data_dir), inputs.stop_list(spark, data_dir))
+    return experiments.negation_effect(
+        _judged_posts(spark, data_dir), inputs.lexicon(spark, data_dir), inputs.stop_list(spark, data_dir)
+    )
 
 
 def nb_corpus_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +91,8 @@ def nb_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_post_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a three-class model from the labelled posts, and predict each post without having seen it."""
-    training = FoldedTraining(clean_for_eval(read_texts(spark, data_dir, "labeled_posts"), inputs.stop_list(spark, data_dir)))
+    training = FoldedTraining(
+        clean_for_eval(read_texts(spark, data_dir, "labeled_posts"), inputs.stop_list(spark, data_dir))
+    )
     training.model().save(scratch_folder(spark))
     return training.held_out_predictions()

@@ -23,7 +23,8 @@ per_class AS (
     SELECT part, label, coalesce(g.n, 0) AS n_gold, coalesce(p.n, 0) AS n_predicted, coalesce(g.right_ones, 0) AS hits,
         if(n_predicted = 0, 0, hits / n_predicted) AS precision_score, if(n_gold = 0, 0, hits / n_gold) AS recall_score,
         2 * hits / (n_predicted + n_gold) AS f1_score
-    FROM (SELECT part, label, count(*) AS n, count(*) FILTER (label = predicted) AS right_ones FROM outcomes GROUP BY ALL) g
+    FROM (SELECT part, label, count(*) AS n, count(*) FILTER (label = predicted) AS right_ones FROM outcomes
+        GROUP BY ALL) g
     FULL JOIN (SELECT part, predicted AS label, count(*) AS n FROM outcomes GROUP BY ALL) p USING (part, label)),
 summary AS (
     SELECT part, sum(n_gold)::BIGINT AS n, sum(hits) / sum(n_gold) AS accuracy,
@@ -40,7 +41,8 @@ _REPORT = f"SELECT * EXCLUDE (part) FROM summary JOIN (SELECT part, {_CELLS} FRO
 _OUTCOMES = f"outcomes AS (SELECT 0 AS part, * FROM {_predictions(_JUDGED)})"
 
 EVALUATE_CORPUS_JOB = f"""WITH {CSV_STEPS},
-outcomes AS (SELECT 0 AS part, * FROM {_predictions("csv_posts")} WHERE label != 'irrelevant'), {_METRIC_STEPS} {_REPORT}"""
+outcomes AS (SELECT 0 AS part, * FROM {_predictions("csv_posts")} WHERE label != 'irrelevant'),
+    {_METRIC_STEPS} {_REPORT}"""
 
 EVALUATE_SENTIMENT = f"WITH {_OUTCOMES}, {_METRIC_STEPS} {_REPORT}"
 
@@ -55,7 +57,8 @@ FROM cells LEFT JOIN outcomes USING (label, predicted) GROUP BY ALL"""
 
 PER_CLASS_METRICS = f"WITH {_OUTCOMES}, {_METRIC_STEPS} SELECT * EXCLUDE (part) FROM per_class"
 
-METRICS_BY_TOPIC = f"""WITH outcomes AS (SELECT {{'topic': topic}} AS part, * FROM {_predictions(_JUDGED)}), {_METRIC_STEPS}
+METRICS_BY_TOPIC = f"""WITH outcomes AS (SELECT {{'topic': topic}} AS part, * FROM {_predictions(_JUDGED)}),
+    {_METRIC_STEPS}
 SELECT part.topic, * EXCLUDE (part) FROM summary"""
 
 CLASS_DISTRIBUTION = f"""WITH {_OUTCOMES}
@@ -65,8 +68,10 @@ UNION ALL SELECT 'predicted', predicted, count(*) FROM outcomes GROUP BY ROLLUP
 POLARITY_THRESHOLD_SWEEP = f"""WITH
 outcomes AS (
     SELECT [high, low]::INT[] AS part, label,
-        CASE WHEN polarity > high / 10 THEN 'positive' WHEN polarity < low / 10 THEN 'negative' ELSE 'neutral' END AS predicted
-    FROM (SELECT *, unnest(range(-5, 1)) AS low FROM (SELECT label, polarity, unnest(range(10)) AS high FROM {_predictions(_JUDGED)}))),
+        CASE WHEN polarity > high / 10 THEN 'positive' WHEN polarity < low / 10 THEN 'negative'
+            ELSE 'neutral' END AS predicted
+    FROM (SELECT *, unnest(range(-5, 1)) AS low
+        FROM (SELECT label, polarity, unnest(range(10)) AS high FROM {_predictions(_JUDGED)}))),
 {_METRIC_STEPS}
 SELECT part[1] AS upper_tenths, part[2] AS lower_tenths, accuracy, macro_f1,
     row_number() OVER (ORDER BY round(macro_f1, 9) DESC, part[1], part[2] DESC)::INT AS rank
@@ -78,25 +83,30 @@ NEGATION_STOP_LIST_EFFECT = f"""WITH
 standard AS (SELECT text, label, predicted AS usual FROM {_predictions(_JUDGED)}),
 outcomes AS (
     SELECT 'standard' AS part, label, usual, usual AS predicted FROM standard
-    UNION ALL SELECT 'keep_negators', label, usual, predicted FROM {_predictions("standard", _WITHOUT_NEGATORS)}), {_METRIC_STEPS}
+    UNION ALL SELECT 'keep_negators', label, usual, predicted FROM {_predictions("standard", _WITHOUT_NEGATORS)}),
+        {_METRIC_STEPS}
 SELECT part AS stop_list, * EXCLUDE (part)
-FROM (SELECT part, count(*) FILTER (usual != predicted) AS n_changed FROM outcomes GROUP BY part) JOIN summary USING (part)"""
+FROM (SELECT part, count(*) FILTER (usual != predicted) AS n_changed FROM outcomes GROUP BY part)
+JOIN summary USING (part)"""
 
 NB_CORPUS_EVALUATION = f"""WITH
-judged AS MATERIALIZED (SELECT *, row_number() OVER () AS line_id FROM {_JUDGED}), {classified_steps("judged", "coalesce(text, '')")},
+judged AS MATERIALIZED (SELECT *, row_number() OVER () AS line_id FROM {_JUDGED}),
+    {classified_steps("judged", "coalesce(text, '')")},
 outcomes AS (SELECT 0 AS part, label, lower(sentiment) AS predicted FROM classified), {_METRIC_STEPS}
 SELECT * EXCLUDE (part) FROM summary"""
 
 NB_CROSS_VALIDATION = f"""WITH {MODEL_STEPS},
 folded AS (SELECT *, ((review_id % 5 + 5) % 5)::INT AS fold FROM reviews),
 training AS (SELECT label, terms, unnest([f FOR f IN range(5) IF f != folded.fold]) AS fold FROM folded),
-sizes AS (SELECT fold, count(*) FILTER (label = 'positive') AS n_pos, count(*) FILTER (label = 'negative') AS n_neg FROM training GROUP BY fold),
+sizes AS (SELECT fold, count(*) FILTER (label = 'positive') AS n_pos, count(*) FILTER (label = 'negative') AS n_neg
+    FROM training GROUP BY fold),
 counts AS (
     SELECT fold, term, count(*) FILTER (label = 'positive') AS df_pos, count(*) FILTER (label = 'negative') AS df_neg
     FROM (SELECT fold, label, unnest(terms) AS term FROM training) GROUP BY ALL),
 evidence AS (
     SELECT review_id, sum(ln((df_pos + 0.5) / (n_pos + 1)) - ln((df_neg + 0.5) / (n_neg + 1))) AS odds
-    FROM (SELECT review_id, fold, unnest(terms) AS term FROM folded) JOIN counts USING (fold, term) JOIN sizes USING (fold) GROUP BY ALL),
+    FROM (SELECT review_id, fold, unnest(terms) AS term FROM folded) JOIN counts USING (fold, term)
+    JOIN sizes USING (fold) GROUP BY ALL),
 margins AS (
     SELECT fold, label, round(coalesce(ln((n_pos + 0.5) / (n_neg + 0.5)), 0) + coalesce(odds, 0), 9) AS margin
     FROM folded LEFT JOIN sizes USING (fold) LEFT JOIN evidence USING (review_id))

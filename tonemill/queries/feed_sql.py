@@ -4,7 +4,8 @@ WORD_CHARACTER = r"[\pL\pN_]"
 
 
 def _typed(path: str, json_types: str, sql_type: str) -> str:
-    return f"CASE WHEN json_type(post, {path}) IN ({json_types}) THEN try_cast(json_extract_string(post, {path}) AS {sql_type}) END"
+    value = f"try_cast(json_extract_string(post, {path}) AS {sql_type})"
+    return f"CASE WHEN json_type(post, {path}) IN ({json_types}) THEN {value} END"
 
 
 def _integer(field: str) -> str:
@@ -45,7 +46,8 @@ fields AS (
         {_integer("user.id")} AS user_id, {_string("'$.lang'")} AS lang, {_boolean("truncated")} AS truncated,
         {_string("'$.text'")} AS text, {_number("lon")} AS lon, {_number("lat")} AS lat,
         coalesce(json_type(post, '$.retweeted_status') = 'OBJECT', false) AS is_repost,
-        {_integer("retweeted_status.id")} AS original_id, {_boolean("retweeted_status.truncated")} AS original_truncated,
+        {_integer("retweeted_status.id")} AS original_id,
+            {_boolean("retweeted_status.truncated")} AS original_truncated,
         make_timestamp(epoch_us(received_at)) AS received_utc
     FROM objects),
 sources AS (

@@ -7,7 +7,8 @@ from tonemill.queries.text_sql import MAIL_TEXTS, STEMMED_STEPS
 _TERM_STEPS = f"""{STEMMED_STEPS},
 term_counts AS (
     SELECT *, count(*) AS tf
-    FROM (SELECT kind, id, unnest(regexp_extract_all(stem, '{WORD_CHARACTER}{{2,}}')) AS term FROM stemmed) GROUP BY ALL)"""
+    FROM (SELECT kind, id, unnest(regexp_extract_all(stem, '{WORD_CHARACTER}{{2,}}')) AS term FROM stemmed)
+    GROUP BY ALL)"""
 _WITH_DICTIONARY = f"{MAIL_TEXTS} UNION ALL SELECT 'dictionary', NULL, phrase FROM spam_dictionary"
 
 
@@ -15,7 +16,8 @@ def _spam_steps(texts: str = _WITH_DICTIONARY, more_counts: str = "") -> str:
     return f"""texts AS ({texts}), {_TERM_STEPS},
 vocabulary AS (SELECT unnest({list(SPAM_VOCABULARY.terms)}) AS term, unnest(range(16))::INT AS term_idx),
 spam_counts AS (
-    SELECT * FROM (SELECT * FROM term_counts {more_counts}) JOIN vocabulary USING (term) WHERE term NOT IN ('call', 'out')),
+    SELECT * FROM (SELECT * FROM term_counts {more_counts}) JOIN vocabulary USING (term)
+    WHERE term NOT IN ('call', 'out')),
 spam_idf AS (
     SELECT *, ln((1 + n_docs) / (1 + df)) + 1 AS idf
     FROM (SELECT term, term_idx, count(*) FILTER (kind != 'post') AS df, (SELECT count(*) + 1 FROM mail_files) AS n_docs
@@ -35,7 +37,8 @@ mail_scores AS (
 #: Steps that give ``post_scores(line_id, score)``. They follow those of the feed.
 POST_SPAM_STEPS = f"""{_spam_steps(_WITH_DICTIONARY + " UNION ALL SELECT 'post', line_id, full_text FROM resolved")},
 post_scores AS (
-    SELECT line_id, coalesce(sum(share), 0) AS score FROM resolved LEFT JOIN shares ON kind = 'post' AND id = line_id GROUP BY ALL)"""
+    SELECT line_id, coalesce(sum(share), 0) AS score FROM resolved LEFT JOIN shares ON kind = 'post' AND id = line_id
+    GROUP BY ALL)"""
 
 _FULL_VOCABULARY_STEPS = """
 full_weights AS (
@@ -61,7 +64,8 @@ members AS (
     SELECT *, count(*) OVER (PARTITION BY folder_id) AS n_docs
     FROM (SELECT folder_id, mail_id FROM mail_files UNION SELECT folder_id, NULL FROM mail_files)),
 raw_weights AS (
-    SELECT folder_id, mail_id, term, tf * (ln((1 + n_docs) / (1 + count(*) OVER (PARTITION BY folder_id, term))) + 1) AS raw
+    SELECT folder_id, mail_id, term,
+        tf * (ln((1 + n_docs) / (1 + count(*) OVER (PARTITION BY folder_id, term))) + 1) AS raw
     FROM members JOIN spam_counts ON id IS NOT DISTINCT FROM mail_id),
 weights AS (SELECT *, raw / sqrt(sum(raw * raw) OVER (PARTITION BY folder_id, mail_id)) AS weight FROM raw_weights)
 SELECT folder_id, mail_a, mail_b, sum(product) AS cosine
@@ -76,11 +80,14 @@ SPAM_TERM_IDF = f"WITH {_spam_steps()} SELECT * FROM spam_idf"
 
 SPAM_TFIDF = f"WITH {_spam_steps()} SELECT id AS mail_id, term, weight FROM spam_weights"
 
-_WEIGHT_COLUMNS = ", ".join(f"coalesce(max(weight) FILTER (term = '{term}'), 0) AS w_{term}" for term in SPAM_VOCABULARY.terms)
+_WEIGHT_COLUMNS = ", ".join(
+    f"coalesce(max(weight) FILTER (term = '{term}'), 0) AS w_{term}" for term in SPAM_VOCABULARY.terms
+)
 
 SPAM_TFIDF_WIDE = f"""WITH {_spam_steps()}
 SELECT mail_id, {_WEIGHT_COLUMNS}
-FROM (SELECT mail_id FROM mail_files UNION ALL SELECT NULL) LEFT JOIN spam_weights ON id IS NOT DISTINCT FROM mail_id GROUP BY mail_id"""
+FROM (SELECT mail_id FROM mail_files UNION ALL SELECT NULL) LEFT JOIN spam_weights ON id IS NOT DISTINCT FROM mail_id
+GROUP BY mail_id"""
 
 SPAM_SCORES = f"WITH {_spam_steps()} SELECT * EXCLUDE (top_term) FROM mail_scores"
 
@@ -89,7 +96,8 @@ WEIGHTED_SPAM_SCORES = f"""WITH
 SELECT mail_id, score FROM mail_scores"""
 
 TOP_SPAM_PER_FOLDER = f"""WITH {_spam_steps()}
-SELECT folder_id, row_number() OVER (PARTITION BY folder_id ORDER BY round(score, 9) DESC, mail_id)::INT AS rank, mail_id, score, top_term
+SELECT folder_id, row_number() OVER (PARTITION BY folder_id ORDER BY round(score, 9) DESC, mail_id)::INT AS rank,
+    mail_id, score, top_term
 FROM mail_scores WHERE score > 0 QUALIFY rank <= 3"""
 
 NEAREST_SPAM_PROFILES = f"""WITH {_spam_steps()},

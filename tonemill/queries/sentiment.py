@@ -43,7 +43,9 @@ def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polarity_sign_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed post's lexicon polarity and the sentiment of its sign; no training is needed."""
-    scored = inputs.lexicon(spark, data_dir).label_posts(inputs.feed_texts(spark, data_dir), inputs.stop_list(spark, data_dir))
+    scored = inputs.lexicon(spark, data_dir).label_posts(
+        inputs.feed_texts(spark, data_dir), inputs.stop_list(spark, data_dir)
+    )
     return scored.select("line_id", "polarity", "sentiment")
 
 
@@ -69,7 +71,9 @@ def rescore_archive(
     tracked = posts.tracked_posts(inputs.parsed_feed(spark, data_dir))
     classifier = inputs.classifier(spark, data_dir)
     archive = Archive(spark, scratch_folder(spark))
-    earlier = inputs.lexicon(spark, data_dir).label_posts(tracked.where(F.col("received_at") < lexicon_until), classifier.stop_list)
+    earlier = inputs.lexicon(spark, data_dir).label_posts(
+        tracked.where(F.col("received_at") < lexicon_until), classifier.stop_list
+    )
     archive.append(archive_records(earlier), batch_id=0)
     return feed.rescore(archive, classifier.classify(tracked.where(F.col("received_at") >= model_from)))
 
@@ -108,7 +112,9 @@ def approx_sentiment_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_without_spam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's sentiment counts with the spam-like posts set apart."""
     spam_model = inputs.spam_model(spark, data_dir)
-    return reports.spam_split(spam_model.score_texts(inputs.scored_posts(spark, data_dir), inputs.stop_list(spark, data_dir), "full_text"))
+    return reports.spam_split(
+        spam_model.score_texts(inputs.scored_posts(spark, data_dir), inputs.stop_list(spark, data_dir), "full_text")
+    )
 
 
 def geo_sentiment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

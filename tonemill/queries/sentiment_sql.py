@@ -13,8 +13,10 @@ def terms_of(text: str) -> str:
 
 
 MODEL_STEPS = f"""
-reviews AS (SELECT review_id, label, {terms_of("text")} AS terms FROM training_reviews WHERE label IN ('positive', 'negative')),
-classes AS (SELECT count(*) FILTER (label = 'positive') AS n_pos, count(*) FILTER (label = 'negative') AS n_neg FROM reviews),
+reviews AS (SELECT review_id, label, {terms_of("text")} AS terms FROM training_reviews
+    WHERE label IN ('positive', 'negative')),
+classes AS (SELECT count(*) FILTER (label = 'positive') AS n_pos, count(*) FILTER (label = 'negative') AS n_neg
+    FROM reviews),
 model AS (
     SELECT *, ln((df_pos + 0.5) / (n_pos + 1)) AS log_p_pos, ln((df_neg + 0.5) / (n_neg + 1)) AS log_p_neg
     FROM (SELECT term, count(*) FILTER (label = 'positive') AS df_pos, count(*) FILTER (label = 'negative') AS df_neg,
@@ -35,7 +37,8 @@ margins AS (
     SELECT *, round((SELECT ln((n_pos + 0.5) / (n_neg + 0.5)) FROM classes) + coalesce(odds, 0), 9) AS margin
     FROM termed LEFT JOIN evidence USING (line_id)),
 classified AS (
-    SELECT *, CASE WHEN margin > 0 THEN 'Positive' WHEN margin < 0 THEN 'Negative' ELSE 'Neutral' END AS sentiment FROM margins)"""
+    SELECT *, CASE WHEN margin > 0 THEN 'Positive' WHEN margin < 0 THEN 'Negative' ELSE 'Neutral' END AS sentiment
+    FROM margins)"""
 
 
 def polarity_of(source: str) -> str:
@@ -47,7 +50,8 @@ def polarity_of(source: str) -> str:
         LEFT JOIN polarity_lexicon ON term = token),
     context AS (
         SELECT *, lead(term) OVER post AS next_term, lag(if(is_modifier, intensity, NULL)) OVER post AS factor,
-            coalesce(lag(negates) OVER post OR (lag(is_modifier) OVER post AND lag(negates, 2) OVER post), false) AS negated
+            coalesce(lag(negates) OVER post OR (lag(is_modifier) OVER post AND lag(negates, 2) OVER post),
+                false) AS negated
         FROM placed WINDOW post AS (PARTITION BY line_id ORDER BY pos)),
     means AS (
         SELECT line_id, avg(if(negated, -0.5, 1) * if(factor IS NULL, polarity,
@@ -57,7 +61,8 @@ def polarity_of(source: str) -> str:
 
 
 _SIGN = "CASE WHEN polarity > 0 THEN 'Positive' WHEN polarity < 0 THEN 'Negative' ELSE 'Neutral' END"
-_PER_SENTIMENT = """count(*) FILTER (sentiment = 'Positive') AS n_positive, count(*) FILTER (sentiment = 'Negative') AS n_negative,
+_PER_SENTIMENT = """count(*) FILTER (sentiment = 'Positive') AS n_positive,
+    count(*) FILTER (sentiment = 'Negative') AS n_negative,
     count(*) FILTER (sentiment = 'Neutral') AS n_neutral"""
 _ALL_POSTS_STEPS = f"{FEED_STEPS}, {classified_steps('resolved', 'full_text')}"
 #: Steps whose ``classified`` holds the tracked posts.
@@ -71,28 +76,35 @@ NB_TRAIN = f"""WITH {MODEL_STEPS}
 SELECT term, df_pos, df_neg, log_p_pos, log_p_neg, (n_pos + 0.5) / (n_pos + n_neg + 1) AS prior_pos FROM model"""
 
 NB_INFORMATIVE_TERMS = f"""WITH {MODEL_STEPS},
-odds AS (SELECT *, round(log_p_pos - log_p_neg, 9) AS log_odds, if(log_odds > 0, 'positive', 'negative') AS side FROM model)
-SELECT side, row_number() OVER (PARTITION BY side ORDER BY abs(log_odds) DESC, term)::INT AS rank, term, log_odds, df_pos, df_neg
+odds AS (SELECT *, round(log_p_pos - log_p_neg, 9) AS log_odds, if(log_odds > 0, 'positive', 'negative') AS side
+    FROM model)
+SELECT side, row_number() OVER (PARTITION BY side ORDER BY abs(log_odds) DESC, term)::INT AS rank, term, log_odds,
+    df_pos, df_neg
 FROM odds WHERE log_odds != 0 QUALIFY rank <= 50"""
 
 CLASSIFY_POSTS = f"""WITH {_ALL_POSTS_STEPS}
 SELECT line_id, coalesce(known, 0)::INT AS n_known, 1 / (1 + exp(-margin)) AS p_pos, sentiment FROM classified"""
 
-POLARITY_SIGN_LABELS = f"WITH {_ALL_POSTS_STEPS} SELECT line_id, polarity, {_SIGN} AS sentiment FROM {polarity_of('cleaned')}"
+POLARITY_SIGN_LABELS = f"""WITH {_ALL_POSTS_STEPS}
+SELECT line_id, polarity, {_SIGN} AS sentiment FROM {polarity_of("cleaned")}"""
 
 MODEL_AGREEMENT = f"""WITH {SCORED_STEPS},
-counted AS (SELECT sentiment AS nb_sentiment, {_SIGN} AS lexicon_sentiment, count(*) AS n FROM {polarity_of("classified")} GROUP BY ALL),
+counted AS (SELECT sentiment AS nb_sentiment, {_SIGN} AS lexicon_sentiment, count(*) AS n
+    FROM {polarity_of("classified")} GROUP BY ALL),
 cells AS (
     SELECT *, unnest(['Positive', 'Negative', 'Neutral']) AS lexicon_sentiment
     FROM (SELECT unnest(['Positive', 'Negative', 'Neutral']) AS nb_sentiment))
-SELECT nb_sentiment, lexicon_sentiment, coalesce(n, 0) AS n, coalesce(n / sum(n) OVER (PARTITION BY nb_sentiment), 0) AS share
+SELECT nb_sentiment, lexicon_sentiment, coalesce(n, 0) AS n,
+    coalesce(n / sum(n) OVER (PARTITION BY nb_sentiment), 0) AS share
 FROM cells LEFT JOIN counted USING (nb_sentiment, lexicon_sentiment)"""
 
-EXPORT_SCORED_CSV = f"WITH {SCORED_STEPS} SELECT sentiment, coalesce(array_to_string(tokens, ' '), '') AS clean_text FROM classified"
+EXPORT_SCORED_CSV = f"""WITH {SCORED_STEPS}
+SELECT sentiment, coalesce(array_to_string(tokens, ' '), '') AS clean_text FROM classified"""
 
 RESCORE_ARCHIVE = f"""WITH {SCORED_STEPS},
 labels AS (
-    SELECT *, if(received_utc < '2024-03-08', {_SIGN}, NULL) AS previous_sentiment, received_utc >= '2024-03-06' AS rescored
+    SELECT *, if(received_utc < '2024-03-08', {_SIGN}, NULL) AS previous_sentiment,
+        received_utc >= '2024-03-06' AS rescored
     FROM {polarity_of("classified")})
 SELECT line_id, if(rescored, sentiment, previous_sentiment) AS sentiment, previous_sentiment,
     CASE WHEN NOT rescored THEN 'kept' WHEN previous_sentiment IS NULL THEN 'inserted' ELSE 'updated' END AS outcome
@@ -103,25 +115,30 @@ daily AS (
     SELECT *, (n_positive - n_negative) / (n_positive + n_negative + n_neutral) AS balance
     FROM (SELECT keyword, received_utc::DATE AS received_date, {_PER_SENTIMENT} FROM classified GROUP BY ALL))
 SELECT today.*, round(today.balance - yesterday.balance, 9) AS balance_change
-FROM daily today LEFT JOIN daily yesterday ON today.keyword = yesterday.keyword AND today.received_date = yesterday.received_date + 1"""
+FROM daily today LEFT JOIN daily yesterday ON today.keyword = yesterday.keyword
+    AND today.received_date = yesterday.received_date + 1"""
 
 WATCHLIST_SENTIMENT = f"""WITH {_ALL_POSTS_STEPS}
 SELECT rule_id, {_PER_SENTIMENT} FROM ({WATCHLIST_MATCHES}) JOIN classified USING (line_id) GROUP BY rule_id"""
 
 HASHTAG_SENTIMENT = f"""WITH {SCORED_STEPS}
-SELECT hashtag, {_PER_SENTIMENT} FROM (SELECT sentiment, unnest(list_distinct({HASHTAGS})) AS hashtag FROM classified) GROUP BY ALL"""
+SELECT hashtag, {_PER_SENTIMENT} FROM (SELECT sentiment, unnest(list_distinct({HASHTAGS})) AS hashtag FROM classified)
+GROUP BY ALL"""
 
 TOP_TERMS_BY_SENTIMENT = f"""WITH {SCORED_STEPS}
-SELECT keyword, sentiment, row_number() OVER (PARTITION BY keyword, sentiment ORDER BY n DESC, term)::INT AS rank, term, n
+SELECT keyword, sentiment, row_number() OVER (PARTITION BY keyword, sentiment ORDER BY n DESC, term)::INT AS rank, term,
+    n
 FROM (SELECT *, count(*) AS n FROM (SELECT keyword, sentiment, unnest(terms) AS term FROM classified) GROUP BY ALL)
 QUALIFY rank <= 10"""
 
 REPOST_AMPLIFICATION = f"""WITH {SCORED_STEPS},
 totals AS (
-    SELECT keyword, sentiment, count(*) AS n, count(*) FILTER (is_repost) AS n_reposts, count(DISTINCT original_id) AS n_originals
+    SELECT keyword, sentiment, count(*) AS n, count(*) FILTER (is_repost) AS n_reposts,
+        count(DISTINCT original_id) AS n_originals
     FROM classified GROUP BY ALL),
 leaders AS (
-    SELECT * FROM (SELECT keyword, sentiment, original_id, count(*) AS reposts FROM classified WHERE original_id IS NOT NULL GROUP BY ALL)
+    SELECT * FROM (SELECT keyword, sentiment, original_id, count(*) AS reposts FROM classified
+        WHERE original_id IS NOT NULL GROUP BY ALL)
     QUALIFY row_number() OVER (PARTITION BY keyword, sentiment ORDER BY reposts DESC, original_id) = 1)
 SELECT totals.*, original_id AS top_original_id, coalesce(reposts, 0) AS top_reposts
 FROM totals LEFT JOIN leaders USING (keyword, sentiment)"""
@@ -131,7 +148,8 @@ EXACT_SENTIMENT_AUTHORS = f"""WITH {SCORED_STEPS}
 SELECT keyword, sentiment, count(*) AS n, count(DISTINCT user_id) AS authors FROM classified GROUP BY ALL"""
 
 SENTIMENT_WITHOUT_SPAM = f"""WITH {SCORED_STEPS}, {POST_SPAM_STEPS}
-SELECT keyword, sentiment, count(*) FILTER (round(score, 9) < 0.5) AS n_clean, count(*) FILTER (round(score, 9) >= 0.5) AS n_spam
+SELECT keyword, sentiment, count(*) FILTER (round(score, 9) < 0.5) AS n_clean,
+    count(*) FILTER (round(score, 9) >= 0.5) AS n_spam
 FROM classified JOIN post_scores USING (line_id) GROUP BY ALL"""
 
 GEO_SENTIMENT_CLUSTERS = f"""WITH RECURSIVE {SCORED_STEPS},
@@ -140,7 +158,9 @@ located AS (
     FROM classified WHERE abs(lon) <= 180 AND abs(lat) <= 90),
 cells AS (SELECT DISTINCT cell, x, y FROM located),
 touching AS MATERIALIZED (
-    SELECT a.cell, b.cell AS neighbor FROM cells a JOIN cells b ON b.x BETWEEN a.x - 1 AND a.x + 1 AND abs(a.y - b.y) <= 1),
-reached(cell, origin) AS (SELECT cell, cell FROM cells UNION SELECT neighbor, origin FROM reached JOIN touching USING (cell))
+    SELECT a.cell, b.cell AS neighbor FROM cells a
+    JOIN cells b ON b.x BETWEEN a.x - 1 AND a.x + 1 AND abs(a.y - b.y) <= 1),
+reached(cell, origin) AS (SELECT cell, cell FROM cells UNION SELECT neighbor, origin FROM reached
+    JOIN touching USING (cell))
 SELECT area_id, count(DISTINCT cell) AS n_cells, {_PER_SENTIMENT}
 FROM located JOIN (SELECT cell, min(origin) AS area_id FROM reached GROUP BY cell) USING (cell) GROUP BY area_id"""

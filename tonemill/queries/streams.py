@@ -19,7 +19,8 @@ from tonemill.streaming.runner import UNTIL_CAUGHT_UP, replay
 def live_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last sentiment ranking that the live job publishes for each keyword."""
     output, lines = scratch_folder(spark), stream_table(spark, data_dir, "feed_lines")
-    sentiment.start_live_sentiment(lines, inputs.classifier(spark, data_dir), output, UNTIL_CAUGHT_UP).awaitTermination()
+    classifier = inputs.classifier(spark, data_dir)
+    sentiment.start_live_sentiment(lines, classifier, output, UNTIL_CAUGHT_UP).awaitTermination()
     return sentiment.ranking_table(spark, output).read().drop("version")
 
 
@@ -33,7 +34,8 @@ def score_feed_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's sentiment by the hour in which the posts were written, and how many came late."""
     output, lines = scratch_folder(spark), stream_table(spark, data_dir, "feed_lines")
-    sentiment.start_windowed_sentiment(lines, inputs.classifier(spark, data_dir), output, UNTIL_CAUGHT_UP).awaitTermination()
+    classifier = inputs.classifier(spark, data_dir)
+    sentiment.start_windowed_sentiment(lines, classifier, output, UNTIL_CAUGHT_UP).awaitTermination()
     return sentiment.window_table(spark, output).read().drop("version")
 
 
@@ -41,7 +43,8 @@ def distinct_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sentiment counts, taken from the producer's archive, in which a post delivered twice counts once."""
     produced, output, lines = scratch_folder(spark), scratch_folder(spark), stream_table(spark, data_dir, "feed_lines")
     sentiment.start_producer(lines, inputs.classifier(spark, data_dir), produced, UNTIL_CAUGHT_UP).awaitTermination()
-    sentiment.start_distinct_counts(sentiment.archive_of(spark, produced).follow(), output, UNTIL_CAUGHT_UP).awaitTermination()
+    records = sentiment.archive_of(spark, produced).follow()
+    sentiment.start_distinct_counts(records, output, UNTIL_CAUGHT_UP).awaitTermination()
     return sentiment.distinct_count_table(spark, output).read().drop("version")
 
 
@@ -56,7 +59,8 @@ def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's frequent hashtags, estimated with state that does not grow with their number."""
     output = scratch_folder(spark)
-    hashtags.start_frequent_hashtags(stream_table(spark, data_dir, "feed_lines"), output, UNTIL_CAUGHT_UP).awaitTermination()
+    lines = stream_table(spark, data_dir, "feed_lines")
+    hashtags.start_frequent_hashtags(lines, output, UNTIL_CAUGHT_UP).awaitTermination()
     return hashtags.frequent_hashtags(hashtags.summary_table(spark, output).read())
 
 
@@ -65,7 +69,8 @@ def stream_spam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     output, lines = scratch_folder(spark), stream_table(spark, data_dir, "feed_lines")
     inputs.spam_model(spark, data_dir).save(spark, f"{output}/model")
     model = SpamModel.load(spark, f"{output}/model")
-    models.start_spam_scoring(lines, model, inputs.stop_list(spark, data_dir), output, UNTIL_CAUGHT_UP).awaitTermination()
+    stop_list = inputs.stop_list(spark, data_dir)
+    models.start_spam_scoring(lines, model, stop_list, output, UNTIL_CAUGHT_UP).awaitTermination()
     return models.read_spam_scores(spark, output)
 
 
@@ -111,7 +116,9 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_counts_view(spark: SparkSession, data_dir: str, name: str = "label_counts") -> DataFrame:
     """The counts of the stored labels, also registered under ``name`` for SQL."""
-    return counts.counts_view(counts.label_counts(counts.split_lines(read_table(spark, data_dir, "label_lines")), "label"), name)
+    return counts.counts_view(
+        counts.label_counts(counts.split_lines(read_table(spark, data_dir, "label_lines")), "label"), name
+    )
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:

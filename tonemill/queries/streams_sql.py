@@ -5,7 +5,8 @@ from tonemill.queries.mail_sql import FULL_TFIDF, POST_SPAM_STEPS
 from tonemill.queries.sentiment_sql import HASHTAGS, MODEL_STEPS, SCORED_STEPS
 
 _PIECES = """pieces AS (
-    SELECT keyword, make_timestamp(epoch_us(received_at)) AS received_utc, unnest(string_split(raw_line, chr(10))) AS label
+    SELECT keyword, make_timestamp(epoch_us(received_at)) AS received_utc,
+        unnest(string_split(raw_line, chr(10))) AS label
     FROM label_lines)"""
 
 LIVE_SENTIMENT_JOB = f"""WITH {SCORED_STEPS}
@@ -13,7 +14,8 @@ SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY n DESC, sentiment)::I
 FROM (SELECT keyword, sentiment, count(*) AS n FROM classified GROUP BY ALL)"""
 
 SCORE_FEED_TO_ARCHIVE = f"""WITH {SCORED_STEPS}
-SELECT line_id, full_text AS text, sentiment, keyword, received_utc AS ingested_at, received_utc::DATE AS ingest_date FROM classified"""
+SELECT line_id, full_text AS text, sentiment, keyword, received_utc AS ingested_at, received_utc::DATE AS ingest_date
+FROM classified"""
 
 WINDOWED_SENTIMENT = f"""WITH {SCORED_STEPS}
 SELECT keyword, date_trunc('hour', coalesce(created_at, received_utc)) AS window_start, sentiment, count(*) AS n,
@@ -28,7 +30,8 @@ FROM classified GROUP BY ALL"""
 HASHTAG_COUNTS = f"""WITH {FEED_STEPS}
 SELECT hashtag, count(*) AS n FROM (SELECT unnest({HASHTAGS}) AS hashtag FROM resolved) GROUP BY hashtag"""
 
-TRENDING_HASHTAGS = f"SELECT row_number() OVER (ORDER BY n DESC, hashtag)::INT AS rank, * FROM ({HASHTAG_COUNTS}) QUALIFY rank <= 10"
+TRENDING_HASHTAGS = f"""
+SELECT row_number() OVER (ORDER BY n DESC, hashtag)::INT AS rank, * FROM ({HASHTAG_COUNTS}) QUALIFY rank <= 10"""
 
 STREAM_SPAM_SCORES = f"WITH {FEED_STEPS}, {POST_SPAM_STEPS} SELECT * FROM post_scores"
 
@@ -40,19 +43,22 @@ FROM (SELECT term, count(*) AS df, (SELECT count(*) FROM mail_files) AS n_docs F
 
 LABEL_COUNTS_VIEW = f"WITH {_PIECES} SELECT label, count(*) AS n FROM pieces GROUP BY label"
 
-LABEL_DASHBOARD_JOB = f"SELECT row_number() OVER (ORDER BY n DESC, label)::INT AS rank, * FROM ({LABEL_COUNTS_VIEW}) QUALIFY rank <= 10"
+LABEL_DASHBOARD_JOB = f"""
+SELECT row_number() OVER (ORDER BY n DESC, label)::INT AS rank, * FROM ({LABEL_COUNTS_VIEW}) QUALIFY rank <= 10"""
 
 RESUMED_COUNTS = f"WITH {_PIECES} SELECT keyword, label, count(*) AS n FROM pieces GROUP BY ALL"
 
 #: ``latest_snapshot`` without its version, which depends on how the lines fell into batches.
 KEYWORD_TOP_LABELS = f"""WITH {_PIECES}
-SELECT keyword, list(label ORDER BY n DESC, label)[:10] AS labels, list(n ORDER BY n DESC)[:10] AS counts, max(latest) AS last_received_at
+SELECT keyword, list(label ORDER BY n DESC, label)[:10] AS labels, list(n ORDER BY n DESC)[:10] AS counts,
+    max(latest) AS last_received_at
 FROM (SELECT keyword, label, count(*) AS n, max(received_utc) AS latest FROM pieces GROUP BY ALL) GROUP BY keyword"""
 
 SNAPSHOT_HISTORY = f"""WITH {_PIECES},
 running AS (
     SELECT batch_id, label, (sum(count(*)) OVER (PARTITION BY label ORDER BY batch_id))::BIGINT AS n
     FROM (SELECT floor(epoch(received_utc) / 3)::BIGINT AS batch_id, label FROM pieces) GROUP BY batch_id, label),
-grid AS (SELECT batch_id, unnest((SELECT list(DISTINCT label) FROM running)) AS label FROM (SELECT DISTINCT batch_id FROM running))
+grid AS (SELECT batch_id, unnest((SELECT list(DISTINCT label) FROM running)) AS label
+    FROM (SELECT DISTINCT batch_id FROM running))
 SELECT batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY n DESC, label)::INT AS rank, label, n
 FROM grid ASOF JOIN running USING (label, batch_id) QUALIFY rank <= 10"""

@@ -27,7 +27,9 @@ def rejected_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_mail_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the mails as a tree of one file each, and load that tree with the ids taken from the paths."""
     tree = scratch_folder(spark)
-    write_documents(read_texts(spark, data_dir, "mail_files").selectExpr("folder_id AS folder", "mail_id AS name", "text"), tree)
+    write_documents(
+        read_texts(spark, data_dir, "mail_files").selectExpr("folder_id AS folder", "mail_id AS name", "text"), tree
+    )
     return read_documents(spark, tree).selectExpr(
         "bigint(name) AS mail_id", "bigint(folder) AS folder_id", "text", "bigint(length(text)) AS n_chars"
     )
@@ -35,7 +37,9 @@ def read_mail_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word and punctuation token of every mail, with its position."""
-    return read_texts(spark, data_dir, "mail_files").select("mail_id", F.posexplode(text.tokenize("text")).alias("pos", "token"))
+    return read_texts(spark, data_dir, "mail_files").select(
+        "mail_id", F.posexplode(text.tokenize("text")).alias("pos", "token")
+    )
 
 
 def mask_post_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ def eval_tokens(text: str) -> str:
 def stream_tokens(text: str) -> str:
     """The tokens left by the live job's cleaning. The stop words must be in scope as the list ``stop``."""
     ascii_text = rf"regexp_replace(replace({_masked(text)}, ':', ''), '[^\x00-\x7F]+', ' ', 'g')"
-    return _kept(rf"regexp_extract_all({ascii_text}, '=(?:p|3|-3)\b|{_TOKEN}')", "URL|AT_USER|[[:punct:]]|=p|=3|=-3|xp|x-p")
+    return _kept(
+        rf"regexp_extract_all({ascii_text}, '=(?:p|3|-3)\b|{_TOKEN}')", "URL|AT_USER|[[:punct:]]|=p|=3|=-3|xp|x-p"
+    )
 
 
 def _shape(word: str) -> str:
@@ -50,7 +52,8 @@ def _short(word: str) -> str:
 def _suffix_step(source: str, suffixes: str, condition: str, ending: str) -> str:
     return f"""(
     SELECT word, if(suffix != '' AND {condition}, base || {ending}, s) AS s
-    FROM (SELECT *, regexp_extract(s, '({suffixes})$') AS suffix, left(s, len(s) - len(suffix)) AS base FROM {source}))"""
+    FROM (SELECT *, regexp_extract(s, '({suffixes})$') AS suffix, left(s, len(s) - len(suffix)) AS base
+        FROM {source}))"""
 
 
 _STEP_2_ENDING = """CASE WHEN suffix IN ('ational', 'ation', 'ator') THEN 'ate' WHEN suffix = 'tional' THEN 'tion'
@@ -58,7 +61,8 @@ _STEP_2_ENDING = """CASE WHEN suffix IN ('ational', 'ation', 'ator') THEN 'ate'
     WHEN suffix IN ('alli', 'alism', 'aliti') THEN 'al' WHEN suffix = 'eli' THEN 'e'
     WHEN suffix = 'iviti' THEN 'ive' WHEN suffix = 'biliti' THEN 'ble' ELSE suffix[:3] END"""
 _STEP_2_SUFFIXES = (
-    "ational|tional|enci|anci|izer|abli|alli|entli|eli|ousli|ization|ation|ator|alism|iveness|fulness|ousness|aliti|iviti|biliti"
+    "ational|tional|enci|anci|izer|abli|alli|entli|eli|ousli|"
+    "ization|ation|ator|alism|iveness|fulness|ousness|aliti|iviti|biliti"
 )
 _STEP_3_ENDING = "if(suffix IN ('ative', 'ful', 'ness'), '', suffix[:2])"
 _STEP_4_SUFFIXES = "al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ion|ou|ism|ate|iti|ous|ive|ize"
@@ -80,11 +84,13 @@ step_1b AS MATERIALIZED (
     FROM (SELECT *, regexp_replace(s, '(ed|ing)$', '') AS base FROM step_1a)),
 step_1c AS MATERIALIZED {_suffix_step("step_1b", "y", _shape("base") + " LIKE '%_c'", "'i'")},
 step_2 AS MATERIALIZED {_suffix_step("step_1c", _STEP_2_SUFFIXES, _measure("base") + " > 0", _STEP_2_ENDING)},
-step_3 AS MATERIALIZED {_suffix_step("step_2", "icate|ative|alize|iciti|ical|ful|ness", _measure("base") + " > 0", _STEP_3_ENDING)},
+step_3 AS MATERIALIZED
+    {_suffix_step("step_2", "icate|ative|alize|iciti|ical|ful|ness", _measure("base") + " > 0", _STEP_3_ENDING)},
 step_4 AS MATERIALIZED {_suffix_step("step_3", _STEP_4_SUFFIXES, _STEP_4_CONDITION, "''")},
 step_5 AS MATERIALIZED {_suffix_step("step_4", "e", _measure("base") + " > 0 AND NOT " + _short("base"), "''")},
 stems AS (
-    SELECT word, CASE WHEN len(word) <= 2 THEN word WHEN s LIKE '%ll' AND {_measure("s")} > 1 THEN s[:-2] ELSE s END AS stem
+    SELECT word, CASE WHEN len(word) <= 2 THEN word WHEN s LIKE '%ll' AND {_measure("s")} > 1 THEN s[:-2]
+        ELSE s END AS stem
     FROM step_5)"""
 
 #: From ``texts(kind, id, text)`` to ``stemmed(kind, id, pos, stem)``, without stop words.
@@ -108,7 +114,8 @@ csv_records AS (
     FROM corpus_files),
 csv_fields AS (
     SELECT file_id, record, [
-        if(f LIKE '"%', replace(regexp_extract(f, '{_QUOTED_PARTS}', 1), '""', '"') || regexp_extract(f, '{_QUOTED_PARTS}', 2), f)
+        if(f LIKE '"%',
+           replace(regexp_extract(f, '{_QUOTED_PARTS}', 1), '""', '"') || regexp_extract(f, '{_QUOTED_PARTS}', 2), f)
         FOR f IN regexp_extract_all(',' || record, ',({_FIELD})', 1)] AS fields
     FROM csv_records),
 csv_posts AS (
@@ -131,13 +138,16 @@ MASK_POST_TEXT = f"SELECT post_id, {_masked('text')} AS masked FROM labeled_post
 
 STRIP_TEXT_SYMBOLS = r"""
 SELECT post_id, replace(text, ':', '') AS no_colons, replace(text, '‚Ä¶', '') AS no_mojibake,
-    regexp_replace(text, '[\x{1F600}-\x{1F64F}\x{1F300}-\x{1F5FF}\x{1F680}-\x{1F6FF}\x{1F1E0}-\x{1F1FF}\x{2702}-\x{27B0}\x{24C2}-\x{1F251}]',
+    regexp_replace(text,
+        '[\x{1F600}-\x{1F64F}\x{1F300}-\x{1F5FF}\x{1F680}-\x{1F6FF}'
+        || '\x{1F1E0}-\x{1F1FF}\x{2702}-\x{27B0}\x{24C2}-\x{1F251}]',
         '', 'g') AS no_emoji,
     regexp_replace(text, '[^\x00-\x7F]+', ' ', 'g') AS ascii_only
 FROM labeled_posts"""
 
 CLEAN_EVAL_TEXT = f"""
-SELECT post_id, CASE WHEN text IS NOT NULL THEN coalesce(array_to_string({eval_tokens("text")}, ' '), '') END AS clean_text
+SELECT post_id, CASE WHEN text IS NOT NULL THEN coalesce(array_to_string({eval_tokens("text")}, ' '),
+    '') END AS clean_text
 FROM (SELECT *, {STOP_WORDS} AS stop FROM labeled_posts)"""
 
 CLEAN_STREAM_TEXT = f"""WITH {FEED_STEPS}
@@ -152,4 +162,5 @@ SELECT word, stem, occurrences FROM words JOIN stems USING (word)"""
 
 CLEAN_MAIL_DOCUMENTS = f"""WITH texts AS ({MAIL_TEXTS}), {STEMMED_STEPS}
 SELECT mail_id, CASE WHEN text IS NOT NULL THEN coalesce(joined, '') END AS clean_text
-FROM mail_files LEFT JOIN (SELECT id, string_agg(stem, ' ' ORDER BY pos) AS joined FROM stemmed GROUP BY id) ON id = mail_id"""
+FROM mail_files LEFT JOIN (SELECT id, string_agg(stem, ' ' ORDER BY pos) AS joined FROM stemmed
+    GROUP BY id) ON id = mail_id"""

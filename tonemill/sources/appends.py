@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill.sources.folders import Folder
 
 
-def append_once(df: DataFrame, path: str, batch_id: int, partition: str | None = None, file_format: str = "parquet") -> list[str]:
+def append_once(
+    df: DataFrame, path: str, batch_id: int, partition: str | None = None, file_format: str = "parquet"
+) -> list[str]:
     """Add a batch under ``path/[partition=value/]batch=N`` and return its folders.
 
     The batch is written aside and each folder is then renamed into place, so readers never see half
@@ -19,7 +21,9 @@ def append_once(df: DataFrame, path: str, batch_id: int, partition: str | None =
         written = staging / "rows"
         df.write.save(written.path, file_format, partitionBy=partition)
         if partition:
-            moves = [(written / name, root / name / batch) for name in written.names() if name.startswith(f"{partition}=")]
+            moves = [
+                (written / name, root / name / batch) for name in written.names() if name.startswith(f"{partition}=")
+            ]
         else:
             moves = [(written, root / batch)]
         for source, target in moves:

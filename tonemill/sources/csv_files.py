@@ -42,7 +42,9 @@ def csv_records(files: DataFrame) -> DataFrame:
     named = evaluate_once(records, "fields", fields).selectExpr(
         "file_id", "record", *(f"get(fields, {i}) AS {name}" for i, name in enumerate(LABELED_SCHEMA.names))
     )
-    return named.withColumn("reason", F.expr("CASE WHEN topic IS NULL THEN 'short' WHEN label = '' THEN 'unlabeled' END"))
+    return named.withColumn(
+        "reason", F.expr("CASE WHEN topic IS NULL THEN 'short' WHEN label = '' THEN 'unlabeled' END")
+    )
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -19,10 +19,14 @@ def read_posts(spark: SparkSession, path: str, keyword: str = "", streaming: boo
     if streaming:
         files = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark)).text(path, wholetext=True)
         pieces = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-        numbered = files.select(F.expr(_FILE_TIME), "_metadata.file_path", F.posexplode(pieces).alias("number", "raw_line"))
+        numbered = files.select(
+            F.expr(_FILE_TIME), "_metadata.file_path", F.posexplode(pieces).alias("number", "raw_line")
+        )
         lines = numbered.withColumn("line_id", F.xxhash64("file_path", "number"))
     else:
-        lines = spark.read.text(path).selectExpr("monotonically_increasing_id() AS line_id", _FILE_TIME, "value AS raw_line")
+        lines = spark.read.text(path).selectExpr(
+            "monotonically_increasing_id() AS line_id", _FILE_TIME, "value AS raw_line"
+        )
     return lines.select("line_id", F.lit(keyword).alias("keyword"), "received_at", "raw_line")
 
 

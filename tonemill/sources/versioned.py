@@ -73,7 +73,9 @@ class VersionedTable:
         return F.max_by(column, "version")
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        values = [self._combine(column).alias(column) for column in rows.columns if column not in (*self._keys, "version")]
+        values = [
+            self._combine(column).alias(column) for column in rows.columns if column not in (*self._keys, "version")
+        ]
         return rows.groupBy(*self._keys).agg(*values, F.max("version").alias("version")).select(*rows.columns)
 
     @staticmethod

@@ -27,12 +27,16 @@ def snapshot_table(spark: SparkSession, output: str) -> VersionedTable:
 
 def keyword_snapshot_table(spark: SparkSession, output: str) -> VersionedTable:
     """The snapshots that ``start_keyword_snapshots`` publishes under ``output``; a read gives each keyword's newest."""
-    return VersionedTable(spark, f"{output}/snapshots", f"keyword string, {_LISTS}, last_received_at timestamp", keys=["keyword"])
+    return VersionedTable(
+        spark, f"{output}/snapshots", f"keyword string, {_LISTS}, last_received_at timestamp", keys=["keyword"]
+    )
 
 
 def count_table(spark: SparkSession, output: str) -> VersionedTable:
     """The counts that ``start_running_counts`` keeps under ``output``."""
-    return VersionedTable(spark, f"{output}/counts", "keyword string, label string, n bigint", keys=["keyword", "label"])
+    return VersionedTable(
+        spark, f"{output}/counts", "keyword string, label string, n bigint", keys=["keyword", "label"]
+    )
 
 
 def _next_snapshots(previous: DataFrame, changed: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +44,9 @@ def _next_snapshots(previous: DataFrame, changed: DataFrame, k: int, by: Sequenc
     return snapshot_arrays(top_labels(contenders.groupBy(*by, "label").agg(F.expr("max(n) AS n")), k, by=by), by)
 
 
-def start_top_labels(labels: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL, k: int = TOP_K) -> StreamingQuery:
+def start_top_labels(
+    labels: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL, k: int = TOP_K
+) -> StreamingQuery:
     """Publish the ``k`` most frequent labels since the start after each batch; nothing before the first label."""
     snapshot = snapshot_table(labels.sparkSession, output)
 
@@ -50,10 +56,14 @@ def start_top_labels(labels: DataFrame, output: str, interval: str | None = DEFA
     return start(label_counts(labels, "label"), output, on_batch, interval)
 
 
-def start_keyword_snapshots(labels: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL, k: int = TOP_K) -> StreamingQuery:
+def start_keyword_snapshots(
+    labels: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL, k: int = TOP_K
+) -> StreamingQuery:
     """After each batch, publish a new top ``k`` for every keyword that received a label."""
     snapshots = keyword_snapshot_table(labels.sparkSession, output)
-    counts = labels.groupBy("keyword", "label").agg(F.expr("count(*) AS n"), F.expr("max(received_at) AS last_received_at"))
+    counts = labels.groupBy("keyword", "label").agg(
+        F.expr("count(*) AS n"), F.expr("max(received_at) AS last_received_at")
+    )
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         # Stored, because every further use of a stateful batch would run its state update again.
@@ -68,4 +78,6 @@ def start_keyword_snapshots(labels: DataFrame, output: str, interval: str | None
 
 def start_running_counts(labels: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Keep a table of counts per keyword and label, writing only the changed ones after each batch."""
-    return start(label_counts(labels, "keyword", "label"), output, count_table(labels.sparkSession, output).upsert, interval)
+    return start(
+        label_counts(labels, "keyword", "label"), output, count_table(labels.sparkSession, output).upsert, interval
+    )

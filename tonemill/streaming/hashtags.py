@@ -29,7 +29,9 @@ def summary_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/summary", "hashtag string, n bigint")
 
 
-def start_frequent_hashtags(lines: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL, counters: int = 4_000) -> StreamingQuery:
+def start_frequent_hashtags(
+    lines: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL, counters: int = 4_000
+) -> StreamingQuery:
     """Track frequent hashtags with a fixed number of ``counters`` (a Misra-Gries summary).
 
     Each batch's counts are added to the summary, and the first count that no longer fits is taken off
@@ -39,7 +41,8 @@ def start_frequent_hashtags(lines: DataFrame, output: str, interval: str | None
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         seen = _tagged_posts(spread(batch)).selectExpr("explode(hashtags) AS tag")
-        added = seen.selectExpr("explode(array(tag, NULL)) AS hashtag", "1L AS n").union(summary.read(before=batch_id).drop("version"))
+        earlier = summary.read(before=batch_id).drop("version")
+        added = seen.selectExpr("explode(array(tag, NULL)) AS hashtag", "1L AS n").union(earlier)
         # The total sorts first, so the counter that no longer fits has rank counters + 2.
         ranked = top_k(added.groupBy("hashtag").agg(F.expr("sum(n) AS n")), counters + 2, [F.desc("n"), "hashtag"])
         overflow = F.expr(f"max(if(rank = {counters + 2}, n, 0))").over(Window.partitionBy())

@@ -19,7 +19,9 @@ from tonemill.streaming.runner import DEFAULT_INTERVAL, start
 def start_model_updates(reviews: DataFrame, model_path: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Add arriving labelled reviews to the model that ``NaiveBayesModel.load`` reads from ``model_path``."""
     updates = model_updates(reviews.sparkSession, model_path)
-    return start(reviews, model_path, lambda batch, batch_id: updates.upsert(count_terms(spread(batch)), batch_id), interval)
+    return start(
+        reviews, model_path, lambda batch, batch_id: updates.upsert(count_terms(spread(batch)), batch_id), interval
+    )
 
 
 def frequency_table(spark: SparkSession, output: str) -> CountTable:
@@ -27,7 +29,9 @@ def frequency_table(spark: SparkSession, output: str) -> CountTable:
     return CountTable(spark, f"{output}/frequencies", "term string, df bigint", keys=["term"])
 
 
-def start_frequency_updates(mails: DataFrame, stop_list: StopList, output: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_frequency_updates(
+    mails: DataFrame, stop_list: StopList, output: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """Add arriving mails to a table of document frequencies and to its document total."""
     frequencies = frequency_table(mails.sparkSession, output)
 
@@ -45,7 +49,9 @@ def start_spam_scoring(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         posts = resolve_full_text(parse_lines(spread(batch)))
-        append_once(model.score_texts(posts, stop_list, "full_text").select("line_id", "score"), f"{output}/scores", batch_id)
+        append_once(
+            model.score_texts(posts, stop_list, "full_text").select("line_id", "score"), f"{output}/scores", batch_id
+        )
 
     return start(lines, output, on_batch, interval)
 

@@ -20,7 +20,9 @@ UNTIL_CAUGHT_UP = None
 
 # Counts never expire, so state belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -38,7 +40,9 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
-def start(stream: DataFrame, output: str, on_batch: Callable[[DataFrame, int], None], interval: str | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, output: str, on_batch: Callable[[DataFrame, int], None], interval: str | None
+) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``on_batch``, resuming from ``output/checkpoint``.
 
     After a failure Spark repeats the last batch under the same id, so ``on_batch`` must be idempotent.
@@ -49,10 +53,10 @@ def start(stream: DataFrame, output: str, on_batch: Callable[[DataFrame, int], N
         with scratch_scope():
             on_batch(batch, batch_id)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint").foreachBatch(run_batch)
-    writer = writer.trigger(availableNow=True) if interval is UNTIL_CAUGHT_UP else writer.trigger(processingTime=interval)
+    trigger = {"availableNow": True} if interval is UNTIL_CAUGHT_UP else {"processingTime": interval}
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(run_batch)
     with _defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_width(spark))}):
-        return writer.start()
+        return writer.start(checkpointLocation=f"{output}/checkpoint")
 
 
 def replay(table: DataFrame, deliveries: int) -> Iterator[DataFrame]:

@@ -43,7 +43,9 @@ def distinct_count_table(spark: SparkSession, output: str) -> CountTable:
     return CountTable(spark, f"{output}/counts", schema, keys=["keyword", "sentiment"])
 
 
-def start_producer(lines: DataFrame, classifier: PostClassifier, output: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_producer(
+    lines: DataFrame, classifier: PostClassifier, output: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """Score each tracked post, append it to the archive, and write its label as a line under ``output/labels``."""
     archive = archive_of(lines.sparkSession, output)
 
@@ -54,7 +56,9 @@ def start_producer(lines: DataFrame, classifier: PostClassifier, output: str, in
     return start(lines, output, on_batch, interval)
 
 
-def start_live_sentiment(lines: DataFrame, classifier: PostClassifier, output: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_live_sentiment(
+    lines: DataFrame, classifier: PostClassifier, output: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """The whole live job: set bad lines aside under ``output/rejected``, archive scored posts, publish the ranking.
 
     A batch is counted from what the archive stored of it, so the two cannot disagree.
@@ -63,7 +67,8 @@ def start_live_sentiment(lines: DataFrame, classifier: PostClassifier, output: s
     needed = ("line_id", "keyword", "received_at", "post_id", "lang", "full_text", "reason")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(spread(batch)).selectExpr(*needed, "if(reason IS NULL, NULL, raw_line) AS raw_line").persist()
+        parsed = parse_lines(spread(batch)).selectExpr(*needed, "if(reason IS NULL, NULL, raw_line) AS raw_line")
+        parsed.persist()
         try:
             append_once(rejected_posts(parsed), f"{output}/rejected", batch_id)
             stored = archive.append(archive_records(classifier.classify(tracked_posts(parsed))), batch_id)
@@ -76,7 +81,9 @@ def start_live_sentiment(lines: DataFrame, classifier: PostClassifier, output: s
     return start(lines, output, on_batch, interval)
 
 
-def start_windowed_sentiment(lines: DataFrame, classifier: PostClassifier, output: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_windowed_sentiment(
+    lines: DataFrame, classifier: PostClassifier, output: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """Count sentiment per keyword and hour of writing.
 
     A post corrects its window however late it comes. No window ever closes, so the counts are added
@@ -97,8 +104,9 @@ def start_distinct_counts(records: DataFrame, output: str, interval: str | None
     the tasks by post id. A line without a post id is a post of its own.
     """
     counts = distinct_count_table(records.sparkSession, output)
-    posts = records.selectExpr("keyword", "sentiment", "post_id", "if(post_id IS NULL, line_id, NULL) AS anonymous").dropDuplicates()
-    sightings = records.selectExpr("keyword", "sentiment", "false AS is_new").union(posts.selectExpr("keyword", "sentiment", "true"))
+    posts = records.selectExpr("keyword", "sentiment", "post_id", "if(post_id IS NULL, line_id, NULL) AS anonymous")
+    first_seen = posts.dropDuplicates().selectExpr("keyword", "sentiment", "true AS is_new")
+    sightings = records.selectExpr("keyword", "sentiment", "false AS is_new").union(first_seen)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         totals = F.expr("count_if(NOT is_new) AS n_lines"), F.expr("count_if(is_new) AS n_posts")
