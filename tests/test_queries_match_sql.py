@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement of the same name returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -29,14 +30,37 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def finished():
+    return {}
+
+
 @pytest.fixture
-def compare(spark, run_sql):
-    def check(name, folder):
-        columns, expected = run_sql(STATEMENTS[name], folder)
+def run_query(spark, request, finished):
+    """Give a query's columns and rows. Small queries mostly wait, so the cases of one test run side by side."""
+
+    def collect(name, folder):
         result = QUERIES[name](spark, folder)
+        return result.columns, result.collect()
+
+    def run(name, folder):
+        if request.function not in finished:
+            cases = [item.callspec.params["name"] for item in request.session.items if item.obj is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                finished[request.function] = {case: pool.submit(collect, case, folder) for case in cases}
+        return finished[request.function][name].result()
+
+    return run
+
+
+@pytest.fixture
+def compare(run_query, run_sql):
+    def check(name, folder):
+        expected_columns, expected = run_sql(STATEMENTS[name], folder)
+        columns, rows = run_query(name, folder)
         assert expected
-        assert result.columns == columns
-        assert_rows(result, expected)
+        assert columns == expected_columns
+        assert_rows(rows, expected)
 
     return check
 
@@ -69,5 +93,6 @@ def test_with_groups_split_into_many_blocks(compare, odd_dir, set_limit, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_on_empty_tables(run_query, empty_dir, name):
+    _, rows = run_query(name, empty_dir)
+    assert len(rows) == FIXED_ROWS.get(name, 0)
