@@ -1,5 +1,6 @@
 """Clustering by its definition: one merge at a time, with every distance taken from the points themselves."""
 
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -63,6 +64,41 @@ def cut(points, linkage, k=3, rounded=False):
     return clusters_after(points, merges(points, linkage, rounded)[: max(0, len(points) - k)])
 
 
+def below(points, linkage, height):
+    return clusters_after(points, [row for row in merges(points, linkage) if row[3] <= height])
+
+
+def sized(clusters):
+    """Rows ``(id, cluster_id, cluster_size)``."""
+    sizes = Counter(clusters.values())
+    return [(point, name, sizes[name]) for point, name in clusters.items()]
+
+
+def compact_clusters(points, height):
+    """Rows ``(id, cluster_id, cluster_size, diameter)`` of complete linkage cut at ``height``."""
+    clusters = below(points, "complete", height)
+    diameters = {
+        name: float(distance_matrix({i: points[i] for i in points if clusters[i] == name})[1].max())
+        for name in set(clusters.values())
+    }
+    return [(*row, diameters[row[1]]) for row in sized(clusters)]
+
+
+def assert_close_to_average_linkage(points, tree):
+    """Each merge is within a quarter of the best that either side had, and states its height within a tenth."""
+    ids, matrix = distance_matrix(points)
+    assert [merge.step for merge in tree] == list(range(len(ids) - 1))
+    members = {node: [node] for node in range(len(ids))}
+    for merge in tree:
+        left, right = members.pop(merge.left_node), members.pop(merge.right_node)
+        height = matrix[np.ix_(left, right)].mean()
+        rivals = [matrix[np.ix_(side, other)].mean() for side in (left, right) for other in members.values()]
+        assert height <= 1.25 * min(rivals, default=height), merge
+        assert abs(merge.height - height) <= 0.1 * height, merge
+        assert merge.left_node < merge.right_node and merge.size == len(left + right), merge
+        members[len(ids) + merge.step] = left + right
+
+
 def dendrogram(points, tree):
     """Rows ``(id, leaf_pos, depth, join_height)`` from a walk that visits the higher child first."""
     ids, n = sorted(points), len(points)

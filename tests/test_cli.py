@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_rows, post
+from tests.helpers import assert_rows, post, table
 from tonemill.cli import main
 from tonemill.streaming.dashboard import snapshot_table
 from tonemill.streaming.sentiment import archive_of, ranking_table
@@ -34,6 +34,11 @@ def test_from_reviews_and_json_lines_to_a_dashboard(spark, odd_dir, tmp_path, ca
     main(f"dashboard --input {tmp_path}/producer/labels --output {tmp_path}/chart --once".split())
     assert_rows(snapshot_table(spark, f"{tmp_path}/chart").read(), [(["Positive", "Negative"], [2, 1], 0)])
 
+    table(spark, "training_reviews", [(1, "good", "negative")]).write.parquet(f"{tmp_path}/gloomy.parquet")
+    main(f"train --input {tmp_path}/gloomy.parquet --output {tmp_path}/gloomy".split())
+    main(f"relabel --input {tmp_path}/producer/archive --model {tmp_path}/gloomy".split())
+    assert_rows(archive_of(spark, f"{tmp_path}/producer").read().select("sentiment"), [("Negative",)] * 3)
+
 
 def test_evaluating_a_folder_of_csv_files(spark, odd_dir, tmp_path):
     write_files(

@@ -1,6 +1,5 @@
 import math
 import random
-from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.helpers import assert_rows, table
+from tests.brute_force import sized
+from tests.helpers import assert_rows
+from tests.point_sets import SETS, landscape, points_table, with_ids
 from tonemill.jobs.clustering import cluster_table
 from tonemill.operators.clustering import approximate, linkage, matrix, quality
 from tonemill.operators.clustering.linkage import LINKAGES
@@ -19,35 +20,6 @@ from tonemill.operators.clustering.trees import MergeTrees
 from tonemill.plans.limits import BLOCK_ROWS, MATRIX_POINTS, REGION_POINTS, TASK_ROWS
 
 MERGE_COLUMNS = ("step", "left_node", "right_node", "height", "size")
-INT_MAX = 2**31 - 1
-
-
-def with_ids(places, seed):
-    return dict(zip(random.Random(seed).sample(range(-(2**40), 2**40), len(places)), places))
-
-
-def landscape(n, seed):
-    """Blobs, a grid, an evenly spaced row, a crowd at one spot and far outliers: full of ties."""
-    rng = random.Random(seed)
-    centers = [(rng.randrange(-300, 300), rng.randrange(-300, 300)) for _ in range(6)]
-    places = [(round(rng.gauss(x, 12)), round(rng.gauss(y, 12))) for x, y in rng.choices(centers, k=n - 67)]
-    places += [(400 + 5 * i, 5 * j) for i in range(5) for j in range(5)] + [(10 * i, -400) for i in range(25)]
-    return with_ids(places + [(7, 7)] * 15 + [(90_000, 4), (-5, -70_000)], seed)
-
-
-SETS = {
-    1: with_ids([(3, 3)], 1),
-    2: with_ids([(0, 0), (3, 4)], 2),
-    3: with_ids([(5, 5)] * 6, 3),
-    4: with_ids([(i, j) for i in range(5) for j in range(4)] + [(2, 2)] * 2, 4),
-    5: with_ids([(-INT_MAX - 1, -INT_MAX - 1), (INT_MAX, INT_MAX), (0, 1), (1, 0), (INT_MAX, 0)], 5),
-    6: landscape(110, 6),
-}
-
-
-def points_table(spark, sets):
-    rows = [(point, set_id, x, y) for set_id, points in sets.items() for point, (x, y) in points.items()]
-    return table(spark, "map_points", [*rows, (1, 4, None, 2), (2, 99, 1, None)])
 
 
 def grouped(spark, sets=SETS):
@@ -58,11 +30,6 @@ def together(spark, points):
     return to_points(points_table(spark, {0: points}), "point_id", ["x", "y"])[0]
 
 
-def sized(clusters):
-    sizes = Counter(clusters.values())
-    return [(point, name, sizes[name]) for point, name in clusters.items()]
-
-
 @pytest.fixture
 def tiny_tasks(set_limit):
     for limit, value in ((MATRIX_POINTS, 20), (REGION_POINTS, 12), (BLOCK_ROWS, 16), (TASK_ROWS, 60)):
@@ -221,19 +188,8 @@ def test_single_linkage_clusters_without_a_numbered_tree(spark):
 @pytest.mark.parametrize("shape", SHAPES)
 def test_height_cuts_across_regions(spark, tiny_tasks, shape):
     points = SHAPES[shape]
-
-    def below(name, height):
-        return brute_force.clusters_after(points, [row for row in brute_force.merges(points, name) if row[3] <= height])
-
-    assert_rows(linkage.single_linkage_cut(together(spark, points), 10), sized(below("single", 10)))
-    compact = below("complete", 25)
-    diameters = dict.fromkeys(compact.values(), 0.0)
-    for a, b in combinations(points, 2):
-        if compact[a] == compact[b]:
-            diameters[compact[a]] = max(diameters[compact[a]], math.dist(points[a], points[b]))
-    assert_rows(
-        linkage.complete_linkage_cut(together(spark, points), 25), [(*row, diameters[row[1]]) for row in sized(compact)]
-    )
+    assert_rows(linkage.single_linkage_cut(together(spark, points), 10), sized(brute_force.below(points, "single", 10)))
+    assert_rows(linkage.complete_linkage_cut(together(spark, points), 25), brute_force.compact_clusters(points, 25))
 
 
 def test_strips_are_cut_across_when_there_are_many_tasks(spark, set_limit):
@@ -246,18 +202,8 @@ def test_strips_are_cut_across_when_there_are_many_tasks(spark, set_limit):
 
 @pytest.mark.parametrize("shape", SHAPES)
 def test_approximate_tree_stays_close_to_average_linkage(spark, tiny_tasks, shape):
-    ids, distances = brute_force.distance_matrix(SHAPES[shape])
-    tree = approximate.approximate_average_tree(together(spark, SHAPES[shape])).orderBy("step").collect()
-    assert [merge.step for merge in tree] == list(range(len(ids) - 1))
-    members = {node: [node] for node in range(len(ids))}
-    for merge in tree:
-        left, right = members.pop(merge.left_node), members.pop(merge.right_node)
-        height = distances[np.ix_(left, right)].mean()
-        rivals = [distances[np.ix_(side, other)].mean() for side in (left, right) for other in members.values()]
-        assert height <= 1.25 * min(rivals, default=height)
-        assert merge.height == pytest.approx(height, rel=0.1)
-        assert merge.left_node < merge.right_node and merge.size == len(left + right)
-        members[len(ids) + merge.step] = left + right
+    tree = approximate.approximate_average_tree(together(spark, SHAPES[shape]))
+    brute_force.assert_close_to_average_linkage(SHAPES[shape], tree.orderBy("step").collect())
 
 
 def test_approximate_complete_clusters_find_separate_blobs(spark, tiny_tasks):

@@ -1,4 +1,4 @@
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -71,9 +71,9 @@ def test_folder_mail_clusters(spark, run_sql, request, folder):
     folders = defaultdict(dict)
     for folder_id, mail_id, *vector in run_sql(statement, folder)[1]:
         folders[folder_id][mail_id] = vector
-    expected = []
-    for folder_id, mails in folders.items():
-        names = brute_force.cut(mails, "average")
-        sizes = Counter(names.values())
-        expected += [(mail_id, folder_id, name, sizes[name]) for mail_id, name in names.items()]
+    expected = [
+        (mail_id, folder_id, *cluster)
+        for folder_id, mails in folders.items()
+        for mail_id, *cluster in brute_force.sized(brute_force.cut(mails, "average"))
+    ]
     assert_rows(clusters.folder_mail_clusters(spark, folder), expected)

@@ -108,7 +108,7 @@ def test_a_replayed_batch_completes_the_archive_without_doubling(spark, tmp_path
 def test_rescoring_twice_changes_nothing_more(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.append(archive_records(scored_posts(spark, {0: "Neutral", 1: "Neutral"})), 0)
-    update = scored_posts(spark, {1: "Positive", 2: "Negative"})
+    update = archive_records(scored_posts(spark, {1: "Positive", 2: "Negative"}))
     report = [
         (0, "Neutral", "Neutral", "kept"),
         (1, "Positive", "Neutral", "updated"),

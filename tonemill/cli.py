@@ -9,13 +9,15 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonemill.jobs.clustering import cluster_table
 from tonemill.jobs.evaluation import evaluate_corpus
-from tonemill.jobs.feed import count_sentiments
+from tonemill.jobs.feed import count_sentiments, relabeled, rescore
 from tonemill.jobs.spam import compare_folders
 from tonemill.operators.cleaning import StopList
 from tonemill.operators.clustering.linkage import LINKAGES
@@ -25,6 +27,7 @@ from tonemill.operators.naive_bayes import NaiveBayesModel, PostClassifier
 from tonemill.plans.sizing import spread
 from tonemill.queries import clusters, evaluation, feed, mail, sentiment, streams, text
 from tonemill.session import build_session
+from tonemill.sources.archive import Archive
 from tonemill.sources.csv_files import read_csv_files
 from tonemill.sources.documents import read_documents
 from tonemill.sources.lines import read_label_stream, read_posts, read_word_list
@@ -102,6 +105,14 @@ def produce(spark: SparkSession, args: Namespace) -> DataFrame:
     return archive_of(spark, args.output).read()
 
 
+def relabel(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Switch the posts of an archive to the labels of another model."""
+    archive = Archive(spark, args.input)
+    chosen = archive.read().where(F.col("ingest_date") >= args.since)
+    report = rescore(archive, relabeled(chosen, _classifier(spark, args)))
+    return report.groupBy("outcome", "previous_sentiment", "sentiment").count()
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow label lines and publish the ten most frequent labels after each batch."""
     if _is_table(args.input):
@@ -170,6 +181,11 @@ def _parser() -> ArgumentParser:
     add_job(evaluate, writes, cleans).add_argument("--lexicon", required=True, help="table of word polarities")
     add_job(spam, writes, cleans).add_argument("--dictionary", required=True, help="table or text file of phrases")
 
+    relabeling = add_job(relabel, cleans, scores)
+    relabeling.add_argument(
+        "--since", type=date.fromisoformat, default="1970-01-01", help="first ingest date to change"
+    )
+
     clustering = add_job(cluster, writes)
     clustering.add_argument("--id", required=True, help="column of unique whole-number ids")
     clustering.add_argument("--coordinates", nargs="+", required=True, help="one numeric column per dimension")

@@ -8,7 +8,7 @@ from tonemill.functions.text import join_tokens
 from tonemill.operators import posts
 from tonemill.operators.naive_bayes import PostClassifier
 from tonemill.operators.reports import sentiment_shares
-from tonemill.sources.archive import Archive, archive_records
+from tonemill.sources.archive import Archive
 from tonemill.sources.csv_files import write_scored_csv
 from tonemill.sources.tables import write_table
 
@@ -30,20 +30,21 @@ def export_csv(lines: DataFrame, classifier: PostClassifier, output: str) -> Non
     write_scored_csv(scored.withColumn("clean_text", join_tokens("tokens")), output)
 
 
-def rescore(archive: Archive, scored: DataFrame) -> DataFrame:
-    """Upsert newly scored posts, and report for every archived post whether it was kept, updated or inserted."""
+def relabeled(records: DataFrame, classifier: PostClassifier) -> DataFrame:
+    """Archive records with the sentiment that ``classifier`` gives their text."""
+    return classifier.classify(records.drop("sentiment"), "text").select(*records.columns)
+
+
+def rescore(archive: Archive, records: DataFrame) -> DataFrame:
+    """Upsert archive records, and report for every archived post whether it was kept, updated or inserted."""
     before = archive.read().selectExpr("line_id", "sentiment AS previous_sentiment")
-    touched = archive.upsert(archive_records(scored)).selectExpr("line_id", "true AS touched")
-    return (
-        archive.read()
-        .join(before, "line_id", "left")
-        .join(touched, "line_id", "left")
-        .selectExpr(
-            "line_id",
-            "sentiment",
-            "previous_sentiment",
-            """CASE WHEN touched IS NULL THEN 'kept'
-                    WHEN previous_sentiment IS NULL THEN 'inserted'
-                    ELSE 'updated' END AS outcome""",
-        )
+    touched = archive.upsert(records).selectExpr("line_id", "true AS touched")
+    compared = archive.read().join(before, "line_id", "left").join(touched, "line_id", "left")
+    return compared.selectExpr(
+        "line_id",
+        "sentiment",
+        "previous_sentiment",
+        """CASE WHEN touched IS NULL THEN 'kept'
+                WHEN previous_sentiment IS NULL THEN 'inserted'
+                ELSE 'updated' END AS outcome""",
     )

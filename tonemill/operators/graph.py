@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tonemill.plans.joins import lookup_join
 from tonemill.plans.limits import TASK_ROWS
-from tonemill.plans.scratch import materialize, materialize_counted
+from tonemill.plans.scratch import materialize, stored
 
 
 def component_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -65,12 +65,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the nodes in expectation, even from a long chain.
     """
     steps = []
-    edges, n_edges = materialize_counted(edges.select("a", "b"))
-    while n_edges > TASK_ROWS.of(edges):
+    edges = stored(edges.select("a", "b"))
+    while edges.count() > TASK_ROWS.of(edges):
         drawn = edges.selectExpr("*", *(f"xxhash64({end}, {len(steps)}) AS ticket_{end}" for end in "ab"))
         leaders = drawn.mapInArrow(_local_leaders, "node bigint, leader bigint, ticket bigint")
         steps.append(materialize(leaders.groupBy("node").agg(F.expr("min_by(leader, ticket) AS component"))))
-        edges, n_edges = materialize_counted(_relabeled(edges, steps[-1], "ab").where("a != b").distinct())
+        edges = materialize(_relabeled(edges, steps[-1], "ab").where("a != b").distinct())
 
     labels = materialize(edges.groupBy().applyInArrow(_local_components, "node bigint, component bigint"))
     for step in reversed(steps):
@@ -106,13 +106,13 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
     others = [column for column in edges.columns if column not in ("height", "a", "b")]
     lightest = F.min(F.struct("height", "a", "b", "tree_a", "tree_b", *others)).alias("edge")
     parts = []
-    pending, n_pending = materialize_counted(edges.where("a != b").selectExpr("*", "a AS tree_a", "b AS tree_b"))
-    while n_pending > TASK_ROWS.of(edges):
+    pending = stored(edges.where("a != b").selectExpr("*", "a AS tree_a", "b AS tree_b"))
+    while pending.count() > TASK_ROWS.of(edges):
         by_tree = pending.selectExpr("*", "explode(array(tree_a, tree_b)) AS tree").groupBy("tree")
         parts.append(materialize(by_tree.agg(lightest).select("edge.*").distinct()))
         labels = connected_components(parts[-1].selectExpr("tree_a AS a", "tree_b AS b"))
         between = _relabeled(pending, labels, ["tree_a", "tree_b"]).where("tree_a != tree_b")
         by_pair = between.groupBy(F.least("tree_a", "tree_b"), F.greatest("tree_a", "tree_b"))
-        pending, n_pending = materialize_counted(by_pair.agg(lightest).select("edge.*"))
+        pending = materialize(by_pair.agg(lightest).select("edge.*"))
     parts.append(pending.groupBy().applyInArrow(_local_forest, pending.schema))
     return reduce(DataFrame.unionByName, parts).select(*edges.columns)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.text import word_runs
 from tonemill.operators.cleaning import StopList
-from tonemill.plans.joins import lookup_join, numbered_once
-from tonemill.plans.scratch import materialize_counted
+from tonemill.plans.joins import lookup_join
+from tonemill.plans.scratch import materialize_counted, materialize_numbered
 from tonemill.plans.sizing import task_width
 
 #: A term that every document holds, so that its frequency is the size of the corpus. No real term is empty.
@@ -59,7 +59,7 @@ class Corpus:
     def build(cls, cleaned: DataFrame, stop_list: StopList, id_column: str = "mail_id") -> Corpus:
         """Index a result of ``clean_documents``, which is computed only once."""
         terms, n_docs = materialize_counted(document_terms(cleaned, stop_list, id_column))
-        return cls(terms, n_docs, numbered_once(document_frequencies(terms), "term_id"))
+        return cls(terms, n_docs, materialize_numbered(document_frequencies(terms), "term_id"))
 
     def weights(self, documents: DataFrame | None = None) -> DataFrame:
         """One row per document and term with ``tf``, ``df`` and the unit-length TF-IDF ``weight``.

@@ -8,48 +8,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.plans.limits import BROADCAST_BYTES
-from tonemill.plans.scratch import materialize
+from tonemill.plans.scratch import materialize, stored
 from tonemill.plans.sizing import estimated_bytes, measured_size, task_width
 
-# File sizes are compressed, so an estimate is trusted only this far below the broadcast limit.
+# An estimate comes from compressed file sizes, so it decides only when it is this far from the limit.
 _ESTIMATE_HEADROOM = 8
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a ``table`` with few rows per key.
 
-    A table derived from tiny files is left to Spark. Any other is measured, then broadcast if it
-    fits the limit and joined on salted keys if it does not. ``how`` is inner, left, semi or anti.
+    A table derived from tiny files is left to Spark. Any other is broadcast if a measurement shows
+    that it fits the limit, and is otherwise joined on salted keys. ``how`` is inner, left, semi or anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     limit = BROADCAST_BYTES.of(facts)
     if estimated_bytes(table) * _ESTIMATE_HEADROOM <= limit:
         return facts.join(table, keys, how)
-    table = materialize(table)
-    if measured_size(table).bytes <= limit:
+    table = stored(table)
+    if estimated_bytes(table) <= limit * _ESTIMATE_HEADROOM and measured_size(table).bytes <= limit:
         return facts.join(F.broadcast(table), keys, how)
-    return salted_join(numbered_once(facts, "_fact"), table, keys, "_fact", how).drop("_fact")
+    return salted_join(stored(facts), table, keys, how)
 
 
-def numbered_once(df: DataFrame, name: str) -> DataFrame:
-    """Give each row a unique number and store the result, so that a retried task sees the same numbers."""
-    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
+def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Shuffle join that scatters the facts of each frequent key over several tasks, by a hash of the whole row.
 
-
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str) -> DataFrame:
-    """Shuffle join that scatters the facts of each frequent key over several tasks by ``row_id``.
-
-    Keys are counted first. One that exceeds half a task's fair share gets salts in proportion, and
-    only those keys' table rows are copied. Fewer than twice as many keys as tasks can be that
-    frequent, which bounds the broadcast.
+    Keys are counted first, so ``facts`` is read twice. A key that exceeds half a task's fair share
+    gets salts in proportion, and only those keys' table rows are copied. Fewer than twice as many
+    keys as tasks can be that frequent, which bounds the broadcast.
     """
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fair_share = counts.agg(F.sum("_rows")).scalar() / task_width(facts.sparkSession)
+    fair_share = facts.agg(F.count("*")).scalar() / task_width(facts.sparkSession)
     frequent = counts.select(*keys, F.ceil(2 * F.col("_rows") / fair_share).alias("_salts")).where("_salts > 1")
     frequent = F.broadcast(materialize(frequent))
 
     salts = F.coalesce("_salts", F.lit(1))
-    scattered = facts.join(frequent, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
-    copied = table.join(frequent, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    scattered = facts.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    copied = table.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = scattered.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.plans.joins import numbered_once, salted_join
+from tonemill.plans.joins import salted_join
 from tonemill.plans.limits import BROADCAST_BYTES
 from tonemill.plans.projection import evaluate_once
-from tonemill.plans.scratch import materialize_counted
+from tonemill.plans.scratch import materialize_counted, materialize_numbered
 from tonemill.plans.sizing import ROW_BYTES, measured_size
 
 # The common entries of a large table are limited in size and in number, which bounds their total.
@@ -35,12 +35,12 @@ class Lookup:
         return self._probe_and_join(keyed, name).drop("_keys")
 
     def _probe_and_join(self, df: DataFrame, name: str) -> DataFrame:
-        rows = numbered_once(df, "_row")
+        rows = materialize_numbered(df, "_row")
         probed = _probe(rows, *self._common_entries(rows), "_common")
         numbered_keys = "transform(_keys, (key, i) -> struct(i AS _position, key AS _key))"
         missed = f"filter({numbered_keys}, (key, i) -> _common[i] IS NULL)"
         rare = (
-            salted_join(probed.selectExpr("_row", f"inline({missed})"), self._entries, ["_key"], "_row", "inner")
+            salted_join(probed.selectExpr("_row", f"inline({missed})"), self._entries, ["_key"], "inner")
             .groupBy("_row")
             .agg(F.expr("map_from_entries(collect_list(struct(_position, _value))) AS _rare"))
         )

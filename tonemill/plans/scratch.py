@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tonemill.sources.folders import Folder
 
+_SELECTING = ("LogicalRelation", "Filter", "Project", "Union")
 _scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -64,6 +65,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` in a form that is cheap to read twice: as it is if it only selects from files, else materialized."""
+
+    def only_selects(plan) -> bool:
+        children = plan.children()
+        return plan.nodeName() in _SELECTING and all(only_selects(children.apply(i)) for i in range(children.size()))
+
+    return df if only_selects(df._jdf.queryExecution().optimizedPlan()) else materialize(df)
+
+
 def materialize_counted(df: DataFrame, *conditions: str) -> tuple:
     """Materialize ``df`` and count in the same pass: all rows, or those meeting each SQL condition."""
     observation = Observation()
@@ -71,3 +82,8 @@ def materialize_counted(df: DataFrame, *conditions: str) -> tuple:
     table = materialize(df.observe(observation, *counts))
     observed = observation.get
     return table, *(observed[f"n{i}"] for i in range(len(counts)))
+
+
+def materialize_numbered(df: DataFrame, name: str) -> DataFrame:
+    """Give each row a unique number and materialize it, so that a retried task sees the same numbers."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))

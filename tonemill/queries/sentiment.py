@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from tonemill.operators import experiments, posts, reports
 from tonemill.operators.naive_bayes import NaiveBayesModel
 from tonemill.plans.scratch import scratch_folder
 from tonemill.queries import inputs
-from tonemill.sources.archive import Archive, archive_records
 from tonemill.sources.csv_files import read_scored_csv
 from tonemill.sources.tables import read_table, read_texts
 
@@ -61,23 +58,6 @@ def export_scored_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_scored_csv(spark, folder)
 
 
-def rescore_archive(
-    spark: SparkSession,
-    data_dir: str,
-    lexicon_until: datetime = datetime(2024, 3, 8, tzinfo=UTC),
-    model_from: datetime = datetime(2024, 3, 6, tzinfo=UTC),
-) -> DataFrame:
-    """Archive the earlier posts with the lexicon's labels, then switch the later ones to the trained model's."""
-    tracked = posts.tracked_posts(inputs.parsed_feed(spark, data_dir))
-    classifier = inputs.classifier(spark, data_dir)
-    archive = Archive(spark, scratch_folder(spark))
-    earlier = inputs.lexicon(spark, data_dir).label_posts(
-        tracked.where(F.col("received_at") < lexicon_until), classifier.stop_list
-    )
-    archive.append(archive_records(earlier), batch_id=0)
-    return feed.rescore(archive, classifier.classify(tracked.where(F.col("received_at") >= model_from)))
-
-
 def keyword_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's daily sentiment balance and its change from the day before."""
     return reports.daily_balance(inputs.scored_posts(spark, data_dir))

@@ -60,7 +60,7 @@ def polarity_of(source: str) -> str:
     SELECT * EXCLUDE (mean), round(coalesce(mean, 0), 9) AS polarity FROM {source} LEFT JOIN means USING (line_id))"""
 
 
-_SIGN = "CASE WHEN polarity > 0 THEN 'Positive' WHEN polarity < 0 THEN 'Negative' ELSE 'Neutral' END"
+SIGN_LABEL = "CASE WHEN polarity > 0 THEN 'Positive' WHEN polarity < 0 THEN 'Negative' ELSE 'Neutral' END"
 _PER_SENTIMENT = """count(*) FILTER (sentiment = 'Positive') AS n_positive,
     count(*) FILTER (sentiment = 'Negative') AS n_negative,
     count(*) FILTER (sentiment = 'Neutral') AS n_neutral"""
@@ -86,10 +86,10 @@ CLASSIFY_POSTS = f"""WITH {_ALL_POSTS_STEPS}
 SELECT line_id, coalesce(known, 0)::INT AS n_known, 1 / (1 + exp(-margin)) AS p_pos, sentiment FROM classified"""
 
 POLARITY_SIGN_LABELS = f"""WITH {_ALL_POSTS_STEPS}
-SELECT line_id, polarity, {_SIGN} AS sentiment FROM {polarity_of("cleaned")}"""
+SELECT line_id, polarity, {SIGN_LABEL} AS sentiment FROM {polarity_of("cleaned")}"""
 
 MODEL_AGREEMENT = f"""WITH {SCORED_STEPS},
-counted AS (SELECT sentiment AS nb_sentiment, {_SIGN} AS lexicon_sentiment, count(*) AS n
+counted AS (SELECT sentiment AS nb_sentiment, {SIGN_LABEL} AS lexicon_sentiment, count(*) AS n
     FROM {polarity_of("classified")} GROUP BY ALL),
 cells AS (
     SELECT *, unnest(['Positive', 'Negative', 'Neutral']) AS lexicon_sentiment
@@ -101,15 +101,6 @@ FROM cells LEFT JOIN counted USING (nb_sentiment, lexicon_sentiment)"""
 EXPORT_SCORED_CSV = f"""WITH {SCORED_STEPS}
 SELECT sentiment, coalesce(array_to_string(tokens, ' '), '') AS clean_text FROM classified"""
 
-RESCORE_ARCHIVE = f"""WITH {SCORED_STEPS},
-labels AS (
-    SELECT *, if(received_utc < '2024-03-08', {_SIGN}, NULL) AS previous_sentiment,
-        received_utc >= '2024-03-06' AS rescored
-    FROM {polarity_of("classified")})
-SELECT line_id, if(rescored, sentiment, previous_sentiment) AS sentiment, previous_sentiment,
-    CASE WHEN NOT rescored THEN 'kept' WHEN previous_sentiment IS NULL THEN 'inserted' ELSE 'updated' END AS outcome
-FROM labels"""
-
 KEYWORD_SENTIMENT_DAILY = f"""WITH {SCORED_STEPS},
 daily AS (
     SELECT *, (n_positive - n_negative) / (n_positive + n_negative + n_neutral) AS balance
