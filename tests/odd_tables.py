@@ -64,6 +64,8 @@ def _mail_files():
             texts.append(" ".join(draft))
             draft[rng.randrange(30)] = rng.choice(words)
     texts += [texts[-1]] * 12 + [texts[-2]] * 3
+    for letter, body in zip("ab", [texts[-1], "claim this parcel before monday noon please dear valued customer"]):
+        texts += [" ".join([body, *(f"{letter}{i}x{j}" for j in range(i * i // 8 + 1))]) for i in range(14)]
     rng.shuffle(texts)
     return [(2**40 - 7 * i, i % 4 if i else 9, text) for i, text in enumerate(texts)]
 

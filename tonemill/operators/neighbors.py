@@ -28,21 +28,25 @@ _MAX_PIVOTS = 2_048
 _TIE = 2e-9
 
 
-def rank_neighbors(matches: DataFrame, copies: DataFrame, k: int) -> DataFrame:
-    """Turn matches between originals into each document's ``k`` best neighbours.
+def rank_neighbors(matches: DataFrame, copies: DataFrame, k: int, min_cosine: float) -> DataFrame:
+    """Turn matches between originals into each document's ``k`` best neighbours, down to ``min_cosine``.
 
-    ``matches`` has ``original``, ``other`` and ``cosine``, with each original matching itself, and
-    ``copies`` maps every ``id`` to its ``original``. Ties go to the smaller id, so only the first
-    ``k + 1`` copies of a vector can be anyone's neighbour, however many it has.
+    ``matches`` has ``original``, ``other`` and ``cosine``. ``copies`` maps every ``id`` to its
+    ``original``, with the ``scale`` by which its cosines differ. Only the best ``k + 1`` copies of an
+    original can be anyone's neighbour, however many it has. Ties go to the smaller id.
     """
-    leading = top_k(copies, k + 1, ["id"], by=["original"]).selectExpr("original AS other", "id AS neighbor_id")
-    best = top_k(
-        lookup_join(matches, leading, "other"), k + 1, [settled("cosine").desc(), "neighbor_id"], by=["original"]
-    )
+    leading = top_k(copies, k + 1, [settled("scale").desc(), "id"], by=["original"])
+    offered = lookup_join(matches, leading.selectExpr("original AS other", "id AS neighbor_id", "scale"), "other")
+    scaled = offered.selectExpr("original", "neighbor_id", "cosine * scale AS cosine")
+    best = top_k(scaled, k + 1, [settled("cosine").desc(), "neighbor_id"], by=["original"])
     lists = best.groupBy("original").agg(F.expr("sort_array(collect_list(struct(rank, neighbor_id, cosine))) AS best"))
     others = f"slice(filter(best, entry -> entry.neighbor_id != id), 1, {k})"
-    listed = lookup_join(copies, lists, "original").selectExpr("id", f"posexplode({others}) AS (position, entry)")
-    return listed.selectExpr("id", "position + 1 AS rank", "entry.neighbor_id", "entry.cosine")
+    return (
+        lookup_join(copies, lists, "original")
+        .selectExpr("id", "scale", f"posexplode({others}) AS (position, entry)")
+        .selectExpr("id", "position + 1 AS rank", "entry.neighbor_id", "entry.cosine * scale AS cosine")
+        .where(settled("cosine") >= min_cosine)
+    )
 
 
 def _kth_best(cosines: np.ndarray, k: int) -> np.ndarray:
@@ -117,4 +121,4 @@ def nearest_vectors(vectors: DataFrame, k: int, min_cosine: float) -> DataFrame:
     width = task_width(vectors.sparkSession)
     meetings = visits.repartition(width, "cell").join(residents.repartition(width, "cell").hint("merge"), "cell")
     matches = meetings.mapInArrow(meet, "original bigint, other bigint, cosine double")
-    return rank_neighbors(matches.where(settled("cosine") >= min_cosine), copies, k)
+    return rank_neighbors(matches, copies.withColumn("scale", F.lit(1.0)), k, min_cosine)

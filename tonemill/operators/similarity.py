@@ -1,9 +1,12 @@
 """Cosine similarity joins over a whole corpus that never compare every two documents.
 
-Copies are reduced to one original first. The terms of each vector are then ordered rarest first.
-From any shared term on, two vectors can gain at most the product of their remaining lengths, so
-documents meet only through terms at which that product is still above a ``cutoff``: their rare
-ones. This is the prefix filter of Bayardo, Ma and Srikant (2007) with Euclidean bounds.
+Copies are reduced to one original first. That includes texts that differ only in terms which no
+other document holds, such as a recipient's name: those only scale the part that can be shared.
+
+The terms of each vector are then ordered rarest first. From any shared term on, two vectors can
+gain at most the product of their remaining lengths, so documents meet only through terms at which
+that product is still above a ``cutoff``: their rare ones. This is the prefix filter of Bayardo, Ma
+and Srikant (2007) with Euclidean bounds.
 """
 
 from __future__ import annotations
@@ -32,38 +35,43 @@ _TOLERANCE = 1e-8
 
 
 class SimilarityIndex:
-    """The distinct TF-IDF vectors of a corpus. Documents without a term have none and match nothing."""
+    """The TF-IDF vectors of a corpus, without the terms that only one document holds."""
 
     def __init__(self, corpus: Corpus):
-        digest = ["digest_high", "digest_low"]
-        signed = corpus.documents.where("size(terms) > 0").selectExpr(
-            "id", *(f"xxhash64('{half}', terms) AS {half}" for half in digest)
+        shared = corpus.weights().where("df > 1")
+        packed = shared.groupBy("id").agg(
+            F.expr("sort_array(collect_list(struct(term_id, tf, weight, rest))) AS entries"),
+            F.expr("sum(weight * weight) AS square"),
+        )
+        digest = F.expr("unhex(sha2(string(array(entries.term_id, entries.tf)), 256)) AS digest")
+        self._vectors = materialize(
+            packed.select("id", "entries.term_id", "entries.weight", "entries.rest", "square", digest)
+        )
+
+        longest = F.expr("min_by(struct(id AS original, square AS own_cosine), struct(-round(square, 12), id)) AS best")
+        originals = self._vectors.groupBy("digest").agg(longest).select("digest", "best.*")
+        members = lookup_join(self._vectors.select("id", "digest", "square"), originals, "digest")
+        # The cosine of two documents is that of their originals times both scales, which are at most 1.
+        # For two copies of one original, ``own_cosine`` takes the place of the former.
+        self._copies = materialize(
+            members.selectExpr("id", "original", "own_cosine", "least(sqrt(square / own_cosine), 1D) AS scale")
         )
-        firsts = signed.groupBy(*digest).agg(F.expr("min(id) AS original"))
-        #: Each document's ``id`` and its ``original``: the first document with the same terms.
-        self.copies = materialize(lookup_join(signed, firsts, digest).drop(*digest))
-        originals = corpus.documents.join(self.copies.where("id = original"), "id", "left_semi")
-        # Terms that occur in one document count towards its length but cannot be shared.
-        shared = corpus.weights(originals).where("df > 1")
-        entries = shared.groupBy("id").agg(F.expr("collect_list(struct(term_id, weight, rest)) AS entries"))
-        self._vectors = materialize(entries.select("id", "entries.term_id", "entries.weight", "entries.rest"))
 
     def similar_pairs(self, min_cosine: float) -> DataFrame:
         """Every pair of documents ``a < b`` whose ``cosine`` is at least ``min_cosine``."""
-        repeated = self.copies.where("id != original").selectExpr("original AS a", "original AS b", "1D").distinct()
-        pairs = self._pairs_of_originals(min_cosine, _exact_cutoff(min_cosine)).union(repeated)
-
+        pairs = self._pairs_of_originals(min_cosine, _exact_cutoff(min_cosine))
         # Copies are attached in blocks, so the pairs of a much-copied text are written out by many tasks.
-        blocks = with_blocks(self.copies, ["original"], "id").groupBy("original", "block")
-        copies = blocks.agg(F.expr("collect_list(id) AS ids"))
+        blocks = with_blocks(self._copies, ["original"], "id").groupBy("original", "block")
+        copies = blocks.agg(F.expr("collect_list(struct(id, scale)) AS copies"))
         for side in "ab":
-            pairs = pairs.join(copies.toDF(side, f"block_{side}", f"ids_{side}"), side)
-        tiles = pairs.repartition(task_width(pairs.sparkSession), "a", "b", "block_a", "block_b")
-        expanded = tiles.selectExpr("a", "b", "cosine", "ids_b", "explode(ids_a) AS first").withColumn(
-            "second", F.explode("ids_b")
-        )
-        return expanded.where("a != b OR first < second").selectExpr(
-            "least(first, second) AS a", "greatest(first, second) AS b", "cosine"
+            pairs = pairs.join(copies.toDF(side, f"block_{side}", f"copies_{side}"), side)
+        return (
+            pairs.repartition(task_width(pairs.sparkSession), "a", "b", "block_a", "block_b")
+            .withColumn("x", F.explode("copies_a"))
+            .withColumn("y", F.explode("copies_b"))
+            .where("a != b OR x.id < y.id")
+            .selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b", "cosine * x.scale * y.scale AS cosine")
+            .where(settled("cosine") >= min_cosine)
         )
 
     def nearest(self, k: int, min_cosine: float, cutoff: float | None = None) -> DataFrame:
@@ -73,40 +81,47 @@ class SimilarityIndex:
         misses the pairs that have little in common among their rarest.
         """
         pairs = self._pairs_of_originals(min_cosine, cutoff or _exact_cutoff(min_cosine))
-        both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (original, other)", "cosine")
-        own_copies = self.copies.where("id = original").selectExpr("original", "original AS other", "1D AS cosine")
-        return rank_neighbors(both_ways.union(own_copies), self.copies, k)
+        ends = pairs.selectExpr("*", "explode(array_distinct(array(a, b))) AS original")
+        matches = ends.selectExpr("original", "if(original = a, b, a) AS other", "cosine")
+        return rank_neighbors(matches, self._copies, k, min_cosine)
 
     def linked_groups(self, min_cosine: float) -> DataFrame:
-        """Each document's ``id`` and ``component`` under chains of pairs with at least ``min_cosine``."""
+        """The ``id`` and ``component`` of documents under chains of pairs with at least ``min_cosine``."""
         cutoff = _exact_cutoff(min_cosine)
-        postings = self._postings(cutoff)
+        tied_to_original = settled(F.expr("own_cosine * scale")) >= min_cosine
+        nodes = self._copies.withColumn("node", F.when(tied_to_original, F.col("original")).otherwise(F.col("id")))
+        postings = self._postings(nodes.where("id = node"), cutoff)
+
         lists = postings.groupBy("term_id").agg(F.expr("count(*) AS n"), F.expr("min_by(id, xxhash64(id)) AS leader"))
         crowded, n_crowded = materialize_counted(lists.where(f"n > {BLOCK_ROWS.of(postings)}"))
-        if not n_crowded:
-            links = self._verified(
-                _candidates(postings.selectExpr("*", "1 AS blocks", "0 AS block"), cutoff), min_cosine
-            )
-        else:
+        if n_crowded:
             # A flood of near-copies is first tied to one leader per term; pairs within it then add nothing.
             stars = lookup_join(postings, crowded, "term_id").selectExpr("leader AS a", "id AS b").distinct()
             known = materialize(self._verified(stars, min_cosine))
             blocked = _blocks_apart_from_majority(materialize(with_components(postings, "id", known)))
             links = known.union(self._verified(_candidates(blocked, cutoff), min_cosine))
-        return with_components(self.copies, "original", links).select("id", "component")
+        else:
+            blocked = postings.selectExpr("*", "1 AS blocks", "0 AS block")
+            links = self._verified(_candidates(blocked, cutoff), min_cosine)
+        return with_components(nodes, "node", links).select("id", "component")
 
-    def _postings(self, cutoff: float) -> DataFrame:
-        return self._vectors.selectExpr("id", "inline(arrays_zip(term_id, weight, rest))").where(f"rest >= {cutoff}D")
+    def _postings(self, documents: DataFrame, cutoff: float) -> DataFrame:
+        vectors = self._vectors.join(documents, "id", "left_semi")
+        entries = vectors.selectExpr("id", "inline(arrays_zip(term_id, weight, rest))")
+        return materialize(entries.where(f"rest >= {cutoff}D"))
 
     def _pairs_of_originals(self, min_cosine: float, cutoff: float) -> DataFrame:
-        return self._verified(_candidates(with_blocks(self._postings(cutoff), ["term_id"], "id"), cutoff), min_cosine)
+        """Similar originals ``a <= b``; one that has copies pairs with itself."""
+        blocked = with_blocks(self._postings(self._copies.where("id = original"), cutoff), ["term_id"], "id")
+        copied = self._copies.where((F.col("id") != F.col("original")) & (settled("own_cosine") >= min_cosine))
+        with_themselves = copied.selectExpr("original AS a", "original AS b", "least(own_cosine, 1D)").distinct()
+        return self._verified(_candidates(blocked, cutoff), min_cosine).union(with_themselves)
 
     def _verified(self, pairs: DataFrame, min_cosine: float) -> DataFrame:
+        vectors = self._vectors.select("id", "term_id", "weight")
         pairs = pairs.repartition(task_width(pairs.sparkSession), "a", "b")
-        for side in ("a", "b"):
-            pairs = pairs.join(
-                self._vectors.selectExpr(f"id AS {side}", f"term_id AS terms_{side}", f"weight AS weights_{side}"), side
-            )
+        for side in "ab":
+            pairs = pairs.join(vectors.toDF(side, f"terms_{side}", f"weights_{side}"), side)
         cosines = pairs.mapInArrow(_cosines, "a bigint, b bigint, cosine double")
         return cosines.where(settled("cosine") >= min_cosine)
 

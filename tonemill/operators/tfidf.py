@@ -61,14 +61,13 @@ class Corpus:
         terms, n_docs = materialize_counted(document_terms(cleaned, stop_list, id_column))
         return cls(terms, n_docs, materialize_numbered(document_frequencies(terms), "term_id"))
 
-    def weights(self, documents: DataFrame | None = None) -> DataFrame:
+    def weights(self) -> DataFrame:
         """One row per document and term with ``tf``, ``df`` and the unit-length TF-IDF ``weight``.
 
         ``rest`` is the length of the vector from that term on, with terms ordered rarest first.
         """
-        documents = self.documents if documents is None else documents
         # Shuffling whole documents first lets the count and both windows reuse one partitioning.
-        by_document = documents.repartition(task_width(documents.sparkSession), "id")
+        by_document = self.documents.repartition(task_width(self.documents.sparkSession), "id")
         occurrences = by_document.selectExpr("id", "explode(terms) AS term")
         counts = lookup_join(occurrences.groupBy("id", "term").agg(F.expr("count(*) AS tf")), self.vocabulary, "term")
         raw = counts.withColumn("raw", F.col("tf") * smoothed_idf(F.col("df"), F.lit(self.n_docs)))
