@@ -112,9 +112,8 @@ def drop_stopwords(tokens: Column | str, words: Iterable[str]) -> Column:
     """Drop the tokens that equal one of ``words``, case included. Order and repeats are kept."""
     # One parsed list is far quicker to build than a literal per word, and hex needs no escaping.
     literals = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted(set(words)))
-    return F.call_function(
-        "filter", tokens, F.expr(f"token -> token NOT IN ({literals})" if literals else "token -> true")
-    )
+    is_kept = F.expr(f"token -> token NOT IN ({literals})" if literals else "token -> true")
+    return F.call_function("filter", tokens, is_kept)
 
 
 def drop_markers(tokens: Column | str) -> Column:

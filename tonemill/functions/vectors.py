@@ -19,9 +19,8 @@ def literal_vector(values: Iterable[float]) -> str:
 def unit_product(a: str, b: str) -> Column:
     """The element-wise product of two vectors given as SQL, scaled to length 1. A zero vector stays zero."""
     product = f"zip_with({a}, {b}, (x, y) -> x * y)"
-    return F.expr(
-        f"aggregate({product}, 0D, (s, x) -> s + x * x, s -> transform({product}, x -> if(s = 0, 0D, x / sqrt(s))))"
-    )
+    scaled = f"transform({product}, x -> if(squares = 0, 0D, x / sqrt(squares)))"
+    return F.expr(f"aggregate({product}, 0D, (squares, x) -> squares + x * x, squares -> {scaled})")
 
 
 def dot(a: str, b: str, dimensions: int) -> Column:

@@ -53,9 +53,8 @@ def _with_measured_clearance(clusters: DataFrame) -> DataFrame:
 
     blocked = with_blocks(clusters, ["group"], "id")
     per_tile = tiles(blocked, ["group"]).applyInArrow(nearest, "id bigint, clearance double")
-    return materialize(
-        clusters.drop("clearance").join(per_tile.groupBy("id").agg(F.expr("min(clearance) AS clearance")), "id")
-    )
+    clearances = per_tile.groupBy("id").agg(F.expr("min(clearance) AS clearance"))
+    return materialize(clusters.drop("clearance").join(clearances, "id"))
 
 
 def _merge_summaries(rows: pa.Table, region: Region) -> tuple[pa.Table, pa.Table]:
@@ -64,9 +63,8 @@ def _merge_summaries(rows: pa.Table, region: Region) -> tuple[pa.Table, pa.Table
     rows = rows.sort_by("ticket")
     weights = rows["weight"].to_numpy().astype(float)
     centers, covariances, variances = _moments(rows)
-    reach = np.maximum(
-        np.maximum(region.margin(centers), 0) ** 2 + variances, np.nextafter(rows["clearance"].to_numpy(), np.inf)
-    )
+    to_border = np.maximum(region.margin(centers), 0) ** 2 + variances
+    reach = np.maximum(to_border, np.nextafter(rows["clearance"].to_numpy(), np.inf))
     links, unfinished = agglomerate(_mean_squares(centers, variances), weights, "average", rounded=False, reach=reach)
 
     heights = np.empty(len(links.a))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.labels import nb_label
 from tonemill.functions.numbers import settled
 from tonemill.functions.text import lowercase, word_tokens
+from tonemill.functions.vectors import literal_vector
 from tonemill.operators.cleaning import StopList, clean_for_stream
 from tonemill.plans.lookup import Lookup
 from tonemill.plans.projection import evaluate_once
@@ -56,6 +57,15 @@ def count_terms(reviews: DataFrame) -> DataFrame:
     return _term_rows(_labeled(reviews)).groupBy("term").agg(*counts)
 
 
+def _log_probability(df: str, class_size: int) -> str:
+    """SQL for the smoothed log probability that a review of a class holds a term."""
+    return f"ln(({df} + 0.5D) / {class_size + 1})"
+
+
+def _prior_odds(n_pos: int, n_neg: int) -> float:
+    return log((n_pos + 0.5) / (n_neg + 0.5))
+
+
 def model_updates(spark: SparkSession, path: str) -> CountTable:
     """The counts that have been added to the model at ``path`` since it was saved."""
     return CountTable(spark, f"{path}/updates", _COUNTS_SCHEMA, keys=["term"])
@@ -113,8 +123,8 @@ class NaiveBayesModel:
         """Each term's counts and its smoothed log probability in either class."""
         return self.counts.selectExpr(
             "*",
-            f"ln((df_pos + 0.5D) / {self.n_pos + 1}) AS log_p_pos",
-            f"ln((df_neg + 0.5D) / {self.n_neg + 1}) AS log_p_neg",
+            f"{_log_probability('df_pos', self.n_pos)} AS log_p_pos",
+            f"{_log_probability('df_neg', self.n_neg)} AS log_p_neg",
         )
 
     def informative_terms(self, k: int = 50) -> DataFrame:
@@ -130,12 +140,11 @@ class NaiveBayesModel:
 
     def score(self, df: DataFrame, terms: Column) -> DataFrame:
         """Add ``n_known``, ``p_pos``, ``p_neg`` and ``sentiment`` for each row's distinct ``terms``."""
-        prior_odds = log((self.n_pos + 0.5) / (self.n_neg + 0.5))
+        prior_odds = _prior_odds(self.n_pos, self.n_neg)
         weighed = self._log_odds.attach(df, terms, "_odds")
         margin = settled(F.expr(f"aggregate(_odds, {prior_odds}D, (total, odds) -> total + coalesce(odds, 0D))"))
-        scored = evaluate_once(weighed, "_margin", margin).withColumn(
-            "sentiment", nb_label(F.col("_margin"), F.lit(0.0))
-        )
+        margins = evaluate_once(weighed, "_margin", margin)
+        scored = margins.withColumn("sentiment", nb_label(F.col("_margin"), F.lit(0.0)))
         return scored.selectExpr(
             "* EXCEPT (_odds, _margin)",
             "size(array_compact(_odds)) AS n_known",
@@ -163,25 +172,24 @@ def cross_validate(reviews: DataFrame, folds: int = 5) -> DataFrame:
     trained twice.
     """
     labeled = materialize(_labeled(reviews).selectExpr(f"int(pmod(review_id, {folds})) AS fold", "label", "terms"))
-
-    def outside_each_fold(label: str) -> Column:
-        return F.expr(f"array({', '.join(f'count_if(label = {label!r} AND fold != {f})' for f in range(folds))})")
-
-    counts = materialize(
-        _term_rows(labeled).groupBy("term").agg(
-            outside_each_fold("positive").alias("pos"), outside_each_fold("negative").alias("neg")
-        )
-    )
-    totals = counts.where(F.col("term") == EVERY_REVIEW).collect()
-    sizes = list(zip(totals[0].pos, totals[0].neg)) if totals else [(0, 0)] * folds
-
-    odds_by_fold = ", ".join(
-        f"if(pos[{f}] + neg[{f}] = 0, 0D, ln((pos[{f}] + 0.5D) / {n_pos + 1}) - ln((neg[{f}] + 0.5D) / {n_neg + 1}))"
-        for f, (n_pos, n_neg) in enumerate(sizes)
-    )
-    priors = ", ".join(f"{log((n_pos + 0.5) / (n_neg + 0.5))}D" for n_pos, n_neg in sizes)
-    weighed = Lookup(counts, "term", F.expr(f"array({odds_by_fold})")).attach(labeled, F.col("terms"), "odds")
-    margin = settled(F.expr(f"aggregate(odds, array({priors})[fold], (total, by_fold) -> total + by_fold[fold])"))
+    outside_each_fold = [
+        F.expr(f"count_if(label = '{label}' AND fold != {fold}) AS {label}{fold}")
+        for fold in range(folds)
+        for label in ("positive", "negative")
+    ]
+    counts = materialize(_term_rows(labeled).groupBy("term").agg(*outside_each_fold))
+    class_sizes = labeled.agg(*outside_each_fold).first()
+
+    term_odds, prior_odds = [], []
+    for fold in range(folds):
+        pos, neg = f"positive{fold}", f"negative{fold}"
+        difference = f"{_log_probability(pos, class_sizes[pos])} - {_log_probability(neg, class_sizes[neg])}"
+        term_odds.append(F.expr(f"if({pos} + {neg} = 0, 0D, {difference})"))
+        prior_odds.append(_prior_odds(class_sizes[pos], class_sizes[neg]))
+
+    weighed = Lookup(counts, "term", F.array(term_odds)).attach(labeled, F.col("terms"), "odds")
+    prior = f"{literal_vector(prior_odds)}[fold]"
+    margin = settled(F.expr(f"aggregate(odds, {prior}, (total, by_fold) -> total + by_fold[fold])"))
     results = (
         weighed.withColumn("margin", margin)
         .groupBy("fold")

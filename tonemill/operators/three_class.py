@@ -96,6 +96,7 @@ class FoldedTraining:
         return _with_best_class(weighed, priors, "transform(_weights, by_fold -> by_fold[fold])").drop("terms")
 
     def _shares(self, measure: str, folds: Sequence[int]) -> list[float]:
+        """Each class's share of the ``posts`` or the ``words`` of some folds, never quite 0."""
         totals = [
             1 + sum(row[measure] for row in self._sizes if row.label == label and row.fold in folds)
             for label in CLASSES

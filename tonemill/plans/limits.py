@@ -27,8 +27,8 @@ BROADCAST_BYTES = Limit("spark.tonemill.broadcastBytes", 32 << 20)
 LITERAL_WORDS = Limit("spark.tonemill.literalWords", 5_000)
 #: Rows per block when the members of a group are compared block against block.
 BLOCK_ROWS = Limit("spark.tonemill.blockRows", 1_000)
-#: Points whose full distance matrix one task may hold (5,000 points take 200 MB).
-MATRIX_POINTS = Limit("spark.tonemill.matrixPoints", 5_000)
+#: Points whose full distance matrix one task may hold (4,000 take about 500 MB with working copies).
+MATRIX_POINTS = Limit("spark.tonemill.matrixPoints", 4_000)
 #: Points per region when the plane is divided among tasks.
 REGION_POINTS = Limit("spark.tonemill.regionPoints", 500)
 #: Graph edges, tree nodes or points that one task may hold for a linear pass.
