@@ -74,12 +74,12 @@ def run_sql():
 
 @pytest.fixture
 def set_limit(spark):
-    """Change a task or broadcast limit for one test, so that small inputs take the plan meant for large ones."""
+    """Change a limit or a Spark setting for one test, so that small inputs take the plan meant for large ones."""
     changed = []
 
     def set_one(limit, value):
-        changed.append(limit.key)
-        spark.conf.set(limit.key, str(value))
+        changed.append(limit if isinstance(limit, str) else limit.key)
+        spark.conf.set(changed[-1], str(value))
 
     yield set_one
     for key in changed:

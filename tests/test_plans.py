@@ -12,7 +12,7 @@ from tonemill.cli import named_queries
 from tonemill.operators import posts
 from tonemill.plans.grouped import map_groups, schema_with
 from tonemill.plans.joins import lookup_join
-from tonemill.plans.limits import BROADCAST_BYTES, Limit
+from tonemill.plans.limits import BROADCAST_BYTES
 from tonemill.plans.lookup import Lookup
 from tonemill.plans.ranking import number_rows
 from tonemill.plans.scratch import checkpoint_root, materialize, scratch_folder, scratch_scope
@@ -62,7 +62,7 @@ def test_filters_and_projections_reach_the_scan(spark, data_dir, plan_of):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, set_limit, how):
     set_limit(BROADCAST_BYTES, 0)
-    set_limit(Limit("spark.sql.adaptive.coalescePartitions.enabled", 1), "false")
+    set_limit("spark.sql.adaptive.coalescePartitions.enabled", "false")
     hot_key = 5_000 if how == "left_anti" else 1
     facts = spark.range(6_000).selectExpr(
         "id", f"CASE WHEN id % 2 = 0 THEN {hot_key} WHEN id % 7 > 0 THEN id % 500 END AS key"
@@ -85,14 +85,14 @@ def test_lookups_keep_order_repeats_and_empty_rows(spark, set_limit, limit):
 
 
 def test_row_numbers_continue_across_ranges(spark, set_limit):
-    set_limit(Limit("spark.sql.adaptive.coalescePartitions.enabled", 1), "false")
+    set_limit("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(1_000).selectExpr("id < 900 AS big", "-id AS value")
     expected = [(True, -i, 899 - i, 900) for i in range(900)] + [(False, -i, 999 - i, 100) for i in range(900, 1_000)]
     assert_rows(number_rows(rows, ["big"], ["value"], "number"), expected)
 
 
 def test_groups_stay_whole_across_arrow_batches(spark, set_limit):
-    set_limit(Limit("spark.sql.execution.arrow.maxRecordsPerBatch", 1), 7)
+    set_limit("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rows = spark.range(900).selectExpr("floor(sqrt(id)) AS key", "id")
 
     def sizes(groups):

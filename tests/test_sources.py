@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tests.helpers import NOON, assert_rows, table
 from tonemill.jobs.feed import rescore
+from tonemill.plans.limits import WHOLE_FILE_BYTES
 from tonemill.sources import csv_files
 from tonemill.sources.archive import Archive, archive_records
 from tonemill.sources.documents import read_documents, write_documents
@@ -17,19 +18,40 @@ from tonemill.sources.tables import write_table
 from tonemill.sources.versioned import CountTable, VersionedTable
 
 
+def standard_library_records(files):
+    return [
+        (file_id, *record[:4])
+        for file_id, content in files
+        for record in csv.reader(io.StringIO(content, newline=None))
+        if len(record) >= 4 and record[2]
+    ]
+
+
+def usable(records):
+    return records.where("reason IS NULL").select("file_id", *csv_files.LABELED_SCHEMA.names)
+
+
 def test_csv_records_agree_with_the_standard_library(spark):
     # Random strings of CSV punctuation, made up for the test, and one very long quoted field.
     rng = random.Random(0)
     texts = ["".join(rng.choices('ab ,,,,""\n\r\\é', k=rng.randrange(60))) for _ in range(3_000)]
     texts.append('1,"' + 'a""\n' * 30_000 + '",neutral,t')
-    expected = [
-        (file_id, *record[:4])
-        for file_id, content in enumerate(texts)
-        for record in csv.reader(io.StringIO(content, newline=None))
-        if len(record) >= 4 and record[2]
-    ]
     records = csv_files.csv_records(table(spark, "corpus_files", enumerate(texts)))
-    assert_rows(records.where("reason IS NULL").select("file_id", *csv_files.LABELED_SCHEMA.names), expected)
+    assert_rows(usable(records), standard_library_records(enumerate(texts)))
+
+
+def test_a_large_csv_file_is_shared_among_tasks(spark, tmp_path, set_limit):
+    # Random CSV punctuation, made up for the test, around a quoted field that spans several splits.
+    set_limit("spark.sql.files.maxPartitionBytes", 2_000)
+    set_limit(WHOLE_FILE_BYTES, 100)
+    noise = "".join(random.Random(1).choices('ab ,,,,""\n\ré', k=15_000))
+    contents = {"large": '1,"' + "line\n" * 1_500 + '",neutral,t\r\n' + noise, "again": noise, "small": "2,x,neutral,t"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    pieces = csv_files.read_csv_files(spark, str(tmp_path))
+    assert pieces.where("length(csv_text) > 8000").isEmpty()
+    records = csv_files.csv_records(pieces.selectExpr("substring_index(file_id, '/', -1) AS file_id", "csv_text"))
+    assert_rows(usable(records), standard_library_records(contents.items()))
 
 
 def test_bad_csv_records_are_quarantined_with_their_file(spark, tmp_path):
@@ -83,11 +105,12 @@ def test_an_interrupted_write_leaves_the_table_as_it_was(spark, tmp_path):
 def test_counts_add_once_through_replays_and_compaction(spark, tmp_path):
     CountTable(spark, str(tmp_path), "key string, n bigint", keys=["key"]).upsert(counts(spark, a=100), 0)
     (earlier_run,) = (tmp_path / "data").iterdir()
-    stored = CountTable(spark, str(tmp_path), "key string, n bigint", keys=["key"], compact_every=2)
-    for version in [1, 2, 2, 3, 3, 4, 5, 6, 7, 8, 8]:
+    stored = CountTable(spark, str(tmp_path), "key string, n bigint", keys=["key"], fan_in=2)
+    for version in [1, 2, 2, 3, 3, 4, 5, 6, 7, 7, 8, 8]:
         stored.upsert(counts(spark, a=1, b=version), version)
-    assert_rows(stored.read().drop("version"), [("a", 108), ("b", 36)])
-    assert stored.versions() == [0, 4, 5, 6, 7, 8] and earlier_run.exists()
+        assert_rows(stored.read().drop("version"), [("a", 100 + version), ("b", sum(range(version + 1)))])
+    assert_rows(stored.read(before=7).drop("version"), [("a", 106), ("b", 21)])
+    assert stored.versions() == [0, 3, 5, 6, 7, 8] and earlier_run.exists()
 
 
 def scored_posts(spark, sentiments):

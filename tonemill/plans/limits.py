@@ -33,3 +33,5 @@ MATRIX_POINTS = Limit("spark.tonemill.matrixPoints", 4_000)
 REGION_POINTS = Limit("spark.tonemill.regionPoints", 500)
 #: Graph edges, tree nodes or points that one task may hold for a linear pass.
 TASK_ROWS = Limit("spark.tonemill.taskRows", 250_000)
+#: Size of a CSV file that one task may read whole.
+WHOLE_FILE_BYTES = Limit("spark.tonemill.wholeFileBytes", 16 << 20)

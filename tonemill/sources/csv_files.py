@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tonemill.plans.limits import WHOLE_FILE_BYTES
 from tonemill.plans.projection import evaluate_once
+from tonemill.plans.scratch import materialize
 
 #: The fields of a labelled record, by position.
 LABELED_SCHEMA = StructType([StructField(name, StringType()) for name in ("post_id", "text", "label", "topic")])
@@ -16,12 +19,63 @@ SCORED_SCHEMA = "sentiment string, clean_text string"
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_ENDS_OPEN = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per CSV file under ``path``, with its path as ``file_id`` and its content as ``csv_text``."""
+    """The CSV files under ``path`` as pieces ``csv_text`` of whole records, with the file's path as ``file_id``.
+
+    A small file is one piece. A large one is read in splits, which Spark's CSV reader cannot do when
+    fields may hold line ends.
+    """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_id", "value AS csv_text")
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.of(files)
+    whole, large = files.where(is_small), spark.read.text(path, recursiveFileLookup=True).where(~is_small)
+    lines = large.selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
+        "value AS line",
+    )
+    return whole.selectExpr("_metadata.file_path AS file_id", "value AS csv_text").union(_rejoined(materialize(lines)))
+
+
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add whether a quoted field is still ``open`` after each line, and how many records its split has ``closed``.
+
+    A split cannot know whether it begins inside quotes, so both are pairs: element 0 holds if it
+    does not, and element 1 if it does.
+    """
+    ends_open = F.array(*(F.concat(F.lit(start), "line").rlike(_ENDS_OPEN).cast("int") for start in ("", '"')))
+    so_far = Window.partitionBy("file_id", "split").orderBy("position")
+    # A line fixes the state, passes it on, or flips it. The state is the last fixed one plus the flips since.
+    return (
+        lines.withColumn("ends", ends_open)
+        .withColumn("flips", F.expr("count_if(ends[0] > ends[1])").over(so_far))
+        .withColumn("fixed", F.expr("last(if(ends[0] = ends[1], ends[0] - flips, NULL), true)").over(so_far))
+        .withColumn("open", F.expr("transform(array(0, 1), start -> int((coalesce(fixed, start) + flips) % 2))"))
+        .withColumn("closed", F.array(*(F.expr(f"count_if(open[{start}] = 0)").over(so_far) for start in (0, 1))))
+    )
+
+
+def _split_starts(splits: pa.Table) -> pa.Table:
+    """From the last line of each of a file's splits: whether it starts ``inside`` quotes, after how many records."""
+    starts, inside, records = [], 0, 0
+    for split in splits.sort_by("split").to_pylist():
+        starts.append({"file_id": split["file_id"], "split": split["split"], "inside": inside, "records": records})
+        inside, records = split["end"]["open"][inside], records + split["end"]["closed"][inside]
+    return pa.Table.from_pylist(starts)
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join the lines that belong to one record, also across splits."""
+    tracked = _with_quote_states(lines)
+    splits = tracked.groupBy("file_id", "split").agg(F.expr("max_by(struct(open, closed), position) AS end"))
+    schema = "file_id string, split bigint, inside bigint, records bigint"
+    placed = tracked.join(splits.groupBy("file_id").applyInArrow(_split_starts, schema), ["file_id", "split"])
+    by_record = placed.groupBy("file_id", F.expr("records + closed[int(inside)] + open[int(inside)]"))
+    in_order = F.expr("sort_array(collect_list(struct(split, position, line))).line")
+    return by_record.agg(F.array_join(in_order, "\n").alias("csv_text")).select("file_id", "csv_text")
 
 
 def _unquoted(field: Column) -> Column:

@@ -11,71 +11,85 @@ from pyspark.sql import functions as F
 
 from tonemill.sources.folders import Folder
 
-_FULL, _CHANGES = "full", "changes"
-
 
 class _Commit(NamedTuple):
+    """One folder of rows. It stands for all versions from ``since`` on, and has been compacted ``tier`` times."""
+
     version: int
     edition: int
-    kind: str
+    since: int
+    tier: int
     token: str
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
-        version, edition, kind, token = name.split("-")
-        return cls(int(version), int(edition), kind, token)
+        *numbers, token = name.split("-")
+        return cls(*map(int, numbers), token)
 
     @property
     def name(self) -> str:
-        return f"{self.version:012d}-{self.edition}-{self.kind}-{self.token}"
+        return "-".join(map(str, self))
+
+
+def _in_force(commits: Sequence[_Commit], before: int | None) -> list[_Commit]:
+    """Those of the sorted ``commits`` that make up the table before a version, newest first."""
+    chosen = []
+    for commit in reversed(commits):
+        if before is None or commit.version < before:
+            chosen.append(commit)
+            before = commit.since
+    return chosen
 
 
 class VersionedTable:
     """A table written in numbered versions, in which the newest row of each key counts.
 
     Every write goes to a new folder under ``data`` and becomes visible through an entry under
-    ``commits``, so a reader never sees an interrupted write. Writing a version again replaces it,
-    which makes a replayed batch harmless. An upsert writes only the changed rows; every
-    ``compact_every``-th folds them into a full version, so that reads stay short.
+    ``commits``, so a reader never sees an interrupted write. Writing the newest version again
+    replaces it, which makes a replayed batch harmless.
+
+    An upsert writes only the changed rows. Whenever ``fan_in`` folders of one tier have gathered they
+    are folded into one of the next, so reads stay short and old rows are seldom rewritten. The last
+    ``fan_in`` versions stay readable; what this object wrote for older ones only is removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), compact_every: int = 20):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), fan_in: int = 16):
         self._root = Folder(spark, path)
         self._schema = f"{schema}, version bigint"
         self._keys = list(keys)
-        self._compact_every = compact_every
+        self._fan_in = fan_in
         self._written: dict[_Commit, tuple[Folder, Folder]] = {}
 
     def versions(self) -> list[int]:
         """The versions on record, oldest first."""
-        return [commit.version for commit in self._commits()]
+        return sorted({commit.version for commit in self._commits()})
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those current ``before`` a version, each with the ``version`` that last changed it."""
-        commits = self._current(before)
+        commits = _in_force(self._commits(), before)
         rows = self._scan(commits)
         return self._combined(rows) if len(commits) > 1 else rows
 
     def replace(self, df: DataFrame, version: int) -> None:
         """Publish ``df`` as the whole table. Nothing is published if it is empty."""
-        self._commit(self._stamped(df, version), version, _FULL)
+        self._commit(self._stamped(df, version), version, since=0, tier=0)
 
     def upsert(self, df: DataFrame, version: int) -> None:
         """Apply ``df``, which holds at most one row per key, on top of the earlier versions."""
-        changes = self._stamped(df, version)
-        earlier = self._current(before=version)
-        if len(earlier) < self._compact_every:
-            self._commit(changes, version, _CHANGES)
-        else:
-            self._commit(self._combined(changes.unionByName(self._scan(earlier))), version, _FULL)
+        earlier = _in_force(self._commits(), before=version)
+        folded, tier = [], 0
+        while len(peers := [commit for commit in earlier if commit.tier == tier]) >= max(1, self._fan_in - 1):
+            folded, tier = folded + peers, tier + 1
+        rows = self._stamped(df, version)
+        if folded:
+            rows = self._combined(rows.unionByName(self._scan(folded)))
+        self._commit(rows, version, min((commit.since for commit in folded), default=version), tier)
 
     def _combine(self, column: str) -> Column:
         return F.max_by(column, "version")
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        values = [
-            self._combine(column).alias(column) for column in rows.columns if column not in (*self._keys, "version")
-        ]
+        values = [self._combine(name).alias(name) for name in rows.columns if name not in (*self._keys, "version")]
         return rows.groupBy(*self._keys).agg(*values, F.max("version").alias("version")).select(*rows.columns)
 
     @staticmethod
@@ -87,18 +101,12 @@ class VersionedTable:
         return self._root.spark.read.schema(self._schema).parquet(*paths)
 
     def _commits(self) -> list[_Commit]:
-        commits = sorted(map(_Commit.parse, (self._root / "commits").names()))
-        return list({commit.version: commit for commit in commits}.values())
-
-    def _current(self, before: int | None) -> list[_Commit]:
-        commits = [commit for commit in self._commits() if before is None or commit.version < before]
-        last_full = max((i for i, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[last_full:]
+        return sorted(map(_Commit.parse, (self._root / "commits").names()))
 
-    def _commit(self, df: DataFrame, version: int, kind: str) -> None:
+    def _commit(self, df: DataFrame, version: int, since: int, tier: int) -> None:
         commits = self._commits()
-        edition = next((commit.edition + 1 for commit in commits if commit.version == version), 0)
-        commit = _Commit(version, edition, kind, uuid.uuid4().hex)
+        edition = sum(commit.version == version for commit in commits)
+        commit = _Commit(version, edition, since, tier, uuid.uuid4().hex)
         marker, data = self._root / "commits" / commit.name, self._root / "data" / commit.name
         data.make()
         written = Observation()
@@ -108,14 +116,13 @@ class VersionedTable:
             return
         marker.make()
         self._written[commit] = (marker, data)
-        self._prune([earlier for earlier in commits if earlier.kind == _FULL and earlier.version < version])
-
-    def _prune(self, full_versions: Sequence[_Commit]) -> None:
-        """Remove what this object wrote before the two previous full versions, which readers may still be using."""
-        if len(full_versions) >= 2:
-            for commit in [commit for commit in self._written if commit < full_versions[-2]]:
-                for folder in self._written.pop(commit):
-                    folder.discard()
+        self._prune(commits, oldest_kept=version - self._fan_in)
+
+    def _prune(self, commits: Sequence[_Commit], oldest_kept: int) -> None:
+        needed = _in_force(commits, before=oldest_kept + 1)
+        for commit in [commit for commit in self._written if commit.version < oldest_kept and commit not in needed]:
+            for folder in self._written.pop(commit):
+                folder.discard()
 
 
 class CountTable(VersionedTable):
