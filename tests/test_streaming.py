@@ -11,7 +11,7 @@ from tonemill.operators.counts import split_lines
 from tonemill.operators.naive_bayes import NaiveBayesModel
 from tonemill.operators.spam import SPAM_VOCABULARY, SpamModel
 from tonemill.queries import streams, streams_sql
-from tonemill.sources.lines import read_label_stream
+from tonemill.sources.lines import read_label_stream, read_posts
 from tonemill.sources.tables import stream_parquet
 from tonemill.streaming import dashboard, hashtags, models, sentiment
 from tonemill.streaming.runner import UNTIL_CAUGHT_UP
@@ -72,6 +72,17 @@ def test_live_job(spark, deliver, output, classifier):
     )
 
 
+def test_equal_json_lines_get_their_own_ids_across_batches(spark, classifier, tmp_path, output):
+    (tmp_path / "captures").mkdir()
+    for name in "ab":
+        (tmp_path / "captures" / name).write_text((post("spark") + "\n") * 3)
+        lines = read_posts(spark, f"{tmp_path}/captures", "spark", streaming=True)
+        sentiment.start_producer(lines, classifier, output, UNTIL_CAUGHT_UP).awaitTermination()
+    (tmp_path / "captures" / "c").write_text((post("spark") + "\n") * 3)
+    sentiment.start_producer(lines, classifier, output, UNTIL_CAUGHT_UP).awaitTermination()
+    assert sentiment.archive_of(spark, output).read().select("line_id").distinct().count() == 9
+
+
 def test_producer_feeds_both_consumers(spark, deliver, output, classifier, tmp_path):
     def consume():
         labels = split_lines(read_label_stream(spark, path=f"{output}/labels"))

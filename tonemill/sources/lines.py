@@ -7,27 +7,20 @@ from pyspark.sql import functions as F
 
 from tonemill.sources.tables import batch_bytes
 
-_FILE_TIME = "_metadata.file_modification_time AS received_at"
-
 
 def read_posts(spark: SparkSession, path: str, keyword: str = "", streaming: bool = False) -> DataFrame:
     """Read files of JSON lines, captured for the subscription ``keyword``, as feed lines.
 
-    ``received_at`` is the time of the line's file. In a stream ``line_id`` is a hash of the file and
-    the line number, so it survives a restart; each landing file is read whole to number its lines.
+    ``received_at`` is the time of the line's file. Text has no ids, so each read gives the lines
+    its own: serial numbers in a batch, and random 64-bit ones in a stream.
     """
-    if streaming:
-        files = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark)).text(path, wholetext=True)
-        pieces = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-        numbered = files.select(
-            F.expr(_FILE_TIME), "_metadata.file_path", F.posexplode(pieces).alias("number", "raw_line")
-        )
-        lines = numbered.withColumn("line_id", F.xxhash64("file_path", "number"))
-    else:
-        lines = spark.read.text(path).selectExpr(
-            "monotonically_increasing_id() AS line_id", _FILE_TIME, "value AS raw_line"
-        )
-    return lines.select("line_id", F.lit(keyword).alias("keyword"), "received_at", "raw_line")
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark)) if streaming else spark.read
+    return reader.text(path, recursiveFileLookup=True).select(
+        (F.xxhash64(F.uuid()) if streaming else F.monotonically_increasing_id()).alias("line_id"),
+        F.lit(keyword).alias("keyword"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("raw_line"),
+    )
 
 
 def read_label_stream(spark: SparkSession, source: str = "text", keyword: str = "", **options: str) -> DataFrame:
