@@ -6,6 +6,7 @@ from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -77,9 +78,7 @@ def stem(word: str) -> str:
     return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
 
 
-@F.arrow_udf(StringType())
-def stem_words(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Stem each word of a lower-case, space-separated text. A task stems a distinct word only once."""
+def _stem_batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     cached_stem = lru_cache(_STEMS_CACHED_PER_TASK)(stem)
     for batch in texts:
         words = pc.split_pattern(batch.cast(pa.string()), " ")
@@ -87,3 +86,8 @@ def stem_words(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stems = pa.array(map(cached_stem, encoded.dictionary.to_numpy(zero_copy_only=False)), pa.string())
         stemmed = pa.ListArray.from_arrays(words.offsets, stems.take(encoded.indices), mask=words.is_null())
         yield pc.binary_join(stemmed, " ")
+
+
+def stem_words(text: Column | str) -> Column:
+    """Stem each word of a lower-case, space-separated text. A task remembers the stems that it has found."""
+    return F.arrow_udf(_stem_batches, StringType())(text)

@@ -76,10 +76,9 @@ def snapshot_history(labels: DataFrame, k: int = TOP_K, batch_seconds: int = BAT
     starts from, and the eras are then replayed side by side from ``k`` rows per batch.
     """
     schema = "step bigint, labels array<string>, counts array<bigint>"
-    batches = label_counts(
-        labels.withColumn("batch_id", period_number("received_at", batch_seconds)), "batch_id", "label"
-    )
-    batches = materialize(batches.selectExpr("*", f"floor(batch_id / {_BATCHES_PER_ERA}) AS era"))
+    timed = labels.withColumn("batch_id", period_number("received_at", batch_seconds))
+    era = F.expr(f"floor(batch_id / {_BATCHES_PER_ERA})")
+    batches = materialize(label_counts(timed, "batch_id", "label").withColumn("era", era))
 
     eras = batches.groupBy("label", "era").agg(F.expr("sum(n) AS added"))
     eras = eras.withColumn("n", F.sum("added").over(Window.partitionBy("label").orderBy("era")))
@@ -95,9 +94,9 @@ def snapshot_history(labels: DataFrame, k: int = TOP_K, batch_seconds: int = BAT
     running = batches.join(earlier, ["era", "label"]).withColumn("n", F.col("earlier") + F.sum("n").over(so_far))
     changes = top_labels(running, k, by=["batch_id"]).selectExpr("era", "batch_id AS step", "label", "n")
 
-    def replay(era: tuple, changes: pa.Table) -> pa.Table:
+    def replay(key: tuple, changes: pa.Table) -> pa.Table:
         snapshots = _standings(changes, k)
-        return snapshots.filter(snapshots["step"].to_numpy() >= era[0].as_py() * _BATCHES_PER_ERA)
+        return snapshots.filter(snapshots["step"].to_numpy() >= key[0].as_py() * _BATCHES_PER_ERA)
 
     history = grouped_for_work(changes.union(openings), "era").applyInArrow(replay, schema)
     return snapshot_rows(history.withColumnRenamed("step", "batch_id"), by=["batch_id"])

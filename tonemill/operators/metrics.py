@@ -38,14 +38,12 @@ def confusion_matrix(pairs: DataFrame, labels: Sequence[str] = CLASSES) -> DataF
 
 def confusion_row(pairs: DataFrame) -> DataFrame:
     """The confusion matrix of the three classes as one row, with columns such as ``pos_as_neg``."""
-    return pairs.selectExpr(
-        *(
-            f"coalesce(sum(n) FILTER (WHERE gold = '{gold}' AND predicted = '{predicted}'), 0)"
-            f" AS {gold[:3]}_as_{predicted[:3]}"
-            for gold in CLASSES
-            for predicted in CLASSES
-        )
-    )
+
+    def cell(gold: str, predicted: str) -> Column:
+        count = F.expr(f"coalesce(sum(n) FILTER (WHERE gold = '{gold}' AND predicted = '{predicted}'), 0)")
+        return count.alias(f"{gold[:3]}_as_{predicted[:3]}")
+
+    return pairs.select(*(cell(gold, predicted) for gold in CLASSES for predicted in CLASSES))
 
 
 def per_class_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -88,9 +88,7 @@ class FoldedTraining:
         """Each post with the class ``predicted`` by the model of the other folds."""
         others = [[other for other in self._folds if other != fold] for fold in self._folds]
         by_fold = self._counts.selectExpr("term", f"array({', '.join(map(self._weights, others))}) AS weights")
-        useful = materialize(
-            evaluate_once(by_fold, "weights", F.col("weights")).where("exists(weights, w -> w IS NOT NULL)")
-        )
+        useful = materialize(by_fold.where("exists(weights, w -> w IS NOT NULL)"))
         weighed = Lookup(useful, "term", F.col("weights")).attach(self._posts, F.col("terms"), "_weights")
         priors = f"array({', '.join(literal_vector(self._priors(folds)) for folds in others)})[fold]"
         return _with_best_class(weighed, priors, "transform(_weights, by_fold -> by_fold[fold])").drop("terms")

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.sources.folders import Folder
@@ -76,12 +76,9 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def materialize_counted(df: DataFrame, *conditions: str) -> tuple:
-    """Materialize ``df`` and count in the same pass: all rows, or those meeting each SQL condition."""
-    observation = Observation()
-    counts = [F.expr(f"count_if({condition}) AS n{i}") for i, condition in enumerate(conditions or ["true"])]
-    table = materialize(df.observe(observation, *counts))
-    observed = observation.get
-    return table, *(observed[f"n{i}"] for i in range(len(counts)))
+    """Materialize ``df``, and return it with its number of rows or the number that meet each SQL condition."""
+    table = materialize(df)
+    return table, *table.selectExpr(*(f"count_if({condition})" for condition in conditions or ["true"])).first()
 
 
 def materialize_numbered(df: DataFrame, name: str) -> DataFrame:

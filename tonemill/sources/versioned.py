@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.sources.folders import Folder
@@ -109,9 +109,8 @@ class VersionedTable:
         commit = _Commit(version, edition, since, tier, uuid.uuid4().hex)
         marker, data = self._root / "commits" / commit.name, self._root / "data" / commit.name
         data.make()
-        written = Observation()
-        df.observe(written, F.expr("count(*) AS n")).write.parquet(data.path, mode="append")
-        if written.get["n"] == 0 and edition == 0:
+        df.write.parquet(data.path, mode="append")
+        if edition == 0 and self._scan([commit]).isEmpty():
             data.discard()
             return
         marker.make()
