@@ -22,3 +22,8 @@ def period_start(instant: Column | str, seconds: int) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of ``instant``."""
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
+
+
+def utc_time(instant: Column) -> Column:
+    """What a clock in UTC shows at ``instant``, to the second, as a timestamp without a zone."""
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -15,6 +15,18 @@ from tonemill.plans.sizing import estimated_bytes, measured_size, task_width
 _ESTIMATE_HEADROOM = 8
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a measurement shows that the stored ``table`` is within the broadcast limit."""
+    limit = BROADCAST_BYTES.of(table)
+    return estimated_bytes(table) <= limit * _ESTIMATE_HEADROOM and measured_size(table).bytes <= limit
+
+
+def _is_tiny(table: DataFrame) -> bool:
+    """Whether ``table`` derives from files so small that Spark will broadcast it unasked."""
+    automatic = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= min(automatic, BROADCAST_BYTES.of(table) / _ESTIMATE_HEADROOM)
+
+
 def lookup_join(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a ``table`` with few rows per key.
 
@@ -22,29 +34,35 @@ def lookup_join(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how
     that it fits the limit, and is otherwise joined on salted keys. ``how`` is inner, left, semi or anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    limit = BROADCAST_BYTES.of(facts)
-    if estimated_bytes(table) * _ESTIMATE_HEADROOM <= limit:
+    if _is_tiny(table):
         return facts.join(table, keys, how)
     table = stored(table)
-    if estimated_bytes(table) <= limit * _ESTIMATE_HEADROOM and measured_size(table).bytes <= limit:
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
     return salted_join(stored(facts), table, keys, how)
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str, rows: str | None = None) -> DataFrame:
     """Shuffle join that scatters the facts of each frequent key over several tasks, by a hash of the whole row.
 
-    Keys are counted first, so ``facts`` is read twice. A key that exceeds half a task's fair share
-    gets salts in proportion, and only those keys' table rows are copied. Fewer than twice as many
-    keys as tasks can be that frequent, which bounds the broadcast.
+    Keys are counted first, so ``facts`` is read twice, unless the table's column ``rows`` holds the
+    counts. A key that exceeds half a task's fair share gets salts in proportion, and only those
+    keys' table rows are copied. Fewer than twice as many keys as tasks can be that frequent, which
+    bounds the broadcast. Facts with a null key match nothing and go to any task.
     """
-    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fair_share = facts.agg(F.count("*")).scalar() / task_width(facts.sparkSession)
-    frequent = counts.select(*keys, F.ceil(2 * F.col("_rows") / fair_share).alias("_salts")).where("_salts > 1")
-    frequent = F.broadcast(materialize(frequent))
+    width = task_width(facts.sparkSession)
+    if rows:
+        counts, total = table.select(*keys, F.col(rows).alias("_rows")), table.agg(F.sum(rows))
+    else:
+        counts, total = facts.groupBy(*keys).agg(F.count("*").alias("_rows")), facts.agg(F.count("*"))
+    frequent = counts.select(*keys, F.ceil(2 * width * F.col("_rows") / total.scalar()).alias("_salts"))
+    frequent = F.broadcast(materialize(frequent.where("_salts > 1").repartition(1)))
 
     salts = F.coalesce("_salts", F.lit(1))
-    scattered = facts.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    row_hash = F.xxhash64(*(name for name, kind in facts.dtypes if "map<" not in kind))
+    salt = F.pmod(row_hash, F.when(has_null, width).otherwise(salts))
+    scattered = facts.join(frequent, keys, "left").withColumn("_salt", salt)
     copied = table.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = scattered.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")

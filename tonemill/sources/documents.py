@@ -21,13 +21,9 @@ _FILES_PER_BATCH = 256
 _HIDDEN = re.compile("(^|/)[._]")
 
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", Folder(spark, path).uri())
-
-
 def write_documents(documents: DataFrame, path: str) -> None:
     """Write each row's ``text`` as the UTF-8 file ``path/folder/name``. A retried task rewrites the same bytes."""
-    uri = _arrow_uri(documents.sparkSession, path)
+    uri = Folder(documents.sparkSession, path).arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
@@ -74,7 +70,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     An empty file gives the empty string and one that is not UTF-8 gives null. As elsewhere in Spark,
     names that start with a dot or an underscore are skipped.
     """
-    uri = _arrow_uri(spark, path)
+    uri = Folder(spark, path).arrow_uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)

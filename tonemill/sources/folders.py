@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,6 +34,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The address under which tasks reach the folder through Arrow's file systems."""
+        return re.sub(r"^s3[an]:", "s3:", self.uri())
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         file_system, path = self._resolve()
