@@ -67,6 +67,7 @@ def test_damaged_lines_parse_as_in_a_strict_parser(spark):
     lines = []
     for _ in range(6_000):
         line = json.dumps(random_post(1), ensure_ascii=False)
+        line = line.replace("{", '{"k":1,"k":2,', rng.choice([0, 0, 1, 9]))
         at = rng.choice([0, len(line), *rng.sample(range(len(line)), 4)])
         damage = rng.choice([*"{}[],:\"'\\ x", "", "5,", ",{}", "] "])
         lines.append(line if rng.random() < 0.4 else line[:at] + damage + line[at + rng.randrange(2) :])
@@ -76,6 +77,17 @@ def test_damaged_lines_parse_as_in_a_strict_parser(spark):
     assert_rows(parsed, [(line, *expected_parse(line)) for line in lines])
 
 
+def test_repeated_unknown_keys_do_not_matter(spark):
+    parsed = posts.parse_lines(feed(spark, ['{"truncated":false,"text":"a","id":"x","k":1,"k":2}']))
+    assert_rows(parsed.select("reason", "full_text", "post_id"), [(None, "a", None)])
+
+
+def test_only_control_messages_with_a_whole_id_are_delete_notices(spark):
+    notices = [json.dumps({"delete": {"status": {"id": value}}}) for value in (2**63 - 1, "7", 7.0, 2**63, None)]
+    parsed = posts.parse_lines(feed(spark, [*notices, post("a", delete={"status": {"id": 7}}), notices[0] + "x"]))
+    assert_rows(posts.delete_notices(parsed), [(2**63 - 1, 0)])
+
+
 def test_numbers_out_of_range_give_null(spark):
     parsed = posts.parse_posts(feed(spark, [post("a", id=2**70, timestamp_ms=2**62)]))
     assert_rows(parsed.select("post_id", "created_at", "text"), [(None, None, "a")])

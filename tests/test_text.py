@@ -76,3 +76,15 @@ STEMS = """
 def test_stems(case):
     word, expected = case.split(":")
     assert stem(word) == expected
+
+
+def test_lower_case_ignores_the_locale(spark):
+    locales = [getattr(spark._jvm, name) for name in ("java.util.Locale", "com.ibm.icu.util.ULocale")]
+    usual = [locale.getDefault() for locale in locales]
+    try:
+        for locale in locales:
+            locale.setDefault(locale("tr"))
+        assert results(spark, text.lowercase, ["I LIKE IT café"]) == {"I LIKE IT café": "i like it café"}
+    finally:
+        for locale, default in zip(locales, usual):
+            locale.setDefault(default)

@@ -43,8 +43,8 @@ def _matches(text: Column | str, pattern: str, group: int = 0) -> Column:
 
 
 def lowercase(text: Column | str) -> Column:
-    """Unicode lower case."""
-    return F.lower(text)
+    """Unicode lower case. Without a collation, Spark would follow the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def mask_urls(text: Column | str) -> Column:

@@ -49,16 +49,15 @@ def _with_json_object(lines: DataFrame) -> DataFrame:
 
     ``from_json`` ignores whatever follows a complete value, so the line is put in an array before a
     closing object. It also reads on after an error, which is wanted for a field of the wrong type
-    but not for broken syntax, so the few lines that it found flawed go to a strict parser as well.
+    but not for broken syntax, so the few lines that it found flawed are read again with no field
+    asked for, where only syntax can fail.
     """
     framed = F.expr("""concat('{"values":[', raw_line, ',{"id":', xxhash64(raw_line), '}]}')""")
     parsed = F.from_json(framed, f"values array<{POST_SCHEMA}>, flawed string", _JSON_OPTIONS)
-    return evaluate_once(lines, "_frame", parsed).selectExpr(
-        "* EXCEPT (_frame)",
-        """CASE WHEN array_size(_frame.values) = 2 AND get(_frame.values, 1).id = xxhash64(raw_line)
-                 AND (_frame.flawed IS NULL OR try_parse_json(_frame.flawed) IS NOT NULL)
-                THEN _frame.values[0] END AS post""",
-    )
+    is_one_value = F.expr("array_size(_frame.values) = 2 AND get(_frame.values, 1).id = xxhash64(raw_line)")
+    is_valid = F.from_json("_frame.flawed", "absent int, flawed string", _JSON_OPTIONS).flawed.isNull()
+    post = F.when(is_one_value & is_valid, F.expr("_frame.values[0]"))
+    return evaluate_once(evaluate_once(lines, "_frame", parsed), "post", post).drop("_frame")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -113,6 +112,13 @@ def rejected_posts(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("line_id", "keyword", "reason", "raw_line")
 
 
+def delete_notices(parsed: DataFrame) -> DataFrame:
+    """The control messages that withdraw a post: its ``post_id``, and their own ``line_id``."""
+    notice = F.from_json("raw_line", "delete struct<status: struct<id: bigint>>", _JSON_OPTIONS)
+    notices = evaluate_once(parsed.where("reason = 'control'"), "post_id", notice.delete.status.id)
+    return notices.where("post_id IS NOT NULL").select("post_id", "line_id")
+
+
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:
     """Keep the posts marked with exactly this language."""
     return posts.where(F.col("lang") == lang)
