@@ -2,15 +2,17 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import assert_rows, table
-from tonemill.operators import spam
+from tonemill.operators import neighbors, spam
 from tonemill.operators.cleaning import clean_documents
 from tonemill.operators.neighbors import nearest_vectors
 from tonemill.operators.similarity import SimilarityIndex
 from tonemill.operators.tfidf import Corpus
-from tonemill.plans.limits import BLOCK_ROWS
+from tonemill.plans.limits import BLOCK_ROWS, BROADCAST_BYTES
+from tonemill.plans.tiling import with_blocks
 from tonemill.queries import clusters, inputs, mail, mail_sql
 
 
@@ -49,6 +51,45 @@ def test_nearest_mails(spark, run_sql, request, folder):
     assert len(hits) >= 0.9 * len(exact) and min(found.values()) >= 0.5
 
 
+def test_neighbours_just_above_the_threshold_are_found(spark, tmp_path):
+    def text(pair, ending):
+        return " ".join([*(f"both{pair}x{i}" for i in range(11)), *(f"{ending}{pair}x{i}" for i in range(8)), ending])
+
+    texts = [text(pair, ending) for pair in range(50) for ending in ("hello", "regards")]
+    mails = table(spark, "mail_files", [(i, 0, text) for i, text in enumerate(texts)])
+    mails.write.parquet(f"{tmp_path}/mail_files.parquet")
+    table(spark, "stop_words", []).write.parquet(f"{tmp_path}/stop_words.parquet")
+    found = mail.approx_nearest_mails(spark, str(tmp_path)).where("cosine BETWEEN 0.5 AND 0.55")
+    assert_rows(found.select("mail_id", "neighbor_id"), [(i, i ^ 1) for i in range(100)])
+
+
+def largest_share_of_a_task(df):
+    counts = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+@pytest.fixture
+def no_broadcasts(set_limit):
+    set_limit(BROADCAST_BYTES, 0)
+    set_limit("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_limit("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+def test_the_pairs_of_a_floods_leader_are_spread_over_the_tasks(spark, stop_list, no_broadcasts):
+    mails = table(spark, "mail_files", [(i, 0, f"free offer word{i // 2}") for i in range(400)])
+    index = SimilarityIndex(Corpus.build(clean_documents(mails, stop_list), stop_list))
+    for columns in ("ab", "ba"):
+        stars = spark.range(400).selectExpr("id div 1000", "id").toDF(*columns)
+        assert largest_share_of_a_task(index._with_vectors(stars)) < 0.4
+
+
+def test_the_meetings_of_one_large_cell_are_spread_over_the_tasks(spark, set_limit, no_broadcasts):
+    set_limit(BLOCK_ROWS, 10)
+    placed = spark.range(400).selectExpr("array(cos(id / 400), sin(id / 400)) AS vector", "id", "id div 1000 AS cell")
+    meetings = neighbors._meetings(with_blocks(placed, ["cell"], "id"), np.array([[1.0, 0.0]]), 6, 0.8)
+    assert largest_share_of_a_task(meetings) < 0.4
+
+
 def test_nearest_vectors_across_many_cells(spark, set_limit):
     set_limit(BLOCK_ROWS, 20)
     counts = np.random.default_rng(0).poisson(0.6, size=(700, 6))

@@ -89,6 +89,23 @@ def _best_residents(meetings: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch
         )
 
 
+def _meetings(blocked: DataFrame, pivots: np.ndarray, k: int, min_cosine: float) -> DataFrame:
+    """Bring each block of residents together with its cell's visitors. The blocks of a large cell go to many tasks."""
+    blocks = grouped_for_work(blocked, "cell", "block")
+    visits = blocks.applyInArrow(
+        lambda block: _visits(block, pivots, k, min_cosine),
+        "cell bigint, visitor_ids array<bigint>, floors array<double>, visitors array<double>",
+    )
+    residents = blocks.agg(F.expr("collect_list(struct(id, vector)) AS members")).selectExpr(
+        "cell", "block", "members.id AS resident_ids", "flatten(members.vector) AS residents"
+    )
+    # There is one row per pivot.
+    cells = F.broadcast(blocked.select("cell", "blocks").distinct())
+    visits = visits.join(cells, "cell").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    dealt = visits.repartition(task_width(blocked.sparkSession), "cell", "block")
+    return dealt.join(residents.hint("merge"), ["cell", "block"])
+
+
 def nearest_vectors(vectors: DataFrame, k: int, min_cosine: float) -> DataFrame:
     """For each row's ``id``, the ``k`` other rows whose unit ``vector`` is most alike, down to ``min_cosine``.
 
@@ -110,15 +127,6 @@ def nearest_vectors(vectors: DataFrame, k: int, min_cosine: float) -> DataFrame:
             yield from _best_residents(batch, k + 1)
 
     placed = materialize(distinct.mapInArrow(place, "vector array<double>, id bigint, cell bigint"))
-    blocks = grouped_for_work(with_blocks(placed, ["cell"], "id"), "cell", "block")
-    visits = blocks.applyInArrow(
-        lambda block: _visits(block, pivots, k + 1, min_cosine),
-        "cell bigint, visitor_ids array<bigint>, floors array<double>, visitors array<double>",
-    )
-    residents = blocks.agg(F.expr("collect_list(struct(id, vector)) AS members")).selectExpr(
-        "cell", "members.id AS resident_ids", "flatten(members.vector) AS residents"
-    )
-    width = task_width(vectors.sparkSession)
-    meetings = visits.repartition(width, "cell").join(residents.repartition(width, "cell").hint("merge"), "cell")
+    meetings = _meetings(with_blocks(placed, ["cell"], "id"), pivots, k + 1, min_cosine)
     matches = meetings.mapInArrow(meet, "original bigint, other bigint, cosine double")
     return rank_neighbors(matches, copies.withColumn("scale", F.lit(1.0)), k, min_cosine)

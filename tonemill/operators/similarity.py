@@ -22,7 +22,7 @@ from tonemill.functions.numbers import settled
 from tonemill.operators.graph import with_components
 from tonemill.operators.neighbors import rank_neighbors
 from tonemill.operators.tfidf import Corpus
-from tonemill.plans.joins import lookup_join
+from tonemill.plans.joins import fits_broadcast, lookup_join, salted_join
 from tonemill.plans.limits import BLOCK_ROWS
 from tonemill.plans.scratch import materialize, materialize_counted
 from tonemill.plans.sizing import task_width
@@ -59,7 +59,7 @@ class SimilarityIndex:
 
     def similar_pairs(self, min_cosine: float) -> DataFrame:
         """Every pair of documents ``a < b`` whose ``cosine`` is at least ``min_cosine``."""
-        pairs = self._pairs_of_originals(min_cosine, _exact_cutoff(min_cosine))
+        pairs = self._pairs_of_originals(min_cosine)
         # Copies are attached in blocks, so the pairs of a much-copied text are written out by many tasks.
         blocks = with_blocks(self._copies, ["original"], "id").groupBy("original", "block")
         copies = blocks.agg(F.expr("collect_list(struct(id, scale)) AS copies"))
@@ -74,13 +74,9 @@ class SimilarityIndex:
             .where(settled("cosine") >= min_cosine)
         )
 
-    def nearest(self, k: int, min_cosine: float, cutoff: float | None = None) -> DataFrame:
-        """Each document's ``k`` most similar others, with their true cosines, down to ``min_cosine``.
-
-        The result is exact by default. A ``cutoff`` above ``min_cosine`` looks at fewer terms, and
-        misses the pairs that have little in common among their rarest.
-        """
-        pairs = self._pairs_of_originals(min_cosine, cutoff or _exact_cutoff(min_cosine))
+    def nearest(self, k: int, min_cosine: float) -> DataFrame:
+        """Exactly each document's ``k`` most similar others, with their cosines, down to ``min_cosine``."""
+        pairs = self._pairs_of_originals(min_cosine)
         ends = pairs.selectExpr("*", "explode(array_distinct(array(a, b))) AS original")
         matches = ends.selectExpr("original", "if(original = a, b, a) AS other", "cosine")
         return rank_neighbors(matches, self._copies, k, min_cosine)
@@ -110,19 +106,25 @@ class SimilarityIndex:
         entries = vectors.selectExpr("id", "inline(arrays_zip(term_id, weight, rest))")
         return materialize(entries.where(f"rest >= {cutoff}D"))
 
-    def _pairs_of_originals(self, min_cosine: float, cutoff: float) -> DataFrame:
+    def _pairs_of_originals(self, min_cosine: float) -> DataFrame:
         """Similar originals ``a <= b``; one that has copies pairs with itself."""
+        cutoff = _exact_cutoff(min_cosine)
         blocked = with_blocks(self._postings(self._copies.where("id = original"), cutoff), ["term_id"], "id")
         copied = self._copies.where((F.col("id") != F.col("original")) & (settled("own_cosine") >= min_cosine))
         with_themselves = copied.selectExpr("original AS a", "original AS b", "least(own_cosine, 1D)").distinct()
         return self._verified(_candidates(blocked, cutoff), min_cosine).union(with_themselves)
 
-    def _verified(self, pairs: DataFrame, min_cosine: float) -> DataFrame:
+    def _with_vectors(self, pairs: DataFrame) -> DataFrame:
+        """Add both vectors to each pair, spreading the pairs evenly even if one document is in most of them."""
         vectors = self._vectors.select("id", "term_id", "weight")
-        pairs = pairs.repartition(task_width(pairs.sparkSession), "a", "b")
-        for side in "ab":
-            pairs = pairs.join(vectors.toDF(side, f"terms_{side}", f"weights_{side}"), side)
-        cosines = pairs.mapInArrow(_cosines, "a bigint, b bigint, cosine double")
+        a, b = (vectors.toDF(side, f"terms_{side}", f"weights_{side}") for side in "ab")
+        if fits_broadcast(vectors):
+            pairs = pairs.repartition(task_width(pairs.sparkSession), "a", "b")
+            return pairs.join(F.broadcast(a), "a").join(F.broadcast(b), "b")
+        return salted_join(salted_join(materialize(pairs), a, ["a"], "inner"), b, ["b"], "inner")
+
+    def _verified(self, pairs: DataFrame, min_cosine: float) -> DataFrame:
+        cosines = self._with_vectors(pairs).mapInArrow(_cosines, "a bigint, b bigint, cosine double")
         return cosines.where(settled("cosine") >= min_cosine)
 
 

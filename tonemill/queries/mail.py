@@ -99,8 +99,8 @@ def similar_mail_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_mails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mail's five closest matches down to a cosine of 0.5, found through its rarer terms only."""
-    nearest = SimilarityIndex(_corpus(spark, data_dir)).nearest(k=5, min_cosine=0.5, cutoff=0.55)
+    """Each mail's five closest matches down to a cosine of 0.5. None is missed."""
+    nearest = SimilarityIndex(_corpus(spark, data_dir)).nearest(k=5, min_cosine=0.5)
     return nearest.selectExpr("id AS mail_id", "neighbor_id", "rank", "cosine")
 
 
