@@ -12,12 +12,14 @@ from tests.brute_force import sized
 from tests.helpers import assert_rows
 from tests.point_sets import SETS, landscape, points_table, with_ids
 from tonemill.jobs.clustering import cluster_table
-from tonemill.operators.clustering import approximate, linkage, matrix, quality
+from tonemill.operators.clustering import approximate, linkage, matrix, quality, spanning
 from tonemill.operators.clustering.linkage import LINKAGES
 from tonemill.operators.clustering.points import pair_distances, to_points
+from tonemill.operators.clustering.regions import Sweep
 from tonemill.operators.clustering.spanning import spanning_tree
 from tonemill.operators.clustering.trees import MergeTrees
 from tonemill.plans.limits import BLOCK_ROWS, MATRIX_POINTS, REGION_POINTS, TASK_ROWS
+from tonemill.sources.tables import read_table
 
 MERGE_COLUMNS = ("step", "left_node", "right_node", "height", "size")
 
@@ -222,6 +224,62 @@ def test_approximate_complete_clusters_are_exact_while_every_place_has_its_own_c
     )
 
 
+def scattered(n, seed):
+    rng = random.Random(seed)
+    return with_ids([(rng.randrange(900), rng.randrange(600)) for _ in range(n)], seed)
+
+
+def widest(points, assignments):
+    members = {}
+    for point, cluster in assignments.select("id", "cluster_id").collect():
+        members.setdefault(cluster, []).append(points[point])
+    assert len(members) == 3
+    return max(matrix.distances(*[np.array(places, float)] * 2).max() for places in members.values())
+
+
+def test_approximate_complete_clusters_are_about_as_compact_as_exact_ones_under_any_limits(spark, set_limit):
+    points = scattered(3_000, 11)
+    exact = linkage.flat_clusters(together(spark, points), linkages=["complete"])
+    coarse = approximate.approximate_complete_clusters(together(spark, points), tolerance=0.06)
+    assert widest(points, coarse) <= 1.15 * widest(points, exact)
+    set_limit(REGION_POINTS, 60)
+    set_limit(TASK_ROWS, 2_000)
+    assert_rows(approximate.approximate_complete_clusters(together(spark, points), tolerance=0.06), coarse.collect())
+
+
+@pytest.mark.parametrize(("places", "clusters"), [([(0, 0), (9, 9)] * 5, 3), ([(4, 4)] * 2, 2)])
+def test_approximate_complete_clusters_split_places_if_there_are_too_few(spark, places, clusters):
+    result = approximate.approximate_complete_clusters(together(spark, with_ids(places, 12)))
+    assert len({row.cluster_id for row in result.collect()}) == clusters
+
+
+def test_the_approximate_tree_does_not_depend_on_the_regions(spark, data_dir, set_limit):
+    points = to_points(read_table(spark, data_dir, "map_points"), "point_id", ["x", "y"])[0]
+    in_one_region = approximate.approximate_average_tree(points).select(*MERGE_COLUMNS).collect()
+    set_limit(REGION_POINTS, 250)
+    assert_rows(approximate.approximate_average_tree(points).select(*MERGE_COLUMNS), in_one_region)
+
+
+def line(spark, n, step):
+    return to_points(spark.range(n).selectExpr("id", f"{step} * id AS x", "0 AS y"), "id", ["x", "y"])[0]
+
+
+def test_the_blocks_of_a_long_line_meet_only_their_neighbours(spark, set_limit):
+    set_limit(BLOCK_ROWS, 100)
+    points = line(spark, 10_000, 3)
+    assert spanning._neighboring_tiles(points.rows).count() <= 7 * 10_000, "all pairs would copy each point 100 times"
+    assert_rows(spanning_tree(points).select("a", "b", "height"), [(i, i + 1, 3.0) for i in range(9_999)])
+
+
+@pytest.mark.parametrize(("step", "size"), [(10, 2), (1, 16)])
+def test_a_long_chain_is_cut_in_few_passes(spark, monkeypatch, step, size):
+    passes, advance = [], Sweep.advance
+    monkeypatch.setattr(Sweep, "advance", lambda sweep: passes.append(sweep.n_rows) or advance(sweep))
+    clusters = linkage.complete_linkage_cut(line(spark, 100_000, step), 25)
+    assert clusters.where(f"cluster_id = id - id % {size} AND diameter = {step * (size - 1)}").count() == 100_000
+    assert len(passes) <= 5
+
+
 def test_bad_arguments_are_refused(spark):
     with pytest.raises(ValueError, match="ward"):
         linkage.merge_trees(grouped(spark), ["ward"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -10,21 +11,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonemill.functions.numbers import DECIMALS
 from tonemill.functions.vectors import from_matrix, to_matrix
+from tonemill.operators.clustering.linkage import without_last_links
 from tonemill.operators.clustering.matrix import agglomerate, distances
+from tonemill.operators.clustering.merging import merge_links
 from tonemill.operators.clustering.points import LINK_SCHEMA, Locations, Points
-from tonemill.operators.clustering.regions import Region, Sweep, one_region_limit
+from tonemill.operators.clustering.regions import Region, Sweep
 from tonemill.operators.clustering.trees import number_leaves, number_links
-from tonemill.operators.graph import component_roots
 from tonemill.plans.grouped import with_columns
 from tonemill.plans.joins import lookup_join
-from tonemill.plans.limits import TASK_ROWS
 from tonemill.plans.scratch import materialize, materialize_counted
 from tonemill.plans.tiling import tiles, with_blocks
 
 # A pass that merges less than this share of its clusters is held up by the borders between regions.
 _HELD_UP = 0.05
-_FINEST_GRID = 2**48
 
 
 def _require_plane(points: Points) -> None:
@@ -64,8 +65,8 @@ def _merge_summaries(rows: pa.Table, region: Region) -> tuple[pa.Table, pa.Table
     weights = rows["weight"].to_numpy().astype(float)
     centers, covariances, variances = _moments(rows)
     to_border = np.maximum(region.margin(centers), 0) ** 2 + variances
-    reach = np.maximum(to_border, np.nextafter(rows["clearance"].to_numpy(), np.inf))
-    links, unfinished = agglomerate(_mean_squares(centers, variances), weights, "average", rounded=False, reach=reach)
+    reach = np.maximum(to_border, rows["clearance"].to_numpy() * (1 + 1e-12) + 10.0**-DECIMALS)
+    links, unfinished = agglomerate(_mean_squares(centers, variances), weights, "average", rounded=True, reach=reach)
 
     heights = np.empty(len(links.a))
     for step, (a, b, mean_square) in enumerate(zip(*links)):
@@ -107,60 +108,28 @@ def approximate_average_tree(points: Points) -> DataFrame:
     return number_links(number_leaves(points), links, order=("mean_square", "a", "b"))
 
 
-def _pooled(rows: DataFrame, enough_cells: int) -> tuple[DataFrame, DataFrame]:
-    """Place ``rows`` in the cells (``i``, ``j``) of a grid, and return them with a summary of each cell in use.
+def approximate_complete_clusters(points: Points, k: int = 3, tolerance: float = 0.01) -> DataFrame:
+    """``k`` clusters per group, or one per point if there are fewer, that approximate complete linkage.
 
-    The grid is refined until enough cells are in use, but never further than one task can take.
-    """
-    bounds = rows.selectExpr("min(x)", "min(y)", "greatest(max(x) - min(x), max(y) - min(y))").first()
-    left, bottom, extent = (value or 0.0 for value in bounds)
-    extremes = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy"]
-    side, n_cells = 1, 1
-    while True:
-        side *= max(2, math.isqrt(TASK_ROWS.of(rows) // n_cells))
-        scale = side / (extent or 1)
-        placed = rows.selectExpr(
-            "*", f"floor((x - {left!r}D) * {scale!r}D) AS i", f"floor((y - {bottom!r}D) * {scale!r}D) AS j"
-        )
-        cells = placed.groupBy("i", "j").agg(F.expr("min(id) AS id"), F.expr("count(*) AS size"), *extremes)
-        cells, n_cells, n_divisible = materialize_counted(cells, "true", "min_x < max_x OR min_y < max_y")
-        if n_cells >= enough_cells or not n_divisible or side >= _FINEST_GRID:
-            return placed, cells
-
-
-def _cluster_cells(cells: pa.Table, k: int, max_pools: int) -> pa.Table:
-    """Coarsen the grid to at most ``max_pools`` cells, and merge those by their farthest corners until ``k`` remain."""
-    cells = cells.sort_by("id")
-    ids, grid = cells["id"].to_numpy(), np.column_stack([cells["i"].to_numpy(), cells["j"].to_numpy()])
-    while len(np.unique(grid, axis=0)) > max_pools:
-        grid //= 2
-    _, first_cells, pool_of = np.unique(grid, axis=0, return_index=True, return_inverse=True)
-    names, pool_of = np.unique(ids[first_cells[pool_of]], return_inverse=True)
-
-    spans = []
-    for axis in "xy":
-        low, high = np.full(len(names), np.inf), np.full(len(names), -np.inf)
-        np.minimum.at(low, pool_of, cells[f"min_{axis}"].to_numpy())
-        np.maximum.at(high, pool_of, cells[f"max_{axis}"].to_numpy())
-        spans.append(np.maximum(high[:, None] - low, high - low[:, None]))
-    farthest = np.sqrt(spans[0] ** 2 + spans[1] ** 2)
-    links, _ = agglomerate(farthest, np.ones(len(names)), "complete", rounded=False)
-    a, b, _ = (values[: max(0, len(names) - k)] for values in links.in_merge_order(len(names)))
-    cluster_of = component_roots(a, b, len(names))[pool_of]
-    sizes = np.bincount(cluster_of, cells["size"].to_numpy()).astype(np.int64)
-    return with_columns(cells.select(["i", "j"]), cluster_id=names[cluster_of], cluster_size=sizes[cluster_of])
-
-
-def approximate_complete_clusters(points: Points, k: int = 3) -> DataFrame:
-    """Up to ``k`` clusters of all points together that approximate complete linkage.
-
-    Points are pooled in a bounded number of grid cells, and the cells are merged by the farthest
-    corners of their contents, which overstates a distance by at most two cell diagonals. Points at
-    one place stay together, so there are fewer than ``k`` clusters if there are fewer places.
+    A grid with cells ``tolerance`` times as wide as the group thins it out. The outermost places of each
+    cell are clustered exactly, by as many tasks as it takes, and the others follow the nearest of them.
+    So a distance is off by at most two cell diagonals, whatever the number of points or the task limits.
     """
     _require_plane(points)
-    max_pools = max(one_region_limit(points.rows), 4 * k)
-    placed, cells = _pooled(points.rows.selectExpr("id", "features[0] AS x", "features[1] AS y"), max_pools)
-    schema = "i bigint, j bigint, cluster_id bigint, cluster_size bigint"
-    clusters = cells.groupBy().applyInArrow(lambda table: _cluster_cells(table, k, max_pools), schema)
-    return lookup_join(placed, clusters, ["i", "j"]).select("id", "cluster_id", "cluster_size")
+    locations = Locations.of(points)
+    places = locations.rows.selectExpr("group", "id", "features", "features[0] AS x", "features[1] AS y")
+    side = F.expr("greatest(max(x) - min(x), max(y) - min(y))") * tolerance
+    grids = places.groupBy("group").agg(F.min("x").alias("left"), F.min("y").alias("bottom"), side.alias("side"))
+    cell = "struct(group, floor(try_divide(x - left, side)) AS i, floor(try_divide(y - bottom, side)) AS j) AS cell"
+    placed = lookup_join(places, grids, "group").selectExpr(*places.columns, cell)
+
+    ends = ", ".join(f"min(struct({along} AS along, id, x, y))" for along in ("x", "-x", "y", "-y"))
+    outlines = placed.groupBy("cell").agg(F.expr(f"array({ends}) AS outline"))
+    nearest = "array_min(transform(outline, o -> struct(hypot(x - o.x, y - o.y) AS height, o.id AS a)))"
+    following = lookup_join(placed, outlines, "cell").selectExpr("group", "id", "features", f"inline(array({nearest}))")
+    following = materialize(following)
+
+    outermost = replace(points, rows=following.where("id = a").select("group", "id", "features"))
+    inner_links = following.where("id != a").selectExpr("group", "a", "id AS b", "height")
+    links = reduce(DataFrame.unionByName, [merge_links(outermost, "complete"), inner_links, locations.links])
+    return without_last_links(points, links, k)

@@ -122,6 +122,10 @@ class Sweep:
         self.region_points = max(before, min(4 * before, MATRIX_POINTS.of(self.rows)))
         return self.region_points > before
 
+    def continue_with(self, work: RegionWork) -> None:
+        """Go on with ``work`` that needs no distance matrix, in regions as large as a task's linear pass."""
+        self._work, self.region_points = work, max(self.region_points, TASK_ROWS.of(self.rows))
+
     def _dealt_to_tasks(self, axes: np.ndarray) -> DataFrame:
         """Add the coordinates ``_u`` and ``_v`` along the axes and each group's ``_extent``, and partition by them."""
         undivided = max(one_region_limit(self.rows), self.region_points)
