@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, feed, post
 from tonemill.cli import named_queries
 from tonemill.operators import posts
+from tonemill.plans import lookup as lookups
 from tonemill.plans.grouped import map_groups, schema_with
 from tonemill.plans.joins import lookup_join
 from tonemill.plans.limits import BROADCAST_BYTES
@@ -30,7 +31,7 @@ def plan_of(capsys):
 def test_scoring_parses_once_and_needs_neither_shuffle_nor_python(spark, classifier, plan_of):
     lines = materialize(feed(spark, [post("spark good")]))
     plan = plan_of(classifier.classify(posts.tracked_posts(posts.parse_lines(lines))).where("sentiment = 'Positive'"))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(values") == 1
     assert "Exchange" not in plan and "Python" not in plan
     assert "_buckets" not in plan, "the model must not be copied into the rows"
 
@@ -74,7 +75,7 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, set_limit, h
     assert max(per_task) < 0.4 * sum(per_task)
 
 
-@pytest.mark.parametrize("limit", [0, 1_000, 1 << 20], ids=["joined", "common keys probed", "probed"])
+@pytest.mark.parametrize("limit", [0, 1_000, 1 << 20], ids=["joined", "keys in use probed", "probed"])
 def test_lookups_keep_order_repeats_and_empty_rows(spark, set_limit, limit):
     set_limit(BROADCAST_BYTES, limit)
     lookup = Lookup(spark.range(100).selectExpr("'w' || id AS word", "id"), "word", F.col("id"))
@@ -84,6 +85,27 @@ def test_lookups_keep_order_repeats_and_empty_rows(spark, set_limit, limit):
     assert_rows(lookup.attach(rows, F.col("words"), "values"), cases)
 
 
+def test_lookups_join_only_the_rare_keys_if_those_in_use_are_too_many(spark, set_limit):
+    set_limit(BROADCAST_BYTES, 1_000)
+    lookup = Lookup(spark.range(100).selectExpr("'w' || id AS word", "id"), "word", F.col("id"))
+    cases = [([f"w{i}", "w1", "x"], [i, 1, None]) for i in range(100)]
+    rows = spark.createDataFrame([case[:1] for case in cases], "words array<string>")
+    assert_rows(lookup.attach(rows, F.col("words"), "values"), cases)
+
+
+@pytest.mark.parametrize("limit", [1_000, 1 << 20], ids=["large table", "small table"])
+def test_later_batches_neither_pack_nor_shuffle_the_whole_table(spark, set_limit, monkeypatch, plan_of, limit):
+    set_limit(BROADCAST_BYTES, limit)
+    monkeypatch.delattr(lookups, "salted_join")
+    lookup = Lookup(spark.range(100).selectExpr("'w' || id AS word", "id"), "word", F.col("id"))
+    for batch in range(4):
+        with scratch_scope():
+            found = lookup.attach(spark.range(1), F.array(F.lit(f"w{batch}")), "values")
+            plan = plan_of(found)
+            assert batch == 0 or "collect_list" not in plan or "LeftSemi, BuildRight" in plan
+            assert_rows(found, [(0, [batch])])
+
+
 def test_row_numbers_continue_across_ranges(spark, set_limit):
     set_limit("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(1_000).selectExpr("id < 900 AS big", "-id AS value")

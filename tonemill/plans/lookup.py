@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonemill.plans.joins import salted_join
 from tonemill.plans.limits import BROADCAST_BYTES
 from tonemill.plans.projection import evaluate_once
-from tonemill.plans.scratch import materialize_counted, materialize_numbered
+from tonemill.plans.scratch import materialize_counted, materialize_lasting, materialize_numbered
 from tonemill.plans.sizing import ROW_BYTES, measured_size
 
 # The common entries of a large table are limited in size and in number, which bounds their total.
@@ -19,24 +19,38 @@ class Lookup:
     """A table of unique keys, such as a model's terms, that maps arrays of keys to arrays of values.
 
     A table within the broadcast limit is sent to the tasks and probed in place, so texts are scored
-    without a shuffle and without leaving the JVM. Of a larger one only the most used keys are sent,
-    and the rare ones are joined.
+    without a shuffle and without leaving the JVM. Of a larger one only the keys in use are sent, or,
+    if even those are too many, the most used ones, while the rare ones are joined.
+
+    A lookup that is used again, as by the batches of a stream, stores what it has prepared.
     """
 
     def __init__(self, table: DataFrame, key: str, value: Column):
         self._entries = table.select(F.col(key).alias("_key"), value.alias("_value"))
         self._size = measured_size(self._entries)
+        self._packed = _pack(self._entries, self._size.rows) if self._size.bytes <= BROADCAST_BYTES.of(table) else None
+        self._uses = 0
 
     def attach(self, df: DataFrame, keys: Column, name: str) -> DataFrame:
         """Add the array ``name``, parallel to ``keys``, holding each key's value or null."""
+        self._uses += 1
         keyed = evaluate_once(df, "_keys", keys)
-        if self._size.bytes <= BROADCAST_BYTES.of(df):
-            return _probe(keyed, self._entries, self._size.rows, name).drop("_keys")
-        return self._probe_and_join(keyed, name).drop("_keys")
+        if self._packed is None:
+            return self._probe_and_join(keyed, name).drop("_keys")
+        if self._uses == 2:
+            self._packed = materialize_lasting(self._packed)
+        return _probe(keyed, self._packed, self._size.rows, name).drop("_keys")
 
     def _probe_and_join(self, df: DataFrame, name: str) -> DataFrame:
         rows = materialize_numbered(df, "_row")
-        probed = _probe(rows, *self._common_entries(rows), "_common")
+        in_use = rows.selectExpr("explode(_keys) AS _key").distinct()
+        size = measured_size(in_use)
+        if size.bytes + size.rows * self._size.bytes / self._size.rows <= BROADCAST_BYTES.of(df):
+            needed = self._entries.join(F.broadcast(in_use), "_key", "semi").repartition(1)
+            return _probe(rows, _pack(needed, size.rows), size.rows, name).drop("_row")
+
+        common, n_common = self._common_entries(rows)
+        probed = _probe(rows, _pack(common, n_common), n_common, "_common")
         numbered_keys = "transform(_keys, (key, i) -> struct(i AS _position, key AS _key))"
         missed = f"filter({numbered_keys}, (key, i) -> _common[i] IS NULL)"
         rare = (
@@ -58,18 +72,27 @@ class Lookup:
         return materialize_counted(sized.where(f"bytes <= {_COMMON_ENTRY_BYTES}").drop("bytes"))
 
 
-def _probe(df: DataFrame, entries: DataFrame, n_entries: int, name: str) -> DataFrame:
-    """Look up ``_keys`` in bounded ``entries``, which reach the tasks as the value of a scalar subquery."""
-    # Spark searches a map linearly, so the entries travel as an array of tiny maps indexed by hash.
-    n_buckets = n_entries // 2 + 1
-    packed = (
+def _buckets(n_entries: int) -> int:
+    return n_entries // 2 + 1
+
+
+def _pack(entries: DataFrame, n_entries: int) -> DataFrame:
+    """Bounded ``entries`` as one value. Spark searches a map linearly, so it is an array of tiny maps by hash."""
+    n_buckets = _buckets(n_entries)
+    return (
         entries.selectExpr(f"pmod(xxhash64(_key), {n_buckets}) AS id", "struct(_key, _value) AS entry")
-        .unionByName(df.sparkSession.range(n_buckets, numPartitions=1), allowMissingColumns=True)
+        .unionByName(entries.sparkSession.range(n_buckets, numPartitions=1), allowMissingColumns=True)
         .coalesce(1)
         .groupBy("id")
         .agg(F.expr("collect_list(entry) AS entries"))
         .selectExpr("transform(sort_array(collect_list(struct(id, entries))), b -> map_from_entries(b.entries))")
+        .toDF("packed")
     )
+
+
+def _probe(df: DataFrame, packed: DataFrame, n_entries: int, name: str) -> DataFrame:
+    """Look up ``_keys`` in ``packed`` entries, which reach the tasks as the value of a scalar subquery."""
+    n_buckets = _buckets(n_entries)
     # A lambda may not hold a subquery itself; the optimizer puts it in place of this column.
     values = F.expr(f"transform(_keys, k -> try_element_at(_buckets[int(pmod(xxhash64(k), {n_buckets}))], k))")
     probed = df.withColumn("_buckets", packed.scalar()).withColumn(name, values).drop("_buckets")

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +65,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_lasting(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` until the application ends, even from within a ``scratch_scope``."""
+    return Context().run(materialize, df)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` in a form that is cheap to read twice: as it is if it only selects from files, else materialized."""
 
