@@ -12,7 +12,7 @@ from tonemill.jobs.feed import rescore
 from tonemill.plans.limits import WHOLE_FILE_BYTES
 from tonemill.sources import csv_files
 from tonemill.sources.archive import Archive, archive_records
-from tonemill.sources.documents import read_documents, write_documents
+from tonemill.sources.documents import list_files, read_documents, write_documents
 from tonemill.sources.folders import Folder
 from tonemill.sources.tables import write_table
 from tonemill.sources.versioned import CountTable, VersionedTable
@@ -54,6 +54,14 @@ def test_a_large_csv_file_is_shared_among_tasks(spark, tmp_path, set_limit):
     assert_rows(usable(records), standard_library_records(contents.items()))
 
 
+@pytest.mark.parametrize("limit", [1, 1_000])
+def test_a_byte_order_mark_is_dropped_at_any_file_size(spark, tmp_path, set_limit, limit):
+    set_limit(WHOLE_FILE_BYTES, limit)
+    (tmp_path / "marked.csv").write_text('"1",\ufeffa,neutral,t\n', encoding="utf-8-sig")
+    records = csv_files.csv_records(csv_files.read_csv_files(spark, str(tmp_path)))
+    assert_rows(usable(records).drop("file_id"), [("1", "\ufeffa", "neutral", "t")])
+
+
 def test_bad_csv_records_are_quarantined_with_their_file(spark, tmp_path):
     files = table(spark, "corpus_files", [(7, "1,ok,neutral,\n\n2,short\n3,text,,topic")])
     assert_rows(csv_files.read_labeled_csv(files, f"{tmp_path}/records"), [(7, "1", "ok", "neutral", "")])
@@ -79,6 +87,15 @@ def test_documents_survive_a_trip_through_files(spark, tmp_path):
     assert_rows(read_documents(spark, str(tree)), [*rows, ("a", "binary", None)])
 
 
+def test_a_tree_with_one_top_folder_is_listed_by_many_tasks(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / "top" / str(number)).mkdir(parents=True)
+        (tmp_path / "top" / str(number) / "mail").touch()
+    listed = list_files(spark, tmp_path.as_uri())
+    assert_rows(listed, [(f"top/{number}/mail",) for number in range(40)])
+    assert len(listed.inputFiles()) > 6
+
+
 def counts(spark, **values):
     return spark.createDataFrame(list(values.items()), "key string, n bigint")
 
@@ -103,7 +120,8 @@ def test_an_interrupted_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_counts_add_once_through_replays_and_compaction(spark, tmp_path):
-    CountTable(spark, str(tmp_path), "key string, n bigint", keys=["key"]).upsert(counts(spark, a=100), 0)
+    CountTable(spark, f"{tmp_path}/first", "key string, n bigint", keys=["key"]).upsert(counts(spark, a=100), 0)
+    shutil.copytree(tmp_path / "first", tmp_path, dirs_exist_ok=True)
     (earlier_run,) = (tmp_path / "data").iterdir()
     stored = CountTable(spark, str(tmp_path), "key string, n bigint", keys=["key"], fan_in=2)
     for version in [1, 2, 2, 3, 3, 4, 5, 6, 7, 7, 8, 8]:
@@ -113,6 +131,13 @@ def test_counts_add_once_through_replays_and_compaction(spark, tmp_path):
     assert stored.versions() == [0, 3, 5, 6, 7, 8] and earlier_run.exists()
 
 
+def test_old_versions_go_even_if_every_write_opens_the_table_anew(spark, tmp_path):
+    for version in range(6):
+        stored = VersionedTable(spark, str(tmp_path), "key string, n bigint", fan_in=2)
+        stored.replace(counts(spark, a=version), version)
+    assert stored.versions() == [3, 4, 5]
+
+
 def scored_posts(spark, sentiments):
     rows = [(i, i, "text", sentiment, "spark", NOON + timedelta(days=i)) for i, sentiment in sentiments.items()]
     return spark.createDataFrame(rows, ["line_id", "post_id", "full_text", "sentiment", "keyword", "received_at"])

@@ -1,9 +1,12 @@
 """Streams stopped, restarted and made to repeat a batch end with the same results as an unbroken run."""
 
+import json
 import random
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import NOON, assert_rows, feed, post, table
@@ -11,9 +14,10 @@ from tonemill.operators.counts import split_lines
 from tonemill.operators.naive_bayes import NaiveBayesModel
 from tonemill.operators.spam import SPAM_VOCABULARY, SpamModel
 from tonemill.queries import streams, streams_sql
+from tonemill.sources.archive import Archive
 from tonemill.sources.lines import read_label_stream, read_posts
 from tonemill.sources.tables import stream_parquet
-from tonemill.streaming import dashboard, hashtags, models, sentiment
+from tonemill.streaming import dashboard, deletions, hashtags, models, sentiment
 from tonemill.streaming.runner import UNTIL_CAUGHT_UP
 
 
@@ -173,6 +177,43 @@ def test_streamed_reviews_extend_a_saved_model(spark, deliver, output, classifie
     assert_rows(model.counts.where("term IN ('good', 'news', 'bad')"), [("good", 3, 0), ("news", 1, 0), ("bad", 0, 2)])
 
 
+def test_a_replayed_batch_of_mails_counts_once(spark, deliver, output, stop_list):
+    for mails in ([(1, 0, "free lunch"), (2, 0, "lunch")], [(3, 0, "lunch")]):
+        deliver(table(spark, "mail_files", mails), models.start_frequency_updates, stop_list, crash=True)
+    frequencies = models.frequency_table(spark, output).read().where("term IN ('free', 'lunch')")
+    assert_rows(frequencies.drop("version"), [("free", 1), ("lunch", 3)])
+
+
+def test_hashtag_counts_survive_a_restart(spark, deliver, output):
+    deliver(feed(spark, [post("#a #b"), post("#A")]), hashtags.start_trending_hashtags, crash=True)
+    deliver(feed(spark, [post("#b #b #c")]), hashtags.start_trending_hashtags)
+    assert_rows(dashboard.snapshot_table(spark, output).read(), [(["b", "a", "c"], [3, 2, 1], 1)])
+
+
+def test_withdrawn_posts_are_erased_and_uncounted_once(spark, deliver, output, classifier, monkeypatch):
+    def notice(post_id):
+        return json.dumps({"delete": {"status": {"id": post_id}}})
+
+    def repost(post_id, original_id):
+        return post("", id=post_id, retweeted_status={"id": original_id, "text": "spark good secret"})
+
+    first = [post("spark good secret", id=1), repost(2, 1), post("spark bad", id=3), post("spark good"), notice(5)]
+    deliver(feed(spark, first, first_id=10), deletions.start_purging, classifier)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="compact"):
+        patched.delattr(Archive, "compact")
+        second = [notice(1), notice(1), post("spark bad secret", id=5), notice(77)]
+        deliver(feed(spark, second, first_id=20), deletions.start_purging, classifier)
+    deliver(feed(spark, [notice(2), repost(6, 1)]), deletions.start_purging, classifier)
+
+    withdrawn = [(10, None, 20), (11, None, 0), (22, None, 14), (1, None, 20)]
+    archived = deletions.purged_archive(spark, output).read().select("line_id", "sentiment", "notice_line_id")
+    assert_rows(archived, [*withdrawn, (12, "Negative", None), (13, "Positive", None)])
+    assert_rows(deletions.remaining_counts(spark, output), [("spark", "Negative", 1), ("spark", "Positive", 1)])
+    files = Path(output, "archive").rglob("*.parquet")
+    texts = {text for file in files for text in pq.read_table(file)["text"].to_pylist()}
+    assert texts == {None, "spark bad", "spark good"}
+
+
 def test_no_line_gets_two_spam_scores(spark, deliver, output, stop_list):
     model = SpamModel(SPAM_VOCABULARY, SPAM_VOCABULARY.counts_of({"free": 1}), n_docs=1, df=[0] * len(SPAM_VOCABULARY))
     deliver(feed(spark, [post("FREE")]), models.start_spam_scoring, model, stop_list, crash=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tonemill.jobs.clustering import cluster_table
 from tonemill.jobs.evaluation import evaluate_corpus
-from tonemill.jobs.feed import count_sentiments, relabeled, rescore
+from tonemill.jobs.feed import compact_closed_dates, count_sentiments, relabeled, rescore, trace_captures
 from tonemill.jobs.spam import compare_folders
 from tonemill.operators.cleaning import StopList
 from tonemill.operators.clustering.linkage import LINKAGES
@@ -27,12 +27,13 @@ from tonemill.operators.naive_bayes import NaiveBayesModel, PostClassifier
 from tonemill.plans.sizing import spread
 from tonemill.queries import clusters, evaluation, feed, mail, sentiment, streams, text
 from tonemill.session import build_session
-from tonemill.sources.archive import Archive
+from tonemill.sources.archive import FORMATS, Archive
 from tonemill.sources.csv_files import read_csv_files
 from tonemill.sources.documents import read_documents
 from tonemill.sources.lines import read_label_stream, read_posts, read_word_list
 from tonemill.sources.tables import SCHEMAS, stream_parquet, write_table
 from tonemill.streaming.dashboard import snapshot_table, start_top_labels
+from tonemill.streaming.deletions import PURGE_INTERVAL, remaining_counts, start_purging
 from tonemill.streaming.runner import DEFAULT_INTERVAL, UNTIL_CAUGHT_UP
 from tonemill.streaming.sentiment import archive_of, ranking_table, start_live_sentiment, start_producer
 
@@ -94,25 +95,44 @@ def count(spark: SparkSession, args: Namespace) -> DataFrame:
 def live(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow a feed: archive the scored posts and publish each keyword's running sentiment counts."""
     lines = _feed_stream(spark, args)
-    start_live_sentiment(lines, _classifier(spark, args), args.output, args.interval).awaitTermination()
+    start_live_sentiment(lines, _classifier(spark, args), args.output, args.interval, args.format).awaitTermination()
     return ranking_table(spark, args.output).read()
 
 
 def produce(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow a feed: archive the scored posts and write their labels as lines."""
     lines = _feed_stream(spark, args)
-    start_producer(lines, _classifier(spark, args), args.output, args.interval).awaitTermination()
-    return archive_of(spark, args.output).read()
+    start_producer(lines, _classifier(spark, args), args.output, args.interval, args.format).awaitTermination()
+    return archive_of(spark, args.output, args.format).read()
 
 
 def relabel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Switch the posts of an archive to the labels of another model."""
-    archive = Archive(spark, args.input)
+    archive = Archive(spark, args.input, args.format)
     chosen = archive.read().where(F.col("ingest_date") >= args.since)
     report = rescore(archive, relabeled(chosen, _classifier(spark, args)))
     return report.groupBy("outcome", "previous_sentiment", "sentiment").count()
 
 
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold corrections into an archive's closed dates and merge their files. Prints the folders to delete."""
+    dates, superseded = compact_closed_dates(Archive(spark, args.input, args.format), args.first_open)
+    for path in superseded:
+        print("superseded:", path)
+    return dates
+
+
+def purge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Follow a feed: archive and count the scored posts, and erase those that its delete notices withdraw."""
+    start_purging(_feed_stream(spark, args), _classifier(spark, args), args.output, args.interval).awaitTermination()
+    return remaining_counts(spark, args.output)
+
+
+def trace(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Record what becomes of every line of some capture files, and quarantine the rejected ones."""
+    return trace_captures(spark, args.input, args.output).groupBy("outcome").count()
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow label lines and publish the ten most frequent labels after each batch."""
     if _is_table(args.input):
@@ -152,16 +172,23 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(result, args.output) if args.output else result
 
 
+def _following(interval: str) -> ArgumentParser:
+    follows = ArgumentParser(add_help=False)
+    follows.add_argument("--interval", default=interval, help="time between batches (default: %(default)s)")
+    follows.add_argument(
+        "--once", dest="interval", action="store_const", const=UNTIL_CAUGHT_UP, help="stop after the waiting input"
+    )
+    return follows
+
+
 def _parser() -> ArgumentParser:
-    writes, cleans, scores, follows, tracks = (ArgumentParser(add_help=False) for _ in range(5))
+    writes, cleans, scores, archives, tracks = (ArgumentParser(add_help=False) for _ in range(5))
     writes.add_argument("--output", required=True, help="folder for the results; a stream resumes from it")
     cleans.add_argument("--stop-words", help="table or text file of stop words (default: Spark's English list)")
     scores.add_argument("--model", required=True, help="folder written by the train job")
     tracks.add_argument("--keyword", help="track expression that the JSON lines were captured for")
-    follows.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches (default: %(default)s)")
-    follows.add_argument(
-        "--once", dest="interval", action="store_const", const=UNTIL_CAUGHT_UP, help="stop after the waiting input"
-    )
+    archives.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="file format of the archive")
+    follows = _following(DEFAULT_INTERVAL)
 
     parser = ArgumentParser(prog="tonemill", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -175,13 +202,18 @@ def _parser() -> ArgumentParser:
 
     add_job(train, writes)
     add_job(count, cleans, scores)
-    add_job(live, writes, cleans, scores, tracks, follows)
-    add_job(produce, writes, cleans, scores, tracks, follows)
+    add_job(live, writes, cleans, scores, tracks, follows, archives)
+    add_job(produce, writes, cleans, scores, tracks, follows, archives)
+    add_job(purge, writes, cleans, scores, tracks, _following(PURGE_INTERVAL))
+    add_job(trace, writes)
     add_job(dashboard, writes, follows)
     add_job(evaluate, writes, cleans).add_argument("--lexicon", required=True, help="table of word polarities")
     add_job(spam, writes, cleans).add_argument("--dictionary", required=True, help="table or text file of phrases")
 
-    relabeling = add_job(relabel, cleans, scores)
+    add_job(compact, archives).add_argument(
+        "--first-open", type=date.fromisoformat, help="first ingest date to leave alone (default: the newest)"
+    )
+    relabeling = add_job(relabel, cleans, scores, archives)
     relabeling.add_argument(
         "--since", type=date.fromisoformat, default="1970-01-01", help="first ingest date to change"
     )

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonemill.functions.text import join_tokens
 from tonemill.operators import posts
 from tonemill.operators.naive_bayes import PostClassifier
 from tonemill.operators.reports import sentiment_shares
 from tonemill.sources.archive import Archive
+from tonemill.sources.captures import read_captures
 from tonemill.sources.csv_files import write_scored_csv
+from tonemill.sources.lines import captured_line_id
 from tonemill.sources.tables import write_table
 
 
@@ -24,6 +29,24 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     return write_table(posts.rejected_posts(posts.parse_lines(lines)), output)
 
 
+def trace_captures(spark: SparkSession, captures: str, output: str) -> DataFrame:
+    """Record what became of every line in a folder of capture files, by ``file_name`` and ``line_number``.
+
+    ``output`` gets a folder per ``outcome``: ``accepted``, or the reason of a rejection. Those of the
+    rejections are the quarantine, and hold the lines' content too.
+    """
+    traced = posts.parse_lines(read_captures(spark, captures)).select(
+        "file_name",
+        "line_number",
+        captured_line_id(),
+        F.expr("if(truncated IS NULL, NULL, post_id) AS post_id"),
+        F.expr("if(reason IS NULL, NULL, raw_line) AS raw_line"),
+        F.expr("coalesce(reason, 'accepted') AS outcome"),
+    )
+    traced.write.parquet(output, partitionBy="outcome")
+    return spark.read.schema(traced.schema).parquet(output).select("file_name", "line_number", "outcome", "post_id")
+
+
 def export_csv(lines: DataFrame, classifier: PostClassifier, output: str) -> None:
     """Append the sentiment and cleaned text of every tracked post to a CSV folder."""
     scored = classifier.classify(posts.tracked_posts(posts.parse_lines(lines)))
@@ -48,3 +71,16 @@ def rescore(archive: Archive, records: DataFrame) -> DataFrame:
                 WHEN previous_sentiment IS NULL THEN 'inserted'
                 ELSE 'updated' END AS outcome""",
     )
+
+
+def compact_closed_dates(archive: Archive, first_open: date | None = None) -> tuple[DataFrame, list[str]]:
+    """Compact the dates before ``first_open``, by default all but the newest.
+
+    Returns each ``ingest_date`` with ``is_closed`` and its ``n_files`` afterwards, and the superseded
+    folders of earlier runs, which ``Archive.compact`` leaves for their owner to delete.
+    """
+    dates = archive.dates()
+    first_open = first_open or max(dates, default=date.max)
+    left = archive.compact(day for day in dates if day < first_open)
+    is_closed = (F.col("ingest_date") < first_open).alias("is_closed")
+    return archive.file_counts().select("ingest_date", is_closed, "n_files"), left

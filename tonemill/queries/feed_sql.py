@@ -8,7 +8,7 @@ def _typed(path: str, json_types: str, sql_type: str) -> str:
     return f"CASE WHEN json_type(post, {path}) IN ({json_types}) THEN {value} END"
 
 
-def _integer(field: str) -> str:
+def json_integer(field: str) -> str:
     return _typed(f"'$.{field}'", "'BIGINT', 'UBIGINT'", "BIGINT")
 
 
@@ -42,11 +42,11 @@ objects AS (
     SELECT *, CASE WHEN json_valid(raw_line) THEN CASE WHEN json_type(raw_line) = 'OBJECT' THEN raw_line END END AS post
     FROM feed_lines),
 fields AS (
-    SELECT *, {_integer("id")} AS post_id, epoch_ms({_integer("timestamp_ms")}) AS created_at,
-        {_integer("user.id")} AS user_id, {_string("'$.lang'")} AS lang, {_boolean("truncated")} AS truncated,
+    SELECT *, {json_integer("id")} AS post_id, epoch_ms({json_integer("timestamp_ms")}) AS created_at,
+        {json_integer("user.id")} AS user_id, {_string("'$.lang'")} AS lang, {_boolean("truncated")} AS truncated,
         {_string("'$.text'")} AS text, {_number("lon")} AS lon, {_number("lat")} AS lat,
         coalesce(json_type(post, '$.retweeted_status') = 'OBJECT', false) AS is_repost,
-        {_integer("retweeted_status.id")} AS original_id,
+        {json_integer("retweeted_status.id")} AS original_id,
             {_boolean("retweeted_status.truncated")} AS original_truncated,
         make_timestamp(epoch_us(received_at)) AS received_utc
     FROM objects),

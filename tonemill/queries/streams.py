@@ -12,7 +12,7 @@ from tonemill.plans.scratch import scratch_folder
 from tonemill.plans.sizing import spread
 from tonemill.queries import inputs
 from tonemill.sources.tables import read_table, stream_table
-from tonemill.streaming import dashboard, hashtags, models, sentiment
+from tonemill.streaming import dashboard, deletions, hashtags, models, sentiment
 from tonemill.streaming.runner import UNTIL_CAUGHT_UP, replay
 
 
@@ -48,6 +48,15 @@ def distinct_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.distinct_count_table(spark, output).read().drop("version")
 
 
+def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after the feed has arrived in three batches, with the posts that its notices withdraw erased."""
+    output, classifier = scratch_folder(spark), inputs.classifier(spark, data_dir)
+    for lines in replay(read_table(spark, data_dir, "feed_lines"), deliveries=3):
+        deletions.start_purging(lines, classifier, output, UNTIL_CAUGHT_UP).awaitTermination()
+    archive = deletions.purged_archive(spark, output)
+    return archive.read().select("line_id", "keyword", "text", "sentiment", "notice_line_id")
+
+
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published top ten hashtags of the feed."""
     output = scratch_folder(spark)

@@ -1,6 +1,6 @@
 """The final results of the streaming queries in DuckDB's SQL."""
 
-from tonemill.queries.feed_sql import FEED_STEPS
+from tonemill.queries.feed_sql import FEED_STEPS, json_integer
 from tonemill.queries.mail_sql import FULL_TFIDF, POST_SPAM_STEPS
 from tonemill.queries.sentiment_sql import HASHTAGS, MODEL_STEPS, SCORED_STEPS
 
@@ -17,6 +17,17 @@ SCORE_FEED_TO_ARCHIVE = f"""WITH {SCORED_STEPS}
 SELECT line_id, full_text AS text, sentiment, keyword, received_utc AS ingested_at, received_utc::DATE AS ingest_date
 FROM classified"""
 
+PURGE_DELETED_POSTS = f"""WITH {SCORED_STEPS},
+notices AS (
+    SELECT {json_integer("delete.status.id")} AS id, min(line_id) AS notice
+    FROM lines WHERE reason = 'control' GROUP BY ALL),
+noticed AS (
+    SELECT classified.*, least(own.notice, original.notice) AS notice_line_id
+    FROM classified LEFT JOIN notices own ON own.id = post_id LEFT JOIN notices original ON original.id = original_id)
+SELECT line_id, keyword, if(notice_line_id IS NULL, full_text, NULL) AS text,
+    if(notice_line_id IS NULL, sentiment, NULL) AS sentiment, notice_line_id
+FROM noticed"""
+
 WINDOWED_SENTIMENT = f"""WITH {SCORED_STEPS}
 SELECT keyword, date_trunc('hour', coalesce(created_at, received_utc)) AS window_start, sentiment, count(*) AS n,
     count(*) FILTER (received_utc > created_at + INTERVAL 10 MINUTE) AS n_late

@@ -2,34 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.sources.folders import Folder
 
 
-def append_once(
-    df: DataFrame, path: str, batch_id: int, partition: str | None = None, file_format: str = "parquet"
-) -> list[str]:
-    """Add a batch under ``path/[partition=value/]batch=N`` and return its folders.
+@contextmanager
+def staged_partitions(df: DataFrame, root: Folder, column: str, file_format: str) -> Iterator[list[Folder]]:
+    """Write ``df`` where readers of ``root`` do not look, and give its folder for each value of ``column``."""
+    with root.staging() as staging:
+        written = staging / "rows"
+        df.write.save(written.path, file_format, partitionBy=column)
+        yield [written / name for name in written.names() if name.startswith(f"{column}=")]
+
 
-    The batch is written aside and each folder is then renamed into place, so readers never see half
-    a file. A replay after a failure fills in the folders that are missing and leaves the others.
+def append_once(df: DataFrame, path: str, batch_id: int, file_format: str = "parquet") -> None:
+    """Add a batch under ``path/batch=N``, in as few files as its size allows.
+
+    The batch is written aside and then renamed into place, so readers never see half a file and a
+    replay adds nothing.
     """
     root = Folder(df.sparkSession, path)
-    batch = f"batch={batch_id}"
-    with root.staging() as staging:
-        written = staging / "rows"
-        df.write.save(written.path, file_format, partitionBy=partition)
-        if partition:
-            moves = [
-                (written / name, root / name / batch) for name in written.names() if name.startswith(f"{partition}=")
-            ]
-        else:
-            moves = [(written, root / batch)]
-        for source, target in moves:
-            if not target.exists():
-                source.move_to(target)
-    return [target.path for _, target in moves]
+    target = root / f"batch={batch_id}"
+    if not target.exists():
+        with root.staging() as staging:
+            df.hint("rebalance").write.save((staging / "rows").path, file_format)
+            (staging / "rows").move_to(target)
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,62 +1,244 @@
-"""The archive of scored posts."""
+"""The archive of scored posts.
+
+::
+
+    ingest_date=D/batch=N               the posts of date D that batch N appended
+    ingest_date=D/batch=before-N-V      all of date D before batch N and revision V, compacted
+    _revised/revision=V/ingest_date=D   the corrections of revision V
+    _latest/N                           the last batch that is appended in full
+
+Every folder comes into being by one rename, and the names alone tell which ones count.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+import pyarrow as pa
+from pyarrow import dataset, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tonemill.functions.clock import utc_date
-from tonemill.sources.appends import append_once, read_appended
+from tonemill.sources.appends import staged_partitions
 from tonemill.sources.folders import Folder
-from tonemill.sources.tables import stream_parquet
-from tonemill.sources.versioned import VersionedTable
 
-_FILE_SCHEMA = "line_id bigint, post_id bigint, text string, sentiment string, keyword string, ingested_at timestamp"
-_SCHEMA = f"{_FILE_SCHEMA}, ingest_date date"
+FORMATS = ("parquet", "orc")
+#: The columns of a record before its ``ingest_date``.
+RECORD_SCHEMA = "line_id bigint, post_id bigint, text string, sentiment string, keyword string, ingested_at timestamp"
+_KEY = ["ingest_date", "line_id"]
+_COMPACTED = "batch=before-"
 
 
-def archive_records(scored: DataFrame, at: Column | None = None) -> DataFrame:
-    """Scored posts as the archive keeps them: raw text, sentiment, keyword and time.
+def archive_records(scored: DataFrame, at: Column | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """Scored posts as the archive keeps them: raw text, sentiment, keyword and time, and the columns ``also``.
 
     The time is the line's arrival unless ``at`` gives another clock, such as ``current_timestamp()``.
     """
     stamped = scored.withColumn("ingested_at", F.col("received_at") if at is None else at)
-    records = stamped.selectExpr("line_id", "post_id", "full_text AS text", "sentiment", "keyword", "ingested_at")
-    return records.withColumn("ingest_date", utc_date("ingested_at"))
+    kept = ("line_id", "post_id", "full_text AS text", "sentiment", "keyword", "ingested_at", *also)
+    return stamped.selectExpr(*kept).withColumn("ingest_date", utc_date("ingested_at"))
+
+
+def _in_force(names: Iterable[str]) -> tuple[dict[str, int], int, int]:
+    """A date's folders that count, each with its last batch; and the first batch and revision not compacted."""
+    batches = [name for name in names if name.startswith("batch=")]
+    marks = [tuple(map(int, name.split("-")[1:])) for name in batches if name.startswith(_COMPACTED)]
+    batch, revision = max(marks, default=(0, 0))
+    appended = {name: int(name.removeprefix("batch=")) for name in batches if not name.startswith(_COMPACTED)}
+    compacted = {f"{_COMPACTED}{batch}-{revision}": batch - 1} if marks else {}
+    return compacted | {name: number for name, number in appended.items() if number >= batch}, batch, revision
+
+
+@dataclass(frozen=True)
+class _Day:
+    """The folders of one ingest date, and the name that compacting them would give."""
+
+    posts: list[Folder]
+    corrections: list[Folder]
+    superseded: list[Folder]
+    compacted: Folder
+
+    @property
+    def is_compact(self) -> bool:
+        return [folder.path for folder in self.posts + self.corrections] == [self.compacted.path]
 
 
 class Archive:
-    """Archive records in a Parquet folder divided by ingest date.
+    """Archive records in Parquet or ORC files, divided by ingest date.
 
-    Appended files never change. Corrections lie beside them under ``_revised`` and take their place
-    on reading, so an update costs as much as its own rows, whatever the size of the archive.
+    Corrections lie apart until their date is compacted and take their posts' place on reading, so an
+    update costs as much as its own rows. Batch ids must ascend, and one job at a time may compact.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._revised = VersionedTable(spark, f"{path}/_revised", _SCHEMA, keys=["line_id"])
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", schema: str = RECORD_SCHEMA):
+        if file_format not in FORMATS:
+            raise ValueError(f"Unknown archive format {file_format!r}; choose from {FORMATS}.")
+        self._spark, self._root, self._format, self._schema = spark, Folder(spark, path), file_format, schema
 
     def append(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch of records exactly once and return it as stored."""
-        folders = append_once(records, self._path, batch_id, partition="ingest_date")
-        return self._spark.read.schema(_SCHEMA).option("basePath", self._path).parquet(*folders).drop("batch")
+        stored, stamped = [], records.withColumn("batch_id", F.expr(f"{batch_id}L")).hint("rebalance", "ingest_date")
+        with staged_partitions(stamped, self._root, "ingest_date", self._format) as days:
+            for day in days:
+                in_force, compacted_before, _ = _in_force((self._root / day.name).names())
+                name = next(iter(in_force)) if batch_id < compacted_before else f"batch={batch_id}"
+                stored.append(self._root / day.name / name)
+                if name not in in_force:
+                    day.publish(stored[-1])
+        latest = self._root / "_latest"
+        if not (marks := latest.names()):
+            (latest / str(batch_id)).make()
+        elif int(marks[0]) < batch_id:
+            (latest / marks[0]).move_to(latest / str(batch_id))
+        return self._scan(stored).where(f"batch_id = {batch_id}").drop("batch_id")
 
     def upsert(self, records: DataFrame) -> DataFrame:
-        """Replace or add records by ``line_id``, all or none, and return them as stored."""
-        version = max(self._revised.versions(), default=-1) + 1
-        self._revised.upsert(records, version)
-        return self._revised.read().where(f"version = {version}").drop("version")
+        """Replace or add records by ``ingest_date`` and ``line_id``, all or none, and return them as stored."""
+        revised = self._root / "_revised"
+        target = revised / f"revision={max(self._revisions(), default=-1) + 1}"
+        with staged_partitions(records.hint("rebalance", "ingest_date"), revised, "ingest_date", self._format) as days:
+            if days:
+                days[0].parent.publish(target, [day.name for day in days])
+        return self._scan([target / day.name for day in days], corrections=True).drop("batch_id", "revision")
 
     def read(self) -> DataFrame:
-        """The archive as it is now; later writes do not change the returned frame."""
-        appended = read_appended(self._spark, self._path, _SCHEMA)
-        if not self._revised.versions():
-            return appended
-        revised = self._revised.read().drop("version")
-        return appended.join(revised, "line_id", "left_anti").unionByName(revised)
+        """The archive as it is now. Later appends and upserts do not change the returned frame; compaction ends it."""
+        days = self._days().values()
+        settled = self._scan(folder for day in days if not day.corrections for folder in day.posts)
+        if corrections := [folder for day in days for folder in day.corrections]:
+            revised = _newest(self._scan(corrections, corrections=True))
+            posts = self._scan(folder for day in days if day.corrections for folder in day.posts)
+            settled = settled.unionByName(posts.join(revised, _KEY, "left_anti")).unionByName(revised)
+        return settled.drop("batch_id")
 
     def follow(self) -> DataFrame:
-        """A stream of the records as they are appended."""
-        Folder(self._spark, self._path).make()
-        return stream_parquet(self._spark, self._path, _FILE_SCHEMA)
+        """A stream of the appended records that advances by batch id, so compaction neither repeats nor hides one.
+
+        A consumer that is reading a folder just as it is compacted fails, and goes on rightly when restarted.
+        """
+        self._spark.dataSource.register(_AppendedBatches)
+        reader = self._spark.readStream.format(_AppendedBatches.name()).schema(self._schema)
+        return reader.load(uri=self._root.arrow_uri(), file_format=self._format)
+
+    def dates(self, corrected: bool = False) -> list[date]:
+        """The ingest dates in ascending order, or only those with corrections that are not yet folded in."""
+        return [ingested for ingested, day in self._days().items() if day.corrections or not corrected]
+
+    def file_counts(self) -> DataFrame:
+        """For each ``ingest_date`` the ``n_files`` that hold its posts or corrections, superseded ones included."""
+        counts = []
+        for ingested, day in self._days().items():
+            names = [name for folder in day.posts + day.corrections + day.superseded for name in folder.names()]
+            counts.append((ingested, sum(name[0] not in "._" for name in names)))
+        return self._spark.createDataFrame(counts, "ingest_date date, n_files bigint")
+
+    def compact(self, dates: Iterable[date], rows_per_file: int = 1_000_000) -> list[str]:
+        """Rewrite each of ``dates`` as few files that show every post once, with its final values.
+
+        The folders that this supersedes are removed if this application wrote them. Those of earlier
+        applications are never read again, but are not deleted: their paths are returned.
+        """
+        chosen = set(dates)
+        due = {f"ingest_date={key}": day for key, day in self._days().items() if key in chosen and not day.is_compact}
+        if due:
+            posts = self._scan(folder for day in due.values() for folder in day.posts).withColumn("revision", F.lit(-1))
+            corrections = self._scan((folder for day in due.values() for folder in day.corrections), corrections=True)
+            final = _newest(posts.unionByName(corrections))
+            files = final.groupBy("ingest_date").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+            dealt = final.join(F.broadcast(files), "ingest_date")
+            dealt = dealt.repartition("ingest_date", F.pmod(F.xxhash64("line_id"), "_files")).drop("_files")
+            with staged_partitions(dealt, self._root, "ingest_date", self._format) as written:
+                for folder in written:
+                    folder.publish(due[folder.name].compacted)
+
+        superseded = [folder for key, day in self._days().items() if key in chosen for folder in day.superseded]
+        left = [folder.path for folder in superseded if not folder.is_own]
+        for folder in superseded:
+            if folder.is_own:
+                folder.discard()
+        return left
+
+    def _revisions(self) -> dict[int, Folder]:
+        revised = self._root / "_revised"
+        return {int(name.split("=")[1]): revised / name for name in revised.names() if name.startswith("revision=")}
+
+    def _days(self) -> dict[date, _Day]:
+        revised = [(number, folder / name) for number, folder in self._revisions().items() for name in folder.names()]
+        names = {*self._root.names(), *(folder.name for _, folder in revised)}
+        days = {}
+        for home in (self._root / name for name in sorted(names) if name.startswith("ingest_date=")):
+            present = [name for name in home.names() if name.startswith("batch=")]
+            in_force, _, first_open = _in_force(present)
+            own = {number: folder for number, folder in revised if folder.name == home.name}
+            mark = max(in_force.values(), default=-1) + 1, max(first_open, max(own, default=-1) + 1)
+            days[date.fromisoformat(home.name.split("=")[1])] = _Day(
+                posts=[home / name for name in in_force],
+                corrections=[folder for number, folder in own.items() if number >= first_open],
+                superseded=[home / name for name in present if name not in in_force]
+                + [folder for number, folder in own.items() if number < first_open],
+                compacted=home / f"{_COMPACTED}{mark[0]}-{mark[1]}",
+            )
+        return days
+
+    def _scan(self, folders: Iterable[Folder], corrections: bool = False) -> DataFrame:
+        schema = f"{self._schema}, batch_id bigint, ingest_date date" + ", revision int" * corrections
+        base = self._root / "_revised" if corrections else self._root
+        reader = self._spark.read.schema(schema).format(self._format)
+        paths = [folder.path for folder in folders]
+        return (reader.option("basePath", base.path) if paths else reader).load(paths).drop("batch")
+
+
+def _newest(records: DataFrame) -> DataFrame:
+    """Each post as its last ``revision`` has it, with the ``batch_id`` that appended it, if any did."""
+    values = [name for name in records.columns if name not in (*_KEY, "batch_id", "revision")]
+    newest = F.max_by(F.struct(*values), "revision").alias("newest"), F.max("batch_id").alias("batch_id")
+    return records.groupBy(*_KEY).agg(*newest).select(*_KEY, "newest.*", "batch_id")
+
+
+class _AppendedBatches(DataSource):
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _BatchReader(self.options["uri"], self.options["file_format"], to_arrow_schema(schema))
+
+
+@dataclass(frozen=True)
+class _BatchReader(DataSourceStreamReader):
+    """An idle trigger looks at one name. Only for new batches are the dates looked into."""
+
+    uri: str
+    file_format: str
+    schema: pa.Schema
+
+    def _names(self, folder: str) -> list[str]:
+        file_system, root = fs.FileSystem.from_uri(self.uri)
+        entries = file_system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
+        return [entry.base_name for entry in entries if entry.base_name[0] not in "._"]
+
+    def initialOffset(self) -> dict:
+        return {"batch": -1}
+
+    def latestOffset(self) -> dict:
+        return {"batch": max(map(int, self._names("_latest")), default=-1)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [
+            InputPartition((f"{day}/{folder}/{file}", start["batch"], end["batch"]))
+            for day in self._names("")
+            for folder, last_batch in _in_force(self._names(day))[0].items()
+            if last_batch > start["batch"]
+            for file in self._names(f"{day}/{folder}")
+        ]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        file, after, last = partition.value
+        file_system, root = fs.FileSystem.from_uri(self.uri)
+        wanted = (dataset.field("batch_id") > after) & (dataset.field("batch_id") <= last)
+        records = dataset.dataset(f"{root}/{file}", format=self.file_format, filesystem=file_system)
+        for batch in records.to_batches(columns=self.schema.names, filter=wanted):
+            if batch.num_rows:
+                yield batch.cast(self.schema)

@@ -26,7 +26,7 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files under ``path`` as pieces ``csv_text`` of whole records, with the file's path as ``file_id``.
 
     A small file is one piece. A large one is read in splits, which Spark's CSV reader cannot do when
-    fields may hold line ends.
+    fields may hold line ends. A byte-order mark is not part of the text.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.of(files)
@@ -37,7 +37,9 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS position",
         "value AS line",
     )
-    return whole.selectExpr("_metadata.file_path AS file_id", "value AS csv_text").union(_rejoined(materialize(lines)))
+    # Reading by lines drops a byte-order mark by itself.
+    pieces = whole.select(F.expr("_metadata.file_path AS file_id"), F.regexp_replace("value", r"\A\uFEFF", ""))
+    return pieces.toDF("file_id", "csv_text").union(_rejoined(materialize(lines)))
 
 
 def _with_quote_states(lines: DataFrame) -> DataFrame:

@@ -7,18 +7,19 @@ size of a corpus. Here the tasks list the folders and read the files, through Ar
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from tonemill.plans.scratch import materialize_counted
 from tonemill.plans.sizing import task_width
 from tonemill.sources.folders import Folder
 
 _FILES_PER_BATCH = 256
-_HIDDEN = re.compile("(^|/)[._]")
+_ENTRIES_PER_BATCH = 10_000
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
@@ -39,29 +40,27 @@ def write_documents(documents: DataFrame, path: str) -> None:
     files.mapInArrow(write, "files bigint").write.save(format="noop", mode="append")
 
 
-def _listing(uri: str, folder: str, recursive: bool) -> pa.RecordBatch:
-    """The visible entries of ``folder``, with paths relative to the tree's root."""
-    file_system, root = fs.FileSystem.from_uri(uri)
-    entries = file_system.get_file_info(fs.FileSelector(posixpath.join(root, folder), recursive=recursive))
-    rows = [{"path": posixpath.relpath(entry.path, root), "is_file": entry.is_file} for entry in entries]
-    visible = [row for row in rows if not _HIDDEN.search(row["path"])]
-    return pa.RecordBatch.from_pylist(visible, pa.schema({"path": pa.string(), "is_file": pa.bool_()}))
-
-
-def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _listing(uri, "", recursive=False)
+def list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """The relative ``path`` of each visible file of a tree. Each level's folders are shared among the tasks."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch
-            for entry in batch.to_pylist():
-                if not entry["is_file"]:
-                    yield _listing(uri, entry["path"], recursive=True)
-
-    schema = "path string, is_file boolean"
-    top_level = spark.range(1, numPartitions=1).mapInArrow(list_root, schema)
-    return top_level.repartition(task_width(spark), "path").mapInArrow(list_folders, schema).where("is_file")
+        file_system, root = fs.FileSystem.from_uri(uri)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            listed = file_system.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
+            visible = [entry for entry in listed if entry.base_name[0] not in "._"]
+            for start in range(0, len(visible), _ENTRIES_PER_BATCH):
+                entries = visible[start : start + _ENTRIES_PER_BATCH]
+                paths = [posixpath.join(folder, entry.base_name) for entry in entries]
+                yield pa.record_batch({"path": paths, "is_file": [entry.is_file for entry in entries]})
+
+    levels, folders, n_folders = [], spark.sql("SELECT '' AS path"), 1
+    while n_folders:
+        dealt = folders.repartition(min(n_folders, task_width(spark)), "path")
+        entries = dealt.mapInArrow(list_folders, "path string, is_file boolean")
+        entries, n_folders = materialize_counted(entries, "NOT is_file")
+        levels.append(entries.where("is_file").select("path"))
+        folders = entries.where("NOT is_file")
+    return reduce(DataFrame.union, levels)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -85,6 +84,6 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             for start in range(0, len(paths), _FILES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(map(document, paths[start : start + _FILES_PER_BATCH])))
 
-    files = _list_files(spark, uri).repartition(task_width(spark), "path")
+    files = list_files(spark, uri).repartition(task_width(spark), "path")
     contents = files.mapInArrow(read, "folder string, name string, content binary")
     return contents.selectExpr("folder", "name", "try_validate_utf8(string(content)) AS text")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folders that this process made and has not yet removed. No others are ever removed.
+_made: set[str] = set()
+
 
 class Folder:
     """A path on a Hadoop-compatible file system."""
@@ -16,11 +19,23 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._made_here = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
+    @property
+    def is_own(self) -> bool:
+        """Whether this run made the folder, and so may remove it."""
+        return self.path in _made
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -41,14 +56,18 @@ class Folder:
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         file_system, path = self._resolve()
-        entries = file_system.listStatus(path) if file_system.exists(path) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not file_system.exists(path):
+            return []
+        # Joined in the JVM, because a call per entry is slow for long listings.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
     def make(self) -> None:
         """Make the folder and its parents, unless they exist."""
         file_system, path = self._resolve()
-        if not file_system.exists(path):
-            self._made_here = file_system.mkdirs(path)
+        if not file_system.exists(path) and file_system.mkdirs(path):
+            _made.add(self.path)
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder to ``target``, which must not exist yet."""
@@ -58,15 +77,21 @@ class Folder:
         if file_system.exists(destination) or not file_system.rename(path, destination):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def publish(self, target: Folder, parts: Sequence[str] = ()) -> None:
+        """Move what this run has just written into place, where it and its subfolders ``parts`` stay its own."""
+        self.move_to(target)
+        _made.update([target.path, *((target / name).path for name in parts)])
+
     def discard_on_exit(self) -> None:
-        """Have the folder removed when the application ends. Only the object that made it may do so."""
+        """Have the folder removed when the application ends. Only the run that made it may do so."""
         file_system, path = self._own()
         file_system.deleteOnExit(path)
 
     def discard(self) -> None:
-        """Remove the folder. Only the object that made it may do so."""
+        """Remove the folder. Only the run that made it may do so."""
         file_system, path = self._own()
         file_system.delete(path, True)
+        _made.discard(self.path)
 
     @contextmanager
     def staging(self) -> Iterator[Folder]:
@@ -79,6 +104,6 @@ class Folder:
             folder.discard()
 
     def _own(self):
-        if not self._made_here:
+        if not self.is_own:
             raise PermissionError(f"{self.path} was not made by this run")
         return self._resolve()

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.sources.captures import read_captures
 from tonemill.sources.tables import batch_bytes
 
 
 def read_posts(spark: SparkSession, path: str, keyword: str = "", streaming: bool = False) -> DataFrame:
     """Read files of JSON lines, captured for the subscription ``keyword``, as feed lines.
 
-    ``received_at`` is the time of the line's file. Text has no ids, so each read gives the lines
-    its own: serial numbers in a batch, and random 64-bit ones in a stream.
+    A line's id is its number plus a hash of its file's name, so every read gives the same ids, and
+    ``read_captures`` leads back from an id to the line. ``received_at`` is the time of the file.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark)) if streaming else spark.read
-    return reader.text(path, recursiveFileLookup=True).select(
-        (F.xxhash64(F.uuid()) if streaming else F.monotonically_increasing_id()).alias("line_id"),
-        F.lit(keyword).alias("keyword"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("raw_line"),
-    )
+    lines = read_captures(spark, path, streaming)
+    return lines.select(captured_line_id(), F.lit(keyword).alias("keyword"), "received_at", "raw_line")
+
+
+def captured_line_id() -> Column:
+    """The ``line_id`` of a row of ``read_captures``."""
+    return F.expr("shiftright(xxhash64(file_name), 1) + line_number AS line_id")
 
 
 def read_label_stream(spark: SparkSession, source: str = "text", keyword: str = "", **options: str) -> DataFrame:
@@ -29,7 +30,9 @@ def read_label_stream(spark: SparkSession, source: str = "text", keyword: str =
     ``text`` takes a ``path`` and can be replayed after a failure; ``socket`` takes ``host`` and
     ``port`` and cannot.
     """
-    defaults = {"recursiveFileLookup": "true"} if source == "text" else {}
+    defaults = {"recursiveFileLookup": "true", "maxBytesPerTrigger": batch_bytes(spark)} if source == "text" else {}
+    if "maxFilesPerTrigger" in options:
+        defaults.pop("maxBytesPerTrigger", None)
     lines = spark.readStream.format(source).options(**{**defaults, **options}).load()
     return lines.select(
         F.current_timestamp().alias("received_at"), F.lit(keyword).alias("keyword"), F.expr("string(value) AS raw_line")

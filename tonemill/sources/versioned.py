@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.plans.joins import lookup_join
 from tonemill.sources.folders import Folder
 
 
@@ -50,7 +51,7 @@ class VersionedTable:
 
     An upsert writes only the changed rows. Whenever ``fan_in`` folders of one tier have gathered they
     are folded into one of the next, so reads stay short and old rows are seldom rewritten. The last
-    ``fan_in`` versions stay readable; what this object wrote for older ones only is removed.
+    ``fan_in`` versions stay readable; what this application wrote for older ones only is removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), fan_in: int = 16):
@@ -58,7 +59,6 @@ class VersionedTable:
         self._schema = f"{schema}, version bigint"
         self._keys = list(keys)
         self._fan_in = fan_in
-        self._written: dict[_Commit, tuple[Folder, Folder]] = {}
 
     def versions(self) -> list[int]:
         """The versions on record, oldest first."""
@@ -70,6 +70,11 @@ class VersionedTable:
         rows = self._scan(commits)
         return self._combined(rows) if len(commits) > 1 else rows
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some distinct ``keys``. Other rows are passed over before anything is shuffled."""
+        rows = self._scan(_in_force(self._commits(), None))
+        return self._combined(lookup_join(rows, keys, self._keys, "semi"))
+
     def replace(self, df: DataFrame, version: int) -> None:
         """Publish ``df`` as the whole table. Nothing is published if it is empty."""
         self._commit(self._stamped(df, version), version, since=0, tier=0)
@@ -114,14 +119,15 @@ class VersionedTable:
             data.discard()
             return
         marker.make()
-        self._written[commit] = (marker, data)
         self._prune(commits, oldest_kept=version - self._fan_in)
 
     def _prune(self, commits: Sequence[_Commit], oldest_kept: int) -> None:
         needed = _in_force(commits, before=oldest_kept + 1)
-        for commit in [commit for commit in self._written if commit.version < oldest_kept and commit not in needed]:
-            for folder in self._written.pop(commit):
-                folder.discard()
+        for commit in commits:
+            marker, data = self._root / "commits" / commit.name, self._root / "data" / commit.name
+            if commit.version < oldest_kept and commit not in needed and marker.is_own:
+                marker.discard()
+                data.discard()
 
 
 class CountTable(VersionedTable):
@@ -129,3 +135,10 @@ class CountTable(VersionedTable):
 
     def _combine(self, column: str) -> Column:
         return F.sum(column)
+
+
+class MinimumTable(VersionedTable):
+    """A versioned table that keeps the least value ever written for each key."""
+
+    def _combine(self, column: str) -> Column:
+        return F.min(column)

@@ -21,9 +21,9 @@ from tonemill.sources.versioned import CountTable, VersionedTable
 from tonemill.streaming.runner import DEFAULT_INTERVAL, start
 
 
-def archive_of(spark: SparkSession, output: str) -> Archive:
+def archive_of(spark: SparkSession, output: str, file_format: str = "parquet") -> Archive:
     """The archive that the producer or the live job keeps under ``output``."""
-    return Archive(spark, f"{output}/archive")
+    return Archive(spark, f"{output}/archive", file_format)
 
 
 def ranking_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -44,10 +44,14 @@ def distinct_count_table(spark: SparkSession, output: str) -> CountTable:
 
 
 def start_producer(
-    lines: DataFrame, classifier: PostClassifier, output: str, interval: str | None = DEFAULT_INTERVAL
+    lines: DataFrame,
+    classifier: PostClassifier,
+    output: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Score each tracked post, append it to the archive, and write its label as a line under ``output/labels``."""
-    archive = archive_of(lines.sparkSession, output)
+    archive = archive_of(lines.sparkSession, output, file_format)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         scored = classifier.classify(tracked_posts(parse_lines(spread(batch))))
@@ -57,13 +61,17 @@ def start_producer(
 
 
 def start_live_sentiment(
-    lines: DataFrame, classifier: PostClassifier, output: str, interval: str | None = DEFAULT_INTERVAL
+    lines: DataFrame,
+    classifier: PostClassifier,
+    output: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """The whole live job: set bad lines aside under ``output/rejected``, archive scored posts, publish the ranking.
 
     A batch is counted from what the archive stored of it, so the two cannot disagree.
     """
-    archive, ranking = archive_of(lines.sparkSession, output), ranking_table(lines.sparkSession, output)
+    archive, ranking = archive_of(lines.sparkSession, output, file_format), ranking_table(lines.sparkSession, output)
     needed = ("line_id", "keyword", "received_at", "post_id", "lang", "full_text", "reason")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
