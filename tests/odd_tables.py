@@ -76,6 +76,7 @@ def odd_tables():
     labeled = [
         (i // 2 - 9, text, labels[i % 8], [None, "a", "A"][i % 3]) for i, text in enumerate([*TEXTS, None, "bad"] * 4)
     ]
+    one_sided = [(7, "Splendid, splendid... 😀", "positive", "a"), (8, "dreary", "negative", "a")]
     reviews = [("good fun", "positive"), ("good plot", "positive"), (None, "positive"), ("Love, love...", "positive")]
     reviews += [("bad plot", "negative"), ("bad dull", "negative"), ("", "negative"), ("awful seeurl", "negative")]
     label_lines = ["Positive", "Negative\nNegative\n", None, "", "Positive\r", "é\n😀\n￮", *"abcdefghijkl", "l\nl\nl"]
@@ -84,7 +85,7 @@ def odd_tables():
         "label_lines": [
             (NOON + timedelta(seconds=i * i * 7 % 40_000), "ab"[i % 2], line) for i, line in enumerate(label_lines * 5)
         ],
-        "labeled_posts": labeled + labeled[:3],
+        "labeled_posts": labeled + labeled[:3] + one_sided * 12,
         "corpus_files": [
             (1, '1,great,positive,t\r\n\r\n"2","a, ""b""\r\nc\\",neutral,,extra\r3,short,neutral\n4,x,,t\n'),
             (2, 'id,text,label,topic\n5,say "bad",negative,t\n"6"x,"a"b"c,irrelevant,""\n'),

@@ -6,6 +6,7 @@ from importlib import import_module
 import pytest
 
 from tests.helpers import assert_rows
+from tests.query_columns import COLUMNS
 from tonemill.cli import named_queries
 from tonemill.plans.limits import BLOCK_ROWS, BROADCAST_BYTES, LITERAL_WORDS
 
@@ -37,11 +38,11 @@ def finished():
 
 @pytest.fixture
 def run_query(spark, request, finished):
-    """Give a query's columns and rows. Small queries mostly wait, so the cases of one test run side by side."""
+    """Give a query's typed columns and rows. Small queries mostly wait, so the cases of one test run side by side."""
 
     def collect(name, folder):
         result = QUERIES[name](spark, folder)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     def run(name, folder):
         if request.function not in finished:
@@ -59,7 +60,7 @@ def compare(run_query, run_sql):
         expected_columns, expected = run_sql(STATEMENTS[name], folder)
         columns, rows = run_query(name, folder)
         assert expected
-        assert columns == expected_columns
+        assert [column for column, _ in columns] == expected_columns
         assert_rows(rows, expected)
 
     return check
@@ -94,5 +95,6 @@ def test_with_groups_split_into_many_blocks(compare, odd_dir, set_limit, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(run_query, empty_dir, name):
-    _, rows = run_query(name, empty_dir)
+    columns, rows = run_query(name, empty_dir)
+    assert ", ".join(map(" ".join, columns)) == COLUMNS[name]
     assert len(rows) == FIXED_ROWS.get(name, 0)

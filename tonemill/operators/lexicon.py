@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.labels import polarity_label, polarity_sign_label
 from tonemill.functions.numbers import settled
+from tonemill.functions.text import word_tokens
 from tonemill.operators.cleaning import StopList, clean_for_eval, clean_for_stream
 from tonemill.plans.lookup import Lookup
 from tonemill.plans.projection import evaluate_once
@@ -64,3 +65,26 @@ class Lexicon:
         """Clean ``full_text`` as the live job does, and add ``polarity`` and the ``sentiment`` of its sign."""
         scored = self.polarity(clean_for_stream(posts, stop_list))
         return scored.withColumn("sentiment", polarity_sign_label(F.col("polarity")))
+
+
+def lexicon_gaps(
+    labeled: DataFrame, lexicon: DataFrame, stop_list: StopList, min_log_odds: float = 1.0, min_z: float = 1.645
+) -> DataFrame:
+    """The words that the ``lexicon`` table lacks although they lean clearly to the positive or the negative posts.
+
+    A word's smoothed ``log_odds`` compares the shares of each side's posts that hold it, and its
+    ``z_score`` divides that by its standard error. Both must reach their bound in absolute value.
+    """
+    sided = labeled.where("label IN ('positive', 'negative')")
+    tallies = [F.expr(f"count_if(label = '{side}') AS n_{side}") for side in ("positive", "negative")]
+    totals = sided.agg(*tallies).first().asDict()
+    positive_share, negative_share = ((F.col(name) + 0.5) / (total + 1) for name, total in totals.items())
+    tokens = clean_for_eval(sided, stop_list).selectExpr("label", "explode(array_distinct(tokens)) AS word")
+    counted = tokens.groupBy("word").agg(*tallies).where(F.size(word_tokens("word")) > 0)
+    scored = (
+        counted.join(lexicon.selectExpr("term AS word"), "word", "left_anti")
+        .withColumn("log_odds", F.log(positive_share) - F.log(negative_share))
+        .withColumn("z_score", F.expr("log_odds / sqrt(1 / (n_positive + 0.5D) + 1 / (n_negative + 0.5D))"))
+    )
+    clear = scored.where((F.abs(settled("log_odds")) >= min_log_odds) & (F.abs(settled("z_score")) >= min_z))
+    return clear.selectExpr("word", "if(log_odds > 0, 'positive', 'negative') AS side", "* EXCEPT (word)")

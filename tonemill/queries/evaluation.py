@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.jobs import evaluation
-from tonemill.operators import experiments, metrics
+from tonemill.operators import experiments, lexicon, metrics
 from tonemill.operators.cleaning import clean_for_eval
 from tonemill.operators.naive_bayes import cross_validate
 from tonemill.operators.three_class import FoldedTraining
 from tonemill.plans.scratch import scratch_folder
 from tonemill.queries import inputs
-from tonemill.sources.tables import read_texts
+from tonemill.sources.tables import read_table, read_texts
 
 
 def _judged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,12 @@ def evaluate_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_sentiment(labeled, inputs.lexicon(spark, data_dir), inputs.stop_list(spark, data_dir))
 
 
+def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that lean clearly positive or negative in the labelled posts but are missing from the lexicon."""
+    labeled, known = read_texts(spark, data_dir, "labeled_posts"), read_table(spark, data_dir, "polarity_lexicon")
+    return lexicon.lexicon_gaps(labeled, known, inputs.stop_list(spark, data_dir))
+
+
 def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled post's lexicon polarity and the class that it predicts."""
     scored = inputs.lexicon(spark, data_dir).predict(

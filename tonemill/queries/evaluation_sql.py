@@ -1,7 +1,7 @@
 """The evaluation queries in DuckDB's SQL."""
 
 from tonemill.queries.sentiment_sql import MODEL_STEPS, classified_steps, polarity_of
-from tonemill.queries.text_sql import CSV_STEPS, STOP_WORDS, eval_tokens
+from tonemill.queries.text_sql import CSV_STEPS, STOP_WORDS, WORD, eval_tokens
 
 _CLASSES = ["positive", "negative", "neutral"]
 _JUDGED = "(SELECT * FROM labeled_posts WHERE label NOT IN ('', 'irrelevant'))"
@@ -113,3 +113,18 @@ margins AS (
 SELECT fold, count(*) AS n, count(*) FILTER (if(label = 'positive', margin > 0, margin < 0)) AS n_correct,
     count(*) FILTER (margin = 0) AS n_tied, n_correct / n AS accuracy
 FROM margins GROUP BY fold"""
+
+LEXICON_GAPS = f"""WITH sided AS (
+    SELECT label, list_distinct({eval_tokens("text")}) AS tokens
+    FROM (SELECT *, {STOP_WORDS} AS stop FROM labeled_posts WHERE label IN ('positive', 'negative'))),
+totals AS (SELECT count(*) FILTER (label = 'positive') AS pos, count(*) FILTER (label = 'negative') AS neg FROM sided),
+words AS (
+    SELECT word, count(*) FILTER (label = 'positive') AS n_positive, count(*) FILTER (label = 'negative') AS n_negative
+    FROM (SELECT label, unnest(tokens) AS word FROM sided)
+    WHERE regexp_full_match(word, '{WORD}') AND word NOT IN (SELECT term FROM polarity_lexicon) GROUP BY word),
+scored AS (
+    SELECT words.*, ln((n_positive + 0.5) / (pos + 1)) - ln((n_negative + 0.5) / (neg + 1)) AS log_odds,
+        log_odds / sqrt(1 / (n_positive + 0.5) + 1 / (n_negative + 0.5)) AS z_score
+    FROM words, totals)
+SELECT word, if(log_odds > 0, 'positive', 'negative') AS side, * EXCLUDE (word)
+FROM scored WHERE abs(round(log_odds, 9)) >= 1 AND abs(round(z_score, 9)) >= 1.645"""
