@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.plans.joins import fits_broadcast
-from tonemill.plans.scratch import materialize, stored
+from tonemill.plans.scratch import materialize, scratch_folder, scratch_scope, stored
 from tonemill.plans.sizing import spread
+from tonemill.sources.tables import write_table
 
 
 def doc_key() -> Column:
@@ -23,6 +24,13 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def stored_findings(docs: DataFrame, find: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``find`` returns, and remove the far larger intermediate tables that it made on the way."""
+    folder = scratch_folder(docs.sparkSession)
+    with scratch_scope():
+        return write_table(find(), f"{folder}/findings")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """Add ``columns(found)`` to ``docs``, where ``found`` is the document's row of ``findings`` or null.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonemill.llm.arrays import slices_by_weight
-from tonemill.llm.frames import doc_key, unused_name, with_findings
+from tonemill.llm.frames import doc_key, stored_findings, unused_name, with_findings
 from tonemill.llm.minhash import SKETCH, InvertedJoin, MinHash
 from tonemill.llm.texts import BATCH_BYTES, text_function
 from tonemill.operators.graph import connected_components
@@ -50,12 +50,16 @@ def near_duplicate_components(docs: DataFrame, minhash: MinHash = MinHash()) ->
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicate_components`` keeps, with all columns; of repeats of an id and text, one."""
-    verdicts = _components(docs, minhash).groupBy("doc").agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS n"))
-    notable, repeated = materialize_counted(verdicts.where("NOT kept OR n > 1").drop("n"), "kept")
+
+    def dropped_or_repeated() -> DataFrame:
+        by_doc = _components(docs, minhash).groupBy("doc")
+        return by_doc.agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS n")).where("NOT kept OR n > 1").drop("n")
+
+    notable = stored_findings(docs, dropped_or_repeated)
     kept = unused_name()
     judged = with_findings(docs, notable, lambda found: {kept: found.kept})
     survivors = judged.where(F.col(kept).isNull())
-    if repeated:
+    if not notable.where("kept").isEmpty():
         survivors = survivors.union(judged.where(kept).dropDuplicates(["doc_id", "text"]))
     return survivors.drop(kept)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.arrays import from_lists, mix, odd_constants, ranges, rows_of, to_lists, to_struct
-from tonemill.llm.frames import doc_key, unused_name, with_findings
+from tonemill.llm.frames import doc_key, stored_findings, unused_name, with_findings
 from tonemill.llm.texts import Texts, Words, text_function
 from tonemill.plans.joins import salted_join
 from tonemill.plans.scratch import materialize
@@ -123,24 +123,28 @@ class Chunker:
         return to_struct(text=texts.without(goes).to_arrow(), removed=spans)
 
 
-def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker(), spans: str = "removed_spans") -> DataFrame:
-    """Cut from ``text`` the passages that a document with a smaller id holds too, and add their byte ``spans``.
-
-    Of a passage of ``passage_words`` words or more, all but a few words at its edges go. One with fewer
-    than ``stretch_words`` always stays, as do repeats within a document. Rows with one id are one
-    document. Every row is returned; one without an id, a text or a repeat is unchanged.
-    """
+def _repeats(docs: DataFrame, chunker: Chunker) -> DataFrame:
+    """For each ``doc`` the ``numbers`` of its stretches that an earlier one holds too."""
     digests = text_function(chunker.digests, "array<bigint>")("text").alias("digests")
     chunked = materialize(docs.where("doc_id IS NOT NULL").select(doc_key(), digests))
     stretches = chunked.selectExpr("doc.*", "posexplode(digests) AS (number, digest)")
     shared = stretches.groupBy("digest").agg(F.min("id").alias("owner"), F.count("*").alias("n")).where("n > 1")
-    repeats = (
+    return (
         salted_join(stretches, materialize(shared), ["digest"], "inner", rows="n")
         .where("id > owner")
         .groupBy(F.struct("id", "text_hash").alias("doc"))
         .agg(F.collect_list("number").alias("numbers"))
     )
 
+
+def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker(), spans: str = "removed_spans") -> DataFrame:
+    """Cut from ``text`` the passages that a document with a smaller id holds too, and add their byte ``spans``.
+
+    Of a passage of ``passage_words`` words or more, all but a few words at its edges go. One with fewer
+    than ``stretch_words`` always stays, as do repeats within a document. Rows with one id are one
+    document. Every row is returned; one without an id, a text or a repeat is unchanged.
+    """
+    repeats = stored_findings(docs, lambda: _repeats(docs, chunker))
     remove = text_function(chunker.remove, f"text string, removed {_SPANS}")
     name = unused_name()
 
