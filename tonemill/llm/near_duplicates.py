@@ -124,15 +124,17 @@ def _screened(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The nodes that can have a link, with their ``prefix`` and as ``anchor`` the first node of its longest list."""
+    """The nodes that can have a link, with their ``prefix`` and as ``anchor`` the first of most of their lists.
+
+    Near-copies nearly all get one anchor, even those that are edited too heavily to be linked with it.
+    """
     postings = _postings(nodes, minhash.coordinates)
     prefixes = (
         salted_join(postings, materialize(_lists(postings).where("length > 1")), ["list"], "inner", rows="length")
         .groupBy("node")
-        .agg(F.expr("sort_array(collect_list(struct(length, list, first))) AS lists"))
+        .agg(F.expr("sort_array(collect_list(struct(length, list))) AS lists"), F.mode("first", True).alias("anchor"))
         .where(f"size(lists) >= {minhash.min_matches}")
-        .selectExpr("node", f"slice(lists, 1, size(lists) - {minhash.min_matches - 1}) AS lists")
-        .selectExpr("node", "lists.list AS prefix", "element_at(lists, -1).first AS anchor")
+        .selectExpr("node", f"slice(lists.list, 1, size(lists) - {minhash.min_matches - 1}) AS prefix", "anchor")
     )
     weight = f"greatest(1, n_shingles / {_SHINGLES_PER_ROW}) AS weight"
     return prefixes.join(nodes.selectExpr("node", "doc", weight), "node")
