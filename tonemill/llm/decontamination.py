@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tonemill.llm.arrays import odd_constants, to_lists
 from tonemill.llm.frames import doc_key, unused_name, with_findings
-from tonemill.llm.texts import lowercase_terms, slices_by_bytes
+from tonemill.llm.texts import lowercase_terms, map_texts
 from tonemill.plans.grouped import schema_with
 from tonemill.plans.joins import lookup_join
 from tonemill.plans.projection import evaluate_once
@@ -66,12 +66,12 @@ class SpacedSeeds:
         carried = [column for column in texts.columns if column != "text"]
 
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (whole[part] for whole in batches for part in slices_by_bytes(whole["text"])):
+            for batch in batches:
                 for rows, seeds in self._seeds(batch["text"], wanted):
                     yield pa.record_batch({**{name: batch[name].take(rows) for name in carried}, **seeds})
 
         schema = schema_with(texts, carried, "seed bigint, position bigint, context array<int>, n_terms bigint")
-        return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(expand, schema)
+        return map_texts(texts, expand, schema)
 
     def _seeds(self, strings: pa.Array, wanted) -> Iterator[tuple[np.ndarray, dict]]:
         terms = lowercase_terms(strings)

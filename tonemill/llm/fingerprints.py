@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tonemill.llm.arrays import distinct_in_rows, from_lists, mix, odd_constants, offsets_of, reduce_rows, to_lists
 from tonemill.llm.frames import unused_name
-from tonemill.llm.texts import Texts, lowercase_terms, slices_by_bytes, text_function
+from tonemill.llm.texts import Texts, lowercase_terms, map_texts, text_function
 from tonemill.plans.joins import salted_join
 from tonemill.plans.limits import BROADCAST_BYTES
 from tonemill.plans.scratch import materialize, materialize_counted, materialize_numbered
@@ -33,6 +34,7 @@ _SALTS = odd_constants(_SUBSETS, seed=4)
 _FEWEST_TERMS = 3
 _HEX_DIGITS = 12
 _BYTES_PER_TERM = 16
+_BATCHES_PER_COUNT = 40
 
 
 def _term_sets(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,9 +43,8 @@ def _term_sets(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [_term_sets(batch["text"][part])[0] for part in slices_by_bytes(batch["text"])]
-        yield pa.record_batch(list(np.unique(np.concatenate(sets), return_counts=True)), names=["term", "documents"])
+    while sets := [_term_sets(batch["text"])[0] for batch in islice(batches, _BATCHES_PER_COUNT)]:
+        yield pa.record_batch(pc.value_counts(pa.chunked_array(sets)).flatten(), names=["term", "documents"])
 
 
 class _Subsets:
@@ -88,8 +89,7 @@ class IMatch:
     def __init__(self, docs: DataFrame, min_idf: float = math.log(5), max_idf: float = math.log(10_000)):
         rows = docs.count()
         fewest, most = (round(rows * math.exp(-idf), 6) for idf in (max_idf, min_idf))
-        counted = docs.select(F.make_valid_utf8("text").alias("text"))
-        counted = counted.mapInArrow(_document_counts, "term bigint, documents bigint")
+        counted = map_texts(docs.select("text"), _document_counts, "term bigint, documents bigint")
         frequencies = counted.groupBy("term").agg(F.sum("documents").alias("documents"))
         self.lexicon, size = materialize_counted(frequencies.where(F.col("documents").between(max(fewest, 2), most)))
         fits = size * _BYTES_PER_TERM <= BROADCAST_BYTES.of(docs)

@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tonemill.llm.arrays import offsets_of, to_lists
 from tonemill.llm.piece_lattice import Lattice, PieceModel
-from tonemill.llm.texts import slices_by_bytes
+from tonemill.llm.texts import map_texts
 from tonemill.plans.grouped import schema_with
 
 _SAMPLE = "sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
@@ -128,13 +128,13 @@ class PieceSampler:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             library = SentencePieceProcessor(model_proto=self.model.content)
-            for batch in (whole[part] for whole in batches for part in slices_by_bytes(whole["text"])):
+            for batch in batches:
                 rows, columns = self.sample(batch["text"], batch["seed"].to_numpy().view(np.uint64), library)
                 yield pa.record_batch({"key": batch["key"].take(rows), **columns})
 
         seed = F.xxhash64(F.lit(self.seed), key).alias("seed")
-        rows = docs.select(F.col(key).alias("key"), seed, F.make_valid_utf8("text").alias("text"))
-        return rows.mapInArrow(run, schema_with(rows, ["key"], _SAMPLE)).withColumnRenamed("key", key)
+        rows = docs.select(F.col(key).alias("key"), seed, "text")
+        return map_texts(rows, run, schema_with(rows, ["key"], _SAMPLE)).withColumnRenamed("key", key)
 
     def sample(self, strings: pa.Array, seeds: np.ndarray, library: SentencePieceProcessor) -> tuple[np.ndarray, dict]:
         """The samples of one batch: the row that each belongs to, and their columns."""

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonemill.llm.arrays import mix, offsets_of, ranges, reduce_rows, slices_by_weight
 
 #: Text that a task works on at once. The working arrays are some tens of times as large.
 BATCH_BYTES = 1 << 20
 _BYTES_PER_ROW = 256
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The first two UTF-8 bytes of the blocks of general and of CJK punctuation. 0xC2 opens that of Latin-1.
@@ -137,11 +139,34 @@ def slices_by_bytes(strings: pa.Array, limit: int = BATCH_BYTES) -> list[slice]:
     return slices_by_weight(pc.binary_length(strings).fill_null(0).to_numpy() + _BYTES_PER_ROW, limit)
 
 
+def _bound_transfers(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark hand texts to Python a few megabytes at a time.
+
+    By default a batch has 10,000 rows, and the JVM and every Python worker keep several buffers of that size.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
+def map_texts(
+    df: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    column: str = "text",
+) -> DataFrame:
+    """``mapInArrow`` with batches that hold about ``BATCH_BYTES`` in ``column``. A string arrives as valid UTF-8."""
+    _bound_transfers(df.sparkSession)
+    if dict(df.dtypes)[column] == "string":
+        df = df.withColumn(column, F.make_valid_utf8(column))
+    return df.mapInArrow(lambda batches: work(b[part] for b in batches for part in slices_by_bytes(b[column])), schema)
+
+
 def text_function(work: Callable[..., pa.Array], returns: str, limit: int = BATCH_BYTES) -> Callable[..., Column]:
     """A column function that calls ``work(texts, *others)`` on Arrow arrays with about ``limit`` bytes of text.
 
     Bytes that are not UTF-8 arrive as replacement characters.
     """
+    _bound_transfers(SparkSession.active())
 
     def run(*columns):
         parts = slices_by_bytes(columns[0], limit)

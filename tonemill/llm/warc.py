@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonemill.functions.clock import utc_time
-from tonemill.llm.texts import slices_by_bytes
+from tonemill.llm.texts import map_texts
 from tonemill.plans.joins import lookup_join
 from tonemill.plans.sizing import task_width
 from tonemill.sources.folders import Folder
@@ -129,12 +129,11 @@ def write_archive(
     rows = lookup_join(rows, originals.drop("n"), "digest", "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in slices_by_bytes(batch["payload"]))
-        waiting = chain.from_iterable(part.to_pylist() for part in parts)
+        waiting = chain.from_iterable(batch.to_pylist() for batch in batches)
         for first in waiting:
             yield pa.RecordBatch.from_pylist([_write_file(uri, first, waiting, file_bytes, level)])
 
-    manifest = rows.withColumn("original", F.nullif("original", "capture")).mapInArrow(write, _MANIFEST)
+    manifest = map_texts(rows.withColumn("original", F.nullif("original", "capture")), write, _MANIFEST, "payload")
     manifest.write.parquet((folder / "manifest").path)
 
 
