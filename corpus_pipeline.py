@@ -1,10 +1,10 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``labels`` and
-``benchmark``. All but the last return the columns that they were given, whatever their names. A row
-with a null or empty text passes every filter and is encoded as no tokens. A row without an id is never
-taken for a copy of another. Repeats of an id and text are reduced to one row with the near-duplicates.
-Texts of any length are processed whole, and an empty table stays empty.
+``benchmark``. All but the last return the columns that they were given, whatever their names. A null
+or empty text is scored like any other, duplicates and overlaps nothing, and is encoded as no tokens. A
+row without an id is never taken for a copy of one with an id. Repeats of an id and text are reduced to
+one row with the near-duplicates. Texts of any length are processed whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
