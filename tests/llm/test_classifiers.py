@@ -87,7 +87,8 @@ def test_quality_learns_a_ranking_from_preferences_alone(spark):
     assert_rows(classified["doc_id", "predicted"], [(n, int(n % 5 < 3)) for n in range(150, 200)])
     assert_keeps_clashing_columns(classified, replaced=["score", "predicted"])
 
-    odd = quality.threshold_by_quantile(documents(spark, odd_rows()).withColumn("strength", ranker.strength("text")), 0.5)
+    odd = documents(spark, odd_rows()).withColumn("strength", ranker.strength("text"))
+    odd = quality.threshold_by_quantile(odd, 0.5)
     scores = dict(odd.where("score BETWEEN 0 AND 1")["doc_id", "score"].collect())
     assert scores.keys() == dict(odd_rows()).keys() and scores[0] == scores[1]
 
@@ -106,7 +107,8 @@ def test_quality_without_labels_keeps_everything(spark, tmp_path, texts):
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "least_ranking"), [(queries.toxicity_scores, "toxic", 0.85), (queries.quality_scores, "quality", 0.98)]
+    ("query", "column", "least_ranking"),
+    [(queries.toxicity_scores, "toxic", 0.85), (queries.quality_scores, "quality", 0.98)],
 )
 def test_queries_are_accurate_on_labels_they_never_see(spark, data_dir, tmp_path, query, column, least_ranking):
     given = read_table(spark, data_dir, "labels")

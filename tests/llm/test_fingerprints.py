@@ -43,7 +43,8 @@ def test_likeness_estimates_the_overlap_of_terms(spark, imatch):
     ]
     sets = [[BAND & set(text.split()) for text in pair] for pair in pairs]
     exact = np.reshape([len(a & b) / len(a | b) for a, b in sets], (3, -1))
-    assert np.reshape(compared(spark, imatch, pairs), (3, -1)).mean(axis=1) == pytest.approx(exact.mean(axis=1), abs=0.06)
+    estimated = np.reshape(compared(spark, imatch, pairs), (3, -1))
+    assert estimated.mean(axis=1) == pytest.approx(exact.mean(axis=1), abs=0.06)
 
 
 def test_texts_without_lexicon_terms_match_only_their_copies(spark, imatch):

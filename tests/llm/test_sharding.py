@@ -66,7 +66,8 @@ def test_the_query_balances_bytes(spark, data_dir):
     assert [kind for _, kind in result.dtypes] == "bigint bigint bigint string int bigint int".split()
     rows = result.collect()
     texts = [(row.doc_id, row.text.encode()) for row in read_table(spark, data_dir, "documents").collect()]
-    assert_rows([row[:4] for row in rows], [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts])
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts]
+    assert_rows([row[:4] for row in rows], expected)
     assert_gapless_and_undivided(rows, "text_crc32")
     loads = Counter()
     for row in rows:

@@ -100,14 +100,17 @@ def test_url_keys_bring_variants_of_an_address_together(spark):
         "m.example.org:8080/a b": "org,example,m:8080)/a%20b",
         None: ")/",
     }
-    assert_rows(spark.createDataFrame([(url,) for url in keys], "url string").select("url", url_key("url")), keys.items())
+    urls = spark.createDataFrame([(url,) for url in keys], "url string")
+    assert_rows(urls.select("url", url_key("url")), keys.items())
 
 
 def test_histories_are_ordered_across_many_runs_and_ranges(spark, tmp_path, set_limit):
     set_limit(TASK_ROWS, 100)
     generator, start = random.Random(6), datetime(2024, 3, 9, 23, tzinfo=UTC)
     visits = [(generator.choice(["hot", f"p{n % 50}", f"q{n}"]), generator.randrange(300)) for n in range(600)]
-    rows = [(n, f"http://example.org/{path}", path, start + timedelta(minutes=at)) for n, (path, at) in enumerate(visits)]
+    rows = [
+        (n, f"http://example.org/{path}", path, start + timedelta(minutes=at)) for n, (path, at) in enumerate(visits)
+    ]
     warc.write_archive(spark.createDataFrame(rows, f"{SCHEMAS['pages']}, captured_at timestamp"), str(tmp_path))
     index = capture_histories(with_clashing_columns(read_back(spark, tmp_path))).orderBy("position").collect()
 

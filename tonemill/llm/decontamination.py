@@ -87,11 +87,11 @@ class SpacedSeeds:
                 starts, rows = starts[fits], rows[fits]
                 places = starts[:, None] + around
                 outside = (places < terms.offsets[rows, None]) | (places >= terms.offsets[rows + 1, None])
-                context = terms.hashes.take(places.ravel(), mode="clip").astype(np.int32)
+                hashes = terms.hashes.take(places.ravel(), mode="clip").astype(np.int32)
                 columns = {
                     "seed": seeds[starts].view(np.int64),
                     "position": starts - terms.offsets[rows],
-                    "context": to_lists(pa.array(context, mask=outside.ravel()), np.arange(len(rows) + 1) * len(around)),
+                    "context": to_lists(pa.array(hashes, mask=outside.ravel()), np.arange(len(rows) + 1) * len(around)),
                     "n_terms": terms.counts[rows],
                 }
                 yield rows, columns
