@@ -23,7 +23,8 @@ def test_lines_are_numbered_alike_in_any_read(spark, tmp_path):
 
     assert_rows(read_captures(spark, str(folder), section_bytes=64).drop("received_at"), expected)
     streamed, stream = [], read_posts(spark, str(folder), streaming=True).select("line_id", "raw_line")
-    start(stream, f"{tmp_path}/out", lambda batch, _: streamed.extend(batch.collect()), UNTIL_CAUGHT_UP).awaitTermination()
+    query = start(stream, f"{tmp_path}/out", lambda batch, _: streamed.extend(batch.collect()), UNTIL_CAUGHT_UP)
+    query.awaitTermination()
     assert len(dict(streamed)) == len(expected)
     shutil.copytree(folder, tmp_path / "elsewhere")
     assert_rows(read_posts(spark, f"{tmp_path}/elsewhere").select("line_id", "raw_line"), streamed)
