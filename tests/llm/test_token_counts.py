@@ -2,6 +2,7 @@ import random
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -63,3 +64,16 @@ def test_batches_are_balanced_by_weight():
     parts = slices_by_weight(weights, 200)
     assert np.array_equal(np.concatenate([weights[part] for part in parts]), weights)
     assert all(120 <= weights[part].sum() <= 260 for part in parts)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_long_texts_without_blanks_are_cut_before_punctuation(seed):
+    bits = [*"日本語のテキスト한글ab1é😀", *"。、！,./+=\"'", "'s", "'re", "<|endoftext|>", "\t", "　"]
+    texts = ["".join(random.Random(seed).choices(bits, k=60_000)), "x" * 20_000, "a.b", None]
+    path = tokenizer_path("byte_bpe_50k.json")
+    vocabulary, library = token_counts._Vocabulary.read(path), Tokenizer.from_file(path)
+    parts = vocabulary.parts(texts[0])
+    assert "".join(parts) == texts[0] and max(map(len, parts)) < 5_000
+    expected = [len(library.encode(text or "", add_special_tokens=False)) for text in texts]
+    counter = token_counts._Counter(vocabulary)
+    assert counter(pa.array(texts)).to_pylist() == counter(pa.array(texts)).to_pylist() == expected

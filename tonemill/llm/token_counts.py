@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -25,6 +26,7 @@ from tonemill.llm.texts import Texts, text_function
 
 _SPLIT_BYTES = 4 << 20
 _CALL_BYTES = 16 << 10
+_PART_CHARACTERS = 4 << 10
 _REMEMBERED_BYTES = 8 << 20
 
 # Code points beyond ASCII that a tokenizer may join to a following space: white space, and SentencePiece's mark for it.
@@ -32,6 +34,8 @@ _WIDE_BLANKS = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x20
 # Steps of a tokenizers file that treat each word on its own.
 _WORDWISE_NORMALIZERS = {"NFC", "NFD", "Lowercase"}
 _WORDWISE_PRE_TOKENIZERS = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
+# Digits and letters of ASCII, kana, ideographs and Hangul. A byte-level tokenizer never joins them to these marks.
+_ALPHANUMERIC, _MARKS = "0-9A-Za-zぁ-ゖァ-ヺ一-龥가-힣", "!\"()+,./:;=?、。！，？"
 
 
 @dataclass(frozen=True)
@@ -41,16 +45,25 @@ class _Vocabulary:
     content: bytes
     is_sentencepiece: bool
     separators: str
+    marks: str = ""
 
     @classmethod
     def read(cls, path: str) -> _Vocabulary:
         content, suffix = Path(path).read_bytes(), Path(path).suffix
         if suffix == ".json":
-            return cls(content, False, " \n" if _splits_at_blanks(json.loads(content)) else "")
+            definition = json.loads(content)
+            return cls(content, False, " \n" if _splits_at_blanks(definition) else "", _separate_marks(definition))
         if suffix == ".model":
             return cls(content, True, " " if _opens_words_with_a_mark(content) else "")
         raise ValueError(f"Expected a tokenizers .json or a SentencePiece .model file, not {path}")
 
+    def parts(self, fragment: str) -> list[str]:
+        """A long fragment without separators, such as Chinese prose or minified data, cut before its marks."""
+        if not self.marks:
+            return [fragment]
+        boundary = f"(?<=[{_ALPHANUMERIC}])(?=[{re.escape(self.marks)}])"
+        return re.findall(rf".{{{_PART_CHARACTERS},}}?{boundary}|.+", fragment, re.DOTALL)
+
     def encoder(self) -> Callable[[list[str]], list]:
         if self.is_sentencepiece:
             processor = SentencePieceProcessor(model_proto=self.content)
@@ -74,6 +87,15 @@ def _splits_at_blanks(definition: dict) -> bool:
     )
 
 
+def _separate_marks(definition: dict) -> str:
+    """The marks that always open a new token after a letter or digit."""
+    if definition["normalizer"] or not _splits_at_blanks(definition):
+        return ""
+    special = "".join(token["content"] for token in definition["added_tokens"])
+    is_byte_level = definition["pre_tokenizer"]["type"] == "ByteLevel"
+    return "".join(mark for mark in _MARKS if is_byte_level and mark not in special)
+
+
 def _opens_words_with_a_mark(model: bytes) -> bool:
     """Whether a SentencePiece model reads a text as if after a space, and has no piece that spans two words."""
     processor = SentencePieceProcessor(model_proto=model)
@@ -116,14 +138,21 @@ class _Counter:
         self._encode = self._encode or self._vocabulary.encoder()
         known = len(self._known)
         numbered = pa.concat_arrays([self._known, fragments]).dictionary_encode()
-        new = numbered.dictionary[known:]
-        calls = slices_by_weight(pc.binary_length(new).to_numpy(), _CALL_BYTES)
-        measured = [np.fromiter(map(len, self._encode(new[call].to_pylist())), np.int64) for call in calls]
-        lengths = np.concatenate([self._known_lengths, *measured])
+        lengths = np.concatenate([self._known_lengths, self._measure(numbered.dictionary[known:])])
         if numbered.dictionary.nbytes <= _REMEMBERED_BYTES:
             self._known, self._known_lengths = numbered.dictionary, lengths
         return lengths[numbered.indices.to_numpy()[known:]]
 
+    def _measure(self, fragments: pa.Array) -> np.ndarray:
+        sizes = pc.binary_length(fragments).to_numpy()
+        lengths, short = np.zeros(len(fragments), np.int64), np.flatnonzero(sizes <= _CALL_BYTES)
+        for call in slices_by_weight(sizes[short], _CALL_BYTES):
+            lengths[short[call]] = list(map(len, self._encode(fragments.take(short[call]).to_pylist())))
+        for long in np.flatnonzero(sizes > _CALL_BYTES):
+            parts = self._vocabulary.parts(fragments[long].as_py())
+            lengths[long] = sum(len(self._encode([part])[0]) for part in parts)
+        return lengths
+
 
 def token_count(text: Column | str, tokenizer_path: str) -> Column:
     """The number of tokens that the file's own library gives the whole text; 0 for a null or empty one.
