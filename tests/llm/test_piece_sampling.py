@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter
 from itertools import permutations
 
@@ -52,6 +53,44 @@ def test_enough_samples_list_every_segmentation_once(model, library):
     assert not columns["log_inclusion"].any()
 
 
+def unigram_model(folder, scores):
+    """A made-up unigram model without byte fallback, written out field by field as a protocol buffer."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(surface, score, kind):
+        return field(1, field(1, surface.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown = 1, 2
+    pieces = [piece("<unk>", 0, unknown), *(piece(surface, score, normal) for surface, score in scores.items())]
+    (folder / "unigram.model").write_bytes(b"".join(pieces) + field(3, field(1, b"identity")))
+    model = PieceModel.read(str(folder / "unigram.model"))
+    return model, SentencePieceProcessor(model_proto=model.content)
+
+
+@pytest.mark.parametrize("fraction", [0.25, 0], ids=["fractional scores", "whole scores"])
+def test_a_unigram_model_is_sampled_by_its_own_probabilities(tmp_path, fraction):
+    scores = {"▁": -4, "a": -3, "b": -5, "é": -6, "ab": -2, "▁a": -1, "▁ab": -7, "bé": -3}
+    model, library = unigram_model(tmp_path, {piece: score - fraction for piece, score in scores.items()})
+    listed = library.nbest_encode_as_ids("abé ab", 100)
+    weights = {tuple(ids): math.exp(sum(map(library.get_score, ids))) for ids in listed}
+    paths, columns = draw(PieceSampler(model, samples=100, alpha=1), library, "abé ab", 1)
+    assert sorted(paths) == sorted(weights) and all(columns["round_trip"].to_pylist())
+    assert np.exp(columns["log_prob"]) == pytest.approx([weights[path] / sum(weights.values()) for path in paths])
+
+
+def test_without_byte_fallback_a_missing_character_becomes_the_unknown_piece(tmp_path):
+    model, library = unigram_model(tmp_path, {"▁": -1.5, "a": -2.5})
+    [path], columns = draw(PieceSampler(model), library, "a😀a", 1)
+    assert list(path) == library.encode("a😀a") and columns["round_trip"].to_pylist() == [False]
+    assert model.decode(np.array(path), np.array([0, len(path)])).to_pylist() == [library.decode(list(path)).encode()]
+
+
+def test_the_ranks_of_a_bpe_model_become_probabilities(model):
+    assert np.exp(model.log_probs).sum() == pytest.approx(1)
+
+
 def test_samples_follow_drawing_without_replacement(model, library):
     times, chances = 8_000, all_segmentations("an ox", model, library, 0.1)
     paths, columns = draw(PieceSampler(model, samples=3, alpha=0.1), library, "an ox", times)

@@ -21,6 +21,14 @@ _FALLBACK_PENALTY = 10.0
 _CHARACTER_BYTES = np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right") + 1
 
 
+def _is_unigram(library: SentencePieceProcessor) -> bool:
+    """Only a unigram model can list its best segmentations; versions of the library refuse in different ways."""
+    try:
+        return bool(library.nbest_encode_as_ids("a", 2))
+    except RuntimeError:
+        return False
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A model file as arrays. Pieces are held as UTF-8 bytes, with a plain space for the space mark."""
@@ -57,7 +65,7 @@ class PieceModel:
                 ordinary.append(number)
 
         scores = np.array([library.get_score(number) for number in ordinary])
-        if (scores == scores.round()).all():
+        if not _is_unigram(library):
             frequencies = 1 / np.arange(1, len(ordinary) + 1)
             scores = np.log(frequencies / frequencies.sum())
         log_probs = np.full(len(surfaces), scores.min() - _FALLBACK_PENALTY)
