@@ -5,10 +5,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 or empty text is scored like any other, duplicates and overlaps nothing, and is encoded as no tokens. A
 row without an id is never taken for a copy of one with an id. Repeats of an id and text are reduced to
 one row with the near-duplicates. Texts of any length are processed whole, and an empty table stays empty.
+
+As a job: ``spark-submit corpus_pipeline.py --input DATA --output FOLDER``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +24,12 @@ from tonemill.llm.near_duplicates import drop_near_duplicates
 from tonemill.llm.piece_lattice import PieceModel
 from tonemill.llm.piece_sampling import PieceSampler
 from tonemill.llm.repeated_passages import remove_repeated_passages
+from tonemill.llm.stages import run_resumable
 from tonemill.llm.toxicity import fit_toxicity_model
 from tonemill.plans.scratch import scratch_folder, scratch_scope
 from tonemill.plans.sizing import spread
+from tonemill.session import build_session
+from tonemill.sources.folders import Folder
 from tonemill.sources.tables import write_table
 
 
@@ -67,10 +74,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared checkpoint folder and read back."""
-    docs = inputs.read_table(spark, sf_dir, "documents")
-    results = scratch_folder(spark)
+    """Apply the stages to ``documents``. Each result is stored in the shared checkpoint folder and read back.
+
+    A result is removed once the next is stored, so the folder holds at most two versions of the corpus.
+    """
+    docs, previous = inputs.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
+        folder = Folder(spark, scratch_folder(spark))
         with scratch_scope():
-            docs = write_table(stage(spark, docs, sf_dir), f"{results}/{name}")
+            docs = write_table(stage(spark, docs, sf_dir), (folder / name).path)
+        if previous:
+            previous.discard()
+        previous = folder
     return docs
+
+
+def main() -> None:
+    """Run the stages into a lasting folder, going on after the last finished one, and print what each kept."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="data folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables; use a new one for new input")
+    args = parser.parse_args()
+    run_resumable(build_session(), STAGES, args.input, args.output).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
