@@ -42,3 +42,11 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow list array."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def least_cells(matrix: np.ndarray, k: int) -> np.ndarray:
+    """Mark the ``k`` least cells of each row. Among equal ones the earlier are taken."""
+    last = min(k, matrix.shape[1]) - 1
+    bounds = np.partition(matrix, last, axis=1)[:, last, None]
+    below, tied = matrix < bounds, matrix == bounds
+    return below | tied & (tied.cumsum(axis=1) <= k - below.sum(axis=1, keepdims=True))
