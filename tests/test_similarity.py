@@ -1,6 +1,8 @@
-from collections import defaultdict
+import shutil
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,10 +10,11 @@ from tests import brute_force
 from tests.helpers import assert_rows, table
 from tonemill.operators import neighbors, spam
 from tonemill.operators.cleaning import clean_documents
+from tonemill.operators.floods import best_pairs_within
 from tonemill.operators.neighbors import nearest_vectors
 from tonemill.operators.similarity import SimilarityIndex
 from tonemill.operators.tfidf import Corpus
-from tonemill.plans.limits import BLOCK_ROWS, BROADCAST_BYTES
+from tonemill.plans.limits import BLOCK_ROWS, BROADCAST_BYTES, CELL_PIVOTS
 from tonemill.plans.tiling import with_blocks
 from tonemill.queries import clusters, inputs, mail, mail_sql
 
@@ -83,6 +86,28 @@ def test_the_pairs_of_a_floods_leader_are_spread_over_the_tasks(spark, stop_list
         assert largest_share_of_a_task(index._with_vectors(stars)) < 0.4
 
 
+def test_nearest_mails_in_a_flood_are_exact(spark, run_sql, set_limit, empty_dir, tmp_path):
+    # Made-up mails: a third are one template with two words of a small pool, and some others quote half of it.
+    rng, template = np.random.default_rng(0), [f"offer{i}x" for i in range(60)]
+    flood = [[*template, *(f"name{i}x" for i in rng.choice(12, 2, replace=False))] for _ in range(50)]
+    others = [[*template[: 30 * (i < 8)], f"topic{i // 2}x", f"own{i}x"] for i in range(100)]
+    mails = table(spark, "mail_files", [(i, 0, " ".join(words)) for i, words in enumerate(flood + others)])
+    folder = shutil.copytree(empty_dir, tmp_path / "data")
+    pq.write_table(mails.toArrow(), folder / "mail_files.parquet")
+    set_limit(BLOCK_ROWS, 12)
+    found = mail.approx_nearest_mails(spark, str(folder)).select("mail_id", "rank", "neighbor_id", "cosine")
+    assert_rows(found, run_sql(mail_sql.EXACT_NEAREST_MAILS, folder)[1])
+
+
+def test_a_flood_hands_on_few_of_its_pairs_from_many_tasks(spark, set_limit):
+    set_limit(BLOCK_ROWS, 100)
+    vector = "array(-1L, id) AS term_id", "array(0.8D, 0.6D) AS weight"
+    pairs = best_pairs_within(spark.range(600).selectExpr("id", "id div 600 AS component", *vector), 3, 0.5)
+    rows = pairs.select("a", "b", F.spark_partition_id().alias("task")).collect()
+    assert {(a, b) for a in range(3) for b in range(a + 1, 600)} <= {row[:2] for row in rows}
+    assert len(rows) <= 600 * 3 * 6 and max(Counter(row.task for row in rows).values()) < 0.4 * len(rows)
+
+
 def test_the_meetings_of_one_large_cell_are_spread_over_the_tasks(spark, set_limit, no_broadcasts):
     set_limit(BLOCK_ROWS, 10)
     placed = spark.range(400).selectExpr("array(cos(id / 400), sin(id / 400)) AS vector", "id", "id div 1000 AS cell")
@@ -90,8 +115,19 @@ def test_the_meetings_of_one_large_cell_are_spread_over_the_tasks(spark, set_lim
     assert largest_share_of_a_task(meetings) < 0.4
 
 
-def test_nearest_vectors_across_many_cells(spark, set_limit):
+def test_a_large_cell_is_divided_and_a_small_one_is_not(spark, set_limit, no_broadcasts):
+    set_limit(BLOCK_ROWS, 20)
+    placed = spark.range(410).selectExpr("array(cos(id / 400), sin(id / 400)) AS vector", "id", "id div 400 AS cell")
+    divided, _ = neighbors._divided(with_blocks(placed, ["cell"], "id"))
+    cells = [sorted(row.ids) for row in divided.groupBy("cell").agg(F.collect_list("id").alias("ids")).collect()]
+    assert sorted(member for cell in cells for member in cell) == list(range(410))
+    assert list(range(400, 410)) in cells and max(map(len, cells)) <= 60
+
+
+@pytest.mark.parametrize("pivots", [1_000, 4], ids=["one level", "three levels"])
+def test_nearest_vectors_across_many_cells(spark, set_limit, pivots):
     set_limit(BLOCK_ROWS, 20)
+    set_limit(CELL_PIVOTS, pivots)
     counts = np.random.default_rng(0).poisson(0.6, size=(700, 6))
     counts[::3] = counts[0]
     vectors = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)

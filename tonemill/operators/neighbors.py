@@ -1,29 +1,32 @@
 """Exact nearest neighbours among short dense unit vectors.
 
-Distinct vectors are divided into cells around sampled pivots (Lu, Shen, Chen and Ooi, 2012). A
-vector learns at home how close its neighbours are at worst, and then visits only the cells that
-could hold closer ones.
+Distinct vectors are divided into cells around sampled pivots (Lu, Shen, Chen and Ooi, 2012), and
+large cells again, level by level. A vector learns at home how close its neighbours are at worst,
+and then descends only into the cells that could hold closer ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tonemill.functions.numbers import settled
-from tonemill.functions.vectors import to_matrix
+from tonemill.functions.vectors import from_matrix, to_matrix
 from tonemill.plans.joins import lookup_join
-from tonemill.plans.limits import BLOCK_ROWS
+from tonemill.plans.limits import BLOCK_ROWS, CELL_PIVOTS
 from tonemill.plans.ranking import top_k
 from tonemill.plans.scratch import materialize, materialize_counted
 from tonemill.plans.sizing import task_width
 from tonemill.plans.tiling import grouped_for_work, with_blocks
 
-_MAX_PIVOTS = 2_048
+_PLACED = "vector array<double>, id bigint, cell bigint"
+_VISITS = "cell bigint, visitor_ids array<bigint>, floors array<double>, visitors array<double>"
+_VISITORS = ("visitor_ids", "floors", "visitors")
 # Cosines this close may still tie once they are rounded, so tasks hand them all on.
 _TIE = 2e-9
 
@@ -53,19 +56,45 @@ def _kth_best(cosines: np.ndarray, k: int) -> np.ndarray:
     return np.partition(cosines, -k)[:, -k] if cosines.shape[1] >= k else np.full(len(cosines), -1.0)
 
 
-def _visits(block: pa.Table, pivots: np.ndarray, k: int, min_cosine: float) -> pa.Table:
-    """For each cell, the vectors of ``block`` that must look there, with the cosine that they have to reach."""
-    ids, vectors, home = block["id"].to_numpy(), to_matrix(block["vector"]), block["cell"][0].as_py()
-    floors = np.maximum(_kth_best(vectors @ vectors.T, k), min_cosine) - _TIE
-    radii = np.sqrt(2 - 2 * floors)
-    # Another cell lies wholly beyond the plane halfway between its pivot and the home pivot.
-    normals = pivots[home] - pivots
-    within_reach = vectors @ normals.T <= np.outer(radii, np.linalg.norm(normals, axis=1)) + _TIE
-    cells = np.flatnonzero(within_reach.any(axis=0))
-    visitors = [within_reach[:, cell] for cell in cells]
-    return pa.table(
+def _map_arrays(rows: DataFrame, work: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """Call ``work`` on each row, with its columns of arrays as numpy arguments."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                yield work(*(array.values.to_numpy() for array in row))
+
+    return rows.mapInArrow(run, schema)
+
+
+def _packed(groups: GroupedData, ids: str, vectors: str) -> DataFrame:
+    """One row per group, with its ``ids`` and its ``vectors`` end to end."""
+    packed = groups.agg(F.expr("sort_array(collect_list(struct(id, vector))) AS members"))
+    return packed.selectExpr("* EXCEPT (members)", f"members.id AS {ids}", f"flatten(members.vector) AS {vectors}")
+
+
+def _place(ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, pivots: np.ndarray) -> pa.RecordBatch:
+    """Each vector with the cell of its nearest pivot."""
+    vectors = vectors.reshape(len(ids), -1)
+    nearest = (vectors @ pivots.reshape(len(cells), -1).T).argmax(axis=1)
+    return pa.record_batch({"vector": from_matrix(vectors), "id": ids, "cell": cells[nearest]})
+
+
+def _route(
+    ids: np.ndarray, floors: np.ndarray, vectors: np.ndarray, cells: np.ndarray, pivots: np.ndarray
+) -> pa.RecordBatch:
+    """For each of ``cells``, the vectors that could find a cosine of at least their floor there."""
+    vectors, pivots = vectors.reshape(len(ids), -1), pivots.reshape(len(cells), -1)
+    cosines = vectors @ pivots.T
+    homes, home_of = np.unique(cosines.argmax(axis=1), return_inverse=True)
+    # A cell lies wholly beyond the plane halfway between its pivot and the one nearest to the vector.
+    apart = np.array([np.linalg.norm(pivots - pivots[home], axis=1) for home in homes])[home_of]
+    within_reach = cosines.max(axis=1, keepdims=True) - cosines <= np.sqrt(2 - 2 * floors)[:, None] * apart + _TIE
+    reached = np.flatnonzero(within_reach.any(axis=0))
+    visitors = [within_reach[:, cell] for cell in reached]
+    return pa.record_batch(
         {
-            "cell": cells,
+            "cell": cells[reached],
             "visitor_ids": [ids[chosen] for chosen in visitors],
             "floors": [floors[chosen] for chosen in visitors],
             "visitors": [vectors[chosen].ravel() for chosen in visitors],
@@ -73,37 +102,45 @@ def _visits(block: pa.Table, pivots: np.ndarray, k: int, min_cosine: float) -> p
     )
 
 
-def _best_residents(meetings: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-    """For each meeting of visitors with a block of residents, every visitor's ``k`` best matches and their ties."""
-    columns = [meetings[name] for name in ("visitor_ids", "floors", "visitors", "resident_ids", "residents")]
-    for meeting in zip(*columns):
-        visitor_ids, floors, visitors, resident_ids, residents = (cell.values.to_numpy() for cell in meeting)
-        cosines = visitors.reshape(len(visitor_ids), -1) @ residents.reshape(len(resident_ids), -1).T
-        rows, matches = np.nonzero(cosines >= np.maximum(floors, _kth_best(cosines, k) - _TIE)[:, None])
-        yield pa.record_batch(
-            {
-                "original": visitor_ids[rows],
-                "other": resident_ids[matches],
-                "cosine": np.minimum(cosines[rows, matches], 1),
-            }
-        )
+def _visits(block: pa.Table, pivots: np.ndarray, k: int, min_cosine: float) -> pa.Table:
+    """For each top cell, the vectors of ``block`` that must look there, with the cosine that they have to reach."""
+    ids, vectors = block["id"].to_numpy(), to_matrix(block["vector"])
+    floors = np.maximum(_kth_best(vectors @ vectors.T, k), min_cosine) - _TIE
+    return pa.table(_route(ids, floors, vectors, np.arange(len(pivots)), pivots))
+
+
+def _best_residents(
+    ids: np.ndarray, floors: np.ndarray, vectors: np.ndarray, resident_ids: np.ndarray, residents: np.ndarray, k: int
+) -> pa.RecordBatch:
+    """Every visitor's ``k`` best matches in a block of residents, and their ties."""
+    cosines = vectors.reshape(len(ids), -1) @ residents.reshape(len(resident_ids), -1).T
+    rows, matches = np.nonzero(cosines >= np.maximum(floors, _kth_best(cosines, k) - _TIE)[:, None])
+    return pa.record_batch(
+        {"original": ids[rows], "other": resident_ids[matches], "cosine": np.minimum(cosines[rows, matches], 1)}
+    )
+
+
+def _divided(blocked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide each cell into about two parts per block. Returns the vectors in those, and each cell's ``pivots``."""
+    sample = top_k(blocked, CELL_PIVOTS.of(blocked), [F.xxhash64("id", "cell"), "id"], by=["cell"])
+    level = materialize(_packed(sample.where("rank < 2 * blocks").groupBy("cell"), "parts", "pivots"))
+    blocks = lookup_join(_packed(grouped_for_work(blocked, "cell", "block"), "ids", "vectors"), level, "cell")
+    placed = materialize(_map_arrays(blocks.select("ids", "vectors", "parts", "pivots"), _place, _PLACED))
+    return with_blocks(placed, ["cell"], "id"), level
 
 
-def _meetings(blocked: DataFrame, pivots: np.ndarray, k: int, min_cosine: float) -> DataFrame:
+def _meetings(
+    blocked: DataFrame, pivots: np.ndarray, k: int, min_cosine: float, levels: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Bring each block of residents together with its cell's visitors. The blocks of a large cell go to many tasks."""
     blocks = grouped_for_work(blocked, "cell", "block")
-    visits = blocks.applyInArrow(
-        lambda block: _visits(block, pivots, k, min_cosine),
-        "cell bigint, visitor_ids array<bigint>, floors array<double>, visitors array<double>",
-    )
-    residents = blocks.agg(F.expr("collect_list(struct(id, vector)) AS members")).selectExpr(
-        "cell", "block", "members.id AS resident_ids", "flatten(members.vector) AS residents"
-    )
-    # There is one row per pivot.
-    cells = F.broadcast(blocked.select("cell", "blocks").distinct())
-    visits = visits.join(cells, "cell").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    visits = blocks.applyInArrow(lambda block: _visits(block, pivots, k, min_cosine), _VISITS)
+    for level in levels:
+        visits = _map_arrays(lookup_join(visits, level, "cell").select(*_VISITORS, "parts", "pivots"), _route, _VISITS)
+    visits = lookup_join(visits, blocked.select("cell", "blocks").distinct(), "cell")
+    visits = visits.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     dealt = visits.repartition(task_width(blocked.sparkSession), "cell", "block")
-    return dealt.join(residents.hint("merge"), ["cell", "block"])
+    return dealt.join(_packed(blocks, "resident_ids", "residents").hint("merge"), ["cell", "block"])
 
 
 def nearest_vectors(vectors: DataFrame, k: int, min_cosine: float) -> DataFrame:
@@ -115,18 +152,17 @@ def nearest_vectors(vectors: DataFrame, k: int, min_cosine: float) -> DataFrame:
     distinct, n_distinct = materialize_counted(usable.groupBy("vector").agg(F.expr("min(id) AS id")))
     copies = materialize(lookup_join(usable, distinct.withColumnRenamed("id", "original"), "vector").drop("vector"))
 
-    n_pivots = min(_MAX_PIVOTS, 2 * n_distinct // BLOCK_ROWS.of(vectors) + 1)
-    pivots = np.array([row.vector for row in distinct.orderBy(F.xxhash64("id")).take(n_pivots)])
+    wanted_cells, at_once = 2 * n_distinct // BLOCK_ROWS.of(vectors) + 1, max(2, CELL_PIVOTS.of(vectors))
+    pivots = np.array([row.vector for row in distinct.orderBy(F.xxhash64("id")).take(min(wanted_cells, at_once))])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("cell", pa.array((to_matrix(batch["vector"]) @ pivots.T).argmax(axis=1)))
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_residents(batch, k + 1)
-
-    placed = materialize(distinct.mapInArrow(place, "vector array<double>, id bigint, cell bigint"))
-    meetings = _meetings(with_blocks(placed, ["cell"], "id"), pivots, k + 1, min_cosine)
-    matches = meetings.mapInArrow(meet, "original bigint, other bigint, cosine double")
+            yield _place(batch["id"].to_numpy(), to_matrix(batch["vector"]), np.arange(len(pivots)), pivots)
+
+    blocked, levels = with_blocks(materialize(distinct.mapInArrow(place, _PLACED)), ["cell"], "id"), []
+    while at_once ** (len(levels) + 1) < wanted_cells:
+        blocked, level = _divided(blocked)
+        levels.append(level)
+    meetings = _meetings(blocked, pivots, k + 1, min_cosine, levels).select(*_VISITORS, "resident_ids", "residents")
+    matches = _map_arrays(meetings, partial(_best_residents, k=k + 1), "original bigint, other bigint, cosine double")
     return rank_neighbors(matches, copies.withColumn("scale", F.lit(1.0)), k, min_cosine)

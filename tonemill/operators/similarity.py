@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.numbers import settled
+from tonemill.operators.floods import best_pairs_within
 from tonemill.operators.graph import with_components
 from tonemill.operators.neighbors import rank_neighbors
 from tonemill.operators.tfidf import Corpus
@@ -32,6 +33,8 @@ from tonemill.plans.tiling import tiled_self_join, with_blocks
 # index, which dismisses the many pairs that share one rare word by chance.
 _EVIDENCE = 0.05
 _TOLERANCE = 1e-8
+# Documents this like a leader are searched as one flood. It chooses between plans and changes no result.
+_FLOOD_COSINE = 0.6
 
 
 class SimilarityIndex:
@@ -76,7 +79,7 @@ class SimilarityIndex:
 
     def nearest(self, k: int, min_cosine: float) -> DataFrame:
         """Exactly each document's ``k`` most similar others, with their cosines, down to ``min_cosine``."""
-        pairs = self._pairs_of_originals(min_cosine)
+        pairs = self._pairs_of_originals(min_cosine, best=k + 1)
         ends = pairs.selectExpr("*", "explode(array_distinct(array(a, b))) AS original")
         matches = ends.selectExpr("original", "if(original = a, b, a) AS other", "cosine")
         return rank_neighbors(matches, self._copies, k, min_cosine)
@@ -88,12 +91,8 @@ class SimilarityIndex:
         nodes = self._copies.withColumn("node", F.when(tied_to_original, F.col("original")).otherwise(F.col("id")))
         postings = self._postings(nodes.where("id = node"), cutoff)
 
-        lists = postings.groupBy("term_id").agg(F.expr("count(*) AS n"), F.expr("min_by(id, xxhash64(id)) AS leader"))
-        crowded, n_crowded = materialize_counted(lists.where(f"n > {BLOCK_ROWS.of(postings)}"))
-        if n_crowded:
-            # A flood of near-copies is first tied to one leader per term; pairs within it then add nothing.
-            stars = lookup_join(postings, crowded, "term_id").selectExpr("leader AS a", "id AS b").distinct()
-            known = materialize(self._verified(stars, min_cosine))
+        if (known := self._links_to_leaders(postings, min_cosine)) is not None:
+            # Further pairs within a flood add nothing.
             blocked = _blocks_apart_from_majority(materialize(with_components(postings, "id", known)))
             links = known.union(self._verified(_candidates(blocked, cutoff), min_cosine))
         else:
@@ -106,13 +105,32 @@ class SimilarityIndex:
         entries = vectors.selectExpr("id", "inline(arrays_zip(term_id, weight, rest))")
         return materialize(entries.where(f"rest >= {cutoff}D"))
 
-    def _pairs_of_originals(self, min_cosine: float) -> DataFrame:
-        """Similar originals ``a <= b``; one that has copies pairs with itself."""
+    def _links_to_leaders(self, postings: DataFrame, min_cosine: float) -> DataFrame | None:
+        """Tie each flood of near-copies to one leader per crowded term. None if no term is crowded."""
+        lists = postings.groupBy("term_id").agg(F.expr("count(*) AS n"), F.expr("min_by(id, xxhash64(id)) AS leader"))
+        crowded, n_crowded = materialize_counted(lists.where(f"n > {BLOCK_ROWS.of(postings)}"))
+        if not n_crowded:
+            return None
+        stars = lookup_join(postings, crowded, "term_id").selectExpr("leader AS a", "id AS b").distinct()
+        return materialize(self._verified(stars, min_cosine))
+
+    def _pairs_of_originals(self, min_cosine: float, best: int | None = None) -> DataFrame:
+        """Similar originals ``a <= b``; one that has copies pairs with itself.
+
+        With ``best``, a pair within a flood may be left out if each of its ends has that many better ones.
+        """
         cutoff = _exact_cutoff(min_cosine)
-        blocked = with_blocks(self._postings(self._copies.where("id = original"), cutoff), ["term_id"], "id")
+        postings = self._postings(self._copies.where("id = original"), cutoff)
+        if best and (known := self._links_to_leaders(postings, max(min_cosine, _FLOOD_COSINE))) is not None:
+            postings = materialize(with_components(postings, "id", known))
+            floods = self._vectors.join(postings.select("id", "component").distinct(), "id")
+            across = self._verified(_candidates(_blocks_apart_from_majority(postings), cutoff), min_cosine)
+            found = across.union(best_pairs_within(floods, best, min_cosine))
+            pairs = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+        else:
+            pairs = self._verified(_candidates(with_blocks(postings, ["term_id"], "id"), cutoff), min_cosine)
         copied = self._copies.where((F.col("id") != F.col("original")) & (settled("own_cosine") >= min_cosine))
-        with_themselves = copied.selectExpr("original AS a", "original AS b", "least(own_cosine, 1D)").distinct()
-        return self._verified(_candidates(blocked, cutoff), min_cosine).union(with_themselves)
+        return pairs.union(copied.selectExpr("original AS a", "original AS b", "least(own_cosine, 1D)").distinct())
 
     def _with_vectors(self, pairs: DataFrame) -> DataFrame:
         """Add both vectors to each pair, spreading the pairs evenly even if one document is in most of them."""

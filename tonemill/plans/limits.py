@@ -29,6 +29,8 @@ LITERAL_WORDS = Limit("spark.tonemill.literalWords", 5_000)
 BLOCK_ROWS = Limit("spark.tonemill.blockRows", 1_000)
 #: Points whose full distance matrix one task may hold (4,000 take about 500 MB with working copies).
 MATRIX_POINTS = Limit("spark.tonemill.matrixPoints", 4_000)
+#: Parts into which a cell of the nearest-neighbour search is divided at once.
+CELL_PIVOTS = Limit("spark.tonemill.cellPivots", 1_000)
 #: Points per region when the plane is divided among tasks.
 REGION_POINTS = Limit("spark.tonemill.regionPoints", 500)
 #: Graph edges, tree nodes or points that one task may hold for a linear pass.
