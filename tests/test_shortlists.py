@@ -1,4 +1,5 @@
 import math
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,10 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_rows
 from tonemill.operators.clustering import matrix, merging
+from tonemill.operators.clustering.heights import height_lists
 from tonemill.operators.clustering.points import to_points
 from tonemill.operators.clustering.shortlists import SHORTLIST, pair_off
-from tonemill.plans.limits import BLOCK_ROWS, REGION_POINTS
+from tonemill.plans.limits import BLOCK_ROWS, MATRIX_POINTS, REGION_POINTS
 
 LINKAGES = ("complete", "average")
 
@@ -52,8 +54,41 @@ def test_one_round_pairs_off_most_vectors_though_only_half_are_mutually_nearest(
 def test_vectors_in_tiles_merge_as_in_one_matrix(spark, set_limit, linkage):
     set_limit(BLOCK_ROWS, 100)
     set_limit(REGION_POINTS, 40)
+    set_limit(MATRIX_POINTS, 160)
     places = np.random.default_rng(1).normal(size=(400, 16))
     vectors = spark.createDataFrame(list(enumerate(places.tolist())), "id bigint, vector array<double>")
     points, _ = to_points(vectors, "id", "vector", dimensions=16, rounded=True)
     links = merging.merge_links(points, linkage).select("a", "b", "height")
     assert_rows(links, links_of_one_matrix(places, np.ones(400), linkage))
+
+
+@pytest.mark.parametrize(("offset", "spread", "centers"), [(0, 1, 200), (1e6, 1, 200), (0, 1e-7, 10), (0, 0, 2)])
+def test_distances_from_products_keep_their_digits_for_far_and_close_vectors(offset, spread, centers):
+    random = np.random.default_rng(2)
+    places = offset + random.choice(random.normal(size=(centers, 64)), 200) + spread * random.normal(size=(200, 64))
+    quick = matrix.quick_distances(places[:150], places[50:], rounded=True)
+    np.testing.assert_allclose(quick, matrix.distances(places[:150], places[50:]), rtol=1e-13, atol=0)
+
+
+@pytest.mark.parametrize(("linkage", "combine"), [("complete", np.max), ("average", np.mean)])
+def test_heights_are_whole_though_clusters_are_divided_and_blocks_empty(spark, set_limit, linkage, combine):
+    set_limit(BLOCK_ROWS, 32)
+    sizes = [30, 9, 4, 2, 1, 1]
+    clusters, places = np.repeat(range(len(sizes)), sizes), np.random.default_rng(3).normal(size=(sum(sizes), 9))
+    rows = list(zip(range(len(places)), clusters.tolist(), places.tolist()))
+    members = spark.createDataFrame(rows, "id bigint, cluster bigint, features array<double>")
+    members = members.selectExpr("*", "struct(0 AS everything) AS group", "1L AS weight", "12L AS blocks")
+    exact = {
+        (a, b): combine(matrix.distances(places[clusters == a], places[clusters == b])).item()
+        for a, b in permutations(range(len(sizes)), 2)
+    }
+
+    lists = height_lists(members, linkage, True).collect()
+    listed = [(row.cluster, *entry) for row in lists for entry in zip(row.others, row.heights)]
+    assert_rows(listed, [(a, b, height) for (a, b), height in exact.items() if a < b])
+    assert np.bincount([row.cluster for row in lists], [row.size for row in lists]).tolist() == sizes
+
+    lists = height_lists(members, linkage, True, nearest=2).collect()
+    for cluster in range(len(sizes)):
+        found = sorted(entry for row in lists if row.cluster == cluster for entry in zip(row.heights, row.others))
+        assert_rows(found[:2], sorted((round(height, 9), b) for (a, b), height in exact.items() if a == cluster)[:2])

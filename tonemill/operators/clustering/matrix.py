@@ -18,6 +18,10 @@ from tonemill.functions.numbers import DECIMALS
 from tonemill.operators.graph import component_roots
 
 _CACHE_CELLS = 1 << 16
+# From so many dimensions on, a matrix product is much faster than differences.
+_MANY_DIMENSIONS = 8
+# A squared distance below this share of the two squared lengths has lost too many digits in a product.
+_CANCELLED = 1 / 64
 
 
 class Links(NamedTuple):
@@ -58,6 +62,25 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(result, out=result)
 
 
+def quick_distances(left: np.ndarray, right: np.ndarray, rounded: bool) -> np.ndarray:
+    """``distances`` between two sets. If they are to be ``rounded``, long vectors are measured by a matrix product.
+
+    Pairs that lie close together are still measured from differences, so all are good to about 13 digits.
+    """
+    if not rounded or left.shape[1] < _MANY_DIMENSIONS:
+        return distances(left, right)
+    moved_left, moved_right = left - left[0], right - left[0]
+    lengths = np.add.outer(np.square(moved_left).sum(axis=1), np.square(moved_right).sum(axis=1))
+    squares = -2 * moved_left @ moved_right.T
+    squares += lengths
+    lengths *= _CANCELLED
+    a, b = np.nonzero(~(squares > lengths))
+    if 3 * len(a) > squares.size:
+        return distances(left, right)
+    squares[a, b] = sum(np.square(mine[a] - theirs[b]) for mine, theirs in zip(left.T, right.T))
+    return np.sqrt(squares, out=squares)
+
+
 def compared(heights: np.ndarray, rounded: bool) -> np.ndarray:
     """Heights at the precision that decides ties."""
     return heights.round(DECIMALS) if rounded else heights
