@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows
-from tests.llm.corpora import assert_keeps_clashing_columns, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import assert_keeps_clashing_columns, documents, edited, odd_rows, prose, with_clashing_columns
 from tonemill.llm import queries
 from tonemill.llm.fingerprints import IMatch, likeness
 from tonemill.llm.inputs import read_table
@@ -52,6 +52,26 @@ def test_texts_without_lexicon_terms_match_only_their_copies(spark, imatch):
     assert compared(spark, imatch, pairs) == [1, 1, 0, 0]
 
 
+@pytest.mark.parametrize(
+    "group",
+    [[edited(TEXTS[0], [place]) for place in range(150)], [TEXTS[0] + "!" * count for count in range(900)]],
+    ids=["a third are near-copies", "three quarters have the same terms"],
+)
+def test_a_large_group_of_copies_stays_like_its_edits(spark, group):
+    rewritten = " ".join(group[0].split()[:134] + TEXTS[1].split()[134:])
+    others = [group[0].upper().replace(" ", ", "), edited(group[0], [9]), rewritten, TEXTS[1]]
+    imatch = IMatch(documents(spark, group + TEXTS[1:]))
+    reformatted, one_word, one_third, unrelated = compared(spark, imatch, [(group[0], other) for other in others])
+    assert reformatted == 1 and one_word > 0.9 and one_third > 0.3 > unrelated
+
+
+def test_texts_outside_the_lexicon_are_compared_by_their_own_terms(spark, imatch):
+    text, other = (" ".join(f"{stem}{number}" for number in range(200)) for stem in ("rare", "scarce"))
+    pairs = [(text, text.upper().replace(" ", ", ")), (text, edited(text, [9])), (text, other)]
+    reformatted, one_word, unrelated = compared(spark, imatch, pairs)
+    assert reformatted == 1 and 0.9 < one_word < 1 and unrelated == 0
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, set_limit):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), *enumerate(TEXTS[:40], 100)]))
     probed = IMatch(docs).with_fingerprints(docs)

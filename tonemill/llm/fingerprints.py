@@ -4,7 +4,8 @@ The lexicon holds the terms whose inverse document frequency lies in a band: com
 about a text, and the rarest are mostly noise. A text's distinct lexicon terms are sorted and hashed, and
 so are their intersections with random subsets of the lexicon. The subsets shrink geometrically. Large
 ones survive the change of a term or two and small ones survive heavy editing, so the number of hashes
-that two texts share tells how far their terms overlap.
+that two texts share tells how far their terms overlap. A text with too few lexicon terms draws on a
+secondary lexicon, which holds all other terms.
 """
 
 from __future__ import annotations
@@ -20,10 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.arrays import distinct_in_rows, from_lists, mix, odd_constants, offsets_of, reduce_rows, to_lists
+from tonemill.llm.arrays import (
+    count_in_rows,
+    distinct_in_rows,
+    from_lists,
+    mix,
+    odd_constants,
+    offsets_of,
+    reduce_rows,
+    to_lists,
+)
 from tonemill.llm.frames import unused_name
 from tonemill.llm.texts import Texts, lowercase_terms, map_texts, text_function
-from tonemill.plans.joins import salted_join
+from tonemill.plans.joins import lookup_join, salted_join
 from tonemill.plans.limits import BROADCAST_BYTES
 from tonemill.plans.scratch import materialize, materialize_counted, materialize_numbered
 
@@ -42,9 +52,41 @@ def _term_sets(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct_in_rows(terms.hashes.view(np.int64), terms.offsets)
 
 
+def _with_weights(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` with a ``weight``, and the number of rows that repeat the term set of another.
+
+    The weights of the rows with one term set add up to 1. Only those of one of its texts differ from 1,
+    which keeps the joined table small.
+    """
+    set_hash = text_function(lambda strings: pa.array(reduce_rows(np.add, *_term_sets(strings))), "bigint")
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    distinct = texts.select("text_hash", set_hash("text").alias("set_hash")).groupBy("set_hash", "text_hash").count()
+    measures = "min(text_hash) AS text_hash", "min_by(count, text_hash) AS rows", "sum(count) - 1 AS repeats"
+    repeated = materialize(distinct.groupBy("set_hash").agg(*map(F.expr, measures)).where("repeats > 0"))
+    joined = lookup_join(texts, repeated, "text_hash", "left")
+    weighted = joined.selectExpr("text", "1 - zeroifnull(repeats / rows) AS weight")
+    return weighted, repeated.agg(F.sum("repeats")).first()[0] or 0
+
+
+def _weighted_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
+    terms, offsets = _term_sets(batch["text"])
+    return pa.record_batch({"term": terms, "weight": np.repeat(batch["weight"].to_numpy(), np.diff(offsets))})
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while sets := [_term_sets(batch["text"])[0] for batch in islice(batches, _BATCHES_PER_COUNT)]:
-        yield pa.record_batch(pc.value_counts(pa.chunked_array(sets)).flatten(), names=["term", "documents"])
+    while parts := [_weighted_terms(batch) for batch in islice(batches, _BATCHES_PER_COUNT)]:
+        by_term = pa.Table.from_batches(parts).group_by("term", use_threads=False)
+        counts = by_term.aggregate([("weight", "count"), ("weight", "sum")])
+        columns = {"term": counts["term"], "documents": counts["weight_count"], "sets": counts["weight_sum"]}
+        yield from pa.table(columns).to_batches()
+
+
+def _subset_bits(terms: np.ndarray) -> np.ndarray:
+    bits = np.zeros(len(terms), np.uint64)
+    for subset, salt in enumerate(_SALTS):
+        draws = (mix(terms.view(np.uint64) + salt) >> 11) / 2**53
+        bits |= (draws < math.exp(-subset / _DECAY)).astype(np.uint64) << subset
+    return bits
 
 
 class _Subsets:
@@ -52,17 +94,19 @@ class _Subsets:
 
     def __init__(self, terms: np.ndarray):
         self._terms = pd.Index(terms)
-        self._bits = np.zeros(len(terms), np.uint64)
-        for subset, salt in enumerate(_SALTS):
-            draws = (mix(terms.view(np.uint64) + salt) >> 11) / 2**53
-            self._bits |= (draws < math.exp(-subset / _DECAY)).astype(np.uint64) << subset
+        self._bits = _subset_bits(terms)
 
     def fingerprints(self, strings: pa.Array) -> pa.Array:
         terms, offsets = _term_sets(strings)
         entries = self._terms.get_indexer(terms)
-        known = np.flatnonzero(entries >= 0)
-        terms, bits, offsets = terms[known].view(np.uint64), self._bits[entries[known]], np.searchsorted(known, offsets)
-        thin, texts = np.flatnonzero(np.diff(offsets) < _FEWEST_TERMS), Texts.of(strings)
+        known = entries >= 0
+        in_thin_text = np.repeat(count_in_rows(known, offsets) < _FEWEST_TERMS, np.diff(offsets))
+        bits = np.zeros(len(terms), np.uint64)
+        bits[known] = self._bits[entries[known]]
+        bits[in_thin_text] = _subset_bits(terms[in_thin_text])
+        used = np.flatnonzero(bits)
+        terms, bits, offsets = terms[used].view(np.uint64), bits[used], np.searchsorted(used, offsets)
+        termless, texts = np.flatnonzero(np.diff(offsets) == 0), Texts.of(strings)
 
         sums = np.zeros((len(strings), _SUBSETS), np.uint64)
         for subset in range(_SUBSETS):
@@ -70,8 +114,7 @@ class _Subsets:
             if subset % _DECAY == 0:
                 still_held = np.flatnonzero(bits >> subset > 1)
                 terms, bits, offsets = terms[still_held], bits[still_held], np.searchsorted(still_held, offsets)
-        sums[thin] = 0
-        sums[thin, 0] = texts.hashes(texts.offsets[thin], texts.offsets[thin + 1]) | 1
+        sums[termless, 0] = texts.hashes(texts.offsets[termless], texts.offsets[termless + 1]) | 1
 
         hashes = mix(sums + _SALTS)[sums != 0]
         digits = np.frombuffer(hashes.astype(">u8").tobytes().hex().encode(), np.uint8).reshape(-1, 16)[:, :_HEX_DIGITS]
@@ -80,18 +123,21 @@ class _Subsets:
 
 
 class IMatch:
-    """The lexicon of a corpus: its terms with ``min_idf <= ln(rows / rows with the term) <= max_idf``.
+    """The lexicon of a corpus: its terms with ``min_idf <= ln(texts / texts with the term) <= max_idf``.
 
-    All rows count, repeated and empty ones too. A term of a single row is left out. Terms are
-    compared without case and punctuation.
+    Against ``min_idf``, texts with the same set of terms count once, so that no number of copies makes
+    their terms too common. Near-copies count each, and by default may be up to half of those sets. Against
+    ``max_idf`` all rows count, so that the terms of a much copied text are not too rare either. A term of a
+    single row is left out. Terms are compared without case and punctuation.
     """
 
-    def __init__(self, docs: DataFrame, min_idf: float = math.log(5), max_idf: float = math.log(10_000)):
-        rows = docs.count()
-        fewest, most = (round(rows * math.exp(-idf), 6) for idf in (max_idf, min_idf))
-        counted = map_texts(docs.select("text"), _document_counts, "term bigint, documents bigint")
-        frequencies = counted.groupBy("term").agg(F.sum("documents").alias("documents"))
-        self.lexicon, size = materialize_counted(frequencies.where(F.col("documents").between(max(fewest, 2), most)))
+    def __init__(self, docs: DataFrame, min_idf: float = math.log(2), max_idf: float = math.log(10_000)):
+        rows, (weighted, repeats) = docs.count(), _with_weights(docs)
+        fewest, most = round(rows * math.exp(-max_idf), 6), round((rows - repeats) * math.exp(-min_idf), 6)
+        counted = map_texts(weighted, _document_counts, "term bigint, documents bigint, sets double").groupBy("term")
+        frequencies = counted.agg(F.expr("sum(documents) AS documents"), F.expr("rint(sum(sets)) AS sets"))
+        in_band = (F.col("documents") >= max(fewest, 2)) & (F.col("sets") <= most)
+        self.lexicon, size = materialize_counted(frequencies.where(in_band).drop("sets"))
         fits = size * _BYTES_PER_TERM <= BROADCAST_BYTES.of(docs)
         self._subsets = _Subsets(self.lexicon.select("term").toArrow()["term"].to_numpy()) if fits else None
 
@@ -99,9 +145,9 @@ class IMatch:
         """Add the ``fingerprint`` of ``text``, or for each item of ``columns`` a fingerprint of that name and source.
 
         A fingerprint lists, between spaces, a hash for each subset that holds a term of the text. The
-        first is the classic I-Match hash. A text with fewer than three lexicon terms, such as a null or
-        empty one, gets one hash of its bytes and so matches only its copies. A lexicon within the
-        broadcast limit is probed without a shuffle; a larger one is joined.
+        first is the classic I-Match hash. A text with fewer than three lexicon terms is fingerprinted from
+        all its terms. One without any, such as a null or empty one, gets one hash of its bytes. A lexicon
+        within the broadcast limit is probed without a shuffle; a larger one is joined.
         """
         columns = columns or {"fingerprint": "text"}
         if self._subsets:
