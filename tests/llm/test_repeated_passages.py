@@ -38,6 +38,30 @@ def test_texts_that_share_a_passage_share_a_stretch(passage, around):
     assert set(first) & set(second)
 
 
+@settings(deadline=None)
+@given(st.text("a{é語😀", min_size=408, max_size=408), st.lists(st.text("a語 ", max_size=30), min_size=4, max_size=4))
+def test_texts_that_share_408_bytes_without_blanks_share_a_stretch(characters, around):
+    passage = next(characters[:end] for end in range(409) if len(characters[:end].encode()) >= 408)
+    texts = [around[0] + passage + around[1], around[2] + passage + around[3]]
+    first, second = Chunker().digests(pa.array(texts)).to_pylist()
+    assert set(first) & set(second)
+
+
+def test_a_passage_without_blanks_is_cut_out_between_characters(spark):
+    # Random ideographs, made up for the test.
+    def ideographs(seed, count):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9FA0), k=count)))
+
+    passage, rule = ideographs("passage", 400), "=" * 150
+    shared = [passage, passage, passage[:60], rule, rule]
+    texts = [ideographs(n, 40 + n) + part + ideographs(n + 0.5, 40) for n, part in enumerate(shared)]
+    rows = remove_repeated_passages(documents(spark, [*texts, texts[0]])).orderBy("doc_id").collect()
+    [(start, end)] = rows[1].removed_spans
+    removed = texts[1].encode()[start:end].decode()
+    assert removed in passage and len(removed) >= 370
+    assert [row.text for row in rows] == [texts[0], texts[1].replace(removed, ""), *texts[2:], ""]
+
+
 def test_an_insertion_changes_only_the_chunks_around_it():
     texts = Texts.of(pa.array([prose(1, 2_000)]))
     lengths = np.diff(Chunker().cuts(texts, texts.words()))

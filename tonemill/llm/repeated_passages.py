@@ -5,6 +5,9 @@ the hash is least closes a chunk. A cut thus depends only on the text around it,
 is cut alike wherever it stands. Single chunks are short enough to repeat by chance, so each is digested
 together with the chunks after it, up to a minimum length. Such a *stretch* stays in the document with
 the smallest id and is removed from all others.
+
+In a long run without blanks, such as Chinese prose or minified data, each character takes the place
+of a word, and lengths are measured in bytes.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.arrays import from_lists, mix, odd_constants, ranges, rows_of, to_lists, to_struct
+from tonemill.llm.arrays import from_lists, mix, odd_constants, offsets_of, ranges, rows_of, to_lists, to_struct
 from tonemill.llm.frames import doc_key, stored_findings, unused_name, with_findings
 from tonemill.llm.texts import Texts, Words, text_function
 from tonemill.plans.joins import salted_join
@@ -27,6 +30,9 @@ from tonemill.plans.scratch import materialize
 _GEAR = (odd_constants(256, seed=3) >> 48).astype(np.uint16)
 _GEAR[ord("\t") : ord("\r") + 1] = _GEAR[ord(" ")]
 _GEAR_WORDS = 8
+# A run of more bytes than the longest word is read by characters, of which _WORD_BYTES bytes count as a word.
+_LONGEST_WORD = 64
+_WORD_BYTES = 8
 _DIGEST_BASE = 0x9E3779B97F4A7C15
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -41,6 +47,21 @@ def gear_hashes(texts: Texts) -> np.ndarray:
     return hashes
 
 
+def _words_or_characters(texts: Texts) -> tuple[Words, np.ndarray]:
+    """The words of a batch with long runs divided into characters, and the number of bytes that each counts for."""
+    words = texts.words()
+    sizes = words.ends - words.starts
+    is_long = sizes > _LONGEST_WORD
+    if not is_long.any():
+        return words, np.full(len(sizes), _WORD_BYTES)
+    inner = ranges(words.starts[is_long] + 1, sizes[is_long] - 1)
+    inner = inner[texts.data[inner] & 0xC0 != 0x80]
+    runs = np.searchsorted(words.ends, inner)
+    starts, ends = np.insert(words.starts, runs + 1, inner), np.insert(words.ends, runs, inner)
+    lengths = np.where(np.insert(is_long, runs, True), ends - starts, _WORD_BYTES)
+    return Words(starts, ends, texts.hashes(starts, ends), np.searchsorted(starts, texts.offsets)), lengths
+
+
 class Stretches(NamedTuple):
     """The stretches of a batch, as ranges of its words, and the offsets of each text's stretches."""
 
@@ -84,12 +105,12 @@ class Chunker:
 
     def stretches(self, texts: Texts) -> Stretches:
         """From each cut, the fewest chunks with ``stretch_words`` words; and from the last such cut, all the rest."""
-        words = texts.words()
-        cuts = self.cuts(texts, words)
+        words, lengths = _words_or_characters(texts)
+        cuts, reach, least = self.cuts(texts, words), offsets_of(lengths), self.stretch_words * _WORD_BYTES
         text_ends = np.repeat(words.offsets[1:], np.diff(np.searchsorted(cuts, words.offsets)))
-        fits = cuts[:-1] + self.stretch_words <= text_ends
+        fits = reach[cuts[:-1]] + least <= reach[text_ends]
         starts, text_ends = cuts[:-1][fits], text_ends[fits]
-        ends = cuts[np.searchsorted(cuts, starts + self.stretch_words)]
+        ends = cuts[np.searchsorted(reach[cuts], reach[starts] + least)]
         last = np.flatnonzero((np.diff(text_ends, append=-1) != 0) & (ends < text_ends))
         starts, ends = np.insert(starts, last + 1, starts[last]), np.insert(ends, last + 1, text_ends[last])
         return Stretches(words, starts, ends, np.searchsorted(starts, words.offsets))
@@ -142,7 +163,8 @@ def remove_repeated_passages(docs: DataFrame, chunker: Chunker = Chunker(), span
 
     Of a passage of ``passage_words`` words or more, all but a few words at its edges go. One with fewer
     than ``stretch_words`` always stays, as do repeats within a document. Rows with one id are one
-    document. Every row is returned; one without an id, a text or a repeat is unchanged.
+    document. Every row is returned; one without an id, a text or a repeat is unchanged. In a run of more
+    than 64 bytes without blanks, every 8 bytes count as a word.
     """
     repeats = stored_findings(docs, lambda: _repeats(docs, chunker))
     remove = text_function(chunker.remove, f"text string, removed {_SPANS}")
