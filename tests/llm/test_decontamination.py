@@ -51,7 +51,7 @@ def test_odd_rows_are_kept_and_reformatted_leaks_are_caught(spark, monkeypatch):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), *halves, *leaks]))
 
     flagged = flag_contaminated(docs, items)
-    assert_rows(flagged.where("contaminated").select("doc_id", "n_items"), [(50, 1), (None, 2)])
+    assert_rows(flagged.where("contaminated").select("doc_id", "n_items"), [(50, 2), (None, 3)])
     assert_keeps_clashing_columns(flagged, replaced=["contaminated"])
     monkeypatch.undo()
     kept = drop_contaminated(docs, items)
@@ -59,6 +59,15 @@ def test_odd_rows_are_kept_and_reformatted_leaks_are_caught(spark, monkeypatch):
     assert_keeps_clashing_columns(kept)
 
 
+def test_every_item_that_shares_a_quoted_passage_is_reported(spark, either_plan):
+    passage = prose("reading", 80)
+    items = benchmark(spark, [f"{passage} {prose(question, 10)}" for question in range(3)])
+    docs = documents(spark, [" ".join(passage.split()[20:50]), prose("clean", 30)])
+    found = benchmark_overlaps(docs, items)
+    assert_rows(found["doc_id", "item_id", "first_hit", "last_hit", "n_hits"], [(0, i, 0, 23, 65) for i in range(3)])
+    assert_rows(flag_contaminated(docs, items)["doc_id", "n_items"], [(0, 3), (1, 0)])
+
+
 def test_either_table_may_be_empty(spark):
     some = [prose(1, 40)]
     assert drop_contaminated(documents(spark, some), benchmark(spark, [])).count() == 1

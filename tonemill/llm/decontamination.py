@@ -22,7 +22,7 @@ from tonemill.llm.texts import lowercase_terms, map_texts
 from tonemill.plans.grouped import schema_with
 from tonemill.plans.joins import lookup_join
 from tonemill.plans.projection import evaluate_once
-from tonemill.plans.scratch import materialize_counted
+from tonemill.plans.scratch import materialize, materialize_counted
 
 _SEEDS_AT_ONCE = 50_000
 _FILTER_BITS_PER_SEED = 256
@@ -124,13 +124,19 @@ class _BloomFilter:
         return self._words[bits >> 6] >> (bits & 63) & 1 == 1
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    needed = F.least("n_terms", F.lit(seeds.window - seeds.substitutions)).alias("needed")
-    known, count = materialize_counted(
+def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The seeds of each item. Those that are verified alike, in whichever item, have one ``context_key``."""
+    return materialize(
         seeds.of(benchmark.select("item_id", "text"))
-        .groupBy("seed", F.col("context").alias("item_context"), needed)
-        .agg(F.min("item_id").alias("item_id"))
+        .withColumn("needed", F.least("n_terms", F.lit(seeds.window - seeds.substitutions)))
+        # As text, because the hash of an array passes over its nulls.
+        .withColumn("context_key", F.xxhash64("seed", "needed", F.to_json("context")))
     )
+
+
+def _verified_hits(docs: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    contexts = item_seeds.selectExpr("seed", "context_key", "context AS item_context", "needed")
+    known, count = materialize_counted(contexts.distinct())
     hits = lookup_join(seeds.of(docs.select(doc_key(), "text"), _BloomFilter(known, count)), known, "seed")
     # One bit per place of the context, set where the terms agree.
     agrees = "zip_with(context, item_context, (a, b) -> if(a = b, 1, 0))"
@@ -138,6 +144,15 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     return (
         evaluate_once(hits, "agreement", F.expr(f"aggregate({agrees}, 0L, (bits, bit) -> bits * 2 + bit)"))
         .where(f"exists(sequence(0, {seeds.lead}), shift -> {in_window} >= needed)")
+        .select("doc", "context_key", "position")
+    )
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    item_seeds = _item_seeds(benchmark, seeds)
+    holders = materialize(item_seeds.select("context_key", "item_id").distinct())
+    return (
+        lookup_join(_verified_hits(docs, item_seeds, seeds), holders, "context_key")
         .groupBy("doc", "item_id")
         .agg(F.min("position").alias("first_hit"), F.max("position").alias("last_hit"), F.count("*").alias("n_hits"))
     )
@@ -148,7 +163,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
     ``benchmark`` has ``item_id`` and ``text``. Case, spacing and punctuation do not matter. An item with
     too few terms for an overlap must occur whole; one that is null or shorter than every mask matches
-    nothing. Items with the same terms around a seed are reported under their smallest id. Ids may be
+    nothing. Items that share a passage are each reported. Ids may be
     null, and repeated rows add up their hits.
     """
     return _overlaps(docs, benchmark, seeds).selectExpr("doc.id AS doc_id", "* EXCEPT (doc)")
@@ -165,5 +180,5 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows that overlap no benchmark item, unchanged."""
     clean = unused_name()
-    contaminated = _overlaps(docs, benchmark, seeds).select("doc").distinct()
+    contaminated = _verified_hits(docs, _item_seeds(benchmark, seeds), seeds).select("doc").distinct()
     return with_findings(docs, contaminated, lambda found: {clean: found.isNull()}).where(clean).drop(clean)
