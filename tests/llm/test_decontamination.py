@@ -23,7 +23,7 @@ def overlaps(text, item):
     text, item = terms(text), terms(item)
     for shift in range(-len(item), len(text)):
         agrees = [0 <= shift + place < len(text) and text[shift + place] == term for place, term in enumerate(item)]
-        if len(item) >= 7 and any(sum(agrees[at : at + 13]) >= min(11, len(item)) for at in range(len(item))):
+        if any(sum(agrees[at : at + 13]) >= min(11, len(item)) for at in range(len(item))):
             return True
     return False
 
@@ -68,6 +68,16 @@ def test_every_item_that_shares_a_quoted_passage_is_reported(spark, either_plan)
     assert_rows(flag_contaminated(docs, items)["doc_id", "n_items"], [(0, 3), (1, 0)])
 
 
+def test_items_shorter_than_every_mask_are_found_whole(spark, either_plan):
+    # The items are made up for the test. The last has one term per clause.
+    items = [" ".join(f"item{n}term{place}" for place in range(n)) for n in range(1, 7)] + ["山上有几棵树，河里有几条鱼。"]
+    quoting = [f"{prose(n, n)} {item.upper()} {prose(n + 0.5, 6 - n)}" for n, item in enumerate(items)] + [items[2]]
+    clean = [edited(items[5], [3]), items[4].rsplit(" ", 1)[0], "item2term0", "item2term1"]
+    docs, items = documents(spark, quoting + clean), benchmark(spark, items)
+    assert_rows(benchmark_overlaps(docs, items)["doc_id", "item_id"], [*((n, n) for n in range(7)), (7, 2)])
+    assert_rows(drop_contaminated(docs, items), list(enumerate(clean, 8)))
+
+
 def test_either_table_may_be_empty(spark):
     some = [prose(1, 40)]
     assert drop_contaminated(documents(spark, some), benchmark(spark, [])).count() == 1

@@ -3,11 +3,12 @@
 A seed hashes the terms that a mask selects and ignores those in its gaps, so it survives substitutions
 there. The seeds of documents and of benchmark items are joined, and the terms around each hit are
 compared. A Bloom filter of bounded size keeps nearly all seeds without a partner out of the join.
+An item shorter than every mask has one seed of all its terms.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -53,30 +54,41 @@ class SpacedSeeds:
             if not any(read.isdisjoint(changed) for read in placements):
                 raise ValueError(f"No mask survives substitutions at {changed}")
 
+    @property
+    def shortest(self) -> int:
+        return min(map(len, self.masks))
+
     @property
     def lead(self) -> int:
         """How far before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
-
-    def of(self, texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+        return self.window - self.shortest
+
+    def of(
+        self,
+        texts: DataFrame,
+        wanted: Callable[[np.ndarray], np.ndarray] | None = None,
+        lengths: Sequence[int] = (),
+        whole: bool = False,
+    ) -> DataFrame:
         """Replace ``text`` by a row per ``seed`` with its ``position``, its ``context`` and the text's ``n_terms``.
 
-        ``wanted`` may pick, by their indices, the seeds to return.
+        ``wanted`` may pick, by their indices, the seeds to return. Each of ``lengths`` adds a mask without
+        gaps, which with ``whole`` applies only to texts of just that many terms.
         """
         carried = [column for column in texts.columns if column != "text"]
 
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for rows, seeds in self._seeds(batch["text"], wanted):
+                for rows, seeds in self._seeds(batch["text"], wanted, lengths, whole):
                     yield pa.record_batch({**{name: batch[name].take(rows) for name in carried}, **seeds})
 
         schema = schema_with(texts, carried, "seed bigint, position bigint, context array<int>, n_terms bigint")
         return map_texts(texts, expand, schema)
 
-    def _seeds(self, strings: pa.Array, wanted) -> Iterator[tuple[np.ndarray, dict]]:
+    def _seeds(self, strings: pa.Array, wanted, lengths, whole) -> Iterator[tuple[np.ndarray, dict]]:
         terms = lowercase_terms(strings)
         around = np.arange(-self.lead, self.window)
-        for number, mask in enumerate(self.masks):
+        for number, mask in [*enumerate(self.masks), *((len(self.masks) + n, "1" * n) for n in lengths)]:
             count, factors = max(len(terms.hashes) - len(mask) + 1, 0), odd_constants(len(mask), seed=16 + number)
             seeds = sum(terms.hashes[at : at + count] * factors[at] for at, bit in enumerate(mask) if bit == "1")
             picked = wanted(seeds) if wanted else np.arange(count)
@@ -84,6 +96,8 @@ class SpacedSeeds:
                 starts = picked[first : first + _SEEDS_AT_ONCE]
                 rows = np.searchsorted(terms.offsets, starts, side="right") - 1
                 fits = starts + len(mask) <= terms.offsets[rows + 1]
+                if whole and number >= len(self.masks):
+                    fits &= terms.counts[rows] == len(mask)
                 starts, rows = starts[fits], rows[fits]
                 places = starts[:, None] + around
                 outside = (places < terms.offsets[rows, None]) | (places >= terms.offsets[rows + 1, None])
@@ -127,7 +141,7 @@ class _BloomFilter:
 def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The seeds of each item. Those that are verified alike, in whichever item, have one ``context_key``."""
     return materialize(
-        seeds.of(benchmark.select("item_id", "text"))
+        seeds.of(benchmark.select("item_id", "text"), lengths=range(1, seeds.shortest), whole=True)
         .withColumn("needed", F.least("n_terms", F.lit(seeds.window - seeds.substitutions)))
         # As text, because the hash of an array passes over its nulls.
         .withColumn("context_key", F.xxhash64("seed", "needed", F.to_json("context")))
@@ -137,7 +151,8 @@ def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 def _verified_hits(docs: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     contexts = item_seeds.selectExpr("seed", "context_key", "context AS item_context", "needed")
     known, count = materialize_counted(contexts.distinct())
-    hits = lookup_join(seeds.of(docs.select(doc_key(), "text"), _BloomFilter(known, count)), known, "seed")
+    [lengths] = item_seeds.where(F.col("n_terms") < seeds.shortest).agg(F.collect_set("n_terms")).first()
+    hits = lookup_join(seeds.of(docs.select(doc_key(), "text"), _BloomFilter(known, count), lengths), known, "seed")
     # One bit per place of the context, set where the terms agree.
     agrees = "zip_with(context, item_context, (a, b) -> if(a = b, 1, 0))"
     in_window = f"bit_count(shiftright(agreement, shift) & {(1 << seeds.window) - 1})"
@@ -162,9 +177,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     """Each ``doc_id`` and ``item_id`` that overlap, with ``n_hits`` and the terms of ``first_hit`` and ``last_hit``.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, spacing and punctuation do not matter. An item with
-    too few terms for an overlap must occur whole; one that is null or shorter than every mask matches
-    nothing. Items that share a passage are each reported. Ids may be
-    null, and repeated rows add up their hits.
+    too few terms for an overlap must occur whole, however short it is; one without terms matches nothing.
+    Items that share a passage are each reported. Ids may be null, and repeated rows add up their hits.
     """
     return _overlaps(docs, benchmark, seeds).selectExpr("doc.id AS doc_id", "* EXCEPT (doc)")
 
