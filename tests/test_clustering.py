@@ -247,6 +247,15 @@ def test_approximate_complete_clusters_are_about_as_compact_as_exact_ones_under_
     assert_rows(approximate.approximate_complete_clusters(together(spark, points), tolerance=0.06), coarse.collect())
 
 
+def test_a_stray_point_does_not_coarsen_approximate_complete_clusters(spark):
+    rng = random.Random(13)
+    places = [(20 * rng.randrange(45), 20 * rng.randrange(30)) for _ in range(120)]
+    points = with_ids([*places, (10**6, 10**6)], 13)
+    assert_rows(
+        approximate.approximate_complete_clusters(together(spark, points)), sized(brute_force.cut(points, "complete"))
+    )
+
+
 @pytest.mark.parametrize(("places", "clusters"), [([(0, 0), (9, 9)] * 5, 3), ([(4, 4)] * 2, 2)])
 def test_approximate_complete_clusters_split_places_if_there_are_too_few(spark, places, clusters):
     result = approximate.approximate_complete_clusters(together(spark, with_ids(places, 12)))

@@ -108,18 +108,34 @@ def approximate_average_tree(points: Points) -> DataFrame:
     return number_links(number_leaves(points), links, order=("mean_square", "a", "b"))
 
 
+def _grids(places: DataFrame, k: int, tolerance: float) -> DataFrame:
+    """Each group's grid, whose cell ``side`` is at most ``tolerance`` times the lowest link that a cut removes.
+
+    ``k - 1`` places are picked, each the farthest from those before. With the one at the widest ``gap`` from
+    them, ``k`` places lie at least that far apart, and the lowest link removed leaves two of them in one
+    cluster. All places lie within that gap of a pick, which bounds the number of occupied cells.
+    """
+    gaps = places.select("group", "x", "y", F.lit(math.inf).alias("gap"))
+    for _ in range(k - 1):
+        picks = materialize(gaps.groupBy("group").agg(F.expr("max(struct(gap, x + y AS along, x, y)) AS pick")))
+        gap = "least(gap, hypot(x - pick.x, y - pick.y)) AS gap"
+        gaps = materialize(lookup_join(gaps, picks, "group").selectExpr("group", "x", "y", gap))
+    side = F.expr("least(greatest(max(x) - min(x), max(y) - min(y)), nullif(max(gap), 0))") * tolerance
+    return gaps.groupBy("group").agg(F.min("x").alias("left"), F.min("y").alias("bottom"), side.alias("side"))
+
+
 def approximate_complete_clusters(points: Points, k: int = 3, tolerance: float = 0.01) -> DataFrame:
     """``k`` clusters per group, or one per point if there are fewer, that approximate complete linkage.
 
-    A grid with cells ``tolerance`` times as wide as the group thins it out. The outermost places of each
+    A grid thins the group out. Its cells are at most ``tolerance`` times as wide as the group and as the
+    height at which the tree is cut, so stray points do not coarsen it. The outermost places of each
     cell are clustered exactly, by as many tasks as it takes, and the others follow the nearest of them.
     So a distance is off by at most two cell diagonals, whatever the number of points or the task limits.
     """
     _require_plane(points)
     locations = Locations.of(points)
     places = locations.rows.selectExpr("group", "id", "features", "features[0] AS x", "features[1] AS y")
-    side = F.expr("greatest(max(x) - min(x), max(y) - min(y))") * tolerance
-    grids = places.groupBy("group").agg(F.min("x").alias("left"), F.min("y").alias("bottom"), side.alias("side"))
+    grids = _grids(places, k, tolerance)
     cell = "struct(group, floor(try_divide(x - left, side)) AS i, floor(try_divide(y - bottom, side)) AS j) AS cell"
     placed = lookup_join(places, grids, "group").selectExpr(*places.columns, cell)
 
