@@ -1,5 +1,6 @@
 import os
 import time
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -89,6 +90,24 @@ def set_limit(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def shuffling(spark):
+    """Build a frame and collect it, giving its rows and the bytes of the shuffle files that this has left."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def files():
+        return {file for disk in disks for file in Path(disk.getPath()).glob("*/shuffle_*.data")}
+
+    def run(build):
+        before, rows, written = files(), build().collect(), 0
+        for file in files() - before:
+            with suppress(FileNotFoundError):
+                written += file.stat().st_size
+        return rows, written
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def stop_list(spark):
     return StopList(table(spark, "stop_words", "i the and of not no what".split()))

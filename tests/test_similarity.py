@@ -11,10 +11,11 @@ from tests.helpers import assert_rows, table
 from tonemill.operators import neighbors, spam
 from tonemill.operators.cleaning import clean_documents
 from tonemill.operators.floods import best_pairs_within
+from tonemill.operators.graph import component_roots
 from tonemill.operators.neighbors import nearest_vectors
 from tonemill.operators.similarity import SimilarityIndex
 from tonemill.operators.tfidf import Corpus
-from tonemill.plans.limits import BLOCK_ROWS, BROADCAST_BYTES, CELL_PIVOTS
+from tonemill.plans.limits import BLOCK_ROWS, BROADCAST_BYTES, CELL_PIVOTS, TASK_ROWS
 from tonemill.plans.tiling import with_blocks
 from tonemill.queries import clusters, inputs, mail, mail_sql
 
@@ -154,3 +155,25 @@ def test_folder_mail_clusters(spark, run_sql, request, folder):
         for mail_id, *cluster in brute_force.sized(brute_force.cut(mails, "average"))
     ]
     assert_rows(clusters.folder_mail_clusters(spark, folder), expected)
+
+
+@pytest.fixture(scope="module")
+def few_words(spark, stop_list):
+    """The index of made-up mails from so few words that most pairs share some, and all their cosines."""
+    holds = np.random.default_rng(4).permuted(np.tile(np.arange(24) < 7, (1_500, 1)), axis=1)
+    texts = [" ".join(f"word{i}x" for i in np.flatnonzero(row)) for row in holds]
+    mails = table(spark, "mail_files", [(i, 0, text) for i, text in enumerate(texts)])
+    vectors = holds * (np.log((len(holds) + 1) / (holds.sum(axis=0) + 1)) + 1)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors @ vectors.T - np.eye(len(holds))).round(9)
+    return SimilarityIndex(Corpus.build(clean_documents(mails, stop_list), stop_list)), cosines
+
+
+def test_the_search_shuffles_no_pairs_that_meet_by_chance(few_words, set_limit, shuffling):
+    set_limit(TASK_ROWS, 2_000)
+    index, cosines = few_words
+    found, shuffled = shuffling(lambda: index.nearest(k=5, min_cosine=0.75))
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :5].tolist()
+    ranked = [(i, rank, j, cosines[i, j].item()) for i, row in enumerate(best) for rank, j in enumerate(row, 1)]
+    assert_rows(found, [row for row in ranked if row[-1] >= 0.75])
+    assert shuffled < 1_000 * len(cosines)

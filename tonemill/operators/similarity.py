@@ -6,7 +6,8 @@ other document holds, such as a recipient's name: those only scale the part that
 The terms of each vector are then ordered rarest first. From any shared term on, two vectors can
 gain at most the product of their remaining lengths, so documents meet only through terms at which
 that product is still above a ``cutoff``: their rare ones. This is the prefix filter of Bayardo, Ma
-and Srikant (2007) with Euclidean bounds.
+and Srikant (2007) with Euclidean bounds. Even rare terms bring quadratically many documents together
+as a corpus grows, so the meetings take place inside tasks, which hand on only the similar pairs.
 """
 
 from __future__ import annotations
@@ -20,19 +21,19 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.numbers import settled
 from tonemill.operators.floods import best_pairs_within
-from tonemill.operators.graph import with_components
+from tonemill.operators.graph import connected_components, with_components
 from tonemill.operators.neighbors import rank_neighbors
+from tonemill.operators.sparse_blocks import pairs_across
 from tonemill.operators.tfidf import Corpus
 from tonemill.plans.joins import fits_broadcast, lookup_join, salted_join
 from tonemill.plans.limits import BLOCK_ROWS
 from tonemill.plans.scratch import materialize, materialize_counted
 from tonemill.plans.sizing import task_width
-from tonemill.plans.tiling import tiled_self_join, with_blocks
+from tonemill.plans.tiling import with_blocks
 
 # Indexing this much past the threshold means that a true pair must show as much evidence in the
 # index, which dismisses the many pairs that share one rare word by chance.
 _EVIDENCE = 0.05
-_TOLERANCE = 1e-8
 # Documents this like a leader are searched as one flood. It chooses between plans and changes no result.
 _FLOOD_COSINE = 0.6
 
@@ -89,30 +90,34 @@ class SimilarityIndex:
         cutoff = _exact_cutoff(min_cosine)
         tied_to_original = settled(F.expr("own_cosine * scale")) >= min_cosine
         nodes = self._copies.withColumn("node", F.when(tied_to_original, F.col("original")).otherwise(F.col("id")))
-        postings = self._postings(nodes.where("id = node"), cutoff)
-
-        if (known := self._links_to_leaders(postings, min_cosine)) is not None:
-            # Further pairs within a flood add nothing.
-            blocked = _blocks_apart_from_majority(materialize(with_components(postings, "id", known)))
-            links = known.union(self._verified(_candidates(blocked, cutoff), min_cosine))
-        else:
-            blocked = postings.selectExpr("*", "1 AS blocks", "0 AS block")
-            links = self._verified(_candidates(blocked, cutoff), min_cosine)
-        return with_components(nodes, "node", links).select("id", "component")
-
-    def _postings(self, documents: DataFrame, cutoff: float) -> DataFrame:
-        vectors = self._vectors.join(documents, "id", "left_semi")
-        entries = vectors.selectExpr("id", "inline(arrays_zip(term_id, weight, rest))")
-        return materialize(entries.where(f"rest >= {cutoff}D"))
-
-    def _links_to_leaders(self, postings: DataFrame, min_cosine: float) -> DataFrame | None:
-        """Tie each flood of near-copies to one leader per crowded term. None if no term is crowded."""
-        lists = postings.groupBy("term_id").agg(F.expr("count(*) AS n"), F.expr("min_by(id, xxhash64(id)) AS leader"))
+        vectors = self._vectors_without(nodes.where("id != node"))
+        known = self._floods(vectors, cutoff, min_cosine)
+        # Further pairs within a flood add nothing.
+        links = pairs_across(_with_floods(vectors, known), cutoff, min_cosine).select("a", "b")
+        return with_components(nodes, "node", links if known is None else links.union(known)).select("id", "component")
+
+    def _vectors_without(self, documents: DataFrame) -> DataFrame:
+        vectors = self._vectors.select("id", "term_id", "weight", "rest")
+        return lookup_join(vectors, documents.select("id"), "id", "left_anti")
+
+    def _floods(self, vectors: DataFrame, cutoff: float, min_cosine: float) -> DataFrame | None:
+        """The ``id`` and ``component`` of the documents in floods of near-copies. None if none are found.
+
+        Each crowded term has a leader, and a document is compared with the one leader that it has most in common with.
+        """
+        postings = vectors.selectExpr("id", "inline(arrays_zip(term_id, weight, rest))").where(f"rest >= {cutoff}D")
+        leader = F.expr("min_by(id, xxhash64(id)) AS a"), F.expr("min_by(weight, xxhash64(id)) AS leading")
+        lists = postings.groupBy("term_id").agg(F.expr("count(*) AS n"), *leader)
         crowded, n_crowded = materialize_counted(lists.where(f"n > {BLOCK_ROWS.of(postings)}"))
         if not n_crowded:
             return None
-        stars = lookup_join(postings, crowded, "term_id").selectExpr("leader AS a", "id AS b").distinct()
-        return materialize(self._verified(stars, min_cosine))
+        led = lookup_join(postings, crowded, "term_id").where("a != id").withColumnRenamed("id", "b")
+        shares = led.groupBy("a", "b").agg(F.expr("sum(weight * leading) AS seen"))
+        # Near-copies have about the square of the cutoff left beyond their postings.
+        likely = shares.where(F.col("seen") >= (min_cosine - cutoff**2) / 2)
+        stars = materialize(likely.groupBy("b").agg(F.expr("max(struct(seen, a)).a AS a")))
+        links, n_links = materialize_counted(self._verified(stars, min_cosine))
+        return connected_components(links).withColumnRenamed("node", "id") if n_links else None
 
     def _pairs_of_originals(self, min_cosine: float, best: int | None = None) -> DataFrame:
         """Similar originals ``a <= b``; one that has copies pairs with itself.
@@ -120,21 +125,18 @@ class SimilarityIndex:
         With ``best``, a pair within a flood may be left out if each of its ends has that many better ones.
         """
         cutoff = _exact_cutoff(min_cosine)
-        postings = self._postings(self._copies.where("id = original"), cutoff)
-        if best and (known := self._links_to_leaders(postings, max(min_cosine, _FLOOD_COSINE))) is not None:
-            postings = materialize(with_components(postings, "id", known))
-            floods = self._vectors.join(postings.select("id", "component").distinct(), "id")
-            across = self._verified(_candidates(_blocks_apart_from_majority(postings), cutoff), min_cosine)
-            found = across.union(best_pairs_within(floods, best, min_cosine))
-            pairs = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-        else:
-            pairs = self._verified(_candidates(with_blocks(postings, ["term_id"], "id"), cutoff), min_cosine)
+        vectors = self._vectors_without(self._copies.where("id != original"))
+        known = self._floods(vectors, cutoff, max(min_cosine, _FLOOD_COSINE)) if best else None
+        pairs = materialize(pairs_across(_with_floods(vectors, known), cutoff, min_cosine))
+        if known is not None:
+            pairs = pairs.union(best_pairs_within(materialize(lookup_join(vectors, known, "id")), best, min_cosine))
         copied = self._copies.where((F.col("id") != F.col("original")) & (settled("own_cosine") >= min_cosine))
         return pairs.union(copied.selectExpr("original AS a", "original AS b", "least(own_cosine, 1D)").distinct())
 
     def _with_vectors(self, pairs: DataFrame) -> DataFrame:
         """Add both vectors to each pair, spreading the pairs evenly even if one document is in most of them."""
-        vectors = self._vectors.select("id", "term_id", "weight")
+        ends = pairs.selectExpr("explode(array(a, b)) AS id").distinct()
+        vectors = materialize(lookup_join(self._vectors.select("id", "term_id", "weight"), ends, "id", "semi"))
         a, b = (vectors.toDF(side, f"terms_{side}", f"weights_{side}") for side in "ab")
         if fits_broadcast(vectors):
             pairs = pairs.repartition(task_width(pairs.sparkSession), "a", "b")
@@ -152,11 +154,11 @@ def _exact_cutoff(min_cosine: float) -> float:
     return min_cosine - _EVIDENCE
 
 
-def _candidates(blocked_postings: DataFrame, cutoff: float) -> DataFrame:
-    """The pairs whose cosine could reach ``cutoff + _EVIDENCE``. The terms left out add less than ``cutoff``."""
-    meetings = tiled_self_join(blocked_postings, ["term_id"], f"a.id < b.id AND a.rest * b.rest >= {cutoff}D")
-    pairs = meetings.groupBy(F.expr("a.id AS a"), F.expr("b.id AS b")).agg(F.expr("sum(a.weight * b.weight) AS seen"))
-    return pairs.where(f"seen >= {_EVIDENCE - _TOLERANCE}D").drop("seen")
+def _with_floods(vectors: DataFrame, floods: DataFrame | None) -> DataFrame:
+    """Add each vector's ``component``. One that is in no flood is a component of its own."""
+    if floods is None:
+        return vectors.withColumn("component", F.col("id"))
+    return lookup_join(vectors, floods, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,24 +176,6 @@ def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": pairs["a"], "b": pairs["b"], "cosine": np.minimum(sums, 1.0)})
 
 
-def _blocks_apart_from_majority(postings: DataFrame) -> DataFrame:
-    """Block each term's postings so that those of its largest ``component`` meet only the others."""
-    size = BLOCK_ROWS.of(postings)
-    shares = postings.groupBy("term_id", "component").agg(F.expr("count(*) AS n"))
-    layout = shares.groupBy("term_id").agg(
-        F.expr("max(struct(n, component)).component AS majority"),
-        F.expr(f"ceil(max(n) / {size}) AS inner_blocks"),
-        F.expr(f"ceil((sum(n) - max(n)) / {size}) AS outer_blocks"),
-    )
-    # A row meets the blocks below its ``blocks``, and the majority's blocks come last.
-    return lookup_join(postings, layout.where("outer_blocks > 0"), "term_id").selectExpr(
-        *postings.columns,
-        "if(component = majority, outer_blocks, outer_blocks + inner_blocks) AS blocks",
-        """CASE WHEN component = majority THEN outer_blocks + pmod(xxhash64(id), inner_blocks)
-                ELSE pmod(xxhash64(id), outer_blocks) END AS block""",
-    )
-
-
 def campaigns(scored: DataFrame, groups: DataFrame) -> DataFrame:
     """Give each scored mail the id, size, spread and mean spam score of its group in ``linked_groups``."""
     grouped = scored.join(groups.withColumnRenamed("id", "mail_id"), "mail_id", "left")
