@@ -8,11 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import assert_rows
-from tonemill.operators.clustering import matrix, merging
+from tonemill.operators.clustering import matrix, merging, spanning
 from tonemill.operators.clustering.heights import height_lists
 from tonemill.operators.clustering.points import to_points
 from tonemill.operators.clustering.shortlists import SHORTLIST, pair_off
-from tonemill.plans.limits import BLOCK_ROWS, MATRIX_POINTS, REGION_POINTS
+from tonemill.plans.limits import BLOCK_ROWS, MATRIX_POINTS, REGION_POINTS, TASK_ROWS
 
 LINKAGES = ("complete", "average")
 
@@ -92,3 +92,21 @@ def test_heights_are_whole_though_clusters_are_divided_and_blocks_empty(spark, s
     for cluster in range(len(sizes)):
         found = sorted(entry for row in lists if row.cluster == cluster for entry in zip(row.heights, row.others))
         assert_rows(found[:2], sorted((round(height, 9), b) for (a, b), height in exact.items() if a == cluster)[:2])
+
+
+@pytest.mark.parametrize("linkage", ["single", *LINKAGES])
+@pytest.mark.parametrize(("task_rows", "copies"), [(250_000, 4), (2_400, 16)], ids=["one block", "two blocks"])
+def test_long_vectors_are_shuffled_only_a_few_times(spark, set_limit, shuffling, linkage, task_rows, copies):
+    for limit, value in ((BLOCK_ROWS, 40), (REGION_POINTS, 100), (MATRIX_POINTS, 500), (TASK_ROWS, task_rows)):
+        set_limit(limit, value)
+    # Corners of a turned cube, among which many distances tie.
+    random = np.random.default_rng(5)
+    places = random.integers(0, 2, (1_100, 64)) @ np.linalg.qr(random.normal(size=(64, 64)))[0]
+    vectors = spark.createDataFrame(list(enumerate(places.tolist())), "id bigint, vector array<double>")
+    points, _ = to_points(vectors, "id", "vector", dimensions=64, rounded=True)
+    links, shuffled = shuffling(
+        lambda: spanning.spanning_tree(points) if linkage == "single" else merging.merge_links(points, linkage)
+    )
+    exact = matrix.merge_order(matrix.distances(places, places), linkage, rounded=True)
+    assert_rows([(link.a, link.b, link.height) for link in links], zip(*(column.tolist() for column in exact)))
+    assert shuffled < copies * places.nbytes
