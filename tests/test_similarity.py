@@ -177,3 +177,14 @@ def test_the_search_shuffles_no_pairs_that_meet_by_chance(few_words, set_limit,
     ranked = [(i, rank, j, cosines[i, j].item()) for i, row in enumerate(best) for rank, j in enumerate(row, 1)]
     assert_rows(found, [row for row in ranked if row[-1] >= 0.75])
     assert shuffled < 1_000 * len(cosines)
+
+
+@pytest.mark.parametrize("block_rows", [1_000, 50], ids=["no crowded terms", "crowded terms"])
+def test_linking_shuffles_no_pairs_that_meet_by_chance(few_words, set_limit, shuffling, block_rows):
+    set_limit(BLOCK_ROWS, block_rows)
+    index, cosines = few_words
+    found, shuffled = shuffling(lambda: index.linked_groups(0.8))
+    first = {component: member for member, component in sorted(found, reverse=True)}
+    roots = component_roots(*np.nonzero(cosines >= 0.8), len(cosines))
+    assert_rows([(member, first[component]) for member, component in found], enumerate(roots.tolist()))
+    assert shuffled < 1_000 * len(cosines)
