@@ -188,3 +188,11 @@ def test_linking_shuffles_no_pairs_that_meet_by_chance(few_words, set_limit, shu
     roots = component_roots(*np.nonzero(cosines >= 0.8), len(cosines))
     assert_rows([(member, first[component]) for member, component in found], enumerate(roots.tolist()))
     assert shuffled < 1_000 * len(cosines)
+
+
+def test_the_join_shuffles_no_pairs_that_meet_by_chance(few_words, set_limit, shuffling):
+    set_limit(TASK_ROWS, 1_000)
+    index, cosines = few_words
+    found, shuffled = shuffling(lambda: index.similar_pairs(0.8))
+    assert_rows(found, [(a, b, cosines[a, b].item()) for a, b in np.argwhere(np.triu(cosines) >= 0.8).tolist()])
+    assert shuffled < 1_000 * len(cosines)
