@@ -17,7 +17,7 @@ from tonemill.operators.clustering.linkage import LINKAGES
 from tonemill.operators.clustering.points import pair_distances, to_points
 from tonemill.operators.clustering.regions import Sweep
 from tonemill.operators.clustering.spanning import spanning_tree
-from tonemill.operators.clustering.trees import MergeTrees
+from tonemill.operators.clustering.trees import MergeTrees, number_leaves, number_links, number_named_links
 from tonemill.plans.limits import BLOCK_ROWS, MATRIX_POINTS, REGION_POINTS, TASK_ROWS
 from tonemill.sources.tables import read_table
 
@@ -269,6 +269,34 @@ def test_the_approximate_tree_does_not_depend_on_the_regions(spark, data_dir, se
     assert_rows(approximate.approximate_average_tree(points).select(*MERGE_COLUMNS), in_one_region)
 
 
+def test_an_approximate_tree_far_larger_than_a_task_takes_no_more_shuffling(spark, set_limit, shuffling):
+    rng = random.Random(14)
+    points = with_ids([(rng.randrange(40), rng.randrange(40)) for _ in range(300)] + [(7, 7)] * 30, 14)
+    in_one_task, least = shuffling(lambda: approximate.approximate_average_tree(together(spark, points)))
+    set_limit(TASK_ROWS, 42)
+    tree, shuffled = shuffling(lambda: approximate.approximate_average_tree(together(spark, points)))
+    brute_force.assert_close_to_average_linkage(points, sorted(tree, key=lambda merge: merge.step))
+    assert_rows(tree, in_one_task)
+    assert shuffled < 1.25 * least
+
+
+def test_tied_merges_of_one_cluster_are_numbered_in_the_order_of_their_names(spark):
+    rng, sizes, rows = random.Random(15), dict.fromkeys(range(60), 1), []
+    names = list(range(60))
+    for step in range(59):
+        a, b = rng.sample(sorted(sizes), 2)
+        sizes[a] += sizes[b]
+        rows.append((a, b, float(step // 20), sizes[a], sizes.pop(b), names[a], names[b]))
+        names[a] = min(names[a], names[b])
+    schema = "a bigint, b bigint, height double, size bigint, size_b bigint, name_a bigint, name_b bigint"
+    links = spark.createDataFrame(rows, schema).selectExpr(
+        "*", "struct(0 AS everything) AS group", "height AS mean_square", "struct(a, b) AS turn"
+    )
+    leaves = number_leaves(line(spark, 60, 1))
+    numbered = number_named_links(leaves, approximate._with_ties_in_turn(links), ("mean_square", "turn"))
+    assert_rows(numbered, number_links(leaves, links).collect())
+
+
 def line(spark, n, step):
     return to_points(spark.range(n).selectExpr("id", f"{step} * id AS x", "0 AS y"), "id", ["x", "y"])[0]
 
