@@ -3,12 +3,13 @@
 import shutil
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 
 from tests.helpers import NOON, assert_rows
 from tonemill.cli import main
 from tonemill.jobs.feed import compact_closed_dates
-from tonemill.sources.archive import FORMATS, RECORD_SCHEMA, Archive
+from tonemill.sources.archive import FORMATS, RECORD_SCHEMA, Archive, _BatchReader
 from tonemill.sources.folders import Folder
 from tonemill.streaming.runner import UNTIL_CAUGHT_UP, start
 
@@ -84,3 +85,17 @@ def test_folders_of_an_earlier_run_are_reported_but_not_removed(spark, tmp_path,
     superseded = tmp_path / "inherited" / "ingest_date=2024-03-05" / "batch=0"
     assert f"superseded: {superseded}\n" in capsys.readouterr().out and superseded.exists()
     assert_rows(Archive(spark, f"{tmp_path}/inherited").read(), rows(range(2)))
+
+
+def test_a_consumer_holds_only_a_small_part_of_a_large_file(spark, tmp_path):
+    # The texts are made up: digests, which do not compress.
+    posts = spark.range(300_000, numPartitions=1).selectExpr("id AS line_id", "sha2(string(id), 512) AS text")
+    posts.selectExpr("*", "0L AS batch_id").write.parquet(f"{tmp_path}/ingest_date=2024-03-05/batch=0")
+    reader = _BatchReader(tmp_path.as_uri(), "parquet", pa.schema({"line_id": pa.int64(), "text": pa.string()}))
+    (file,) = reader.partitions({"batch": -1}, {"batch": 0})
+    before, held, seen = pa.total_allocated_bytes(), [], []
+    for batch in reader.read(file):
+        held.append(pa.total_allocated_bytes() - before)
+        seen += batch["line_id"].to_pylist()
+    assert seen == list(range(300_000))
+    assert max(held) < 8 << 20

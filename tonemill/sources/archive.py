@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyarrow import dataset, fs
+from pyarrow import fs, orc, parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -33,6 +33,9 @@ FORMATS = ("parquet", "orc")
 RECORD_SCHEMA = "line_id bigint, post_id bigint, text string, sentiment string, keyword string, ingested_at timestamp"
 _KEY = ["ingest_date", "line_id"]
 _COMPACTED = "batch=before-"
+# What a consumer holds of a file at once: so many rows, and so many bytes of each column not yet decoded.
+_READ_ROWS = 4_096
+_READ_BYTES = 1 << 16
 
 
 def archive_records(scored: DataFrame, at: Column | None = None, also: Sequence[str] = ()) -> DataFrame:
@@ -237,8 +240,18 @@ class _BatchReader(DataSourceStreamReader):
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         file, after, last = partition.value
         file_system, root = fs.FileSystem.from_uri(self.uri)
-        wanted = (dataset.field("batch_id") > after) & (dataset.field("batch_id") <= last)
-        records = dataset.dataset(f"{root}/{file}", format=self.file_format, filesystem=file_system)
-        for batch in records.to_batches(columns=self.schema.names, filter=wanted):
-            if batch.num_rows:
-                yield batch.cast(self.schema)
+        with file_system.open_input_file(f"{root}/{file}") as source:
+            for rows in self._decoded(source, [*self.schema.names, "batch_id"]):
+                batch_ids = rows["batch_id"].fill_null(after).to_numpy()
+                if (wanted := (batch_ids > after) & (batch_ids <= last)).any():
+                    yield rows.select(self.schema.names).filter(wanted).cast(self.schema)
+
+    def _decoded(self, source: pa.NativeFile, columns: list[str]) -> Iterator[pa.RecordBatch]:
+        """A file's rows, decoded only as they are asked for. A dataset scan would read ahead of its consumer."""
+        if self.file_format == "parquet":
+            file = parquet.ParquetFile(source, buffer_size=_READ_BYTES, pre_buffer=False)
+            yield from file.iter_batches(_READ_ROWS, columns=columns, use_threads=False)
+        else:
+            file = orc.ORCFile(source)
+            for stripe in range(file.nstripes):
+                yield from pa.table(file.read_stripe(stripe, columns)).to_batches(_READ_ROWS)
