@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
 from tests.helpers import assert_rows
-from tonemill.operators.graph import minimum_spanning_forest, with_components
+from tonemill.operators.graph import component_roots, minimum_spanning_forest, thinned, with_components
 from tonemill.plans.limits import TASK_ROWS
 
 
@@ -44,3 +45,14 @@ def test_components(spark, graph):
 def test_minimum_spanning_forest(spark, graph):
     nodes, edges = graph
     assert_rows(minimum_spanning_forest(spark.createDataFrame(edges, ["a", "b", "height"])), kruskal(nodes, edges)[0])
+
+
+@pytest.mark.parametrize("limit, most", [(20, 6_000), (300, 297)], ids=["nodes exceed a task", "nodes fit a task"])
+def test_thinned_edges_connect_the_same_nodes(spark, set_limit, limit, most):
+    set_limit(TASK_ROWS, limit)
+    set_limit("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    ends = (f"id % 3 + 3 * pmod(xxhash64(id, '{end}'), 100) AS {end}" for end in "ab")
+    edges = spark.range(6_000, numPartitions=1).selectExpr(*ends)
+    a, b = np.array(thinned(edges).collect()).T
+    assert component_roots(a, b, 300).tolist() == [node % 3 for node in range(300)]
+    assert len(a) <= most and thinned(edges.where("a < 0")).isEmpty()

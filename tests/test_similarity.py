@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import assert_rows, table
-from tonemill.operators import neighbors, spam
+from tonemill.operators import neighbors, similarity, spam
 from tonemill.operators.cleaning import clean_documents
 from tonemill.operators.floods import best_pairs_within
-from tonemill.operators.graph import component_roots
+from tonemill.operators.graph import component_roots, with_components
 from tonemill.operators.neighbors import nearest_vectors
 from tonemill.operators.similarity import SimilarityIndex
 from tonemill.operators.tfidf import Corpus
@@ -196,3 +196,57 @@ def test_the_join_shuffles_no_pairs_that_meet_by_chance(few_words, set_limit, sh
     found, shuffled = shuffling(lambda: index.similar_pairs(0.8))
     assert_rows(found, [(a, b, cosines[a, b].item()) for a, b in np.argwhere(np.triu(cosines) >= 0.8).tolist()])
     assert shuffled < 1_000 * len(cosines)
+
+
+def corpus_of(spark, stop_list, texts):
+    mails = table(spark, "mail_files", [(i, 0, text) for i, text in enumerate(texts)])
+    return Corpus.build(clean_documents(mails, stop_list), stop_list)
+
+
+def test_only_the_rare_terms_of_a_large_vocabulary_are_shuffled(spark, stop_list, set_limit, shuffling):
+    # Made-up mails: 60 of 200 common words, and one that only a single other mail holds.
+    rng = np.random.default_rng(0)
+    texts = [" ".join([*(f"word{j}x" for j in rng.choice(200, 60)), f"rare{i // 2}x"]) for i in range(2_000)]
+    corpus = corpus_of(spark, stop_list, texts)
+    expected, within_the_limit = shuffling(corpus.weights)
+    set_limit(BROADCAST_BYTES, 20_000)
+    found, beyond_the_limit = shuffling(corpus.weights)
+    assert_rows(found, expected)
+    assert beyond_the_limit < 1.5 * within_the_limit
+
+
+def test_vectors_are_not_shuffled_again_each_time_they_are_read(few_words, no_broadcasts, shuffling):
+    index, cosines = few_words
+    vectors = index._vectors_without(index._copies.where("id % 2 = 1"))
+    found, shuffled = shuffling(lambda: vectors)
+    assert sorted(row.id for row in found) == list(range(0, len(cosines), 2))
+    assert shuffled == 0
+
+
+@pytest.fixture(scope="module")
+def two_campaigns(spark, stop_list):
+    """The index of made-up mails from two templates, each with two added words, and all their cosines."""
+    holds = np.zeros((800, 100), bool)
+    for i, row in enumerate(holds):
+        row[[*range(i % 2, 60, 2), 60 + i // 2 % 20, 80 + i // 40]] = True
+    holds = holds[[*range(800), *[0] * 30, *[2] * 5, 3]]
+    vectors = holds * (np.log((len(holds) + 1) / (holds.sum(axis=0) + 1)) + 1)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    texts = [" ".join(f"word{i}x" for i in np.flatnonzero(row)) for row in holds]
+    return SimilarityIndex(corpus_of(spark, stop_list, texts)), (vectors @ vectors.T - np.eye(len(holds))).round(9)
+
+
+def test_a_campaign_hands_on_links_in_proportion_to_its_mails(two_campaigns, monkeypatch):
+    index, cosines = two_campaigns
+    n_links = []
+
+    def counting(df, node, edges):
+        n_links.append(edges.count())
+        return with_components(df, node, edges)
+
+    monkeypatch.setattr(similarity, "with_components", counting)
+    found = index.linked_groups(0.7).collect()
+    first = {component: member for member, component in sorted(found, reverse=True)}
+    roots = component_roots(*np.nonzero(cosines >= 0.7), len(cosines))
+    assert_rows([(member, first[component]) for member, component in found], enumerate(roots.tolist()))
+    assert len(first) == 2 and max(n_links) < len(cosines)

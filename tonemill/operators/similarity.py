@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.numbers import settled
 from tonemill.operators.floods import best_pairs_within
-from tonemill.operators.graph import connected_components, with_components
+from tonemill.operators.graph import connected_components, thinned, with_components
 from tonemill.operators.neighbors import rank_neighbors
 from tonemill.operators.sparse_blocks import pairs_across
 from tonemill.operators.tfidf import Corpus
@@ -92,13 +92,13 @@ class SimilarityIndex:
         nodes = self._copies.withColumn("node", F.when(tied_to_original, F.col("original")).otherwise(F.col("id")))
         vectors = self._vectors_without(nodes.where("id != node"))
         known = self._floods(vectors, cutoff, min_cosine)
-        # Further pairs within a flood add nothing.
-        links = pairs_across(_with_floods(vectors, known), cutoff, min_cosine).select("a", "b")
+        # Further pairs within a flood add nothing, and neither do most pairs of any other large group.
+        links = thinned(pairs_across(_with_floods(vectors, known), cutoff, min_cosine))
         return with_components(nodes, "node", links if known is None else links.union(known)).select("id", "component")
 
     def _vectors_without(self, documents: DataFrame) -> DataFrame:
         vectors = self._vectors.select("id", "term_id", "weight", "rest")
-        return lookup_join(vectors, documents.select("id"), "id", "left_anti")
+        return _joined_once(vectors, documents.select("id"), "left_anti")
 
     def _floods(self, vectors: DataFrame, cutoff: float, min_cosine: float) -> DataFrame | None:
         """The ``id`` and ``component`` of the documents in floods of near-copies. None if none are found.
@@ -154,11 +154,18 @@ def _exact_cutoff(min_cosine: float) -> float:
     return min_cosine - _EVIDENCE
 
 
+def _joined_once(vectors: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Join a stored ``table`` by ``id``. If that shuffles the vectors, reading the result does not do so again."""
+    if fits_broadcast(table):
+        return vectors.join(F.broadcast(table), "id", how)
+    return materialize(vectors.join(table.hint("merge"), "id", how))
+
+
 def _with_floods(vectors: DataFrame, floods: DataFrame | None) -> DataFrame:
     """Add each vector's ``component``. One that is in no flood is a component of its own."""
     if floods is None:
         return vectors.withColumn("component", F.col("id"))
-    return lookup_join(vectors, floods, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return _joined_once(vectors, floods, "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

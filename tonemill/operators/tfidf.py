@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.text import word_runs
 from tonemill.operators.cleaning import StopList
-from tonemill.plans.joins import lookup_join
+from tonemill.plans.joins import salted_join
+from tonemill.plans.limits import BROADCAST_BYTES
 from tonemill.plans.scratch import materialize_counted, materialize_numbered
-from tonemill.plans.sizing import task_width
+from tonemill.plans.sizing import ROW_BYTES, task_width
 
 #: A term that every document holds, so that its frequency is the size of the corpus. No real term is empty.
 EVERY_DOCUMENT = ""
@@ -69,7 +70,7 @@ class Corpus:
         # Shuffling whole documents first lets the count and both windows reuse one partitioning.
         by_document = self.documents.repartition(task_width(self.documents.sparkSession), "id")
         occurrences = by_document.selectExpr("id", "explode(terms) AS term")
-        counts = lookup_join(occurrences.groupBy("id", "term").agg(F.expr("count(*) AS tf")), self.vocabulary, "term")
+        counts = self._with_vocabulary(occurrences.groupBy("id", "term").agg(F.expr("count(*) AS tf")))
         raw = counts.withColumn("raw", F.col("tf") * smoothed_idf(F.col("df"), F.lit(self.n_docs)))
 
         commonest_first = Window.partitionBy("id").orderBy(F.desc("df"), F.desc("term_id"))
@@ -85,3 +86,25 @@ class Corpus:
         return summed.selectExpr(
             "id", "term", "term_id", "tf", "df", "raw / sqrt(total) AS weight", "sqrt(so_far / total) AS rest"
         )
+
+    def _with_vocabulary(self, counts: DataFrame) -> DataFrame:
+        """Add ``term_id`` and ``df`` to rows that are partitioned by ``id``, and keep them so.
+
+        A vocabulary outgrows any broadcast, but its common terms make up most rows. Only the others are shuffled.
+        """
+        least_df = self._least_broadcast_df()
+        if not least_df:
+            return counts.join(F.broadcast(self.vocabulary), "term")
+        common = F.broadcast(self.vocabulary.where(f"df >= {least_df}"))
+        missed = counts.join(common, "term", "left_anti")
+        rare = salted_join(missed, self.vocabulary.where(f"df < {least_df}"), ["term"], "inner", rows="df")
+        return counts.join(common, "term").unionByName(rare.repartition(task_width(counts.sparkSession), "id"))
+
+    def _least_broadcast_df(self) -> int:
+        """The least power of two such that the terms of so many documents or more fit a broadcast; 0 if all do."""
+        sized = self.vocabulary.selectExpr("length(bin(df)) AS bits", f"{ROW_BYTES} AS bytes")
+        room = BROADCAST_BYTES.of(sized)
+        for bits, size in sorted(sized.groupBy("bits").sum("bytes").collect(), reverse=True):
+            if (room := room - size) < 0:
+                return 1 << bits
+        return 0
