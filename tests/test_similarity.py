@@ -250,3 +250,18 @@ def test_a_campaign_hands_on_links_in_proportion_to_its_mails(two_campaigns, mon
     roots = component_roots(*np.nonzero(cosines >= 0.7), len(cosines))
     assert_rows([(member, first[component]) for member, component in found], enumerate(roots.tolist()))
     assert len(first) == 2 and max(n_links) < len(cosines)
+
+
+def test_pairs_of_mails_with_few_copies_are_not_shuffled(two_campaigns, shuffling):
+    index, cosines = two_campaigns
+    found, shuffled = shuffling(lambda: index.similar_pairs(0.7))
+    assert_rows(found, [(a, b, cosines[a, b].item()) for a, b in np.argwhere(np.triu(cosines) >= 0.7).tolist()])
+    assert len(found) > 100 * len(cosines) and shuffled < 1_000 * len(cosines)
+
+
+def test_copies_in_blocks_of_one_keep_all_their_pairs(spark, stop_list, set_limit, no_broadcasts):
+    set_limit(BLOCK_ROWS, 1)
+    # Made-up mails: two like texts with copies, a third without, and an unrelated one.
+    texts = [*["free cash offer"] * 7, *["free free cash offer"] * 2, "free cash cash offer", "lunch today"]
+    found = SimilarityIndex(corpus_of(spark, stop_list, texts)).similar_pairs(0.8)
+    assert_rows(found.select("a", "b"), [(a, b) for b in range(10) for a in range(b)])

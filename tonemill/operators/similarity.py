@@ -36,6 +36,8 @@ from tonemill.plans.tiling import with_blocks
 _EVIDENCE = 0.05
 # Documents this like a leader are searched as one flood. It chooses between plans and changes no result.
 _FLOOD_COSINE = 0.6
+# Two originals whose copies form at most so many pairs are expanded where they are, without a shuffle.
+_PAIRS_IN_PLACE = 16
 
 
 class SimilarityIndex:
@@ -65,12 +67,18 @@ class SimilarityIndex:
         """Every pair of documents ``a < b`` whose ``cosine`` is at least ``min_cosine``."""
         pairs = self._pairs_of_originals(min_cosine)
         # Copies are attached in blocks, so the pairs of a much-copied text are written out by many tasks.
-        blocks = with_blocks(self._copies, ["original"], "id").groupBy("original", "block")
+        blocks = with_blocks(self._copies, ["original"], "id").groupBy("original", "block", "blocks")
         copies = blocks.agg(F.expr("collect_list(struct(id, scale)) AS copies"))
+        # Most documents have no copy, and without them the table can usually be sent to the pairs.
+        copies = materialize(copies.where("blocks > 1 OR size(copies) > 1").drop("blocks"))
         for side in "ab":
-            pairs = pairs.join(copies.toDF(side, f"block_{side}", f"copies_{side}"), side)
+            pairs = lookup_join(pairs, copies.toDF(side, f"block_{side}", f"copies_{side}"), side, "left")
+            alone = F.expr(f"array(struct({side} AS id, 1D AS scale))")
+            pairs = pairs.withColumn(f"copies_{side}", F.coalesce(f"copies_{side}", alone))
+        is_large = F.expr(f"bigint(size(copies_a)) * size(copies_b) > {_PAIRS_IN_PLACE}")
+        large = pairs.where(is_large).repartition(task_width(pairs.sparkSession), "a", "b", "block_a", "block_b")
         return (
-            pairs.repartition(task_width(pairs.sparkSession), "a", "b", "block_a", "block_b")
+            large.union(pairs.where(~is_large))
             .withColumn("x", F.explode("copies_a"))
             .withColumn("y", F.explode("copies_b"))
             .where("a != b OR x.id < y.id")
