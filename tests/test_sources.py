@@ -10,12 +10,13 @@ from pyspark.errors import AnalysisException
 from tests.helpers import NOON, assert_rows, table
 from tonemill.jobs.feed import rescore
 from tonemill.plans.limits import WHOLE_FILE_BYTES
+from tonemill.plans.scratch import materialize
 from tonemill.sources import csv_files
 from tonemill.sources.archive import Archive, archive_records
 from tonemill.sources.documents import list_files, read_documents, write_documents
 from tonemill.sources.folders import Folder
 from tonemill.sources.tables import write_table
-from tonemill.sources.versioned import CountTable, VersionedTable
+from tonemill.sources.versioned import CountTable, MinimumTable, VersionedTable
 
 
 def standard_library_records(files):
@@ -131,6 +132,19 @@ def test_counts_add_once_through_replays_and_compaction(spark, tmp_path):
     assert stored.versions() == [0, 3, 5, 6, 7, 8] and earlier_run.exists()
 
 
+def test_keys_are_not_stored_again_to_be_looked_up_in_a_smaller_table(spark, tmp_path, set_limit):
+    set_limit("spark.sql.autoBroadcastJoinThreshold", 50_000)
+    least = MinimumTable(spark, str(tmp_path), "key bigint, value bigint", keys=["key"])
+    for version in range(2):
+        rows = spark.range(1_000, numPartitions=1).selectExpr("nullif(id, 0) AS key", f"id - {version} AS value")
+        least.upsert(rows, version)
+    few, many = (materialize(spark.range(0, n, 2, 1).selectExpr("nullif(id, 0) AS key")) for n in (6, 200_000))
+    assert_rows(least.read_keys(few.distinct()), [(2, 1, 1), (4, 3, 1)])
+    found = least.read_keys(many.distinct())
+    assert_rows(found, [(key, key - 1, 1) for key in range(2, 1_000, 2)])
+    assert set(many.inputFiles()) <= set(found.inputFiles())
+
+
 def test_old_versions_go_even_if_every_write_opens_the_table_anew(spark, tmp_path):
     for version in range(6):
         stored = VersionedTable(spark, str(tmp_path), "key string, n bigint", fan_in=2)

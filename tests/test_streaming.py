@@ -13,10 +13,13 @@ from tests.helpers import NOON, assert_rows, feed, post, table
 from tonemill.operators.counts import split_lines
 from tonemill.operators.naive_bayes import NaiveBayesModel
 from tonemill.operators.spam import SPAM_VOCABULARY, SpamModel
+from tonemill.plans.limits import BROADCAST_BYTES
+from tonemill.plans.scratch import materialize
 from tonemill.queries import streams, streams_sql
 from tonemill.sources.archive import Archive
 from tonemill.sources.lines import read_label_stream, read_posts
 from tonemill.sources.tables import stream_parquet
+from tonemill.sources.versioned import CountTable
 from tonemill.streaming import dashboard, deletions, hashtags, models, sentiment
 from tonemill.streaming.runner import UNTIL_CAUGHT_UP
 
@@ -190,10 +193,11 @@ def test_hashtag_counts_survive_a_restart(spark, deliver, output):
     assert_rows(dashboard.snapshot_table(spark, output).read(), [(["b", "a", "c"], [3, 2, 1], 1)])
 
 
-def test_withdrawn_posts_are_erased_and_uncounted_once(spark, deliver, output, classifier, monkeypatch):
-    def notice(post_id):
-        return json.dumps({"delete": {"status": {"id": post_id}}})
+def notice(post_id):
+    return json.dumps({"delete": {"status": {"id": post_id}}})
+
 
+def test_withdrawn_posts_are_erased_and_uncounted_once(spark, deliver, output, classifier, monkeypatch):
     def repost(post_id, original_id):
         return post("", id=post_id, retweeted_status={"id": original_id, "text": "spark good secret"})
 
@@ -214,6 +218,43 @@ def test_withdrawn_posts_are_erased_and_uncounted_once(spark, deliver, output, c
     assert texts == {None, "spark bad", "spark good"}
 
 
+def test_purging_stores_a_text_once_on_its_way_to_the_archive(spark, deliver, classifier, monkeypatch):
+    values = []
+
+    def recording(df):
+        stored = materialize(df)
+        values.extend(str(value) for row in stored.collect() for value in row)
+        return stored
+
+    monkeypatch.setattr(deletions, "materialize", recording)
+    deliver(feed(spark, [post("spark good", id=1), notice(2)]), deletions.start_purging, classifier)
+    assert sum("spark good" in value for value in values) == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_purging_odd_lines_survives_a_stop_before_the_counts(
+    spark, deliver, output, classifier, monkeypatch, set_limit, broadcast_bytes
+):
+    def interrupt(*_):
+        raise OSError("interrupted")
+
+    set_limit(BROADCAST_BYTES, broadcast_bytes)
+    # The broken and empty lines are made up for the test.
+    odd = [None, "", "{}", '{"text": "cut o', notice(None), post(None, id=1)]
+    first = [post("spark good", id=1), post("spark good", id=1), post("spark bad"), notice(3), *odd]
+    deliver(feed(spark, first), deletions.start_purging, classifier)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="interrupted"):
+        patched.setattr(CountTable, "upsert", interrupt)
+        second = [notice(1), post("spark good", id=1), post("spark good", id=2), post("spark bad", id=3)]
+        deliver(feed(spark, second, first_id=20), deletions.start_purging, classifier)
+    deliver(feed(spark, odd, first_id=30), deletions.start_purging, classifier)
+
+    withdrawn = [(0, None, 20), (1, None, 20), (21, None, 20), (23, None, 3)]
+    archived = deletions.purged_archive(spark, output).read().select("line_id", "sentiment", "notice_line_id")
+    assert_rows(archived, [*withdrawn, (2, "Negative", None), (22, "Positive", None)])
+    assert_rows(deletions.remaining_counts(spark, output), [("spark", "Negative", 1), ("spark", "Positive", 1)])
+
+
 def test_no_line_gets_two_spam_scores(spark, deliver, output, stop_list):
     model = SpamModel(SPAM_VOCABULARY, SPAM_VOCABULARY.counts_of({"free": 1}), n_docs=1, df=[0] * len(SPAM_VOCABULARY))
     deliver(feed(spark, [post("FREE")]), models.start_spam_scoring, model, stop_list, crash=True)

purge_deleted_posts: stop storing and re-reading each batch

Symptom: Every batch wrote its parsed lines with all columns, its ids and its scored records to scratch tables, and read each of them two or three times.
Evidence: For 450,000 feed lines, the steps outside compaction read 4,952,253 rows in 73 scans and 94 stages and wrote 394 MB; a batch's ids made a 13 MB broadcast.
Fix: Store only the parsed fields in use, send the notices to the ids when they are the smaller side, share one broadcast between both notice joins, and append scored records directly and count them from the archive.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 785 s, shuffle 2.28 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 3.62 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3818 -> 3117 s, shuffle 25.26 -> 13.41 GB, spill 0.00 -> 0.00 GB, read 39.00 -> 30.03 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 876 -> 699 s, shuffle 1.92 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.41 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.plans.joins import lookup_join
+from tonemill.plans.sizing import estimated_bytes
 from tonemill.sources.folders import Folder
 
 
@@ -71,8 +72,10 @@ class VersionedTable:
         return self._combined(rows) if len(commits) > 1 else rows
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some distinct ``keys``. Other rows are passed over before anything is shuffled."""
+        """The current rows of some distinct ``keys``. The smaller side is sent to the larger, which is read once."""
         rows = self._scan(_in_force(self._commits(), None))
+        if estimated_bytes(rows) < estimated_bytes(keys):
+            return lookup_join(keys.select(*self._keys), self.read(), self._keys)
         return self._combined(lookup_join(rows, keys, self._keys, "semi"))
 
     def replace(self, df: DataFrame, version: int) -> None:

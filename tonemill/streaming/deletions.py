@@ -38,10 +38,19 @@ def remaining_counts(spark: SparkSession, output: str) -> DataFrame:
     return _count_table(spark, output).read().where("n > 0").drop("version")
 
 
+def _needed(parsed: DataFrame) -> DataFrame:
+    """What notices and archive records are made from: the raw line of a control message, some fields of a post."""
+    fields = ("line_id", "keyword", "received_at", "reason", "lang", "full_text", "post_id", "original_id")
+    usable = parsed.where("reason IS NULL OR reason = 'control'")
+    return usable.selectExpr(*fields, "if(reason = 'control', raw_line, NULL) AS raw_line")
+
+
 def _with_first_notice(records: DataFrame, notices: DataFrame) -> DataFrame:
     """Add as ``notice`` the first line of ``notices`` that withdraws a record's post or its original."""
     for column in ("post_id", "original_id"):
-        records = lookup_join(records, notices.toDF(column, f"by_{column}"), column, "left")
+        # Under one key name, both joins share a broadcast of the notices.
+        keyed = records.withColumn("_id", F.col(column))
+        records = lookup_join(keyed, notices.toDF("_id", f"by_{column}"), "_id", "left").drop("_id")
     return records.withColumn("notice", F.least("by_post_id", "by_original_id")).drop("by_post_id", "by_original_id")
 
 
@@ -63,23 +72,23 @@ def start_purging(
     notices = MinimumTable(spark, f"{output}/notices", "post_id bigint, line_id bigint", keys=["post_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_lines(spread(batch)))
+        parsed = materialize(_needed(parse_lines(spread(batch))))
         new = delete_notices(parsed).groupBy("post_id").agg(F.min("line_id").alias("line_id"))
         new, n_new = materialize_counted(new)
         notices.upsert(new, batch_id)
         arrived = archive_records(classifier.classify(tracked_posts(parsed)), also=["original_id"])
         ids = parsed.selectExpr("explode(array(post_id, original_id)) AS post_id").distinct()
-        arrived = materialize(_erased(_with_first_notice(arrived, materialize(notices.read_keys(ids).drop("version")))))
+        arrived = _erased(_with_first_notice(arrived, materialize(notices.read_keys(ids).drop("version"))))
 
         earlier = archive.read().where(F.lit(n_new > 0))
         hit = _with_first_notice(earlier, new).where("notice IS NOT NULL AND (notice < notice_line_id) IS NOT FALSE")
         hit = materialize(hit)
+        appended = archive.append(arrived, batch_id)
         # Erasing destroys the sentiments, so the counts are committed first, and a replay leaves them as they are.
         if batch_id not in counts.versions():
-            changes = arrived.selectExpr("keyword", "sentiment", "1L AS n")
+            changes = appended.selectExpr("keyword", "sentiment", "1L AS n")
             changes = changes.union(hit.selectExpr("keyword", "sentiment", "-1L")).where("sentiment IS NOT NULL")
             counts.upsert(changes.groupBy("keyword", "sentiment").agg(F.sum("n").alias("n")), batch_id)
-        archive.append(arrived, batch_id)
         archive.upsert(_erased(hit))
         if left := archive.compact(archive.dates(corrected=True)):
             _log.warning("These superseded folders may hold withdrawn texts and should be deleted: %s", left)
