@@ -9,6 +9,7 @@ import pytest
 from tests.helpers import NOON, assert_rows
 from tonemill.cli import main
 from tonemill.jobs.feed import compact_closed_dates
+from tonemill.sources.appends import staged_partitions
 from tonemill.sources.archive import FORMATS, RECORD_SCHEMA, Archive, _BatchReader
 from tonemill.sources.folders import Folder
 from tonemill.streaming.runner import UNTIL_CAUGHT_UP, start
@@ -78,6 +79,40 @@ def test_an_interrupted_compaction_loses_and_doubles_nothing(spark, tmp_path, mo
     assert_rows(archive.read(), expected)
 
 
+def test_compacting_by_size_reads_sorts_and_shuffles_once(spark, tmp_path, monkeypatch, capsys):
+    def explaining(df, *arguments):
+        df.explain()
+        return staged_partitions(df, *arguments)
+
+    archive = Archive(spark, str(tmp_path))
+    archive.append(records(spark, range(6)), 0)
+    archive.upsert(records(spark, [0, 1], "Positive"))
+    monkeypatch.setattr("tonemill.sources.archive.staged_partitions", explaining)
+    archive.compact(archive.dates(), bytes_per_file=1 << 20)
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("FileScan", "Sort [", "Exchange")] == [2, 1, 1]
+    assert [row.n_files for row in archive.file_counts().collect()] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("size", [{"rows_per_file": 200}, {"bytes_per_file": 4_000}])
+def test_a_large_date_with_odd_rows_is_compacted_by_many_tasks(spark, tmp_path, set_limit, size):
+    def blanked(df):
+        return df.selectExpr("nullif(line_id, 0) AS line_id", "nullif(text, '') AS text", "* EXCEPT (line_id, text)")
+
+    archive, ids = Archive(spark, str(tmp_path)), range(0, 9_000, 3)
+    archive.append(blanked(records(spark, ids)), 0)
+    archive.append(blanked(records(spark, [0, 3, 3, 6])), 1)
+    archive.upsert(blanked(records(spark, [0, 6, 9, 9_000], None)))
+    set_limit("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    archive.compact(archive.dates(), **size)
+
+    changed = [(None, None, None, 1), (3, TEXTS[1], "Neutral", 1), (6, TEXTS[2], None, 1), (9, None, None, 0)]
+    others = [(row[0], row[2] or None, "Neutral", 0) for row in rows(ids[4:])]
+    stored = spark.read.parquet(f"{tmp_path}/ingest_date=2024-03-05").select("line_id", "text", "sentiment", "batch_id")
+    assert_rows(stored, [*changed, *others, (9_000, None, None, None)])
+    assert len(stored.inputFiles()) > 3
+
+
 def test_folders_of_an_earlier_run_are_reported_but_not_removed(spark, tmp_path, capsys):
     Archive(spark, f"{tmp_path}/first").append(records(spark, range(2)), 0)
     shutil.copytree(tmp_path / "first", tmp_path / "inherited")

purge_deleted_posts: rewrite purged dates with one scan and one shuffle

Symptom: Erasing posts read every affected date twice and shuffled all its texts twice, in every batch.
Evidence: For 450,000 feed lines, compaction read 1,057,764 rows in 8 scans and 12 stages and shuffled 170 MB; it ran its de-duplication a second time only to count rows per file.
Fix: Archive.compact can size files by their stored bytes, which the purge job now does, so the one shuffle into files also gathers the versions of each post; sizing by rows is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 785 s, shuffle 2.28 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 3.62 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3818 -> 3117 s, shuffle 25.26 -> 13.41 GB, spill 0.00 -> 0.00 GB, read 39.00 -> 30.03 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 876 -> 699 s, shuffle 1.92 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.41 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -12,7 +12,7 @@ Every folder comes into being by one rename, and the names alone tell which ones
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonemill.functions.clock import utc_date
+from tonemill.plans.sizing import task_width
 from tonemill.sources.appends import staged_partitions
 from tonemill.sources.folders import Folder
 
@@ -62,6 +63,7 @@ def _in_force(names: Iterable[str]) -> tuple[dict[str, int], int, int]:
 class _Day:
     """The folders of one ingest date, and the name that compacting them would give."""
 
+    ingested: date
     posts: list[Folder]
     corrections: list[Folder]
     superseded: list[Folder]
@@ -71,6 +73,9 @@ class _Day:
     def is_compact(self) -> bool:
         return [folder.path for folder in self.posts + self.corrections] == [self.compacted.path]
 
+    def stored_bytes(self) -> int:
+        return sum(folder.size() for folder in self.posts + self.corrections)
+
 
 class Archive:
     """Archive records in Parquet or ORC files, divided by ingest date.
@@ -141,9 +146,14 @@ class Archive:
             counts.append((ingested, sum(name[0] not in "._" for name in names)))
         return self._spark.createDataFrame(counts, "ingest_date date, n_files bigint")
 
-    def compact(self, dates: Iterable[date], rows_per_file: int = 1_000_000) -> list[str]:
+    def compact(
+        self, dates: Iterable[date], rows_per_file: int = 1_000_000, bytes_per_file: int | None = None
+    ) -> list[str]:
         """Rewrite each of ``dates`` as few files that show every post once, with its final values.
 
+        With ``bytes_per_file``, files are sized by the stored posts and corrections that they replace, not by rows.
+        Nothing needs counting then, so the dates are read and shuffled only once.
+
         The folders that this supersedes are removed if this application wrote them. Those of earlier
         applications are never read again, but are not deleted: their paths are returned.
         """
@@ -152,10 +162,12 @@ class Archive:
         if due:
             posts = self._scan(folder for day in due.values() for folder in day.posts).withColumn("revision", F.lit(-1))
             corrections = self._scan((folder for day in due.values() for folder in day.corrections), corrections=True)
-            final = _newest(posts.unionByName(corrections))
-            files = final.groupBy("ingest_date").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-            dealt = final.join(F.broadcast(files), "ingest_date")
-            dealt = dealt.repartition("ingest_date", F.pmod(F.xxhash64("line_id"), "_files")).drop("_files")
+            versions = posts.unionByName(corrections)
+            if bytes_per_file:
+                files = {day.ingested: day.stored_bytes() // bytes_per_file + 1 for day in due.values()}
+                dealt = _newest_in_files(versions, files)
+            else:
+                dealt = _newest_by_count(versions, rows_per_file)
             with staged_partitions(dealt, self._root, "ingest_date", self._format) as written:
                 for folder in written:
                     folder.publish(due[folder.name].compacted)
@@ -180,7 +192,9 @@ class Archive:
             in_force, _, first_open = _in_force(present)
             own = {number: folder for number, folder in revised if folder.name == home.name}
             mark = max(in_force.values(), default=-1) + 1, max(first_open, max(own, default=-1) + 1)
-            days[date.fromisoformat(home.name.split("=")[1])] = _Day(
+            ingested = date.fromisoformat(home.name.split("=")[1])
+            days[ingested] = _Day(
+                ingested=ingested,
                 posts=[home / name for name in in_force],
                 corrections=[folder for number, folder in own.items() if number >= first_open],
                 superseded=[home / name for name in present if name not in in_force]
@@ -197,11 +211,27 @@ class Archive:
         return (reader.option("basePath", base.path) if paths else reader).load(paths).drop("batch")
 
 
-def _newest(records: DataFrame) -> DataFrame:
+def _newest(records: DataFrame, key: Sequence[str] = _KEY) -> DataFrame:
     """Each post as its last ``revision`` has it, with the ``batch_id`` that appended it, if any did."""
-    values = [name for name in records.columns if name not in (*_KEY, "batch_id", "revision")]
+    values = [name for name in records.columns if name not in (*key, "batch_id", "revision")]
     newest = F.max_by(F.struct(*values), "revision").alias("newest"), F.max("batch_id").alias("batch_id")
-    return records.groupBy(*_KEY).agg(*newest).select(*_KEY, "newest.*", "batch_id")
+    return records.groupBy(*key).agg(*newest).select(*_KEY, "newest.*", "batch_id")
+
+
+def _newest_by_count(records: DataFrame, rows_per_file: int) -> DataFrame:
+    """The ``_newest`` posts, dealt into files of about ``rows_per_file`` of them."""
+    final = _newest(records)
+    files = final.groupBy("ingest_date").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    dealt = final.join(F.broadcast(files), "ingest_date")
+    return dealt.repartition("ingest_date", F.pmod(F.xxhash64("line_id"), "_files")).drop("_files")
+
+
+def _newest_in_files(records: DataFrame, files: Mapping[date, int]) -> DataFrame:
+    """The ``_newest`` posts, dealt into so many ``files`` per date. That shuffle also gathers a post's versions."""
+    per_date = ", ".join(f"DATE '{ingested}', {n_files}" for ingested, n_files in files.items())
+    placed = records.withColumn("_file", F.expr(f"pmod(xxhash64(line_id), map({per_date})[ingest_date])"))
+    tasks = max(task_width(records.sparkSession), sum(files.values()))
+    return _newest(placed.repartition(tasks, "ingest_date", "_file"), [*_KEY, "_file"])
 
 
 class _AppendedBatches(DataSource):

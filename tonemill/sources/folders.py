@@ -63,6 +63,11 @@ class Folder:
         joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def make(self) -> None:
         """Make the folder and its parents, unless they exist."""
         file_system, path = self._resolve()

@@ -19,6 +19,8 @@ from tonemill.streaming.runner import start
 
 #: A batch with notices scans the archive's ids and rewrites the dates that it hits, so batches should be long.
 PURGE_INTERVAL = "10 minutes"
+# Dates are rewritten batch after batch, so their files are sized by bytes, which takes no pass to count rows.
+_REWRITTEN_FILE_BYTES = 32 << 20
 
 _log = logging.getLogger(__name__)
 
@@ -90,7 +92,7 @@ def start_purging(
             changes = changes.union(hit.selectExpr("keyword", "sentiment", "-1L")).where("sentiment IS NOT NULL")
             counts.upsert(changes.groupBy("keyword", "sentiment").agg(F.sum("n").alias("n")), batch_id)
         archive.upsert(_erased(hit))
-        if left := archive.compact(archive.dates(corrected=True)):
+        if left := archive.compact(archive.dates(corrected=True), bytes_per_file=_REWRITTEN_FILE_BYTES):
             _log.warning("These superseded folders may hold withdrawn texts and should be deleted: %s", left)
 
     return start(lines, output, on_batch, interval)
