@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -265,3 +266,31 @@ def test_copies_in_blocks_of_one_keep_all_their_pairs(spark, stop_list, set_limi
     texts = [*["free cash offer"] * 7, *["free free cash offer"] * 2, "free cash cash offer", "lunch today"]
     found = SimilarityIndex(corpus_of(spark, stop_list, texts)).similar_pairs(0.8)
     assert_rows(found.select("a", "b"), [(a, b) for b in range(10) for a in range(b)])
+
+
+def test_pairing_reads_the_vectors_seldom_and_stores_no_other_row_per_mail(spark, stop_list, monkeypatch):
+    # Made-up mails: each shares one word with the next, and the last is a copy of the second.
+    corpus = corpus_of(spark, stop_list, [f"word{i}x word{i + 1}x" for i in [*range(200), 1]])
+    write, sources, sizes = DataFrameWriter.parquet, [], []
+
+    def recording(writer, path, **options):
+        write(writer, path, **options)
+        sources.append(set(writer._df.inputFiles()))
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    index = SimilarityIndex(corpus)
+    assert_rows(index.similar_pairs(0.8), [(1, 200, 1.0)])
+    assert [size for size in sizes if size > 2] == [201]
+    assert sum(files >= set(index._vectors.inputFiles()) for files in sources) <= 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_pairs_among_empty_texts_and_null_or_repeated_ids(spark, stop_list, set_limit, broadcast_bytes):
+    set_limit(BROADCAST_BYTES, broadcast_bytes)
+    # Made-up mails. The two rows with id 3 count as one mail, which equals the first two.
+    copies = [(1, "free cash"), (2, "free cash"), (3, "free"), (3, "cash")]
+    others = [(4, None), (5, None), (6, ""), (7, "the"), (None, "lunch"), (9, "dinner"), (9, "dinner")]
+    mails = table(spark, "mail_files", [(mail_id, 0, text) for mail_id, text in copies + others])
+    index = SimilarityIndex(Corpus.build(clean_documents(mails, stop_list), stop_list))
+    assert_rows(index.similar_pairs(0.8), [(1, 2, 1.0), (1, 3, 1.0), (2, 3, 1.0)])

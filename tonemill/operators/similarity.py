@@ -13,6 +13,7 @@ as a corpus grows, so the meetings take place inside tasks, which hand on only t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -55,22 +56,17 @@ class SimilarityIndex:
         )
 
         longest = F.expr("min_by(struct(id AS original, square AS own_cosine), struct(-round(square, 12), id)) AS best")
-        originals = self._vectors.groupBy("digest").agg(longest).select("digest", "best.*")
-        members = lookup_join(self._vectors.select("id", "digest", "square"), originals, "digest")
-        # The cosine of two documents is that of their originals times both scales, which are at most 1.
-        # For two copies of one original, ``own_cosine`` takes the place of the former.
-        self._copies = materialize(
-            members.selectExpr("id", "original", "own_cosine", "least(sqrt(square / own_cosine), 1D) AS scale")
-        )
+        originals = self._vectors.groupBy("digest").agg(longest, F.expr("count(*) AS n"))
+        # Most documents have no copy, and without them the tables of copies are cheap to read and to broadcast.
+        self._copied = materialize(originals.where("n > 1").select("digest", "best.*"))
 
     def similar_pairs(self, min_cosine: float) -> DataFrame:
         """Every pair of documents ``a < b`` whose ``cosine`` is at least ``min_cosine``."""
-        pairs = self._pairs_of_originals(min_cosine)
+        members = self._with_originals("inner")
+        pairs = self._pairs_of_originals(members, min_cosine)
         # Copies are attached in blocks, so the pairs of a much-copied text are written out by many tasks.
-        blocks = with_blocks(self._copies, ["original"], "id").groupBy("original", "block", "blocks")
-        copies = blocks.agg(F.expr("collect_list(struct(id, scale)) AS copies"))
-        # Most documents have no copy, and without them the table can usually be sent to the pairs.
-        copies = materialize(copies.where("blocks > 1 OR size(copies) > 1").drop("blocks"))
+        blocks = with_blocks(members, ["original"], "id").groupBy("original", "block")
+        copies = materialize(blocks.agg(F.expr("collect_list(struct(id, scale)) AS copies")))
         for side in "ab":
             pairs = lookup_join(pairs, copies.toDF(side, f"block_{side}", f"copies_{side}"), side, "left")
             alone = F.expr(f"array(struct({side} AS id, 1D AS scale))")
@@ -88,7 +84,7 @@ class SimilarityIndex:
 
     def nearest(self, k: int, min_cosine: float) -> DataFrame:
         """Exactly each document's ``k`` most similar others, with their cosines, down to ``min_cosine``."""
-        pairs = self._pairs_of_originals(min_cosine, best=k + 1)
+        pairs = self._pairs_of_originals(self._copies, min_cosine, best=k + 1)
         ends = pairs.selectExpr("*", "explode(array_distinct(array(a, b))) AS original")
         matches = ends.selectExpr("original", "if(original = a, b, a) AS other", "cosine")
         return rank_neighbors(matches, self._copies, k, min_cosine)
@@ -104,6 +100,27 @@ class SimilarityIndex:
         links = thinned(pairs_across(_with_floods(vectors, known), cutoff, min_cosine))
         return with_components(nodes, "node", links if known is None else links.union(known)).select("id", "component")
 
+    @cached_property
+    def _copies(self) -> DataFrame:
+        """Every document with its original. One without copies is its own."""
+        return self._with_originals("left")
+
+    def _with_originals(self, how: str) -> DataFrame:
+        """Documents with their ``original``, ``own_cosine`` and ``scale``. An inner join leaves out the uncopied ones.
+
+        The cosine of two documents is that of their originals times both scales, which are at most 1.
+        For two copies of one original, ``own_cosine`` takes the place of the former.
+        """
+        members = lookup_join(self._vectors.select("id", "digest", "square"), self._copied, "digest", how)
+        return materialize(
+            members.selectExpr(
+                "id",
+                "if(own_cosine IS NULL, id, original) AS original",
+                "coalesce(own_cosine, square) AS own_cosine",
+                "least(sqrt(square / own_cosine), 1D) AS scale",
+            )
+        )
+
     def _vectors_without(self, documents: DataFrame) -> DataFrame:
         vectors = self._vectors.select("id", "term_id", "weight", "rest")
         return _joined_once(vectors, documents.select("id"), "left_anti")
@@ -127,19 +144,19 @@ class SimilarityIndex:
         links, n_links = materialize_counted(self._verified(stars, min_cosine))
         return connected_components(links).withColumnRenamed("node", "id") if n_links else None
 
-    def _pairs_of_originals(self, min_cosine: float, best: int | None = None) -> DataFrame:
+    def _pairs_of_originals(self, copies: DataFrame, min_cosine: float, best: int | None = None) -> DataFrame:
         """Similar originals ``a <= b``; one that has copies pairs with itself.
 
         With ``best``, a pair within a flood may be left out if each of its ends has that many better ones.
         """
         cutoff = _exact_cutoff(min_cosine)
-        vectors = self._vectors_without(self._copies.where("id != original"))
+        vectors = self._vectors_without(copies.where("id != original"))
         known = self._floods(vectors, cutoff, max(min_cosine, _FLOOD_COSINE)) if best else None
         pairs = materialize(pairs_across(_with_floods(vectors, known), cutoff, min_cosine))
         if known is not None:
             pairs = pairs.union(best_pairs_within(materialize(lookup_join(vectors, known, "id")), best, min_cosine))
-        copied = self._copies.where((F.col("id") != F.col("original")) & (settled("own_cosine") >= min_cosine))
-        return pairs.union(copied.selectExpr("original AS a", "original AS b", "least(own_cosine, 1D)").distinct())
+        copied = self._copied.where(settled("own_cosine") >= min_cosine)
+        return pairs.union(copied.selectExpr("original AS a", "original AS b", "least(own_cosine, 1D)"))
 
     def _with_vectors(self, pairs: DataFrame) -> DataFrame:
         """Add both vectors to each pair, spreading the pairs evenly even if one document is in most of them."""

@@ -143,8 +143,10 @@ def _join_blocks(left: _Block, right: _Block, cutoff: float, min_cosine: float)
 def _stored_blocks(vectors: DataFrame, cutoff: float) -> DataFrame:
     """One row per block. A large component is a ``flood`` with blocks of its own; all others share theirs."""
     rows, entries = BLOCK_ROWS.of(vectors), 2 * TASK_ROWS.of(vectors)
-    large = vectors.groupBy("component").count().where(f"count > {rows}").selectExpr("component", "component AS flood")
-    marked = lookup_join(vectors, materialize(large), "component", "left").withColumn("part", F.struct("flood"))
+    # A component is named after one member, and only the others are counted. If there are none, nothing is read.
+    others = vectors.where("component IS DISTINCT FROM id").groupBy("component").count()
+    large = others.where(f"count >= {rows}").selectExpr("component", "component AS flood")
+    marked = lookup_join(vectors, large, "component", "left").withColumn("part", F.struct("flood"))
     # A small corpus still gets enough blocks for their pairs to keep the cores busy.
     busy = math.isqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism)
     blocks = f"greatest(ceil(sum(size(term_id)) / {entries}), least(ceil(count(*) / {rows}), {busy})) AS blocks"
